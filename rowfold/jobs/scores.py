@@ -1,4 +1,4 @@
-"""Keeping two shapes of exam scores in step. Each job stores the next state of its table and returns it."""
+"""Exam scores in two shapes, kept in step. A job that changes a table stores its next state and returns it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowfold.operators.constraints import Constraints
 from rowfold.operators.mutations import Spread, merge_into_wide, refresh_long, refresh_wide
 from rowfold.operators.ranking import with_row_numbers
+from rowfold.operators.reshape import label_by_size
 from rowfold.plans.workspace import output_location
 from rowfold.sources.datasets import read_table
 from rowfold.sources.tables import store
@@ -14,6 +15,8 @@ from rowfold.sources.tables import store
 # English, the national language and mathematics, and their columns in the wide table.
 SUBJECT_COLUMNS = {"英語": "score_en", "国語": "score_nl", "数学": "score_mt"}
 SUBJECTS = Spread(keys=["student_id"], category="subject", value="score", columns=SUBJECT_COLUMNS)
+# "Combines two" and "combines three or more".
+SEVERAL_SUBJECTS = ("2つを兼務", "3つ以上を兼務")
 
 LATEST_SCORES_SQL = """
     WITH latest AS (
@@ -84,5 +87,17 @@ CLASS_SEQ_UPDATE_SQL = """
 """
 
 
+def student_subject_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each student with their only subject, or else with how many subjects they combine."""
+    rows = read_table(spark, data_dir, "score_rows")
+    return label_by_size(rows, ["student_id"], "subject", SEVERAL_SUBJECTS, "label")
+
+
+STUDENT_SUBJECT_LABEL_SQL = """
+    SELECT student_id, [first(subject), '2つを兼務', '3つ以上を兼務'][least(count(*), 3)] AS label
+    FROM score_rows GROUP BY student_id
+"""
+
+
 def _wide_and_long(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "score_cols"), read_table(spark, data_dir, "score_rows")

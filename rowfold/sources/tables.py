@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowfold.operators.constraints import Constraints
+from rowfold.operators.joins import attach
 from rowfold.sources.files import Folder
 
 MAX_PENDING_UPSERTS = 8
@@ -37,6 +38,7 @@ class TableState:
     schema: dict | None = None
     constraints: Constraints = field(default_factory=Constraints)
     partition_by: Sequence[str] = ()
+    upsert_key: Sequence[str] = ()
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
@@ -59,8 +61,8 @@ class StoredTable:
         return StructType.fromJson(self._current().schema)
 
     @property
-    def constraints(self) -> Constraints:
-        return self._current().constraints
+    def upsert_key(self) -> Sequence[str]:
+        return self._current().upsert_key
 
     @property
     def properties(self) -> Mapping[str, Any]:
@@ -78,11 +80,16 @@ class StoredTable:
         *,
         rows: DataFrame | None = None,
         partition_by: Sequence[str] = (),
+        upsert_key: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> StoredTable:
-        """Define the table anew, empty or holding ``rows``. An earlier table gives way in the same step."""
+        """Define the table anew, empty or holding ``rows``. An earlier table gives way in the same step.
+
+        ``upsert_key`` is the primary key unless it is given. Unlike that, it may hold nulls and is not checked.
+        """
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        state = TableState(self._latest().version, declared.jsonValue(), constraints or Constraints(), partition_by)
+        rules = constraints or Constraints()
+        state = TableState(self._latest().version, declared.jsonValue(), rules, partition_by, upsert_key or rules.key)
         return self._publish(state if rows is None else self._with_rows(state, rows), properties)
 
     def drop(self) -> None:
@@ -116,7 +123,7 @@ class StoredTable:
         table is rewritten with them, which keeps reading cheap.
         """
         state = self._current()
-        if not state.constraints.key:
+        if not state.upsert_key:
             raise ValueError(f"The table at {self.location} has no key to upsert by")
         folder = self._write(state, rows)
         state.constraints.enforce(self._scan(state, [folder]))
@@ -155,14 +162,14 @@ class StoredTable:
         rows = self._scan(state, state.folders)
         if not state.upserts:
             return rows
-        key = list(state.constraints.key)
+        key = state.upsert_key
         layers = [self._scan(state, [folder]) for folder in state.upserts]
         changed = layers[0]
         if len(layers) > 1:
             stacked = reduce(DataFrame.union, [layer.withColumn("__layer", F.lit(n)) for n, layer in enumerate(layers)])
             changed = stacked.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "__layer").alias("__newest"))
             changed = changed.select("__newest.*")
-        return changed.unionByName(rows.join(self._scan(state, state.upserts), key, "left_anti"))
+        return changed.unionByName(attach(rows, self._scan(state, state.upserts).select(*key), key, "left_anti"))
 
     def _publish(self, state: TableState, properties: Mapping[str, Any] | None = None) -> StoredTable:
         state = replace(state, version=state.version + 1, properties={**state.properties, **(properties or {})})
