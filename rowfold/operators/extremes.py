@@ -8,22 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from rowfold.functions.positions import position
 from rowfold.operators.joins import attach
 from rowfold.plans.slicing import single_group
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Exactly one whole row per key: the first by ``order``, whose columns must not be null."""
-    position = _position(order)
-    firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in keys]
+    """Exactly one whole row per key: the first by ``order``."""
+    place = position(rows.schema, order)
+    firsts = [F.min_by(name, place).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*firsts).select(*rows.columns)
 
 
 def first_minus_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Per key, the ``value`` of the first row minus that of the last. Integers are widened to 64 bits."""
-    position = _position(order)
+    place = position(rows.schema, order)
     amount = F.col(value).cast("long") if isinstance(rows.schema[value].dataType, IntegralType) else F.col(value)
-    return rows.groupBy(*keys).agg((F.min_by(amount, position) - F.max_by(amount, position)).alias(name))
+    return rows.groupBy(*keys).agg((F.min_by(amount, place) - F.max_by(amount, place)).alias(name))
 
 
 def rows_at_extreme(rows: DataFrame, keys: Sequence[str], value: str, extreme: Callable = F.min) -> DataFrame:
@@ -39,8 +40,3 @@ def top_rows(rows: DataFrame, count: int, order: Sequence[Column | str], name: s
     """The first ``count`` rows by ``order`` with their places. Each task passes on only its own best ``count``."""
     place = F.row_number().over(Window.partitionBy(single_group(rows.columns[0])).orderBy(*order))
     return rows.orderBy(*order).limit(count).select(place.alias(name), "*")
-
-
-def _position(order: Sequence[str]) -> Column:
-    """A single column is left bare: with a struct, Spark would give up hash aggregation and sort."""
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)

@@ -4,9 +4,9 @@ Rows link only within their key, and a row with a null successor is an end. Rows
 end, because of a cycle or a link to a missing row, are left out of every result. Keys and nodes must
 not be null, and a node occurs once per key.
 
-Links are followed by pointer doubling, so depth d takes log2(d) steps. A key with few rows is traced
-inside one array, which costs a single shuffle for all such keys together. A larger key is traced by
-self-joins that spread its rows over the cluster.
+Links are followed by pointer doubling, so depth d takes log2(d) steps where a recursive query takes d.
+Keys are counted first. Those of ordinary size are hashed into buckets, and each bucket is traced in
+memory: one shuffle for all of them. A larger key is traced by self-joins that spread it over the cluster.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +23,10 @@ from rowfold.operators.extremes import rows_at_extreme
 from rowfold.operators.joins import attach, where_not_exists
 from rowfold.plans.workspace import materialize
 
-MAX_ARRAY_ROWS_SETTING = "spark.rowfold.maxChainArrayRows"
-DEFAULT_MAX_ARRAY_ROWS = 1024
-
-# For each element of __group: the index of the row it leads to, and the links passed on the way. An end leads to
-# itself. A missing successor gives index -1, which the first doubling turns into null.
-FOLLOW_LINKS = """
-    aggregate(
-        sequence(0, int(log2(size(__group)))),
-        transform(__group, (link, own) -> named_struct(
-            'target', if(link.successor IS NULL, own, int(array_position(__group.node, link.successor)) - 1),
-            'moves', if(link.successor IS NULL, 0, 1))),
-        (hops, doubling) -> transform(hops, hop -> named_struct(
-            'target', get(hops, hop.target).target,
-            'moves', hop.moves + get(hops, hop.target).moves)))
-"""
-TRACE_GROUP = f"""
-    filter(
-        zip_with(__group, {FOLLOW_LINKS}, (link, hop) -> named_struct(
-            'link', link, 'level', hop.moves + 1, 'last', get(__group, hop.target))),
-        traced -> traced.last IS NOT NULL AND traced.last.successor IS NULL)
-"""
+# The most rows that a key may have to be traced in memory, and the average size of a bucket.
+BUCKET_ROWS_SETTING = "spark.rowfold.chainBucketRows"
+DEFAULT_BUCKET_ROWS = 500_000
+BUCKETS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -60,9 +45,7 @@ def chain_levels(rows: DataFrame, links: Links) -> DataFrame:
 
 def deepest_rows(rows: DataFrame, links: Links) -> DataFrame:
     """The rows of ``chain_levels`` at the greatest level of their key, ties included."""
-    return _trace(
-        rows, links, "traced.level = __deepest", lambda traced: rows_at_extreme(traced, links.keys, "level", F.max)
-    )
+    return _trace(rows, links, "level = __deepest", lambda traced: rows_at_extreme(traced, links.keys, "level", F.max))
 
 
 def chain_starts(rows: DataFrame, links: Links) -> DataFrame:
@@ -72,36 +55,62 @@ def chain_starts(rows: DataFrame, links: Links) -> DataFrame:
         successors = traced.select(*links.keys, F.col(links.successor).alias(links.node))
         return where_not_exists(traced, successors, [*links.keys, links.node])
 
-    return _trace(rows, links, "array_position(__group.successor, traced.link.node) = 0", never_a_successor)
+    return _trace(rows, links, "__is_start", never_a_successor)
 
 
 def _trace(
-    rows: DataFrame, links: Links, keep_in_array: str, keep_in_table: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, links: Links, keep_in_bucket: str, keep_of_large_key: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Trace small and large keys each in their own way. The two ``keep`` arguments state one selection."""
-    limit = int(rows.sparkSession.conf.get(MAX_ARRAY_ROWS_SETTING, str(DEFAULT_MAX_ARRAY_ROWS)))
+    """Trace ordinary and large keys each in their own way. The two ``keep`` arguments state one selection."""
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
     sizes = rows.groupBy(*links.keys).agg(F.count("*").alias("__rows"))
+    row_count, largest = sizes.selectExpr("zeroifnull(sum(__rows))", "zeroifnull(max(__rows))").first()
+    buckets = max(row_count // limit, BUCKETS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+
+    def in_buckets(ordinary: DataFrame) -> DataFrame:
+        return _trace_in_buckets(ordinary, links, buckets).where(keep_in_bucket).drop("__deepest", "__is_start")
+
+    if largest <= limit:
+        return in_buckets(rows)
     large_keys = materialize(sizes.where(F.col("__rows") > limit).drop("__rows"), "large-keys")
-    if large_keys.isEmpty():
-        return _trace_in_arrays(rows, links, keep_in_array)
-    small = _trace_in_arrays(attach(rows, large_keys, links.keys, "left_anti"), links, keep_in_array)
     large = _trace_by_joins(attach(rows, large_keys, links.keys, "left_semi"), links)
-    return small.unionByName(keep_in_table(large))
-
+    return in_buckets(attach(rows, large_keys, links.keys, "left_anti")).unionByName(keep_of_large_key(large))
+
+
+def _trace_in_buckets(rows: DataFrame, links: Links, buckets: int) -> DataFrame:
+    keys, node, successor, columns = list(links.keys), links.node, links.successor, rows.columns
+
+    # Defined here so that Spark ships it by value, and executors need not have this package installed.
+    def trace(bucket: pa.Table) -> pa.Table:
+        own = np.arange(len(bucket))
+        nodes = bucket.select([*keys, node]).append_column("__target", [own])
+        pointers = bucket.select([*keys, successor]).append_column("__row", [own])
+        found = pointers.join(nodes, [*keys, successor], [*keys, node], "inner", use_threads=False)
+        is_end = bucket[successor].is_null().to_numpy()
+
+        # Ends and rows with a missing successor point at themselves, so every other pointer comes to rest or cycles.
+        target, moves = own.copy(), np.where(is_end, 0, 1)
+        target[found["__row"].to_numpy()] = found["__target"].to_numpy()
+        for _ in range(len(bucket).bit_length()):
+            target, moves = target[target], moves + moves[target]
+
+        level = (moves + 1).astype("int32")
+        reached = pointers.append_column("level", [level]).filter(is_end[target])
+        deepest = reached.group_by(keys, use_threads=False).aggregate([("level", "max")])
+        reached = reached.join(deepest, keys, use_threads=False)
+        kept = reached["__row"].to_numpy()
+        added = {
+            "level": level[kept],
+            "end_node": bucket[node].take(target[kept]),
+            "__deepest": reached["level_max"],
+            "__is_start": ~np.isin(kept, found["__target"].to_numpy()),
+        }
+        return pa.table({name: bucket[name].take(kept) for name in columns} | added)
 
-def _trace_in_arrays(rows: DataFrame, links: Links, keep: str) -> DataFrame:
-    link = F.struct(
-        F.col(links.node).alias("node"), F.col(links.successor).alias("successor"), F.struct("*").alias("row")
-    )
-    return (
-        rows.select(*links.keys, link.alias("__link"))
-        .groupBy(*links.keys)
-        .agg(F.collect_list("__link").alias("__group"))
-        .selectExpr("__group", f"{TRACE_GROUP} AS __traced")
-        .selectExpr("*", "array_max(__traced.level) AS __deepest")
-        .selectExpr(f"inline(filter(__traced, traced -> {keep}))")
-        .selectExpr("link.row.*", "level", "last.node AS end_node")
-    )
+    shape = rows.selectExpr("*", "1 AS level", f"`{node}` AS end_node", "1 AS __deepest", "true AS __is_start")
+    bucketed = rows.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    return bucketed.groupBy("__bucket").applyInArrow(trace, shape.schema)
 
 
 def _trace_by_joins(rows: DataFrame, links: Links) -> DataFrame:
@@ -113,20 +122,19 @@ def _trace_by_joins(rows: DataFrame, links: Links) -> DataFrame:
             "__done": F.isnull(links.successor),
         }
     )
-    finished = None
+    done_before = 0
     while True:
         state = materialize(state, "chain-step")
-        newly_done, still_open = state.selectExpr("count_if(__done)", "count_if(NOT __done)").first()
-        targets = state if finished is None else finished.unionByName(state)
-        finished = targets.where("__done")
+        done, still_open = state.selectExpr("count_if(__done)", "count_if(NOT __done)").first()
         # Levels have no holes, so once a step finishes no row, none of the rest can reach an end.
-        if not newly_done or not still_open:
-            return finished.drop("__done")
-        state = _double(state.where("NOT __done"), targets, links)
+        if done == done_before or not still_open:
+            return state.where("__done").drop("__done")
+        state, done_before = state.where("__done").union(_doubled(state, links)), done
 
 
-def _double(open_rows: DataFrame, targets: DataFrame, links: Links) -> DataFrame:
-    onward = targets.select(
+def _doubled(state: DataFrame, links: Links) -> DataFrame:
+    """The open rows after one step. Those that point at a missing row drop out."""
+    onward = state.select(
         *links.keys, F.col(links.node).alias("end_node"), F.struct("level", "end_node", "__done").alias("__onward")
     )
     jumped = {
@@ -134,4 +142,6 @@ def _double(open_rows: DataFrame, targets: DataFrame, links: Links) -> DataFrame
         "end_node": F.col("__onward.end_node"),
         "__done": F.col("__onward.__done"),
     }
-    return open_rows.join(onward, [*links.keys, "end_node"]).withColumns(jumped).select(*open_rows.columns)
+    # These rows compress so well that Spark would take them for a small table and broadcast them.
+    joined = state.where("NOT __done").join(onward.hint("merge"), [*links.keys, "end_node"])
+    return joined.withColumns(jumped).select(*state.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -42,12 +42,12 @@ def row_number() -> Measure:
 
 def previous(*columns: str) -> Measure:
     """A struct of the previous row's ``columns``; null on the first row."""
-    return _neighbour(F.struct(*columns), F.lag, F.max_by)
+    return _neighbour(columns, F.lag, F.max_by)
 
 
 def following(*columns: str) -> Measure:
     """A struct of the next row's ``columns``; null on the last row."""
-    return _neighbour(F.struct(*columns), F.lead, F.min_by)
+    return _neighbour(columns, F.lead, F.min_by)
 
 
 def latest(value: Column | str) -> Measure:
@@ -100,10 +100,10 @@ def series_size() -> Measure:
     return series_sum(F.lit(1))
 
 
-def _neighbour(values: Column, shift: Callable, edge: Callable) -> Measure:
+def _neighbour(columns: Sequence[str], shift: Callable, edge: Callable) -> Measure:
     return Measure(
-        local=lambda window: shift(values).over(window),
-        summary=lambda position: edge(values, position),
+        local=lambda window: shift(F.struct(*columns)).over(window),
+        summary=lambda position: F.struct(*[edge(name, position).alias(name) for name in columns]),
         carry=lambda edge_row, slices: shift(edge_row).over(slices),
         combine=F.coalesce,
     )

@@ -14,11 +14,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowfold.functions.positions import position
 from rowfold.operators.joins import attach
 from rowfold.operators.measures import Measure
 from rowfold.plans.slicing import CutPoints, find_cut_points, single_group
 
 SLICE = "__slice"
+SLICE_HASH = "__slice_hash"
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,17 @@ class Series:
         if not order:
             raise ValueError("A series needs at least one order column")
         cuts = find_cut_points(rows if sample_from is None else sample_from, keys, order, row_count)
-        sliced = rows.withColumn(SLICE, cuts.slice_number()) if cuts.points else rows
-        return cls(sliced, tuple(keys), tuple(order), cuts)
+        if cuts.points:
+            # Spark sorts by a short prefix of the first column and compares whole rows only on ties, so a hash in
+            # front saves most of the sort. Collated keys stay out of it: their equal values can hash differently.
+            hashable = [name for name in keys if "collate" not in cuts.schema[name].simpleString()]
+            rows = cuts.with_slice_numbers(rows, SLICE).withColumn(SLICE_HASH, F.hash(SLICE, *hashable))
+        return cls(rows, tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The table with all columns added so far."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, SLICE_HASH)
 
     @property
     def is_sliced(self) -> bool:
@@ -72,7 +78,7 @@ class Series:
     @property
     def slice_window(self) -> WindowSpec:
         """The ordered window of one slice, which is the whole series unless it was cut."""
-        partition = (SLICE, *self.keys) if self.is_sliced else self.keys or (single_group(self.order[0]),)
+        partition = [SLICE_HASH, SLICE, *self.keys] if self.is_sliced else self.keys or [single_group(self.order[0])]
         return Window.partitionBy(*partition).orderBy(*self.order)
 
     def add(self, **measures: Measure) -> Series:
@@ -83,7 +89,8 @@ class Series:
             # At most two rows per cut point, and the cut points are bounded by MAX_SLICES.
             carries = F.broadcast(self._carries(measures))
             exact = {name: measure.combine(F.col(name), F.col(_carried(name))) for name, measure in measures.items()}
-            rows = attach(rows, carries, [SLICE, *self.keys]).withColumns(exact).drop(*map(_carried, measures))
+            joined = attach(rows, carries, [SLICE, *self.keys]) if self.keys else rows.join(carries, SLICE, "left")
+            rows = joined.withColumns(exact).drop(*map(_carried, measures))
         return replace(self, sliced=rows)
 
     def per(self, *columns: str) -> Series:
@@ -94,13 +101,15 @@ class Series:
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of each cut series, with what that slice needs from the others."""
-        position = F.struct(*self.order)
+        place = position(self.cuts.schema, self.order)
         slices = Window.partitionBy(*(self.keys or (single_group(SLICE),))).orderBy(SLICE)
         by_column = {_carried(name): measure for name, measure in measures.items()}
+        rows = self.sliced
+        if self.keys:
+            rows = attach(rows, F.broadcast(self.cuts.keys_cut(rows.sparkSession, self.keys)), self.keys, "left_semi")
         return (
-            self.sliced.where(self.cuts.cuts_through(self.keys))
-            .groupBy(SLICE, *self.keys)
-            .agg(*[measure.summary(position).alias(column) for column, measure in by_column.items()])
+            rows.groupBy(SLICE, *self.keys)
+            .agg(*[measure.summary(place).alias(column) for column, measure in by_column.items()])
             .withColumns({column: measure.carry(F.col(column), slices) for column, measure in by_column.items()})
         )
 

@@ -1,6 +1,6 @@
-"""Cut points that divide the long series of a table into slices of about equal size.
+"""Cut points that divide the long series of a table into slices.
 
-The points come from a sample, but they are fixed in the plan as a literal. A row's slice is
+The points come from a sample, but they are fixed in the plan as literals. A row's slice is
 therefore a pure function of the row: every pass and every retried task agrees on it. A poor sample
 makes slices uneven; it cannot change a result.
 """
@@ -12,17 +12,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-MIN_SLICE_ROWS_SETTING = "spark.rowfold.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 8192
-TARGET_SLICE_ROWS = 4_000_000
-SLICES_PER_PARTITION = 4
-# Together these two bound the sample at about a million positions, whatever the size of the table.
-MAX_SLICES = 32768
-SAMPLES_PER_SLICE = 32
+# Small slices sort faster, so they have this size until a table would have too many of them.
+SLICE_ROWS_SETTING = "spark.rowfold.sliceRows"
+DEFAULT_SLICE_ROWS = 4096
+MAX_SLICES_PER_PARTITION = 256
+MAX_SLICES = 65536
+# A series is cut if it fills this many slices and also this share of an average shuffle partition.
+LONG_SERIES_SLICES = 4
+LONG_SERIES_SHARE = 0.25
+# With MAX_SLICES, this bounds the sample that is collected, whatever the size of the table.
+SAMPLES_PER_SLICE = 4
+MIN_SAMPLE = 1024
 SAMPLE_SEED = 1
 FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -37,48 +41,53 @@ class CutPoints:
     schema: StructType
     points: Sequence[dict]
 
-    def slice_number(self) -> Column:
-        """The number of cut points at or before the row, which never falls along the sort order."""
-        return self._search(self.schema.names)[1]
+    def with_slice_numbers(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cut points at or before each row, which never falls along the sort order.
 
-    def cuts_through(self, keys: Sequence[str]) -> Column:
-        """Whether a cut point lies in the row's series. ``keys`` are leading sort columns."""
-        if not keys:
-            return F.lit(True)
-        cut_keys, passed = self._search(keys)
-        return F.get(cut_keys, passed - 1).eqNullSafe(F.struct(*keys))
+        This is a binary search with one projection per level, so that all of it is compiled. The
+        closing ``explode`` of a single value hides the levels from optimizer rules that trace a column
+        to its origin, which would otherwise inline them into an expression of exponential size.
+        """
+        position, node = F.struct(*self.schema.names), F.col(name)
+        lower_half = F.shiftleft(node, 1)
+        upper_half = lower_half.bitwiseOR(1)
+        rows = rows.withColumn(name, F.lit(0))
+        for level in reversed(range(len(self.points).bit_length())):
+            midpoints = self._literal(self.points[(1 << level) - 1 :: 2 << level], self.schema.names)
+            rows = rows.withColumn(name, F.when(F.get(midpoints, node) <= position, upper_half).otherwise(lower_half))
+        return rows.withColumn(name, F.explode(F.array(node)))
 
-    def _search(self, columns: Sequence[str]) -> tuple[Column, Column]:
-        """The different cut values of ``columns`` as an array, and the row's place in it by binary search."""
-        values = [value for value, _ in groupby(self.points, lambda point: _pick(point, columns))]
-        array_type = ArrayType(StructType([self.schema[name] for name in columns]))
-        cuts = F.from_json(F.lit(json.dumps(values)), array_type, FULL_PRECISION)
-        row = F.struct(*columns)
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(values).bit_length())))
+    def keys_cut(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """The different values of the leading sort columns ``keys`` among the points: the series that are cut."""
+        values = [value for value, _ in groupby(self.points, lambda point: _pick(point, keys))]
+        return spark.range(1, numPartitions=1).select(F.inline(self._literal(values, keys)))
 
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(cuts, further) <= row, further).otherwise(passed)
-
-        return cuts, F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+    def _literal(self, points: Sequence[dict], columns: Sequence[str]) -> Column:
+        return F.from_json(F.lit(json.dumps(points)), ArrayType(StructType([self.schema[name] for name in columns])))
 
 
 def find_cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
 ) -> CutPoints:
-    """Choose cut points for those series of ``rows`` that are longer than a slice; often there are none."""
+    """Choose cut points for those series of ``rows`` that would hold up their task; often there are none."""
+    settings = rows.sparkSession.conf
     positions = rows.select(*keys, *order)
     if row_count is None:
         row_count = positions.count()
-    slices = _slice_count(rows, row_count)
-    if slices < 2:
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    most_slices = min(partitions * MAX_SLICES_PER_PARTITION, MAX_SLICES)
+    slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count / most_slices)
+    long_series_rows = max(LONG_SERIES_SLICES * slice_rows, LONG_SERIES_SHARE * row_count / partitions)
+    if row_count <= long_series_rows:
         return CutPoints(positions.schema, [])
-    candidates = _quantiles(positions, row_count, slices)
+
+    fraction = min(1.0, max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / row_count))
+    stride = round(slice_rows * fraction)
     points = []
-    for _, of_one_key in groupby(candidates, lambda point: _pick(point, keys)):
+    for _, of_one_key in groupby(_sorted_sample(positions, fraction, row_count), lambda point: _pick(point, keys)):
         distinct = [point for point, _ in groupby(of_one_key)]
-        if len(distinct) > 1:
-            points += distinct
+        if len(distinct) >= long_series_rows * fraction:
+            points += distinct[stride::stride]
     return CutPoints(positions.schema, points)
 
 
@@ -95,23 +104,12 @@ def _pick(point: dict, columns: Sequence[str]) -> dict:
     return {name: point.get(name) for name in columns}
 
 
-def _slice_count(rows: DataFrame, row_count: int) -> int:
-    """Enough slices to keep every shuffle partition busy, unless that makes them too small to be worth it."""
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = max(partitions * SLICES_PER_PARTITION, row_count // TARGET_SLICE_ROWS)
-    return min(wanted, row_count // min_rows, MAX_SLICES)
-
-
-def _quantiles(positions: DataFrame, row_count: int, slices: int) -> list[dict]:
-    """Evenly spaced rows of a sample. Spark sorts it, so that nulls and collations follow its own rules."""
-    sample_size = slices * SAMPLES_PER_SLICE
+def _sorted_sample(positions: DataFrame, fraction: float, row_count: int) -> list[dict]:
+    """Spark does the sorting, so that nulls and collations follow its own rules. The limit is never meant to bite."""
     sample = (
-        positions.sample(min(1.0, sample_size / row_count), SAMPLE_SEED)
+        positions.sample(fraction, SAMPLE_SEED)
         .orderBy(*positions.columns)
-        .limit(2 * sample_size)
+        .limit(round(2 * fraction * row_count))
         .select(F.to_json(F.struct(*positions.columns), FULL_PRECISION))
-        .collect()
     )
-    return [json.loads(text) for (text,) in sample[:: max(1, len(sample) // slices)]]
+    return [json.loads(text) for (text,) in sample.collect()]

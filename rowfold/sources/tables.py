@@ -153,7 +153,9 @@ class StoredTable:
         schema = StructType.fromJson(state.schema)
         reader = self.spark.read.schema(schema)
         paths = [f"{self.location}/{folder}" for folder in folders]
-        if state.partition_by and paths:
+        if not paths:
+            return reader.parquet().limit(0)
+        if state.partition_by:
             # Spark finds partition folders under one root at a time, and puts their columns last.
             return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
         return reader.parquet(*paths)

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from rowfold.plans.slicing import MIN_SLICE_ROWS_SETTING
+from rowfold.plans.slicing import SLICE_ROWS_SETTING
 from rowfold.session import build_session
+from tests.awkward_data import awkward_tables, write_tables
 from tests.support import settings
 
 
@@ -43,8 +44,18 @@ def medium_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Cut even a handful of rows into slices, as happens to a hot key in a large table."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+    with settings(spark, {SLICE_ROWS_SETTING: "2"}):
         yield

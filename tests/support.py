@@ -8,9 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from rowfold.operators.hierarchy import BUCKET_ROWS_SETTING
+from rowfold.plans.slicing import SLICE_ROWS_SETTING
 from rowfold.sources.datasets import SCHEMAS
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+# Settings under which a few hundred rows take the paths of a huge table.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: "2", BUCKET_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def bag(rows):
