@@ -24,7 +24,7 @@ def with_each_category(
     size = size_of(categories)
     bundle_count = size.row_count // bundle_size + 1
     bundles = categories.groupBy(F.pmod(F.hash(category), F.lit(bundle_count)).alias("__bundle")).agg(
-        F.collect_list(category).alias("__categories")
+        F.collect_list(F.struct(category)).alias("__categories")
     )
     lanes = -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // bundle_count)
     bundles_in_lanes = bundles.withColumn("__lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
@@ -35,4 +35,4 @@ def with_each_category(
     )
     all_lanes = size._replace(byte_count=size.byte_count * lanes)
     joined = wanted.join(broadcast_if_small(bundles_in_lanes, all_lanes), ["__bundle", "__lane"])
-    return joined.select(*rows.columns, F.explode("__categories").alias(category))
+    return joined.select(*rows.columns, F.inline("__categories"))

@@ -73,7 +73,8 @@ def outer_join(left: DataFrame, right: DataFrame, on: Sequence[str], keep: str =
         raise ValueError(f"keep must be 'left' or 'right', not {keep!r}")
     kept, optional = (left, right) if keep == "left" else (right, left)
     unmatched = where_not_exists(kept, optional, on)
-    return left.join(right, list(on)).unionByName(unmatched, allowMissingColumns=True)
+    matched = attach(left.where(all_present(on)), right.where(all_present(on)), on, "inner")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def join_all(tables: Sequence[DataFrame], on: Sequence[str], strategy: str = "auto") -> DataFrame:
@@ -92,9 +93,13 @@ def join_all(tables: Sequence[DataFrame], on: Sequence[str], strategy: str = "au
             other = broadcast_if_small(other)
         elif strategy != "auto":
             other = other.hint(strategy)
-        # Without null keys the two forms match the same rows. Taking turns keeps successive joins from
-        # sharing one partitioning, in which a hot key could not be split.
-        joined = attach(joined, other, on, "inner") if step % 2 else joined.join(other, list(on))
+        # Every other join packs the key into a struct. Otherwise all of them would share one partitioning, in
+        # which a hot key could not be split.
+        if step % 2:
+            packed = F.struct(*on).alias("__key")
+            joined = joined.select("*", packed).join(other.select("*", packed).drop(*on), "__key").drop("__key")
+        else:
+            joined = attach(joined, other, on, "inner")
     return joined
 
 

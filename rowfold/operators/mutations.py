@@ -76,13 +76,17 @@ def merge_into_wide(wide: DataFrame, long: DataFrame, spread: Spread, default: A
     return merge_matched(wide, changes, spread.keys)
 
 
-def refresh_long(long: DataFrame, wide: DataFrame, spread: Spread, default: Any = None) -> DataFrame:
+def refresh_long(
+    long: DataFrame, wide: DataFrame, spread: Spread, default: Any = None, *, default_for_unknown_keys: bool = True
+) -> DataFrame:
     """Overwrite the value of every long row from the wide column of its category.
 
-    ``default`` stands in for a null, an unknown category and a key that ``wide`` lacks. To apply it to
-    known keys only, fill ``wide`` instead.
+    ``default`` stands in for a null and for an unknown category. It also serves a key that ``wide``
+    lacks, unless ``default_for_unknown_keys`` is off; such a row then becomes null.
     """
     sources = wide.select(*spread.keys, F.struct(*spread.columns.values()).alias("__wide"))
     by_category = {category: F.col("__wide")[column] for category, column in spread.columns.items()}
     value = F.coalesce(recode(F.col(spread.category), by_category), F.lit(default))
+    if not default_for_unknown_keys:
+        value = F.when(F.isnotnull("__wide"), value)
     return long.join(sources, list(spread.keys), "left").withColumn(spread.value, value).select(*long.columns)

@@ -14,6 +14,8 @@ from rowfold.operators.series import Series
 from rowfold.plans.sizing import broadcast_if_small, size_of
 from rowfold.plans.workspace import materialize
 
+GREATEST_LONG = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -72,7 +74,7 @@ class IdSequence:
     start: int = 1
     step: int = 1
     low: int = 1
-    high: int = 2**63 - 1
+    high: int = GREATEST_LONG
     cycle: bool = False
 
     def __post_init__(self):
@@ -82,9 +84,8 @@ class IdSequence:
     def nth(self, draw: Column) -> Column:
         """The value of draw number ``draw``, counted from 1. Plain arithmetic replaces a shared counter."""
         restart, end = (self.low, self.high) if self.step > 0 else (self.high, self.low)
-        first_lap = (end - self.start) // self.step + 1
+        first_lap, lap = (min((end - begin) // self.step + 1, GREATEST_LONG) for begin in (self.start, restart))
         if self.cycle:
-            lap = (end - restart) // self.step + 1
             later = restart + (draw - first_lap - 1) % lap * self.step
         else:
             later = F.raise_error(f"The sequence ends at {end}")

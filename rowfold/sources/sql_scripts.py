@@ -107,7 +107,8 @@ class ScriptRunner:
 
     def _cluster(self, name: str, query: Callable, columns: str) -> None:
         """There are no indexes; sorting the table by the columns lets scans skip by Parquet statistics instead."""
-        self._replace(name, query(f"SELECT * FROM `{name}` ORDER BY {columns}, hash(*)"))
+        rows = self.session.table(name)
+        self._replace(name, rows.orderBy(*split(columns), F.hash(*rows.columns)))
 
     def _insert(self, name: str, query: Callable, columns: str, select: str) -> None:
         table = self._table(name)
