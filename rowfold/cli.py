@@ -1,24 +1,24 @@
-"""The command line: list, run and explain jobs, and start streams."""
+"""The command line: run jobs, keep tables current from feeds, and load tables from scripts or a database."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
 from rowfold.jobs.catalog import all_jobs
 from rowfold.session import build_session
+from rowfold.sources.databases import Database, extract_table
 from rowfold.sources.datasets import read_table
+from rowfold.sources.insert_scripts import import_insert_scripts
 from rowfold.streaming.feeds import read_feed
 from rowfold.streaming.orders import maintain_daily_area_orders, maintain_late_orders, maintain_order_mart
 from rowfold.streaming.scores import maintain_scores
+from rowfold.streaming.sinks import Sink
 from rowfold.streaming.stocks import maintain_latest_trends
 
 # Each stream with the feeds that it follows and the fixed tables that it reads.
@@ -32,67 +32,107 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = _parser(jobs)
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in sorted(jobs.items()):
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rowfold").setLevel(logging.INFO)
-    if options.command == "stream":
-        _start_stream(build_session(options.master), options).awaitTermination()
-        return
-    job = jobs[options.job]
-    try:
-        settings = dict(_setting(job, text) for text in options.settings)
-    except ValueError as error:
-        parser.error(str(error))
-    result = job(build_session(options.master), options.data_dir, **settings)
-    if options.explain:
-        result.explain("formatted")
-    elif options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=False)
+    options.command(options)
 
 
-def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rowfold", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rowfold", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(command=action)
+        return added
 
-    run = commands.add_parser("run", help="run a job over a data folder")
-    run.add_argument("job", choices=sorted(jobs), metavar="JOB")
-    run.add_argument("data_dir", metavar="DATA_DIR")
-    run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="arguments of the job, such as out_dir=FOLDER")
+    command("list", _list)
+
+    run = command("run", _run)
+    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    run.add_argument("data_dir")
+    run.add_argument("settings", nargs="*", metavar="name=value", help="arguments of the job, such as out_dir=FOLDER")
     output = run.add_mutually_exclusive_group()
     output.add_argument("--rows", type=int, default=20, help="how many rows to show")
     output.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     output.add_argument("--explain", action="store_true", help="show the plan of the result")
 
-    stream = commands.add_parser("stream", help="keep a table current as files arrive in the feeds of a data folder")
+    stream = command("stream", _stream)
     stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("data_dir", metavar="DATA_DIR")
-    stream.add_argument("location", metavar="TABLE_DIR")
+    stream.add_argument("data_dir")
+    stream.add_argument("table_dir")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
+    stream.add_argument("--partitions", type=int, help="shuffle and state partitions")
+
+    scripts = command("import", _import)
+    scripts.add_argument("scripts", help="a script file, or a folder of them")
+    scripts.add_argument("table", help="the table that the statements name")
+    scripts.add_argument("schema", help="for example 'id INT, note STRING'")
+    scripts.add_argument("table_dir")
+    scripts.add_argument("--quarantine", metavar="FOLDER", help="keep unreadable statements here instead of failing")
+
+    extract = command("extract", _extract)
+    extract.add_argument("table")
+    extract.add_argument("split_by", help="an indexed column by which to divide the work")
+    extract.add_argument("table_dir")
+    extract.add_argument("--connections", type=int, default=8)
     return parser
 
 
-def _setting(job: Callable, text: str) -> tuple[str, Any]:
-    """Read NAME=VALUE as an argument of ``job``. Numbers, true, false and mappings are written as in JSON."""
-    name, _, value = text.partition("=")
-    optional = dict(list(inspect.signature(job).parameters.items())[2:])
-    if name not in optional:
-        raise ValueError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(optional) or 'none'}")
-    readers = {"str": str, "str | None": str, "date": date.fromisoformat}
-    return name, readers.get(optional[name].annotation, json.loads)(value)
+def _list(options: Namespace) -> None:
+    """List the jobs."""
+    for name, job in sorted(all_jobs().items()):
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
+def _run(options: Namespace) -> None:
+    """Run a job over a data folder."""
+    job = all_jobs()[options.job]
+    settings = dict(_setting(job, text) for text in options.settings)
+    result = job(build_session(options.master), options.data_dir, **settings)
+    if options.explain:
+        result.explain("formatted")
+    elif options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _stream(options: Namespace) -> None:
+    """Keep a table current as files arrive in the feeds of a data folder."""
+    spark = build_session(options.master)
     maintain, feeds, tables = STREAMS[options.stream]
     streams = [read_feed(spark, f"{options.data_dir}/{name}.parquet", name) for name in feeds]
     fixed = [read_table(spark, options.data_dir, name) for name in tables]
-    return maintain(*streams, *fixed, options.location, options.every)
+    maintain(*streams, *fixed, Sink(options.table_dir, options.every, options.partitions)).awaitTermination()
+
+
+def _import(options: Namespace) -> None:
+    """Load a table from files of INSERT statements."""
+    spark = build_session(options.master)
+    loaded = import_insert_scripts(
+        spark, options.scripts, options.table, options.schema, options.table_dir, quarantine=options.quarantine
+    )
+    print(f"{loaded.count()} rows stored at {options.table_dir}")
+
+
+def _extract(options: Namespace) -> None:
+    """Load a table from the database that the DB_* environment variables name."""
+    spark, database = build_session(options.master), Database.from_environment()
+    loaded = extract_table(spark, database, options.table, options.split_by, options.table_dir, options.connections)
+    print(f"{loaded.count()} rows stored at {options.table_dir}")
+
+
+def _setting(job: Callable, text: str) -> tuple[str, Any]:
+    """Read name=value as an argument of ``job``. Numbers, true, false and mappings are written as in JSON."""
+    name, _, value = text.partition("=")
+    optional = dict(list(inspect.signature(job).parameters.items())[2:])
+    if name not in optional:
+        raise SystemExit(f"{job.__name__} has no setting {name!r}; it has: {', '.join(optional) or 'none'}")
+    readers = {"str": str, "str | None": str, "date": date.fromisoformat}
+    try:
+        return name, readers.get(optional[name].annotation, json.loads)(value)
+    except ValueError as error:
+        raise SystemExit(f"{name} must be of type {optional[name].annotation}, not {value!r}") from error

@@ -36,7 +36,7 @@ def literal_text(literal: Column) -> Column:
     meanings = F.create_map(*[F.lit(text) for pair in ESCAPES.items() for text in pair])
     pieces = F.transform(
         F.regexp_extract_all(body, F.lit(TEXT_PIECE), 0),
-        lambda piece: F.coalesce(F.try_element_at(meanings, piece), F.ltrim(piece, F.lit("\\"))),
+        lambda piece: F.coalesce(F.try_element_at(meanings, piece), F.replace(piece, F.lit("\\"))),
     )
     return (
         F.when(~literal.startswith("'"), F.when(F.upper(literal) != "NULL", literal))

@@ -134,9 +134,12 @@ def address_delete_where(
 ADDRESS_DELETE_WHERE_SQL = "FROM addresses WHERE address IS DISTINCT FROM '千葉県'"
 
 
-def addresses_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def addresses_sorted_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int | None = None
+) -> DataFrame:
     """Export all entries from the oldest person to the youngest, and return them with their line numbers."""
     entries = read_table(spark, data_dir, "addresses").select(*ENTRY)
     # The place in the input file spreads people of one age over several files, even if they are all copies.
     order = [F.desc_nulls_last("age"), "_metadata.row_index"]
-    return read_with_line_numbers(export_sorted(entries, order, output_location(spark, out_dir, "addresses_by_age")))
+    export = export_sorted(entries, order, output_location(spark, out_dir, "addresses_by_age"), files)
+    return read_with_line_numbers(export)

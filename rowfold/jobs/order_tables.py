@@ -25,10 +25,12 @@ LINE_SEQUENCE = IdSequence(start=1, step=1, low=1, high=100_000, cycle=True)
 def order_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the two-column order mart and answer from it.
 
-    The earlier rows go and the new ones come in the same step, so no reader finds the mart empty.
+    The earlier rows go and the new ones come in the same step, so a rebuild never shows an empty mart.
     """
     mart = StoredTable(spark, output_location(spark, out_dir, "order_mart"))
-    return mart.create(ORDER_MART_SCHEMA, rows=read_once(spark, data_dir, "order_heads", "receive_date")).read()
+    if not mart.exists():
+        mart.create(ORDER_MART_SCHEMA)
+    return mart.overwrite(read_once(spark, data_dir, "order_heads", "receive_date")).read()
 
 
 ORDER_MART_BUILD_SQL = "SELECT DISTINCT order_id, receive_date FROM order_heads"
@@ -38,21 +40,26 @@ def order_layout_rewrite(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the orders arranged for selective reads, and list from that copy those at one processing stage.
 
     Stage and year are folders. Within them rows are sorted by month and then by shop, so a file or
-    row group covers few days and few shops. Filter dates with ``received_between`` to use the folders.
+    row group covers few days and few shops. ``at_stage`` and ``received_between`` use the folders.
     """
-    orders = read_table(spark, data_dir, "order_heads").distinct().withColumn("receive_year", F.year("receive_date"))
+    folders = {"stage": F.col("process_flg"), "receive_year": F.year("receive_date")}
     arranged = store_clustered(
-        orders,
+        read_table(spark, data_dir, "order_heads").distinct().withColumns(folders),
         output_location(spark, out_dir, "orders_arranged"),
-        partition_by=["process_flg", "receive_year"],
+        partition_by=list(folders),
         cluster_by=[F.month("receive_date"), "shop_id", "order_id"],
     )
-    return arranged.read().where(F.col("process_flg") == stage).select("order_id", "receive_date")
+    return arranged.read().where(at_stage(stage)).select("order_id", "receive_date")
 
 
 ORDER_LAYOUT_REWRITE_SQL = "SELECT DISTINCT order_id, receive_date FROM order_heads WHERE process_flg = '5'"
 
 
+def at_stage(stage: str) -> Column:
+    """A stage filter for the arranged orders that reads only the folder of that stage."""
+    return F.col("stage").eqNullSafe(stage or None)
+
+
 def received_between(start_date: date, end_date: date) -> Column:
     """A date filter for the arranged orders that also rules out the folders of other years."""
     in_those_years = F.col("receive_year").between(start_date.year, end_date.year)

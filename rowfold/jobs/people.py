@@ -120,7 +120,8 @@ def bmi_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BMI_BAND_COUNTS_SQL = """
     WITH measured AS (
-        SELECT if(isfinite(height) AND isfinite(weight), weight / nullif((height / 100) * (height / 100), 0), NULL) AS bmi
+        SELECT if(isfinite(height) AND isfinite(weight),
+                  weight / nullif((height / 100) * (height / 100), 0), NULL) AS bmi
         FROM addresses)
     SELECT CASE WHEN bmi >= 25 THEN '肥満' WHEN bmi >= 18.5 THEN '標準' WHEN bmi < 18.5 THEN 'やせ' END AS bmi_class,
            count(*) AS person_count

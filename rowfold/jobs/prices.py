@@ -52,6 +52,7 @@ AGE_BAND_COVERAGE_AUDIT_SQL = """
         SELECT product_id, price_year, age, count(*) FILTER (age BETWEEN low_age AND high_age) AS prices
         FROM (SELECT *, unnest(range(101)) AS age FROM bands) GROUP BY ALL)
     SELECT product_id, price_year, (count(*) FILTER (prices = 0))::INT AS uncovered_ages,
-           (count(*) FILTER (prices > 1))::INT AS overlapped_ages, (min(age) FILTER (prices = 0))::INT AS first_uncovered
+           (count(*) FILTER (prices > 1))::INT AS overlapped_ages,
+           (min(age) FILTER (prices = 0))::INT AS first_uncovered
     FROM ages GROUP BY ALL
 """

@@ -47,7 +47,8 @@ def order_filter_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_FILTER_SELECTIVITY_SQL = """
-    WITH once AS (SELECT DISTINCT order_id, process_flg, shop_id, receive_date::VARCHAR AS receive_date FROM order_heads)
+    WITH once AS (
+        SELECT DISTINCT order_id, process_flg, shop_id, receive_date::VARCHAR AS receive_date FROM order_heads)
     SELECT column_name, filter_value, count(*) AS order_count, count(*) / (SELECT count(*) FROM once) AS selectivity
     FROM (UNPIVOT once ON process_flg, shop_id, receive_date INTO NAME column_name VALUE filter_value)
     GROUP BY column_name, filter_value

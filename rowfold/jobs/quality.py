@@ -57,7 +57,8 @@ def length_violations(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 LENGTH_VIOLATIONS_SQL = """
-    SELECT book, name, column_name, bad_value, length(bad_value)::INT AS char_count, strlen(bad_value)::INT AS byte_count
+    SELECT book, name, column_name, bad_value,
+           length(bad_value)::INT AS char_count, strlen(bad_value)::INT AS byte_count
     FROM addresses, LATERAL (VALUES
         ('name', name, 32), ('phone_nbr', phone_nbr, 32), ('address', address, 32), ('sex', sex, 4)
     ) AS limits (column_name, bad_value, most)
@@ -78,7 +79,7 @@ def order_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_DATE_PARSE_SQL = f"""
     {ORDERS_AND_LINES_SQL}
     SELECT order_id, order_date, ordered_on AS parsed_date,
-           CASE WHEN ordered_on IS NOT NULL THEN 'ok' WHEN order_date IS NULL THEN 'missing' ELSE 'invalid' END AS status
+           if(ordered_on IS NOT NULL, 'ok', if(order_date IS NULL, 'missing', 'invalid')) AS status
     FROM heads
 """
 

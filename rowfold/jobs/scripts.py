@@ -30,12 +30,12 @@ def sql_script_run(
     ``data_dir``, which are never changed. The default script keeps a shop register and reports by area.
     """
     script = Path(script_file).read_text(encoding="utf-8-sig")
-    runner = ScriptRunner(spark, output_location(spark, out_dir, "database"))
+    runner = ScriptRunner(spark, output_location(spark, out_dir, "database"), parameters)
     inputs = Folder(spark, data_dir)
     for name in SCHEMAS:
         if name in script.lower() and inputs.has(f"{name}.parquet"):
             runner.add_input(name, partial(read_table, data_dir=data_dir, name=name))
-    results = runner.run(script, parameters)
+    results = runner.run(script)
     return results[-1] if results else spark.range(0).select()
 
 

@@ -63,7 +63,9 @@ def reset_database(spark: SparkSession, data_dir: str, database_dir: str) -> Non
     start_database(spark, data_dir, database_dir)
 
 
-def seed_database_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, reset: bool = False) -> DataFrame:
+def seed_database_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reset: bool = False
+) -> DataFrame:
     """Start or reset the database, and count from its stored tables what became of every offered row."""
     database_dir = output_location(spark, out_dir, "database")
     (reset_database if reset else start_database)(spark, data_dir, database_dir)
@@ -85,7 +87,8 @@ SEED_DATABASE_LOAD_SQL = """
         SELECT if(book = 1, 'address', 'address2'), name, name IS NULL OR address IS NULL OR sex IS NULL OR age IS NULL,
                greatest(length(name), length(phone_nbr), length(address)) > 32 OR length(sex) > 4
         FROM addresses WHERE book IN (1, 2)),
-    checked AS (SELECT *, CASE WHEN missing THEN 'missing_value' WHEN too_long THEN 'too_long' END AS fault FROM offered),
+    checked AS (
+        SELECT *, CASE WHEN missing THEN 'missing_value' WHEN too_long THEN 'too_long' END AS fault FROM offered),
     numbered AS (SELECT *, row_number() OVER (PARTITION BY table_name, row_key, fault) AS turn FROM checked)
     SELECT table_name, coalesce(fault, if(turn = 1, 'loaded', 'repeated_key')) AS outcome, count(*) AS row_count
     FROM numbered GROUP BY ALL

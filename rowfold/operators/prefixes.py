@@ -32,12 +32,10 @@ def match_longest_prefix(rows: DataFrame, listed: DataFrame, code: str) -> DataF
     )
     longest_listed = listed.agg(F.zeroifnull(F.max(F.char_length(code)))).scalar()
     match = F.struct(F.char_length("__prefix").alias("shared_length"), "match_count", "nearest_code")
+    codes = rows.select(code).distinct().withColumn("__longest", longest_listed)
+    own_prefixes = codes.select(code, F.explode(prefixes(code, F.col("__longest"))).alias("__prefix"))
     best = (
-        rows.select(code)
-        .distinct()
-        .withColumn("__longest", longest_listed)
-        .select(code, F.explode(prefixes(code, F.col("__longest"))).alias("__prefix"))
-        .join(by_prefix, "__prefix")
+        attach(own_prefixes, by_prefix, ["__prefix"], "inner")
         .groupBy(code)
         .agg(F.max(match).alias("__best"))
         .select(code, "__best.*")

@@ -7,13 +7,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowfold.functions.branching import first_true
+from rowfold.plans.slicing import single_group
 
 # 2 ** 14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # The frequent-items sketch errs by at most this many rows in every `items tracked` rows.
 FREQUENT_ITEMS_ERROR = 3.5
+# At this size the quantile sketch is within about 0.03% of the rows in rank.
+QUANTILE_SKETCH_SIZE = 16384
+MERGE_LANES = 512
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,50 +67,67 @@ def selectivities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimated_statistics(rows: DataFrame) -> DataFrame:
     """One row per column with its exact ``row_count`` and ``null_count``, and a ``distinct_estimate``.
 
-    No rows are shuffled: each task passes on one HyperLogLog sketch per column. Values are hashed
-    first, because the sketch takes only a few types and would skip empty text.
+    Values are hashed before they enter a HyperLogLog sketch, which takes few types and would skip empty text.
     """
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count(`{name}`) AS null_count"),
-            F.expr(
-                f"hll_sketch_estimate(hll_sketch_agg(xxhash64(`{name}`), {DISTINCT_SKETCH_BITS})"
-                f" FILTER (WHERE `{name}` IS NOT NULL)) AS distinct_estimate"
-            ),
+    sketches, profiles = [], []
+    for place, name in enumerate(rows.columns):
+        hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
+        sketches.append(f"hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}) AS sketch{place}")
+        sketches.append(f"count(`{name}`) AS present{place}")
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.expr("zeroifnull(sum(row_count)) AS row_count"),
+                F.expr(f"zeroifnull(sum(row_count - present{place})) AS null_count"),
+                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch{place})) AS distinct_estimate"),
+            )
         )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*profiles).alias("__profiles")).select(F.inline("__profiles"))
+    return _sketch_in_lanes(rows, *sketches).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def estimated_percentiles(rows: DataFrame, value: str, rank_error: float = 1e-4) -> DataFrame:
-    """For each ``percent`` from 1 to 99, an ``estimate`` that occurs in the column and is that close in rank."""
-    fractions = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
-    estimates = rows.agg(F.percentile_approx(value, fractions, math.ceil(1 / rank_error)).alias("__estimates"))
-    return estimates.select(F.posexplode("__estimates")).selectExpr("pos + 1 AS percent", "col AS estimate")
+def estimated_percentiles(rows: DataFrame, value: str) -> DataFrame:
+    """For each ``percent`` from 1 to 99, an ``estimate`` from a KLL sketch: a value that occurs in the column."""
+    value_type = rows.schema[value].dataType
+    kind = "bigint" if isinstance(value_type, IntegralType) else "double"
+    fractions = ", ".join(f"{percent / 100}D" for percent in range(1, 100))
+    sketch = f"kll_sketch_agg_{kind}({kind}(`{value}`), {QUANTILE_SKETCH_SIZE}) AS sketch"
+    return (
+        _sketch_in_lanes(rows.where(F.isnotnull(value)), sketch)
+        .selectExpr(f"if(count(*) > 0, kll_merge_agg_{kind}(sketch, {QUANTILE_SKETCH_SIZE}), NULL) AS sketch")
+        .selectExpr(f"posexplode(kll_sketch_get_quantile_{kind}(sketch, array({fractions})))")
+        .select(F.expr("pos + 1 AS percent"), F.col("col").cast(value_type).alias("estimate"))
+    )
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """The non-null values that hold at least ``share`` of the rows, each with a ``count_estimate``.
 
     Estimates are within ``error`` of the table's rows, and no value under ``share - error`` is reported.
-    No rows are shuffled: each task passes on one frequent-items sketch.
     """
     if not 0 < error < share <= 1:
         raise ValueError("error must be positive and below share")
     most_reported = math.ceil(1 / (share - error))
     tracked = max(most_reported, math.ceil(FREQUENT_ITEMS_ERROR / (error / 2)))
-    sketch = f"approx_top_k(`{column}`, {most_reported}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL)"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
     return (
-        rows.selectExpr(f"{sketch} AS __top", "count(*) AS __rows")
-        .select("__rows", F.inline("__top"))
-        .where(F.col("count") >= (share - error / 2) * F.col("__rows"))
+        _sketch_in_lanes(rows, f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch")
+        .groupBy(single_group("row_count"))
+        .agg(F.expr(f"{top} AS top"), F.sum("row_count").alias("row_count"))
+        .select("row_count", F.inline("top"))
+        .where(F.isnotnull("item") & (F.col("count") >= (share - error / 2) * F.col("row_count")))
         .select(F.col("item").alias(column), F.col("count").alias("count_estimate"))
     )
 
 
+def _sketch_in_lanes(rows: DataFrame, *sketches: str) -> DataFrame:
+    """Sketch each task's rows, and merge the sketches into at most MERGE_LANES rows, each with its ``row_count``.
+
+    No row is shuffled. Without the lanes, a single task would have to merge the sketches of all others.
+    """
+    lanes = rows.withColumn("__lane", F.spark_partition_id() % MERGE_LANES).groupBy("__lane")
+    return lanes.agg(F.count("*").alias("row_count"), *map(F.expr, sketches))
+
+
 def _as_text(one_value_among_nulls: Sequence[Column]) -> Column:
     return F.coalesce(*[value.cast("string") for value in one_value_among_nulls])
 

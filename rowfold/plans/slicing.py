@@ -84,7 +84,7 @@ def find_cut_points(
     fraction = min(1.0, max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / row_count))
     stride = round(slice_rows * fraction)
     points = []
-    for _, of_one_key in groupby(_sorted_sample(positions, fraction, row_count), lambda point: _pick(point, keys)):
+    for _, of_one_key in groupby(_sorted_sample(positions, fraction), lambda point: _pick(point, keys)):
         distinct = [point for point, _ in groupby(of_one_key)]
         if len(distinct) >= long_series_rows * fraction:
             points += distinct[stride::stride]
@@ -104,12 +104,8 @@ def _pick(point: dict, columns: Sequence[str]) -> dict:
     return {name: point.get(name) for name in columns}
 
 
-def _sorted_sample(positions: DataFrame, fraction: float, row_count: int) -> list[dict]:
-    """Spark does the sorting, so that nulls and collations follow its own rules. The limit is never meant to bite."""
-    sample = (
-        positions.sample(fraction, SAMPLE_SEED)
-        .orderBy(*positions.columns)
-        .limit(round(2 * fraction * row_count))
-        .select(F.to_json(F.struct(*positions.columns), FULL_PRECISION))
-    )
-    return [json.loads(text) for (text,) in sample.collect()]
+def _sorted_sample(positions: DataFrame, fraction: float) -> list[dict]:
+    """About SAMPLES_PER_SLICE rows per slice. Spark sorts them, so that nulls and collations follow its own rules."""
+    in_order = F.sort_array(F.collect_list(F.struct(*positions.columns)))
+    (text,) = positions.sample(fraction, SAMPLE_SEED).agg(F.to_json(in_order, FULL_PRECISION)).first()
+    return json.loads(text)

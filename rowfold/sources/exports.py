@@ -17,15 +17,16 @@ MAX_FILES = 100_000
 def export_sorted(
     rows: DataFrame, order: Sequence[Column | str], location: str, files: int | None = None
 ) -> StoredTable:
-    """Store ``rows`` sorted within and across files; by default one file per shuffle partition.
+    """Store ``rows`` sorted within and across ``files``; by default Spark fits their number to the data.
 
     Rows that tie share a file. End ``order`` with a column of many values, so that a very common
     leading value spans several files instead of making one huge.
     """
     spark = rows.sparkSession
-    files = min(files or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_FILES)
-    arranged = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    return StoredTable(spark, location).create(rows.schema, rows=arranged)
+    if (files or int(spark.conf.get("spark.sql.shuffle.partitions"))) > MAX_FILES:
+        files = MAX_FILES
+    ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+    return StoredTable(spark, location).create(rows.schema, rows=ranges.sortWithinPartitions(*order))
 
 
 def read_with_line_numbers(export: StoredTable, name: str = "line_no") -> DataFrame:

@@ -17,7 +17,8 @@ def store_clustered(
 
     A filter on a partition column skips folders. A filter on a leading cluster column skips files, row
     groups and pages by their Parquet statistics. End ``cluster_by`` with a unique column: the rows are
-    divided among tasks by range, so a common value is then written by many of them.
+    divided among tasks by range, so a common value is then written by many of them. A folder name
+    cannot tell empty text from null, so partition by a copy of a text column that may be empty.
     """
     order = [*partition_by, *cluster_by]
     arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -22,12 +22,30 @@ from rowfold.sources.files import Folder
 from rowfold.sources.sql_text import identifier, match, split, statements
 from rowfold.sources.tables import StoredTable
 
-TABLE = r"(?P<table>`\w+`|\w+\b)"
+# Patterns for ``match``, to which the content of parentheses appears as underscores.
+TABLE = r"(?P<name>`\w+`|\w+\b)"
+COLUMNS = r"\s*\((?P<columns>_*)\)"
 WITH = r"(?P<ctes>WITH .*?)?"
 WHERE = r"(?:\bWHERE\b(?P<condition>.*))?"
-LITERAL_INSERT = rf"(?P<target>INSERT INTO {TABLE}\s*(?:\(_*\))?)\s*VALUES\b(?P<rows>.*)"
+DROP_TABLE = rf"DROP TABLE (?P<if_exists>IF EXISTS )?{TABLE}"
+CREATE_TABLE = rf"CREATE TABLE (?P<if_new>IF NOT EXISTS )?{TABLE}\s*(?:\((?P<definitions>_*)\)|AS\b(?P<select>.*))"
+CREATE_INDEX = rf"CREATE INDEX \w+ ON {TABLE}{COLUMNS}"
+INSERT = rf"INSERT INTO {TABLE}(?:{COLUMNS})?(?P<select>.+)"
+INSERT_LITERALS = rf"(?P<target>INSERT INTO {TABLE}(?:{COLUMNS})?)\s*VALUES\b(?P<rows>.*)"
+UPDATE = rf"{WITH}UPDATE {TABLE}(?P<alias>.*?) SET\b(?P<assignments>.*?){WHERE}"
+DELETE = rf"{WITH}(?:DELETE FROM|TRUNCATE(?: TABLE)?) {TABLE}(?P<alias>.*?){WHERE}"
+MERGE = (
+    rf"MERGE INTO {TABLE}(?P<alias>.*?) USING\b(?P<source>.*?)\bON\b(?P<on>.*?)"
+    r"\bWHEN MATCHED THEN UPDATE SET\b(?P<assignments>.*)"
+)
+ANALYZE = rf"ANALYZE (?:TABLE )?{TABLE}"
+PRIMARY_KEY = rf"(?:CONSTRAINT \w+ )?PRIMARY KEY{COLUMNS}"
+CHECK = r"(?:CONSTRAINT \w+ )?CHECK\s*\((?P<rule>_*)\)"
+COLUMN = r"(?P<name>\S+) (?P<type>\w+)(?P<size>\s*\(_*\))?(?:(?P<required> NOT NULL)| NULL|(?P<key> PRIMARY KEY))*"
+
+TEXT_TYPES = ("char", "varchar", "text")
 # Column types that Spark names differently, or would store with less precision.
-TYPE_NAMES = {"char": "string", "varchar": "string", "text": "string", "float": "double", "datetime": "timestamp_ntz"}
+SPARK_TYPES = {"datetime": "timestamp_ntz", "float": "double"}
 
 
 class ScriptError(RuntimeError):
@@ -35,108 +53,113 @@ class ScriptError(RuntimeError):
 
 
 class ScriptRunner:
-    """Runs statements in a session of its own, so that the script's names hide none of the caller's views."""
+    """Runs statements in a session of its own, so that the script's names hide none of the caller's views.
 
-    def __init__(self, spark: SparkSession, database_dir: str):
+    ``parameters`` are bound as values wherever a statement has ``:name``.
+    """
+
+    def __init__(self, spark: SparkSession, database_dir: str, parameters: Mapping[str, Any] | None = None):
         self.database_dir = database_dir
+        self.parameters = dict(parameters or {})
         self.session = spark.newSession()
         for name, value in spark.conf.getAll.items() - self.session.conf.getAll.items():
             self.session.conf.set(name, value)
         for name in Folder(spark, database_dir).names():
-            self._show(name)
+            self._refresh_view(name)
 
     def add_input(self, name: str, read: Callable[[SparkSession], DataFrame]) -> None:
         """Offer outside data under ``name``, unless a stored table has it. A change makes a stored copy."""
         if not self._table(name).exists():
             read(self.session).createOrReplaceTempView(name)
 
-    def run(self, script: str, parameters: Mapping[str, Any] | None = None) -> list[DataFrame]:
-        """Run all statements in order, binding ``:name`` parameters, and return the results of the queries.
+    def run(self, script: str) -> list[DataFrame]:
+        """Run all statements in order, and return the results of the queries.
 
         Each result shows the tables as they were at that point of the script, whenever it is read.
         """
         results = []
         for statement in _with_literal_inserts_joined(statements(script)):
             try:
-                result = self._execute(statement, lambda sql: self.session.sql(sql, args=dict(parameters or {})))
+                result = self._execute(statement)
             except Exception as error:
                 raise ScriptError(f"{error}\nin the statement: {statement[:500]}") from error
             if result is not None and result.columns:
                 results.append(result)
         return results
 
-    def _execute(self, statement: str, query: Callable[[str], DataFrame]) -> DataFrame | None:
+    def _execute(self, statement: str) -> DataFrame | None:
         changes = {
-            rf"DROP TABLE (?P<if_exists>IF EXISTS )?{TABLE}": self._drop,
-            rf"CREATE TABLE (?P<if_new>IF NOT EXISTS )?{TABLE}\s*(?:\((?P<definitions>_*)\)|AS\b(?P<select>.*))": (
-                self._create
-            ),
-            rf"CREATE INDEX \w+ ON {TABLE}\s*\((?P<columns>_*)\)": self._cluster,
-            rf"INSERT INTO {TABLE}\s*(?:\((?P<columns>_*)\))?(?P<select>.+)": self._insert,
-            rf"{WITH}UPDATE {TABLE}(?P<alias>.*?) SET\b(?P<assignments>.*?){WHERE}": self._update,
-            rf"{WITH}(?:DELETE FROM|TRUNCATE(?: TABLE)?) {TABLE}(?P<alias>.*?){WHERE}": self._delete,
-            rf"MERGE INTO {TABLE}(?P<alias>.*?) USING\b(?P<source>.*?)\bON\b(?P<on>.*?)"
-            r"\bWHEN MATCHED THEN UPDATE SET\b(?P<assignments>.*)": self._merge,
+            DROP_TABLE: self._drop,
+            CREATE_TABLE: self._create,
+            CREATE_INDEX: self._cluster,
+            INSERT: self._insert,
+            UPDATE: self._update,
+            DELETE: self._delete,
+            MERGE: self._merge,
         }
         for pattern, change in changes.items():
             if parts := match(pattern, statement):
-                name = identifier(parts.pop("table"))
-                change(name, query, **parts)
-                self._show(name)
+                name = identifier(parts.pop("name"))
+                change(name, **parts)
+                self._refresh_view(name)
                 return None
-        if parts := match(rf"ANALYZE (?:TABLE )?{TABLE}", statement):
-            return column_statistics(self.session.table(parts["table"]))
-        return query(re.sub(r"(?i)\A(CREATE\s+(?:OR\s+REPLACE\s+)?)(?=VIEW\b)", r"\1TEMPORARY ", statement))
+        if parts := match(ANALYZE, statement):
+            return column_statistics(self.session.table(parts["name"]))
+        return self._query(re.sub(r"(?i)\A(CREATE\s+(?:OR\s+REPLACE\s+)?)(?=VIEW\b)", r"\1TEMPORARY ", statement))
 
-    def _drop(self, name: str, query: Callable, if_exists: str) -> None:
-        if self._table(name).exists():
-            self._table(name).drop()
+    def _drop(self, name: str, if_exists: str) -> None:
+        table = self._table(name)
+        if table.exists():
+            table.drop()
         if not self.session.catalog.dropTempView(name) and not if_exists:
             raise ValueError(f"There is no table {name}")
 
-    def _create(self, name: str, query: Callable, if_new: str, definitions: str, select: str) -> None:
-        if self._table(name).exists():
+    def _create(self, name: str, if_new: str, definitions: str, select: str) -> None:
+        table = self._table(name)
+        if table.exists():
             if not if_new:
                 raise ValueError(f"The table {name} exists already")
         elif select:
-            rows = query(select)
-            rows = rows.toDF(*map(identifier, rows.columns))
-            self._table(name).create(rows.schema, rows=rows)
+            rows = self._query(select)
+            table.create(rows.toDF(*map(identifier, rows.columns)).schema, rows=rows)
         else:
-            self._table(name).create(*_table_definition(definitions))
+            table.create(*_table_definition(definitions))
 
-    def _cluster(self, name: str, query: Callable, columns: str) -> None:
+    def _cluster(self, name: str, columns: str) -> None:
         """There are no indexes; sorting the table by the columns lets scans skip by Parquet statistics instead."""
         rows = self.session.table(name)
         self._replace(name, rows.orderBy(*split(columns), F.hash(*rows.columns)))
 
-    def _insert(self, name: str, query: Callable, columns: str, select: str) -> None:
+    def _insert(self, name: str, columns: str, select: str) -> None:
         table = self._table(name)
         if not table.exists():
             self._replace(name, self.session.table(name))
-        names = [identifier(column) for column in split(columns)] if columns else table.schema.names
-        rows = query(select).toDF(*names)
-        dates = [column for column, kind in rows.dtypes if (kind, table.schema[column].dataType.typeName()) == ("string", "date")]
-        table.insert(rows.withColumns({day: F.coalesce(parse_typed_date(day), F.to_date(day)) for day in dates}), names)
-
-    def _update(self, name: str, query: Callable, ctes: str, alias: str, assignments: str, condition: str) -> None:
-        new_values = dict(_assigned_values(assignments))
-        columns = self.session.table(name).columns
-        if unknown := new_values.keys() - set(columns):
-            raise ValueError(f"The table {name} has no column {', '.join(sorted(unknown))}")
-        selected = [
-            f"if({condition or 'true'}, {new_values[column]}, `{column}`)" if column in new_values else f"`{column}`"
-            for column in columns
-        ]
-        self._replace(name, query(f"{ctes} SELECT {', '.join(selected)} FROM `{name}` {alias}"))
-
-    def _delete(self, name: str, query: Callable, ctes: str, alias: str, condition: str) -> None:
-        self._replace(name, query(f"{ctes} SELECT * FROM `{name}` {alias} WHERE ({condition or 'true'}) IS NOT TRUE"))
-
-    def _merge(self, name: str, query: Callable, alias: str, source: str, on: str, assignments: str) -> None:
+        stored_types = dict(self.session.table(name).dtypes)
+        names = [identifier(column) for column in split(columns)] if columns else list(stored_types)
+        rows = self._query(select).toDF(*names)
+        dates = {
+            column: F.coalesce(parse_typed_date(column), F.to_date(column))
+            for column, given_type in rows.dtypes
+            if given_type == "string" and stored_types.get(column) == "date"
+        }
+        table.insert(rows.withColumns(dates), names)
+
+    def _update(self, name: str, ctes: str, alias: str, assignments: str, condition: str) -> None:
+        selected = {column: f"`{column}`" for column in self.session.table(name).columns}
+        for column, value in _assigned_values(assignments):
+            if column not in selected:
+                raise ValueError(f"The table {name} has no column {column}")
+            selected[column] = f"if({condition or 'true'}, {value}, `{column}`)"
+        self._replace(name, self._query(f"{ctes} SELECT {', '.join(selected.values())} FROM `{name}` {alias}"))
+
+    def _delete(self, name: str, ctes: str, alias: str, condition: str) -> None:
+        remaining = f"{ctes} SELECT * FROM `{name}` {alias} WHERE ({condition or 'true'}) IS NOT TRUE"
+        self._replace(name, self._query(remaining))
+
+    def _merge(self, name: str, alias: str, source: str, on: str, assignments: str) -> None:
         columns, values = map(", ".join, zip(*_assigned_values(assignments)))
         matching = f"FROM {source} WHERE {on}"
-        self._update(name, query, "", alias, f"({columns}) = (SELECT {values} {matching})", f"EXISTS (SELECT 1 {matching})")
+        self._update(name, "", alias, f"({columns}) = (SELECT {values} {matching})", f"EXISTS (SELECT 1 {matching})")
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         table = self._table(name)
@@ -145,19 +168,22 @@ class ScriptRunner:
         else:
             table.create(self.session.table(name).schema, rows=rows)
 
-    def _show(self, name: str) -> None:
+    def _refresh_view(self, name: str) -> None:
         """Point the name at the stored table's current state."""
         table = self._table(name)
         if table.exists():
             table.read().createOrReplaceTempView(f"`{name}`")
 
+    def _query(self, sql: str) -> DataFrame:
+        return self.session.sql(sql, args=self.parameters)
+
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.session, f"{self.database_dir}/{name}")
 
 
 def _with_literal_inserts_joined(script: list[str]) -> Iterator[str]:
-    """Successive inserts of literal rows into one target become one statement, and so one write."""
-    inserts = ((match(LITERAL_INSERT, statement), statement) for statement in script)
+    """Successive inserts of literal rows into one target become one statement: one write, which fails as a whole."""
+    inserts = ((match(INSERT_LITERALS, statement), statement) for statement in script)
     for target, run in groupby(inserts, lambda pair: pair[0] and pair[0]["target"]):
         if target:
             yield f"{target} VALUES {', '.join(parts['rows'] for parts, _ in run)}"
@@ -168,13 +194,13 @@ def _with_literal_inserts_joined(script: list[str]) -> Iterator[str]:
 def _assigned_values(assignments: str) -> Iterator[tuple[str, str]]:
     """Each column of a SET clause with its expression; ``(a, b) = (x, y)`` and ``(a, b) = (SELECT ...)`` too."""
     for assignment in split(assignments):
-        row = match(r"\((?P<columns>_*)\)\s*=\s*\((?P<values>_*)\)", assignment)
+        row = match(rf"{COLUMNS}\s*=\s*\((?P<values>_*)\)", assignment)
         if not row:
             column, value = assignment.split("=", 1)
             yield identifier(column.split(".")[-1]), value
             continue
         columns = [identifier(column) for column in split(row["columns"])]
-        if match(r"(?P<query>SELECT\b.*)", row["values"]):
+        if re.match(r"(?i)SELECT\b", row["values"]):
             as_struct = f"(SELECT struct(*) FROM ({row['values']}) AS assigned ({row['columns']}))"
             yield from ((column, f"{as_struct}.`{column}`") for column in columns)
         else:
@@ -185,20 +211,19 @@ def _table_definition(definitions: str) -> tuple[str, Constraints]:
     """The schema and constraints that the body of a CREATE TABLE declares. Text is limited but never padded."""
     columns, key, required, max_lengths, rules = [], [], [], {}, []
     for definition in split(definitions):
-        if parts := match(r"(?:CONSTRAINT \w+ )?PRIMARY KEY\s*\((?P<columns>_*)\)", definition):
+        if parts := match(PRIMARY_KEY, definition):
             key += map(identifier, split(parts["columns"]))
-        elif parts := match(r"(?:CONSTRAINT \w+ )?CHECK\s*\((?P<rule>_*)\)", definition):
+        elif parts := match(CHECK, definition):
             rules.append(parts["rule"])
-        elif parts := match(
-            r"(?P<name>\S+) (?P<type>\w+)(?:\s*\((?P<size>_*)\))?(?:(?P<required> NOT NULL)| NULL|(?P<key> PRIMARY KEY))*",
-            definition,
-        ):
-            name, kind = identifier(parts["name"]), TYPE_NAMES.get(parts["type"].lower(), parts["type"].lower())
-            columns.append(f"`{name}` {kind}({parts['size']})" if kind in ("decimal", "numeric") and parts["size"] else f"`{name}` {kind}")
-            key += [name] if parts["key"] else []
-            required += [name] if parts["required"] else []
-            if kind == "string" and parts["size"]:
-                max_lengths[name] = int(parts["size"])
+        elif parts := match(COLUMN, definition):
+            name, kind, size = identifier(parts["name"]), parts["type"].lower(), parts["size"]
+            columns.append(f"`{name}` {'string' if kind in TEXT_TYPES else SPARK_TYPES.get(kind, kind + size)}")
+            if kind in TEXT_TYPES and size:
+                max_lengths[name] = int(size.strip("()"))
+            if parts["key"]:
+                key.append(name)
+            if parts["required"]:
+                required.append(name)
         else:
             raise ValueError(f"Unsupported definition: {definition}")
     return ", ".join(columns), Constraints(key, required, max_lengths, rules)

@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from rowfold.operators.constraints import Constraints
 from rowfold.operators.joins import attach
@@ -73,6 +73,12 @@ class StoredTable:
         """The current rows."""
         return self._rows_of(self._current())
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier states and failed writes, which may be removed while nothing is writing."""
+        state = self._latest()
+        written = [f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names()]
+        return [f"{self.location}/{folder}" for folder in written if folder not in {*state.folders, *state.upserts}]
+
     def create(
         self,
         schema: StructType | str,
@@ -100,9 +106,9 @@ class StoredTable:
         """Remove all rows and keep the definition."""
         return self._publish(replace(self._current(), folders=(), upserts=()))
 
-    def overwrite(self, rows: DataFrame) -> StoredTable:
+    def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> StoredTable:
         """Make ``rows``, which may be computed from this table, its complete next state."""
-        return self._publish(self._with_rows(replace(self._current(), folders=(), upserts=()), rows))
+        return self._publish(self._with_rows(replace(self._current(), folders=(), upserts=()), rows), properties)
 
     def insert(
         self, rows: DataFrame, columns: Sequence[str] | None = None, properties: Mapping[str, Any] | None = None
@@ -154,7 +160,7 @@ class StoredTable:
         reader = self.spark.read.schema(schema)
         paths = [f"{self.location}/{folder}" for folder in folders]
         if not paths:
-            return reader.parquet().limit(0)
+            return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
         if state.partition_by:
             # Spark finds partition folders under one root at a time, and puts their columns last.
             return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowfold.sources.datasets import SCHEMAS
 
@@ -12,3 +13,14 @@ FILES_PER_BATCH = 10_000
 def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows arriving in ``inbox``, under the declared schema of ``table``. A backlog is taken in batches."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each different row once, in the batch in which it first arrives. The stream must run in update mode.
+
+    On a stream, ``dropDuplicates`` shuffles all copies of a row to one task, whereas an aggregation
+    collapses them first. The current timestamp is that of the batch, and stays the same in a replay.
+    """
+    stamped = stream.withColumn("__batch", F.current_timestamp())
+    seen_in_one_batch = (F.min("__batch") == F.max("__batch")).alias("__new")
+    return stamped.groupBy(*stream.columns).agg(seen_in_one_batch).where("__new").drop("__new")

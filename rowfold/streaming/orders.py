@@ -9,43 +9,38 @@ from pyspark.sql.streaming import StreamingQuery
 from rowfold.functions.dates import parse_typed_date
 from rowfold.jobs.deliveries import LATE_DAYS
 from rowfold.jobs.order_tables import ORDER_MART_SCHEMA
-from rowfold.streaming.sinks import append_batches, merge_batches, open_target, upsert_batches
+from rowfold.streaming.feeds import first_sightings
+from rowfold.streaming.sinks import Sink
 
 DAILY_AREA_SCHEMA = "receive_date DATE, area STRING, order_count BIGINT"
 LATE_ORDERS_SCHEMA = "order_id BIGINT, order_name STRING, max_diff_days INT"
 
 
-def maintain_order_mart(heads: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def maintain_order_mart(heads: DataFrame, sink: Sink) -> StreamingQuery:
     """Add each order to the two-column mart the first time it is seen. The mart itself is never read."""
-    mart = open_target(heads.sparkSession, location, ORDER_MART_SCHEMA, ["order_id"])
-    return append_batches(_first_sightings(heads, "receive_date"), mart, every)
+    mart = sink.open_table(heads.sparkSession, ORDER_MART_SCHEMA, ["order_id"])
+    return sink.start(first_sightings(heads.select("order_id", "receive_date")), mart, mart.insert)
 
 
-def maintain_daily_area_orders(
-    heads: DataFrame, shops: DataFrame, location: str, every: str | None = None
-) -> StreamingQuery:
+def maintain_daily_area_orders(heads: DataFrame, shops: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the number of orders per day and area current; a late order revises its own day.
 
     An order of an unknown shop counts under a null area. Orders are counted per shop and day before
-    they meet the shops, so a busy shop does not skew the join.
+    they meet the shops, so a busy shop does not skew the join. The table does not grow with the
+    number of orders, so each batch simply rewrites it.
     """
     key = ["receive_date", "area"]
+    table = sink.open_table(heads.sparkSession, DAILY_AREA_SCHEMA, key)
 
-    def total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*key).agg(F.sum("order_count").alias("order_count"))
+    def add(new_orders: DataFrame, properties: dict) -> None:
+        per_shop = new_orders.groupBy("shop_id", "receive_date").count()
+        placed = per_shop.join(shops, "shop_id", "left").select(*key, "count")
+        table.overwrite(table.read().union(placed).groupBy(*key).sum("order_count"), properties)
 
-    def count_per_area(new_orders: DataFrame) -> DataFrame:
-        per_shop = new_orders.groupBy("shop_id", "receive_date").agg(F.count("*").alias("order_count"))
-        return total(per_shop.join(shops.select("shop_id", "area"), "shop_id", "left"))
+    return sink.start(first_sightings(heads.select("order_id", "shop_id", "receive_date")), table, add)
 
-    table = open_target(heads.sparkSession, location, DAILY_AREA_SCHEMA, key)
-    new_orders = _first_sightings(heads, "shop_id", "receive_date")
-    return merge_batches(new_orders, table, count_per_area, lambda news, stored: total(news.unionByName(stored)), every)
 
-
-def maintain_late_orders(
-    heads: DataFrame, lines: DataFrame, location: str, every: str | None = None, late_days: int = LATE_DAYS
-) -> StreamingQuery:
+def maintain_late_orders(heads: DataFrame, lines: DataFrame, sink: Sink, late_days: int = LATE_DAYS) -> StreamingQuery:
     """Keep a table of the late orders and their longest delays, whichever of header and lines comes first.
 
     A join of two streams would have to keep every line. Both feeds instead go into one aggregation
@@ -59,8 +54,5 @@ def maintain_late_orders(
         .agg(F.max("order_name").alias("order_name"), delay.alias("max_diff_days"))
         .where(F.col("max_diff_days") >= late_days)
     )
-    return upsert_batches(late, open_target(heads.sparkSession, location, LATE_ORDERS_SCHEMA, ["order_id"]), every)
-
-
-def _first_sightings(heads: DataFrame, *columns: str) -> DataFrame:
-    return heads.select("order_id", *columns).dropDuplicates(["order_id"])
+    table = sink.open_table(heads.sparkSession, LATE_ORDERS_SCHEMA, ["order_id"])
+    return sink.start(late, table, table.upsert)

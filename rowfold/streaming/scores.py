@@ -7,25 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowfold.jobs.scores import SUBJECT_COLUMNS, SUBJECTS
-from rowfold.streaming.sinks import merge_batches, open_target
+from rowfold.plans.sizing import broadcast_if_small
+from rowfold.streaming.sinks import Sink
 
+SCORE_COLUMNS = tuple(SUBJECT_COLUMNS.values())
 
-def maintain_scores(scores: DataFrame, initial: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+
+def maintain_scores(scores: DataFrame, initial: DataFrame, sink: Sink) -> StreamingQuery:
     """Write each arriving score, even a null one, into its student's row, adding the student if need be.
 
-    The table starts as ``initial`` on the first run. Subjects without a column are ignored.
+    The table starts as ``initial`` on the first run. Subjects without a column are ignored. A batch
+    writes only its own students; while they are few enough to broadcast, the table is not shuffled.
     """
-    start = initial.select("student_id", *SUBJECT_COLUMNS.values())
-    table = open_target(scores.sparkSession, location, start.schema, ["student_id"], rows=start)
-    return merge_batches(scores, table, _given_scores, _over_stored_scores, every)
+    start = initial.select("student_id", *SCORE_COLUMNS)
+    table = sink.open_table(scores.sparkSession, start.schema, ["student_id"], rows=start)
+
+    def merge(batch: DataFrame, properties: dict) -> None:
+        stored = table.read().join(broadcast_if_small(batch.select("student_id")), "student_id", "left_semi")
+        table.upsert(_over_stored_scores(_given_scores(batch), stored), properties)
+
+    return sink.start(scores.where(F.col("subject").isin(*SUBJECT_COLUMNS)), table, merge)
 
 
 def _given_scores(batch: DataFrame) -> DataFrame:
     """One row per student. Scores are wrapped in structs to tell a null score from one that was not given."""
-    relevant = batch.where(F.col("subject").isin(*SUBJECT_COLUMNS))
-    return SUBJECTS.widen(relevant.withColumn("score", F.struct("score")))
+    return SUBJECTS.widen(batch.withColumn("score", F.struct("score")))
 
 
 def _over_stored_scores(given: DataFrame, stored: DataFrame) -> DataFrame:
-    newest = [f"if(given.{name} IS NULL, stored.{name}, given.{name}.score) AS {name}" for name in SUBJECT_COLUMNS.values()]
-    return given.alias("given").join(stored.alias("stored"), "student_id", "left").selectExpr("student_id", *newest)
+    newest = [f"if(given.{name} IS NULL, stored.{name}, given.{name}.score) AS {name}" for name in SCORE_COLUMNS]
+    return stored.alias("stored").join(given.alias("given"), "student_id", "right").selectExpr("student_id", *newest)

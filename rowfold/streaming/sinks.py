@@ -3,23 +3,19 @@
 A table records the number of the last batch in the same step as that batch's rows, so a batch that
 Spark replays after a stop is recognised and skipped. The stream's checkpoint belongs to the table:
 starting a stream on an existing table resumes it, and a table that is created anew starts afresh.
-
-With ``every``, such as "1 minute", a stream keeps running. Without it, the stream takes all files
-that have arrived and then ends, which suits a scheduler.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rowfold.operators.joins import attach
-from rowfold.plans.sizing import broadcast_if_small
+from rowfold.session import temporary_settings
 from rowfold.sources.tables import StoredTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -30,81 +26,55 @@ DISK_STATE = {
 }
 
 
-def open_target(
-    spark: SparkSession, location: str, schema: StructType | str, key: list[str], rows: DataFrame | None = None
-) -> StoredTable:
-    """The table that a stream maintains. On the first start it is created, empty or holding ``rows``."""
-    table = StoredTable(spark, location)
-    if not table.exists():
-        progress = {"checkpoint": f"checkpoints/{uuid.uuid4().hex}", "last_batch": -1}
-        table.create(schema, rows=rows, upsert_key=key, properties=progress)
-    elif "checkpoint" not in table.properties:
-        raise ValueError(f"The table at {location} was not made by a stream")
-    return table
-
-
-def append_batches(new_rows: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
-    """Append each batch of a stream that never repeats a row."""
-    return _start(new_rows, table, "append", lambda batch, done: table.insert(batch, properties=done), every)
-
-
-def upsert_batches(aggregated: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregation that each batch has changed."""
-    return _start(aggregated, table, "update", table.upsert, every)
-
-
-def merge_batches(
-    stream: DataFrame,
-    table: StoredTable,
-    summarise: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Upsert ``merge(news, stored)`` for each batch, with the table itself as the state.
+@dataclass(frozen=True)
+class Sink:
+    """Where a stream keeps its table, and how it runs.
 
-    ``news`` is ``summarise(batch)``, and ``stored`` holds the table's rows with the same keys. As long
-    as those keys are few enough to broadcast, the table is scanned but not shuffled.
+    Attributes:
+        every: an interval such as "1 minute" at which the stream keeps running. Without it, the stream
+            takes all files that have arrived and then ends, which suits a scheduler.
+        partitions: the stream's shuffle partitions instead of the session's. Spark does not adapt them
+            in a stream, and keeps those of the first start for good if the stream has state.
     """
 
-    def apply(batch: DataFrame, done: dict) -> None:
-        news = summarise(batch).persist()
-        try:
-            touched = broadcast_if_small(news.select(*table.upsert_key).distinct())
-            table.upsert(merge(news, attach(table.read(), touched, table.upsert_key, "left_semi")), done)
-        finally:
-            news.unpersist()
-
-    return _start(stream, table, "append", apply, every)
-
-
-def _start(
-    stream: DataFrame, table: StoredTable, mode: str, apply: Callable[[DataFrame, dict], object], every: str | None
-) -> StreamingQuery:
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.properties["last_batch"]:
-            apply(batch, {"last_batch": batch_id})
-        else:
-            # The table has this batch already, but the stream's own state still has to pass through it.
-            batch.write.format("noop").mode("append").save()
-
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{table.location}/{table.properties['checkpoint']}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
-    with _state_on_disk(stream.sparkSession):
-        return writer.start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open. A stream copies them when it starts."""
-    missing = {name: value for name, value in DISK_STATE.items() if spark.conf.get(name, None) is None}
-    for name, value in missing.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+    location: str
+    every: str | None = None
+    partitions: int | None = None
+
+    def open_table(
+        self, spark: SparkSession, schema: StructType | str, key: list[str], rows: DataFrame | None = None
+    ) -> StoredTable:
+        """The table to maintain. On the first start it is created, empty or holding ``rows``."""
+        table = StoredTable(spark, self.location)
+        if not table.exists():
+            progress = {"checkpoint": f"checkpoints/{uuid.uuid4().hex}", "last_batch": -1}
+            table.create(schema, rows=rows, upsert_key=key, properties=progress)
+        elif "checkpoint" not in table.properties:
+            raise ValueError(f"The table at {self.location} was not made by a stream")
+        return table
+
+    def start(self, stream: DataFrame, table: StoredTable, write: Callable[..., object]) -> StreamingQuery:
+        """Call ``write(batch, properties=...)`` once for each batch of new or changed rows.
+
+        ``write`` must make one change to ``table`` and pass the properties on to it.
+        """
+
+        def write_once(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > table.properties["last_batch"]:
+                write(batch, properties={"last_batch": batch_id})
+            else:
+                # The table has this batch already, but the stream's own state still has to pass through it.
+                batch.write.format("noop").mode("append").save()
+
+        spark = stream.sparkSession
+        settings = {name: value for name, value in DISK_STATE.items() if spark.conf.get(name, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with temporary_settings(spark, settings):
+            return (
+                stream.writeStream.outputMode("update")
+                .foreachBatch(write_once)
+                .option("checkpointLocation", f"{table.location}/{table.properties['checkpoint']}")
+                .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
+                .start()
+            )

@@ -8,31 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowfold.functions.branching import direction
 from rowfold.operators.trends import ARROWS
-from rowfold.streaming.sinks import merge_batches, open_target
+from rowfold.streaming.sinks import Sink
 
 LATEST_TREND_SCHEMA = "brand STRING, sale_date DATE, price INT, trend STRING, previous_date DATE, previous_price INT"
 QUOTE = ("brand", "sale_date", "price")
 
 
-def maintain_latest_trends(quotes: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def maintain_latest_trends(quotes: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep one row per brand with its latest quote, the one before it, and the arrow between the two.
 
-    Those two quotes are all the state there is: a late quote either displaces one of them or does not matter.
+    Those two quotes are all the state there is: a late quote either displaces one of them or does not
+    matter. A day's quotes touch nearly every brand, so each batch rewrites the table.
     """
-    table = open_target(quotes.sparkSession, location, LATEST_TREND_SCHEMA, ["brand"])
-    return merge_batches(quotes, table, lambda batch: _latest_two(batch).select(*QUOTE), _with_stored_quotes, every)
+    table = sink.open_table(quotes.sparkSession, LATEST_TREND_SCHEMA, ["brand"])
 
+    def merge(batch: DataFrame, properties: dict) -> None:
+        both_quotes = "stack(2, sale_date, price, previous_date, previous_price) AS (sale_date, price)"
+        stored = table.read().selectExpr("brand", both_quotes).where("sale_date IS NOT NULL")
+        table.overwrite(_latest_trends(stored.unionByName(batch)), properties)
 
-def _latest_two(quotes: DataFrame) -> DataFrame:
-    """Spark applies this limit in each task before the shuffle, so a brand sends at most two rows from each."""
-    age = F.row_number().over(Window.partitionBy("brand").orderBy(F.desc("sale_date")))
-    return quotes.select(*QUOTE).distinct().withColumn("age", age).where("age <= 2")
+    return sink.start(quotes.select(*QUOTE), table, merge)
 
 
-def _with_stored_quotes(news: DataFrame, stored: DataFrame) -> DataFrame:
-    known = stored.selectExpr("brand", "stack(2, sale_date, price, previous_date, previous_price) AS (sale_date, price)")
+def _latest_trends(quotes: DataFrame) -> DataFrame:
+    """Spark applies the limit of two in each task before the shuffle, so no brand gathers all its quotes."""
+    age = F.row_number().over(Window.partitionBy("brand").orderBy(F.desc("sale_date")))
     pairs = (
-        _latest_two(news.unionByName(known.where("sale_date IS NOT NULL")))
+        quotes.distinct()
+        .withColumn("age", age)
+        .where("age <= 2")
         .groupBy("brand")
         .agg(
             F.expr("max(sale_date) FILTER (WHERE age = 1) AS sale_date"),

@@ -22,13 +22,14 @@ ARROW_TYPES = {
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 INT_MAX, LONG_MAX = 2**31 - 1, 2**63 - 1
-NAMES = ["", " ", "Ann", "ann", "Ann ", " Ann", "Ánn", "Ánn", "Ａｎｎ", "あん", "アン", "NULL", "𠮷田", "￮", "x" * 70]
-TEXTS = [*NAMES, None, "it's", "a\\b", "two\nlines\r\n", "'); -- no", " ", "佐世保", "北佐世保\n店", "100%_"]
+NAMES = ["", " ", "Ann", "ann", "Ann ", " Ann", "Ánn", "A\u0301nn", "Ａｎｎ", "あん", "アン", "NULL", "𠮷田", "￮", "x" * 70]
+TEXTS = [*NAMES, None, "it's", "a\\b", "two\nlines\r\n", "'); -- no", "\u2028", "佐世保", "北佐世保\n店", "100%_"]
 AREAS = ["東京都", "東京都", "東京都 ", "千葉県", "福島県", "三重県", "和歌山県", "", None, "町" * 70]
 SUBJECTS = ["英語", "国語", "数学", "英語 ", "理科", ""]
 INTS = [0, 0, 1, 5, 5, 90, 91, -7, INT_MAX, -INT_MAX - 1]
 FLOATS = [None, 0.0, -0.0, 55.0, 74.0, 100.0, 160.0, 160.5, 200.0, -170.0, 1e-200, math.nan, math.inf, -math.inf]
-CODES = ["", "4", "41", "413", "4130031", "4130039", "41300331", "4139999", "0010001", "００１", "9", "A1 2B", "𠮷12", "+12"]
+MALFORMED_CODES = ["００１", "9", "A1 2B", "𠮷12", "+12"]
+CODES = ["", "4", "41", "413", "4130031", "4130039", "41300331", "4139999", "0010001", *MALFORMED_CODES]
 BAD_DATES = [None, "", "2013-02-30", "2013-2-3", "2013/02-03", " 2013-02-03", "2013-02-03\n", "0000-01-01", "２０１３/1/1"]
 NEW_YEAR = date(2014, 1, 1)
 LAUNCH = date(2013, 11, 1)

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from rowfold.plans.slicing import SLICE_ROWS_SETTING
-from rowfold.session import build_session
+from rowfold.session import build_session, temporary_settings
 from tests.awkward_data import awkward_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +56,5 @@ def empty_data(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Cut even a handful of rows into slices, as happens to a hot key in a large table."""
-    with settings(spark, {SLICE_ROWS_SETTING: "2"}):
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "2"}):
         yield

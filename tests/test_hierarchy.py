@@ -5,7 +5,8 @@ import random
 import pytest
 
 from rowfold.operators.hierarchy import BUCKET_ROWS_SETTING, Links, chain_levels, chain_starts, deepest_rows
-from tests.support import assert_same_rows, settings
+from rowfold.session import temporary_settings
+from tests.support import assert_same_rows
 
 LINKS = Links(["owner"], "node", "next")
 SCHEMA = "owner STRING, node BIGINT, next BIGINT"
@@ -37,12 +38,14 @@ def test_levels_deepest_rows_and_starts(spark, bucket_rows):
     levels = list(walked(links))
     deepest = [row for row in levels if row[3] == max(other[3] for other in levels if other[0] == row[0])]
     starts = [row for row in levels if not any(key[0] == row[0] and to == row[1] for key, to in links.items())]
-    with settings(spark, {BUCKET_ROWS_SETTING: bucket_rows}):
+    with temporary_settings(spark, {BUCKET_ROWS_SETTING: bucket_rows}):
         assert_same_rows(chain_levels(rows, LINKS), levels)
         assert_same_rows(deepest_rows(rows, LINKS), deepest)
         assert_same_rows(chain_starts(rows, LINKS), starts)
 
 
 def test_depth_has_no_limit_and_other_columns_ride_along(spark):
-    rows = spark.range(70_000).selectExpr("'a' AS owner", "id AS node", "nullif(id, 0) - 1 AS next", "array(id) AS note")
+    rows = spark.range(70_000).selectExpr(
+        "'a' AS owner", "id AS node", "nullif(id, 0) - 1 AS next", "array(id) AS note"
+    )
     assert chain_levels(rows, LINKS).where("level = node + 1 AND end_node = 0 AND note[0] = node").count() == 70_000

@@ -33,7 +33,10 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark):
 
 def test_a_busy_key_without_overlaps_forms_no_pairs(spark):
     back_to_back = spark.range(200_000).selectExpr(
-        "id", "'a' AS room", "date_from_unix_date(int(id * 3)) AS first", "date_from_unix_date(int(id * 3 + 3)) AS after"
+        "id",
+        "'a' AS room",
+        "date_from_unix_date(int(id * 3)) AS first",
+        "date_from_unix_date(int(id * 3 + 3)) AS after",
     )
     assert overlapping_pairs(back_to_back, ["room"], "id", "first", "after").count() == 0
 

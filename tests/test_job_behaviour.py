@@ -9,7 +9,7 @@ from rowfold.cli import main
 from rowfold.jobs import quality, seeding
 from rowfold.jobs.address_books import address_insert_checked
 from rowfold.jobs.catalog import all_jobs, plain_sql
-from rowfold.jobs.order_tables import order_layout_rewrite, received_between
+from rowfold.jobs.order_tables import at_stage, order_layout_rewrite, received_between
 from rowfold.jobs.orders import orders_in_date_range
 from rowfold.jobs.people import address_count_view
 from rowfold.jobs.postal import history_district_lookup
@@ -70,7 +70,12 @@ def test_refused_entries_are_quarantined_with_a_reason(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "report",
-    [quality.primary_key_violations, quality.not_null_violations, quality.check_rule_violations, quality.length_violations],
+    [
+        quality.primary_key_violations,
+        quality.not_null_violations,
+        quality.check_rule_violations,
+        quality.length_violations,
+    ],
 )
 def test_a_strict_report_fails_only_on_violations(spark, awkward_data, empty_data, report):
     assert report(spark, empty_data, strict=True).isEmpty()
@@ -78,13 +83,14 @@ def test_a_strict_report_fails_only_on_violations(spark, awkward_data, empty_dat
         report(spark, awkward_data, strict=True)
 
 
-def test_the_arranged_orders_are_complete_and_can_be_skipped(spark, medium_data, tmp_path):
-    order_layout_rewrite(spark, medium_data, str(tmp_path))
+def test_the_arranged_orders_are_complete_and_can_be_skipped(spark, awkward_data, tmp_path):
+    order_layout_rewrite(spark, awkward_data, str(tmp_path))
     copy = StoredTable(spark, str(tmp_path / "orders_arranged")).read()
-    assert_same_rows(copy.drop("receive_year"), read_table(spark, medium_data, "order_heads").distinct())
-    selection = copy.where(received_between(date(2012, 3, 1), date(2012, 3, 9))).where("process_flg = '1'")
+    assert_same_rows(copy.drop("stage", "receive_year"), read_table(spark, awkward_data, "order_heads").distinct())
+    assert_same_rows(copy.where(at_stage("")), copy.where("process_flg = ''"))
+    selection = copy.where(received_between(date(2012, 3, 1), date(2012, 3, 9))).where(at_stage("1"))
     plan = plan_text(selection.where("shop_id = '00007'"), "formatted").splitlines()
-    assert any("PartitionFilters" in line and "process_flg" in line and "receive_year" in line for line in plan)
+    assert any("PartitionFilters" in line and "stage" in line and "receive_year" in line for line in plan)
     assert any("PushedFilters" in line and "EqualTo(shop_id" in line and "Equal(receive_date" in line for line in plan)
     for file in tmp_path.rglob("part-*.parquet"):
         places = [(row["receive_date"].month, row["shop_id"]) for row in pq.ParquetFile(file).read().to_pylist()]

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rowfold.jobs.catalog import all_jobs, plain_sql
-from tests.support import AS_IF_HUGE, assert_matches_sql, settings
+from rowfold.session import temporary_settings
+from tests.support import AS_IF_HUGE, assert_matches_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 SETTINGS_BY_DATA = {"medium_data": {}, "awkward_data": AS_IF_HUGE, "empty_data": {}}
@@ -21,7 +22,7 @@ def comparisons(request, spark):
     def compare(job):
         assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
 
-    with settings(spark, SETTINGS_BY_DATA[request.param]), ThreadPoolExecutor(4) as pool:
+    with temporary_settings(spark, SETTINGS_BY_DATA[request.param]), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(compare, JOBS[name]) for name in names}
 
 

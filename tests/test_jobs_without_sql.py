@@ -34,21 +34,23 @@ def test_names_group_by_their_base_letters(spark, data_dir):
     groups = defaultdict(list)
     for name in columns_of(data_dir, "addresses")["name"]:
         if name is not None:
-            letters = "".join(c for c in unicodedata.normalize("NFKD", name.rstrip(" ")) if not unicodedata.combining(c))
+            decomposed = unicodedata.normalize("NFKD", name.rstrip(" "))
+            letters = "".join(character for character in decomposed if not unicodedata.combining(character))
             groups[letters.casefold().translate(HIRAGANA).translate(SMALL_KANA)].append(name)
     result = name_collation_groups(spark, data_dir)
     assert result.dtypes == [("name", "string"), ("spelling_count", "bigint"), ("row_count", "bigint")]
     assert_same_rows(result, [(min(names), len(set(names)), len(names)) for names in groups.values()])
 
 
-def test_the_export_is_sorted_within_and_across_files(spark, data_dir, tmp_path):
-    result = addresses_sorted_export(spark, data_dir, str(tmp_path))
+@pytest.mark.parametrize("file_count", [None, 8])
+def test_the_export_is_sorted_within_and_across_files(spark, data_dir, tmp_path, file_count):
+    result = addresses_sorted_export(spark, data_dir, str(tmp_path), file_count)
     files = sorted(tmp_path.rglob("part-*.parquet"), key=lambda path: path.name)
     lines = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
     ages = [line[-1] for line in lines]
     source = columns_of(data_dir, "addresses")
     assert ages == sorted(ages, key=lambda age: (age is None, -(age or 0)))
-    assert len(files) > 1 or not lines
+    assert len(files) == (file_count if file_count and lines else 1)
     assert_same_rows(lines, zip(*[source[name] for name in ENTRY]))
     assert_same_rows(result, [(number, *line) for number, line in enumerate(lines, start=1)])
 
@@ -115,5 +117,5 @@ def test_the_model_falls_back_for_what_it_has_not_seen(spark):
     past = spark.createDataFrame([("always", 1, 1, True)] * 3 + [("never", 2, None, False)], schema)
     new = spark.createDataFrame([("always", 6, 9, True), ("never", 1, None, False), ("unseen", 1, 1, True)], schema)
     scored = score_lines(new, train_model(past))
-    assert_same_rows(scored.select("item_group", "late_probability"), [("always", 1.0), ("never", 0.0), ("unseen", 0.75)])
+    assert dict(scored.select("item_group", "late_probability").collect()) == {"always": 1, "never": 0, "unseen": 0.75}
     assert_same_rows(model_errors(score_lines(new, train_model(past.limit(0)))), [(3, 0.25, 0.25)])

@@ -13,7 +13,8 @@ from rowfold.operators.prefixes import match_longest_prefix, nearest_codes
 from rowfold.operators.sets import in_both, only_in_first
 from rowfold.plans.explain import plan_text
 from rowfold.plans.sizing import BROADCAST_LIMIT_SETTING
-from tests.support import assert_same_rows, settings
+from rowfold.session import temporary_settings
+from tests.support import assert_same_rows
 
 LEFT = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")]
 RIGHT = [(1, "x"), (1, "y"), (2, None), (4, "z"), (None, "w")]
@@ -56,7 +57,7 @@ def test_every_strategy_gives_the_same_rows(left, right, strategy):
 
 
 def test_a_table_over_the_limit_is_not_broadcast_on_request(spark, left, right):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):
         assert "Broadcast" not in plan_text(join_all([left, right], ["key"], "broadcast"))
 
 
@@ -70,7 +71,7 @@ def test_a_join_without_keys_is_refused(left, right, join):
 
 @pytest.mark.parametrize("bundle_size, limit", [(1000, 10**6), (2, 0)])
 def test_every_row_meets_every_category_once(spark, left, right, bundle_size, limit):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
         grid = with_each_category(left, right.union(right), "theirs", bundle_size)
         assert_same_rows(grid, [(*row, category) for row in LEFT for _, category in RIGHT])
 

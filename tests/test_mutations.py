@@ -106,7 +106,12 @@ def test_every_offered_row_is_loaded_or_quarantined(spark):
     assert_same_rows(loaded, [(1, "a", 1), (3, "c", 1)])
     assert_same_rows(
         left_out(offered, loaded, RULES).drop("n"),
-        [(1, "a", 2, "repeated_key"), (1, "b", 1, "repeated_key"), (1, None, 1, "missing_value"), (2, "long", 1, "too_long")],
+        [
+            (1, "a", 2, "repeated_key"),
+            (1, "b", 1, "repeated_key"),
+            (1, None, 1, "missing_value"),
+            (2, "long", 1, "too_long"),
+        ],
     )
 
 

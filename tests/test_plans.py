@@ -11,7 +11,7 @@ from rowfold.operators.joins import attach, join_all, look_up, outer_join, where
 from rowfold.operators.ranking import Ranking, with_ranks
 from rowfold.plans.explain import plan_text
 from rowfold.plans.sizing import size_of
-from tests.support import settings
+from rowfold.session import temporary_settings
 
 JOBS = all_jobs()
 # Nothing may be broadcast, and partitions count as large from a few kilobytes.
@@ -42,8 +42,10 @@ HOT_KEY_JOINS = {
 @pytest.mark.parametrize("case", HOT_KEY_JOINS)
 def test_a_key_with_a_third_of_the_rows_is_split_in_joins(spark, case):
     build, joins = HOT_KEY_JOINS[case]
-    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "nullif(if(id % 3 = 0, 0, id), 1) AS key")
-    with settings(spark, SHUFFLE_ONLY):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id", "nullif(if(id % 3 = 0, 0, id), 1) AS key"
+    )
+    with temporary_settings(spark, SHUFFLE_ONLY):
         joined = build(rows)
         joined.collect()
     assert plan_text(joined).count("skew=true") == joins
@@ -84,7 +86,7 @@ def test_filters_reach_the_scan(spark, small_data, name, pushed):
     ],
 )
 def test_jobs_scan_and_shuffle_no_more_than_they_must(spark, small_data, name, scans, shuffles):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_text(JOBS[name](spark, small_data))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, shuffles)
 
@@ -99,7 +101,13 @@ def test_only_the_needed_columns_are_read(spark, small_data):
 
 @pytest.mark.parametrize(
     "name",
-    ["shop_item_group_grid", "double_booked_rooms", "postal_prefix_series", "nearest_postal_code", "receipt_running_totals"],
+    [
+        "double_booked_rooms",
+        "nearest_postal_code",
+        "postal_prefix_series",
+        "receipt_running_totals",
+        "shop_item_group_grid",
+    ],
 )
 def test_no_job_pairs_everything_with_everything(spark, small_data, name):
     assert not re.search("Cartesian|NestedLoop", plan_text(JOBS[name](spark, small_data)))

@@ -7,8 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from hypothesis import HealthCheck, given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -28,10 +27,11 @@ from rowfold.operators.trends import (
 )
 from rowfold.plans.explain import plan_text
 from rowfold.plans.slicing import MAX_SLICES, SLICE_ROWS_SETTING
-from tests.support import assert_same_rows, settings
+from rowfold.session import temporary_settings
+from tests.support import assert_same_rows
 
 SCHEMA = "key STRING, seq BIGINT, val INT"
-few_examples = hypothesis_settings(
+few_examples = settings(
     max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 
@@ -110,7 +110,7 @@ def test_keys_follow_their_collation(spark, tiny_slices):
 
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", "id * id AS seq")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         series = Series.of(rows, ["key"], ["seq"]).add(n=measures.row_number())
         hot = series.rows.withColumn("task", F.spark_partition_id()).where("key = -1")
         per_task = hot.groupBy("task").agg(F.count("n").alias("rows"), F.max("n").alias("last")).collect()
@@ -126,7 +126,7 @@ def test_without_a_long_series_the_plan_is_the_plain_window(spark):
 
 
 def test_planning_stays_quick_with_the_most_slices(spark):
-    with settings(spark, {SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "20000"}):
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "20000"}):
         series = Series.of(spark.range(4 * MAX_SLICES), [], ["id"])
     started = time.monotonic()
     twice = series.add(n=measures.row_number()).add(total=measures.running_sum("n")).rows

@@ -1,5 +1,6 @@
 """Streams are stopped, crashed and resumed between deliveries, and must end where a batch job would."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from rowfold.sources.tables import StoredTable
 from rowfold.streaming.feeds import read_feed
 from rowfold.streaming.orders import maintain_daily_area_orders, maintain_late_orders, maintain_order_mart
 from rowfold.streaming.scores import maintain_scores
-from rowfold.streaming.sinks import STATE_STORE_SETTING
+from rowfold.streaming.sinks import STATE_STORE_SETTING, Sink
 from rowfold.streaming.stocks import maintain_latest_trends
 from tests.awkward_data import awkward_tables, write_rows
 from tests.support import assert_matches_sql, assert_same_rows
@@ -24,7 +25,7 @@ class Site:
 
     def __init__(self, spark, folder):
         self.spark, self.folder, self.deliveries = spark, folder, 0
-        self.location = str(folder / "table")
+        self.sink = Sink(str(folder / "table"), partitions=3)
 
     def deliver(self, feed, rows):
         self.deliveries += 1
@@ -37,7 +38,7 @@ class Site:
 
     def finish(self, stream):
         stream.awaitTermination()
-        return StoredTable(self.spark, self.location).read()
+        return StoredTable(self.spark, self.sink.location).read()
 
 
 @pytest.fixture
@@ -66,7 +67,7 @@ def crash(monkeypatch):
 
 def test_the_mart_holds_each_order_once(spark, site, crash, awkward_data):
     def start():
-        return maintain_order_mart(site.feed("order_heads"), site.location)
+        return maintain_order_mart(site.feed("order_heads"), site.sink)
 
     heads = TABLES["order_heads"]
     site.deliver("order_heads", heads[::2])
@@ -80,13 +81,13 @@ def test_the_mart_holds_each_order_once(spark, site, crash, awkward_data):
 def test_daily_counts_neither_lose_nor_double_a_batch(spark, site, crash, awkward_data, after_storing):
     def start():
         shops = read_table(spark, awkward_data, "shops")
-        return maintain_daily_area_orders(site.feed("order_heads"), shops, site.location)
+        return maintain_daily_area_orders(site.feed("order_heads"), shops, site.sink)
 
     heads = TABLES["order_heads"]
     site.deliver("order_heads", heads[::3])
     site.finish(start())
     site.deliver("order_heads", heads[1::3])
-    crash(start, "upsert", after_storing)
+    crash(start, "overwrite", after_storing)
     site.deliver("order_heads", heads)
     counted = """
         SELECT receive_date, area, count(DISTINCT order_id) AS order_count
@@ -97,7 +98,7 @@ def test_daily_counts_neither_lose_nor_double_a_batch(spark, site, crash, awkwar
 
 def test_lines_may_come_before_or_after_their_header(spark, site, crash, awkward_data):
     def start():
-        return maintain_late_orders(site.feed("order_heads"), site.feed("order_receipts"), site.location)
+        return maintain_late_orders(site.feed("order_heads"), site.feed("order_receipts"), site.sink)
 
     heads, lines = TABLES["order_heads"], TABLES["order_receipts"]
     site.deliver("order_heads", [])
@@ -112,7 +113,7 @@ def test_lines_may_come_before_or_after_their_header(spark, site, crash, awkward
 def test_a_late_quote_can_turn_the_latest_trend(site):
     def after(*quotes):
         site.deliver("stocks", [(b, date(2013, 1, d), price, None, datetime(2014, 1, 1)) for b, d, price in quotes])
-        latest = site.finish(maintain_latest_trends(site.feed("stocks"), site.location))
+        latest = site.finish(maintain_latest_trends(site.feed("stocks"), site.sink))
         return latest.selectExpr("brand", "day(sale_date)", "price", "trend")
 
     assert_same_rows(after(("A", 9, 50), ("A", 9, 50), ("B", 1, 5)), [("A", 9, 50, None), ("B", 1, 5, None)])
@@ -127,7 +128,7 @@ def test_scores_update_single_cells_and_add_students(spark, site, crash):
     )
 
     def start():
-        return maintain_scores(site.feed("score_rows"), initial, site.location)
+        return maintain_scores(site.feed("score_rows"), initial, site.sink)
 
     site.deliver("score_rows", [("old", "英語", None), ("new", "数学", 7), ("other", "理科", 8)])
     crash(start, "upsert", after_storing=True)
@@ -138,7 +139,7 @@ def test_scores_update_single_cells_and_add_students(spark, site, crash):
 def test_a_stream_with_an_interval_keeps_running(site):
     first, second = sorted(set(TABLES["order_heads"]), key=lambda row: row[0])[:2]
     site.deliver("order_heads", [first])
-    stream = maintain_order_mart(site.feed("order_heads"), site.location, every="100 milliseconds")
+    stream = maintain_order_mart(site.feed("order_heads"), replace(site.sink, every="100 milliseconds"))
     try:
         stream.processAllAvailable()
         site.deliver("order_heads", [first, second])

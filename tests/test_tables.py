@@ -39,6 +39,8 @@ def test_a_table_can_be_overwritten_from_itself(table):
     table.overwrite(before.withColumn("id", F.col("id") + 1))
     assert_same_rows(reopened(table).read(), [(2, "a"), (3, "b")])
     assert_same_rows(before, FIRST_ROWS)
+    (unused,) = table.unused_folders()
+    assert all(unused in file for file in before.inputFiles())
 
 
 def test_a_write_that_stops_halfway_leaves_the_old_state(spark, table):
