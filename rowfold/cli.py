@@ -96,7 +96,7 @@ def _run(options: Namespace) -> None:
         result.explain("formatted")
     elif options.save:
         result.write.parquet(options.save)
-    else:
+    elif result.columns:
         result.show(options.rows, truncate=False)
 
 

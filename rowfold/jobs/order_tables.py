@@ -68,15 +68,10 @@ def received_between(start_date: date, end_date: date) -> Column:
 
 def sequence_id_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the order lines with ids drawn, in key order, from a sequence that starts again after 100,000."""
-    lines = Series.of(
-        read_once(spark, data_dir, "order_receipts", "item_group", "delivery_date"),
-        keys=[],
-        order=["order_id", "order_receipt_id"],
-        sample_from=read_table(spark, data_dir, "order_receipts"),
-    )
-    numbered = with_sequence_ids(lines, LINE_SEQUENCE, "sequence_id")
-    columns = ["order_id", "order_receipt_id", "sequence_id", "item_group", "delivery_date"]
-    return store(numbered.select(*columns), output_location(spark, out_dir, "numbered_lines"))
+    key, details = ["order_id", "order_receipt_id"], ["item_group", "delivery_date"]
+    lines = Series.of_feed(read_table(spark, data_dir, "order_receipts").select(*key, *details), [], key)
+    numbered = with_sequence_ids(lines, LINE_SEQUENCE, "sequence_id").select(*key, "sequence_id", *details)
+    return store(numbered, output_location(spark, out_dir, "numbered_lines"))
 
 
 SEQUENCE_ID_INSERT_SQL = """

@@ -118,5 +118,4 @@ def _orders_with_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_numbers(spark: SparkSession, data_dir: str) -> Series:
-    feed = read_table(spark, data_dir, "order_heads")
-    return Series.of(feed.select("order_id").distinct(), [], ["order_id"], sample_from=feed)
+    return Series.of_feed(read_table(spark, data_dir, "order_heads").select("order_id"), [], ["order_id"])

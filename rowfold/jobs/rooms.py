@@ -52,7 +52,7 @@ DOUBLE_BOOKED_ROOMS_SQL = f"""
 def room_occupancy_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each room's overlapping and back-to-back stays into the spans in which it was never free."""
     feed = _stay_feed(spark, data_dir).where("start_date < end_date")
-    stays = Series.of(feed.distinct(), ROOM, ["start_date", "reserve_id"], sample_from=feed)
+    stays = Series.of_feed(feed, ROOM, ["start_date", "reserve_id"])
     return merge_spans(stays, "end_date").withColumnRenamed("span_count", "stay_count")
 
 

@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowfold.functions.branching import direction
 from rowfold.operators.asof import join_as_of
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.joins import where_exists
+from rowfold.operators.joins import attach
+from rowfold.operators.measures import previous
 from rowfold.operators.runs import streaks
 from rowfold.operators.series import Series
-from rowfold.operators.trends import decumulate, fill_calendar, with_trend
-from rowfold.plans.workspace import output_location
+from rowfold.operators.trends import ARROWS, decumulate, fill_calendar, with_trend
+from rowfold.plans.workspace import materialize, output_location
 from rowfold.sources.datasets import read_table
 from rowfold.sources.tables import StoredTable
 
@@ -44,18 +46,21 @@ def merge_quotes(table: StoredTable, arrivals: DataFrame, load_id: int) -> None:
     Only brands with arrivals are recomputed, and only rows that change are written, each with
     ``load_id`` and the kind of ``change``. Quotes that are already stored change nothing.
     """
-    if not table.exists():
+    quotes = arrivals.selectExpr(*QUOTE_KEY, "price", "string(NULL) AS stored_trend", "true AS arrived")
+    if table.exists():
+        brands = materialize(arrivals.select("brand").distinct(), "arriving-brands")
+        stored = attach(table.read(), brands, ["brand"], "left_semi")
+        quotes = quotes.union(stored.select(*QUOTE_KEY, "price", "trend", F.lit(False)))
+    else:
         table.create(f"{TREND_SCHEMA}, load_id INT, change STRING", TREND_RULES)
-    stored = where_exists(table.read(), arrivals, ["brand"])
-    known = stored.selectExpr(*QUOTE_KEY, "price", "struct(trend) AS stored").unionByName(
-        arrivals.select(*QUOTE_KEY, "price"), allowMissingColumns=True
-    )
-    quotes = known.groupBy(*QUOTE_KEY, "price").agg(F.max("stored").alias("stored"))
-    positions = table.read().select(*QUOTE_KEY).union(arrivals.select(*QUOTE_KEY))
+    # An arrival that is already stored sorts right behind its stored twin, and is dropped for having the same day.
     changes = (
-        with_trend(Series.of(quotes, ["brand"], ["sale_date"], sample_from=positions), "price")
-        .where("stored IS NULL OR stored.trend IS DISTINCT FROM trend")
-        .select(*QUOTE_KEY, "price", "trend", F.lit(load_id), F.expr("if(stored IS NULL, 'inserted', 'updated')"))
+        Series.of_feed(quotes, ["brand"], ["sale_date", "arrived"])
+        .add(before=previous("sale_date", "price"))
+        .rows.where("before.sale_date IS DISTINCT FROM sale_date")
+        .withColumn("trend", direction(F.col("price"), F.col("before.price"), ARROWS))
+        .where("arrived OR trend IS DISTINCT FROM stored_trend")
+        .select(*QUOTE_KEY, "price", "trend", F.lit(load_id), F.expr("if(arrived, 'inserted', 'updated')"))
     )
     table.upsert(changes)
 
@@ -157,5 +162,4 @@ ORDER_PRIOR_STOCK_PRICE_SQL = """
 
 
 def _quotes(spark: SparkSession, data_dir: str, value: str) -> Series:
-    feed = read_table(spark, data_dir, "stocks")
-    return Series.of(feed.select(*QUOTE_KEY, value).distinct(), ["brand"], ["sale_date"], sample_from=feed)
+    return Series.of_feed(read_table(spark, data_dir, "stocks").select(*QUOTE_KEY, value), ["brand"], ["sale_date"])

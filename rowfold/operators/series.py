@@ -41,24 +41,29 @@ class Series:
     cuts: CutPoints
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        *,
-        sample_from: DataFrame | None = None,
-        row_count: int | None = None,
-    ) -> Series:
-        """Find the long series of ``rows`` by counting and sampling its key and order columns.
-
-        Args:
-            sample_from: a cheaper table to count and sample, such as the feed that ``rows`` deduplicates.
-            row_count: the size of the sampled table, if it is known.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Series:
+        """Find the long series of ``rows`` by sampling its key and order columns, after a count unless one is given.
+
+        ``rows`` is read several times, so it should be a scan; ``materialize`` a table that is costly to compute.
         """
+        return cls._cut(rows, keys, order, find_cut_points(rows, keys, order, row_count))
+
+    @classmethod
+    def of_feed(cls, feed: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Like ``of``, for a table in which rows that tie are copies of each other. Each is kept once."""
+        cuts = find_cut_points(feed, keys, order)
+        if cuts.has_hot_key:
+            return cls._cut(feed.distinct(), keys, order, cuts)
+        # No key has enough copies to be worth a shuffle of their own, and the sort puts them side by side anyway.
+        series = cls._cut(feed, keys, order, cuts)
+        place = F.struct(*order)
+        marked = feed.withColumn("__is_copy", F.lag(place).over(series.slice_window).eqNullSafe(place))
+        return replace(series, sliced=marked.where("NOT __is_copy").drop("__is_copy"))
+
+    @classmethod
+    def _cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: CutPoints) -> Series:
         if not order:
             raise ValueError("A series needs at least one order column")
-        cuts = find_cut_points(rows if sample_from is None else sample_from, keys, order, row_count)
         if cuts.points:
             # Spark sorts by a short prefix of the first column and compares whole rows only on ties, so a hash in
             # front saves most of the sort. Collated keys stay out of it: their equal values can hash differently.

@@ -36,10 +36,15 @@ FULL_PRECISION = {
 
 @dataclass(frozen=True)
 class CutPoints:
-    """Ascending values of the sort columns, at each of which a new slice begins."""
+    """Ascending values of the sort columns, at each of which a new slice begins.
+
+    Attributes:
+        has_hot_key: whether any key has too many rows for one task. Without points, they are mostly ties.
+    """
 
     schema: StructType
-    points: Sequence[dict]
+    points: Sequence[dict] = ()
+    has_hot_key: bool = False
 
     def with_slice_numbers(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of cut points at or before each row, which never falls along the sort order.
@@ -79,16 +84,16 @@ def find_cut_points(
     slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count / most_slices)
     long_series_rows = max(LONG_SERIES_SLICES * slice_rows, LONG_SERIES_SHARE * row_count / partitions)
     if row_count <= long_series_rows:
-        return CutPoints(positions.schema, [])
+        return CutPoints(positions.schema)
 
     fraction = min(1.0, max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / row_count))
     stride = round(slice_rows * fraction)
+    by_key = (list(same) for _, same in groupby(_sorted_sample(positions, fraction), lambda point: _pick(point, keys)))
+    hot_keys = [sampled for sampled in by_key if len(sampled) >= long_series_rows * fraction or not keys]
     points = []
-    for _, of_one_key in groupby(_sorted_sample(positions, fraction), lambda point: _pick(point, keys)):
-        distinct = [point for point, _ in groupby(of_one_key)]
-        if len(distinct) >= long_series_rows * fraction:
-            points += distinct[stride::stride]
-    return CutPoints(positions.schema, points)
+    for sampled in hot_keys:
+        points += [point for point, _ in groupby(sampled)][stride::stride]
+    return CutPoints(positions.schema, points, bool(hot_keys))
 
 
 def single_group(any_column: str) -> Column:

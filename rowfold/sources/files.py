@@ -16,6 +16,10 @@ class Folder:
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def is_file(self) -> bool:
+        """Whether the location turns out to be a single file."""
+        return self._files.isFile(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))
 

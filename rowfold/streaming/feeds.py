@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.sources.datasets import SCHEMAS
+from rowfold.sources.files import Folder
 
 FILES_PER_BATCH = 10_000
 
 
 def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows arriving in ``inbox``, under the declared schema of ``table``. A backlog is taken in batches."""
+    if Folder(spark, inbox).is_file():
+        # Spark streams from a folder or a pattern only, so name the file by a pattern with one alternative.
+        parent, separator, name = inbox.rpartition("/")
+        inbox = f"{parent}{separator}{{{name}}}"
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 

@@ -134,8 +134,9 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_data, tmp_path, capsy
         main(["run", "top_receipts", small_data, "colour=red"])
 
 
-def test_the_command_line_drains_a_feed(spark, tmp_path):
+@pytest.mark.parametrize("file", ["stocks.parquet/first.parquet", "stocks.parquet"])
+def test_the_command_line_drains_a_feed(spark, tmp_path, file):
     quotes = awkward_tables()["stocks"]
-    write_rows(tmp_path / "stocks.parquet" / "first.parquet", "stocks", quotes)
+    write_rows(tmp_path / file, "stocks", quotes)
     main(["stream", "latest_trends", str(tmp_path), str(tmp_path / "latest")])
     assert StoredTable(spark, str(tmp_path / "latest")).read().count() == len({quote[0] for quote in quotes})

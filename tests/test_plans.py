@@ -81,6 +81,8 @@ def test_filters_reach_the_scan(spark, small_data, name, pushed):
         ("receipt_neighbours", 1, 1),
         ("customer_receipt_summary", 1, 1),
         ("oldest_address", 1, 1),
+        ("room_occupancy_spans", 1, 1),
+        ("stock_trend_streaks", 1, 1),
         ("address_books_except", 2, 1),
         ("late_delivery_orders", 2, 2),
     ],

@@ -125,6 +125,13 @@ def test_without_a_long_series_the_plan_is_the_plain_window(spark):
     assert plan.count("Exchange") == 1 and SLICE not in plan
 
 
+def test_a_hot_group_of_copies_collapses_before_the_shuffle(spark):
+    feed = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS seq").selectExpr("seq div 10 AS key", "seq")
+    once = Series.of_feed(feed, ["key"], ["seq"]).add(n=measures.row_number()).rows
+    assert "HashAggregate" in plan_text(once).split("Exchange")[-1]
+    assert once.count() == 60_001
+
+
 def test_planning_stays_quick_with_the_most_slices(spark):
     with temporary_settings(spark, {SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "20000"}):
         series = Series.of(spark.range(4 * MAX_SLICES), [], ["id"])
