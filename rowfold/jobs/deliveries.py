@@ -9,6 +9,7 @@ from rowfold.functions.dates import parse_typed_date
 from rowfold.operators.grids import with_each_category
 from rowfold.operators.joins import attach
 from rowfold.operators.ranking import Ranking, with_ranks
+from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import materialize
 from rowfold.sources.datasets import read_once, read_table
 
@@ -37,6 +38,11 @@ def read_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return dated.dropDuplicates(["order_id"])
 
 
+def with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines that have an order, with its columns. An order with very many lines is split over several tasks."""
+    return attach(lines, joined_by_shuffle(orders), ["order_id"], "inner")
+
+
 def late_delivery_orders(spark: SparkSession, data_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
     """Find the orders with a late line, and the longest delay of each.
 
@@ -59,7 +65,7 @@ def late_delivery_lines(spark: SparkSession, data_dir: str, late_days: int = LAT
     """List the late order lines with their delay and the buyer to notify."""
     lines = read_table(spark, data_dir, "order_receipts")
     return (
-        attach(lines, read_orders(spark, data_dir, "order_name"), ["order_id"], "inner")
+        with_orders(lines, read_orders(spark, data_dir, "order_name"))
         .select("order_id", "order_receipt_id", "order_name", _delay().alias("diff_days"))
         .where(F.col("diff_days") >= late_days)
         .distinct()
@@ -78,7 +84,7 @@ def order_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = read_once(spark, data_dir, "order_receipts").groupBy("order_id").agg(F.count("*").alias("item_count"))
     return (
         read_orders(spark, data_dir, "order_name")
-        .join(counts, "order_id")
+        .join(joined_by_shuffle(counts), "order_id")
         .selectExpr("order_id", "order_name", "ordered_on AS order_date", "item_count")
     )
 
@@ -94,7 +100,7 @@ def shop_item_group_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the order lines of every shop in every item group, with a 0 where a shop has sold none."""
     lines = read_once(spark, data_dir, "order_receipts", "item_group")
     counts = (
-        attach(lines, read_once(spark, data_dir, "order_heads", "shop_id"), ["order_id"], "inner")
+        with_orders(lines, read_once(spark, data_dir, "order_heads", "shop_id"))
         .groupBy("shop_id", "item_group")
         .agg(F.count("*").alias("line_count"))
     )
@@ -149,7 +155,7 @@ SHOP_DELIVERY_SCORECARD_SQL = f"""
 def _with_last_delivery(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     lines = read_table(spark, data_dir, "order_receipts")
     last_deliveries = lines.groupBy("order_id").agg(F.max("delivery_date").alias("delivery_date"))
-    return read_orders(spark, data_dir, *columns).join(last_deliveries, "order_id")
+    return read_orders(spark, data_dir, *columns).join(joined_by_shuffle(last_deliveries), "order_id")
 
 
 def _delay() -> Column:

@@ -12,10 +12,10 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowfold.jobs.deliveries import LATE_DAYS, read_orders
+from rowfold.jobs.deliveries import LATE_DAYS, read_orders, with_orders
 from rowfold.operators.joins import attach
 from rowfold.plans.workspace import materialize, output_location
 from rowfold.sources.datasets import read_once, read_table
@@ -49,9 +49,13 @@ def late_delivery_model(
 
 
 def train_model(examples: DataFrame) -> DataFrame:
-    """Fit the model to rows with ``item_group``, ``weekday``, ``rating`` and ``is_late``."""
-    counts = F.count("*").alias("lines"), F.count_if("is_late").alias("late")
-    cells = materialize(examples.groupBy("item_group", *SHIFT_FEATURES).agg(*counts), "delivery-cells")
+    """Fit the model to rows with ``order_id``, ``item_group``, ``weekday``, ``rating`` and ``is_late``."""
+    counts = examples.groupBy("item_group", *SHIFT_FEATURES).agg(
+        F.count("*").alias("lines"),
+        F.count_if("is_late").alias("late"),
+        F.approx_count_distinct("order_id").alias("orders"),
+    )
+    cells = materialize(counts, "delivery-cells")
     share = F.coalesce(F.sum("late") / F.sum("lines"), F.lit(SHARE_WITHOUT_EXAMPLES)).alias("weight")
     group_shares = cells.groupBy("item_group").agg(share)
     return (
@@ -88,7 +92,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_orders(spark, data_dir, "shop_id").where(F.isnotnull("ordered_on"))
     rated = orders.join(read_table(spark, data_dir, "shops").select("shop_id", "rating"), "shop_id", "left")
     lines = read_once(spark, data_dir, "order_receipts", "item_group", "delivery_date")
-    return attach(lines, rated, ["order_id"], "inner").select(
+    return with_orders(lines, rated).select(
         "order_id",
         "order_receipt_id",
         "ordered_on",
@@ -100,17 +104,23 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shifts(cells: DataFrame) -> DataFrame:
-    """The log-odds shift of each feature value, from cells whose ``weight`` is their item group's share."""
+    """The log-odds shift of each feature value, from cells whose ``weight`` is their item group's share.
+
+    The lines of an order tend to be late together, so a cell counts by its orders and one huge order
+    cannot sway a shift. What all values of a feature have in common is left to the baseline.
+    """
     features = ", ".join(f"'{feature}', string({feature})" for feature in SHIFT_FEATURES)
     per_value = (
         cells.selectExpr("*", f"explode(map({features})) AS (feature, value)")
         .groupBy("feature", "value")
         .agg(
-            F.expr("sum(late - lines * weight) AS gradient"),
-            F.expr(f"sum(lines * weight * (1 - weight)) + {RIDGE} AS curvature"),
+            F.expr("sum(orders * (late / lines - weight)) AS gradient"),
+            F.expr(f"sum(orders * weight * (1 - weight)) + {RIDGE} AS curvature"),
         )
     )
-    trust = per_value.groupBy("feature").agg(
-        F.expr(f"greatest(0, 1 - try_divide({NOISE_MARGIN}, avg(gradient * gradient / curvature))) AS trust")
-    )
-    return per_value.join(trust, "feature").selectExpr("feature", "value", "trust * gradient / curvature")
+    all_values = Window.partitionBy("feature")
+    common_step = F.sum("gradient").over(all_values) / F.sum("curvature").over(all_values)
+    chi_squared_per_value = F.avg(F.expr("step * step * curvature")).over(all_values)
+    trust = F.greatest(F.lit(0), 1 - F.try_divide(F.lit(NOISE_MARGIN), chi_squared_per_value))
+    steps = per_value.withColumn("step", F.col("gradient") / F.col("curvature") - common_step)
+    return steps.select("feature", "value", trust * F.col("step"))

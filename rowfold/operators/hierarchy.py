@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rowfold.operators.extremes import rows_at_extreme
 from rowfold.operators.joins import attach, where_not_exists
+from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import materialize
 
 # The most rows that a key may have to be traced in memory, and the average size of a bucket.
@@ -142,6 +143,5 @@ def _doubled(state: DataFrame, links: Links) -> DataFrame:
         "end_node": F.col("__onward.end_node"),
         "__done": F.col("__onward.__done"),
     }
-    # These rows compress so well that Spark would take them for a small table and broadcast them.
-    joined = state.where("NOT __done").join(onward.hint("merge"), [*links.keys, "end_node"])
+    joined = state.where("NOT __done").join(joined_by_shuffle(onward), [*links.keys, "end_node"])
     return joined.withColumns(jumped).select(*state.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowfold.functions.predicates import all_present
 from rowfold.operators.measures import latest, running_max
 from rowfold.operators.series import Series
+from rowfold.plans.sizing import joined_by_shuffle
 
 
 def total_days(spans: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
@@ -64,7 +65,7 @@ def overlapping_pairs(
     )
     return (
         _tiles(by_level)
-        .join(first_days, [*keys, "__level", "__cell"])
+        .join(joined_by_shuffle(first_days), [*keys, "__level", "__cell"])
         .where("__start < __later_start OR __id < __later_id")
         .selectExpr(
             "least(__id, __later_id) AS first_id",

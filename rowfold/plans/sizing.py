@@ -44,3 +44,11 @@ def broadcast_if_small(rows: DataFrame, size: Size | None = None) -> DataFrame:
         return rows
     limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(rows) if (size or size_of(rows)).byte_count <= limit else rows
+
+
+def joined_by_shuffle(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark judges by compressed file size and ignores ``explode``, so it can take millions of rows for a small table.
+    """
+    return rows.hint("merge")

@@ -21,9 +21,8 @@ SLICE_ROWS_SETTING = "spark.rowfold.sliceRows"
 DEFAULT_SLICE_ROWS = 4096
 MAX_SLICES_PER_PARTITION = 256
 MAX_SLICES = 65536
-# A series is cut if it fills this many slices and also this share of an average shuffle partition.
+# Cutting costs a second scan. It pays once a series fills this many slices and also an average shuffle partition.
 LONG_SERIES_SLICES = 4
-LONG_SERIES_SHARE = 0.25
 # With MAX_SLICES, this bounds the sample that is collected, whatever the size of the table.
 SAMPLES_PER_SLICE = 4
 MIN_SAMPLE = 1024
@@ -82,7 +81,7 @@ def find_cut_points(
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     most_slices = min(partitions * MAX_SLICES_PER_PARTITION, MAX_SLICES)
     slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count / most_slices)
-    long_series_rows = max(LONG_SERIES_SLICES * slice_rows, LONG_SERIES_SHARE * row_count / partitions)
+    long_series_rows = max(LONG_SERIES_SLICES * slice_rows, row_count / partitions)
     if row_count <= long_series_rows:
         return CutPoints(positions.schema)
 

@@ -74,44 +74,44 @@ def import_insert_scripts(
 
 
 def _split(lines: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """Add each statement's column ``names`` and the ``texts`` of its values, row by row."""
-    pattern = (
-        rf"(?is)\A\s*+INSERT\s++INTO\s++`?{re.escape(table)}(?:`|\b)\s*+(?:\(([^()]++)\))?+"
-        rf"\s*+VALUES\s*+({VALUES_ROW}(?:\s*+,\s*+{VALUES_ROW})*+)\s*+;?+\s*+(?:--.*+)?+\z"
-    )
-    listed = F.lower(F.regexp_replace(F.regexp_extract("statement", pattern, 1), r"[\s`]", ""))
-    names = F.split(F.coalesce(F.nullif(listed, F.lit("")), F.lit(",".join(schema.names).lower())), ",")
+    """Add the ``texts`` of each statement's values, row by row, and the ``places`` of the schema's columns in a row.
+
+    A column that the statement leaves out has place -1. ``width`` is the number of columns that it lists.
+    """
+    opening = rf"(?is)\A\s*+INSERT\s++INTO\s++`?{re.escape(table)}(?:`|\b)\s*+(?:\(([^()]++)\))?+"
+    whole = rf"{opening}\s*+VALUES\s*+({VALUES_ROW}(?:\s*+,\s*+{VALUES_ROW})*+)\s*+;?+\s*+(?:--.*+)?+\z"
     texts = F.transform(
-        F.regexp_extract_all(F.regexp_extract("statement", pattern, 2), F.lit(VALUES_ROW), 0),
+        F.regexp_extract_all(F.regexp_extract("statement", whole, 2), F.lit(VALUES_ROW), 0),
         lambda row: F.transform(F.regexp_extract_all(row, F.lit(LITERAL), 0), literal_text),
     )
-    return lines.withColumns({"names": names, "texts": texts})
+    known = [name.lower() for name in schema.names]
+    listed = F.lower(F.translate(F.regexp_extract("statement", opening, 1), "` \t", ""))
+    names = F.when(F.col("listed") == "", ",".join(known)).otherwise(F.col("listed"))
+    places = F.array(*[F.find_in_set(F.lit(name), names) - 1 for name in known])
+    width = F.regexp_count(names, F.lit(",")) + 1
+    return lines.withColumn("listed", listed).withColumns({"texts": texts, "places": places, "width": width})
 
 
 def _typed(statements: DataFrame, schema: StructType) -> DataFrame:
     """For each statement, either its typed ``rows`` or its ``fault``."""
-    known = F.lit([name.lower() for name in schema.names])
-
-    def in_schema_order(texts: Column) -> Column:
-        return F.transform(known, lambda name: F.get(texts, F.array_position("names", name).cast("int") - 1))
+    places = {name: F.col("places")[number] for number, name in enumerate(schema.names)}
 
     def as_row(texts: Column) -> Column:
-        return F.struct(*[text_as(texts[n], field.dataType).alias(field.name) for n, field in enumerate(schema)])
+        return F.struct(*[text_as(F.get(texts, at), schema[name].dataType).alias(name) for name, at in places.items()])
 
     def loses_a_value(texts: Column, row: Column) -> Column:
-        return any_of(texts[n].isNotNull() & row[name].isNull() for n, name in enumerate(schema.names))
+        return any_of(F.isnotnull(F.get(texts, at)) & F.isnull(row[name]) for name, at in places.items())
 
     problem = first_true(
         [
             (F.expr("size(texts) = 0"), "not an insert of literal rows into this table"),
-            (F.size(F.array_intersect("names", known)) < F.size("names"), "unknown or repeated column"),
-            (F.expr("exists(texts, row -> size(row) <> size(names))"), "wrong number of values"),
-            (F.array_contains(F.zip_with("ordered", "rows", loses_a_value), True), "value of the wrong type"),
+            (F.expr("size(array_remove(places, -1)) < width"), "unknown or repeated column"),
+            (F.expr("exists(texts, row -> size(row) <> width)"), "wrong number of values"),
+            (F.array_max(F.zip_with("texts", "rows", loses_a_value)), "value of the wrong type"),
         ]
     )
     return (
-        statements.withColumn("ordered", F.transform("texts", in_schema_order))
-        .withColumn("rows", F.transform("ordered", as_row))
+        statements.withColumn("rows", F.transform("texts", as_row))
         .withColumn("problem", problem)
         .selectExpr(
             "if(problem IS NULL, rows, NULL) AS rows",

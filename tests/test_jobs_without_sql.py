@@ -115,7 +115,21 @@ def test_the_model_is_no_worse_than_its_baseline_on_held_out_lines(request, spar
 def test_the_model_falls_back_for_what_it_has_not_seen(spark):
     schema = "item_group STRING, weekday INT, rating INT, is_late BOOLEAN"
     past = spark.createDataFrame([("always", 1, 1, True)] * 3 + [("never", 2, None, False)], schema)
+    past = past.withColumn("order_id", past.weekday)
     new = spark.createDataFrame([("always", 6, 9, True), ("never", 1, None, False), ("unseen", 1, 1, True)], schema)
     scored = score_lines(new, train_model(past))
     assert dict(scored.select("item_group", "late_probability").collect()) == {"always": 1, "never": 0, "unseen": 0.75}
     assert_same_rows(model_errors(score_lines(new, train_model(past.limit(0)))), [(3, 0.25, 0.25)])
+
+
+def test_one_huge_order_does_not_sway_the_model(spark):
+    lines = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS order_id")
+    past = lines.selectExpr(
+        "order_id",
+        "'tea' AS item_group",
+        "order_id % 7 AS weekday",
+        "order_id % 5 AS rating",
+        "order_id % 2 = 0 AS is_late",
+    )
+    shifts = train_model(past).where("feature IN ('weekday', 'rating')").collect()
+    assert len(shifts) == 12 and all(abs(shift.weight) < 0.25 for shift in shifts)
