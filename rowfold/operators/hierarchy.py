@@ -12,7 +12,7 @@ memory: one shuffle for all of them. A larger key is traced by self-joins that s
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ BUCKETS_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class Links:
-    """The columns that make a table a set of chains."""
+    """The columns that make a table a set of chains. Without keys, any row may link to any other."""
 
     keys: Sequence[str]
     node: str
@@ -63,6 +63,9 @@ def _trace(
     rows: DataFrame, links: Links, keep_in_bucket: str, keep_of_large_key: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Trace ordinary and large keys each in their own way. The two ``keep`` arguments state one selection."""
+    if not links.keys:
+        keyed = rows.withColumn("__key", F.lit(0))
+        return _trace(keyed, replace(links, keys=["__key"]), keep_in_bucket, keep_of_large_key).drop("__key")
     settings = rows.sparkSession.conf
     limit = int(settings.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
     sizes = rows.groupBy(*links.keys).agg(F.count("*").alias("__rows"))

@@ -11,7 +11,7 @@ from rowfold.operators.measures import running_sum, series_sum
 from rowfold.operators.series import Series
 from rowfold.plans.workspace import materialize
 
-FREQUENCY = "frequency"
+FREQUENCY = "__frequency"
 
 
 def median_of_series(series: Series, *aggregates: Column, weight: str | None = None, name: str = "median") -> DataFrame:

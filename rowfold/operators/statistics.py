@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowfold.functions.branching import first_true
 from rowfold.plans.slicing import single_group
 
+# Spark's limit for one query with grouping sets.
+MAX_GROUPING_COLUMNS = 64
 # 2 ** 14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # The frequent-items sketch errs by at most this many rows in every `items tracked` rows.
@@ -21,46 +23,33 @@ QUANTILE_SKETCH_SIZE = 16384
 MERGE_LANES = 512
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``frequency`` of each value of each column, in one scan and one shuffle.
-
-    ``column_name`` says which of the ``columns`` a row is about; the others are null in it.
-    """
-    about = first_true((F.grouping(name) == 0, name) for name in columns)
-    grouped = rows.groupingSets([[name] for name in columns], *columns)
-    return grouped.agg(about.alias("column_name"), F.count("*").alias("frequency"))
-
-
 def column_statistics(rows: DataFrame) -> DataFrame:
     """One row per column with its exact ``row_count``, ``null_count`` and ``distinct_count``.
 
     ``min_value`` and ``max_value`` are found in the order of the column's own type, then written as text.
     """
-    columns = rows.columns
+    columns, others = rows.columns[:MAX_GROUPING_COLUMNS], rows.columns[MAX_GROUPING_COLUMNS:]
     is_null = _as_text([F.col(name) for name in columns]).isNull()
-    profile = (
-        value_counts(rows, columns)
-        .unionByName(_empty_counts(rows), allowMissingColumns=True)
-        .groupBy("column_name")
-    )
-    return profile.agg(
-        F.sum("frequency").alias("row_count"),
-        F.sum(F.when(is_null, F.col("frequency"))).alias("null_count"),
+    counts = _value_counts(rows, columns).unionByName(_no_nulls(rows.sparkSession, columns), allowMissingColumns=True)
+    statistics = counts.groupBy(F.col("__column").alias("column_name")).agg(
+        F.sum("__frequency").alias("row_count"),
+        F.sum(F.when(is_null, F.col("__frequency"))).alias("null_count"),
         F.count_if(~is_null).alias("distinct_count"),
         _as_text([F.min(name) for name in columns]).alias("min_value"),
         _as_text([F.max(name) for name in columns]).alias("max_value"),
     )
+    return statistics.union(column_statistics(rows.select(*others))) if others else statistics
 
 
 def selectivities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each value of each column: ``filter_value`` as text, its ``frequency`` and its share, ``selectivity``."""
-    counts = value_counts(rows, columns)
-    row_count = counts.agg(F.sum("frequency") / len(columns)).scalar()
+    counts = _value_counts(rows, columns)
+    row_count = counts.agg(F.sum("__frequency") / len(columns)).scalar()
     return counts.select(
-        "column_name",
+        F.col("__column").alias("column_name"),
         _as_text([F.col(name) for name in columns]).alias("filter_value"),
-        "frequency",
-        (F.col("frequency") / row_count).alias("selectivity"),
+        F.col("__frequency").alias("frequency"),
+        (F.col("__frequency") / row_count).alias("selectivity"),
     )
 
 
@@ -132,7 +121,14 @@ def _as_text(one_value_among_nulls: Sequence[Column]) -> Column:
     return F.coalesce(*[value.cast("string") for value in one_value_among_nulls])
 
 
-def _empty_counts(rows: DataFrame) -> DataFrame:
-    """A count of no nulls for each column, so that the columns of an empty table are reported too."""
-    names = F.explode(F.lit(rows.columns)).alias("column_name")
-    return rows.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("frequency"))
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The frequency of each value of each column, in one scan and one shuffle. A row's other columns are null."""
+    about = first_true((F.grouping(name) == 0, name) for name in columns)
+    grouped = rows.groupingSets([[name] for name in columns], *columns)
+    return grouped.agg(about.alias("__column"), F.count("*").alias("__frequency"))
+
+
+def _no_nulls(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """A count of 0 nulls for each column, so that the columns of an empty table are reported too."""
+    names = F.explode(F.lit(columns)).alias("__column")
+    return spark.range(1, numPartitions=1).select(names, F.lit(0).alias("__frequency"))

@@ -49,3 +49,10 @@ def test_depth_has_no_limit_and_other_columns_ride_along(spark):
         "'a' AS owner", "id AS node", "nullif(id, 0) - 1 AS next", "array(id) AS note"
     )
     assert chain_levels(rows, LINKS).where("level = node + 1 AND end_node = 0 AND note[0] = node").count() == 70_000
+
+
+@pytest.mark.parametrize("bucket_rows", ["1000", "3"], ids=["in memory", "by joins"])
+def test_a_tree_needs_no_keys(spark, bucket_rows):
+    tree = spark.range(1, 10).selectExpr("id", "nullif(id div 2, 0) AS parent")
+    with temporary_settings(spark, {BUCKET_ROWS_SETTING: bucket_rows}):
+        assert_same_rows(deepest_rows(tree, Links([], "id", "parent")), [(8, 4, 4, 1), (9, 4, 4, 1)])
