@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.joins import join_all, where_exists
+from rowfold.operators.joins import where_exists
+from rowfold.operators.multiway import join_all
 from rowfold.operators.mutations import delete_where, update_where
 from rowfold.operators.screening import screen_inserts
 from rowfold.operators.sets import in_both, only_in_first
@@ -69,8 +70,11 @@ def names_in_both_books(spark: SparkSession, data_dir: str) -> DataFrame:
 NAMES_IN_BOTH_BOOKS_SQL = f"{BOOKS_SQL} FROM first_book WHERE name IN (SELECT name FROM second_book)"
 
 
-def three_way_name_join(spark: SparkSession, data_dir: str, strategy: str = "auto") -> DataFrame:
-    """Set each person's address in both books beside every postal code at which they have lived."""
+def three_way_name_join(spark: SparkSession, data_dir: str, strategy: str = "salted") -> DataFrame:
+    """Set each person's address in both books beside every postal code at which they have lived.
+
+    A name that is common in all three tables multiplies, so by default such names are found and salted.
+    """
     first, second = read_books(spark, data_dir)
     tables = [
         read_table(spark, data_dir, "postal_history").select("name", "pcode"),

@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfold.functions.predicates import all_present
-from rowfold.plans.sizing import broadcast_if_small
-
-STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash")
 
 
 def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -77,32 +74,6 @@ def outer_join(left: DataFrame, right: DataFrame, on: Sequence[str], keep: str =
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def join_all(tables: Sequence[DataFrame], on: Sequence[str], strategy: str = "auto") -> DataFrame:
-    """Inner-join several tables on shared key columns. The ``strategy`` never changes the rows.
-
-    "merge" and "shuffle_hash" force those algorithms. "broadcast" sends each table after the first to
-    all executors if it measures small enough. "auto" leaves the choice to Spark.
-    """
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    if not on:
-        raise ValueError("A join needs at least one key column")
-    joined, *others = [table.where(all_present(on)) for table in tables]
-    for step, other in enumerate(others):
-        if strategy == "broadcast":
-            other = broadcast_if_small(other)
-        elif strategy != "auto":
-            other = other.hint(strategy)
-        # Every other join packs the key into a struct. Otherwise all of them would share one partitioning, in
-        # which a hot key could not be split.
-        if step % 2:
-            packed = F.struct(*on).alias("__key")
-            joined = joined.select("*", packed).join(other.select("*", packed).drop(*on), "__key").drop("__key")
-        else:
-            joined = attach(joined, other, on, "inner")
-    return joined
-
-
 def _keys_of(table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The different complete keys of a table; a hot key shrinks to one row per task before the shuffle."""
     return table.select(*on).where(all_present(on)).distinct()

@@ -28,6 +28,7 @@ from rowfold.operators.joins import attach
 from rowfold.sources.files import Folder
 
 MAX_PENDING_UPSERTS = 8
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,13 @@ class TableState:
     partition_by: Sequence[str] = ()
     upsert_key: Sequence[str] = ()
     folders: Sequence[str] = ()
+    loads: int = 0
     upserts: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
 
+    def emptied(self) -> TableState:
+        return replace(self, folders=(), loads=0, upserts=())
+
 
 class StoredTable:
     """A table at ``location``. Rows that break its constraints never become part of it."""
@@ -104,17 +109,27 @@ class StoredTable:
 
     def truncate(self) -> StoredTable:
         """Remove all rows and keep the definition."""
-        return self._publish(replace(self._current(), folders=(), upserts=()))
+        return self._publish(self._current().emptied())
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> StoredTable:
         """Make ``rows``, which may be computed from this table, its complete next state."""
-        return self._publish(self._with_rows(replace(self._current(), folders=(), upserts=()), rows), properties)
+        return self._publish(self._with_rows(self._current().emptied(), rows), properties)
 
     def insert(
         self, rows: DataFrame, columns: Sequence[str] | None = None, properties: Mapping[str, Any] | None = None
     ) -> StoredTable:
-        """Append ``rows``, matched by position to ``columns`` or to all columns. Others become null."""
-        return self._publish(self._with_rows(self._current(), rows, columns), properties)
+        """Append ``rows``, matched by position to ``columns`` or to all columns. Others become null.
+
+        The folders of many inserts are merged into one, and many of those again, so that a table fed
+        for years has few folders while each row is rewritten only a few times.
+        """
+        state = self._with_rows(self._current(), rows, columns)
+        loads = state.loads
+        while loads % FOLDERS_PER_MERGE == 0:
+            merged = self._write(state, self._scan(state, state.folders[-FOLDERS_PER_MERGE:]))
+            state = replace(state, folders=[*state.folders[:-FOLDERS_PER_MERGE], merged])
+            loads //= FOLDERS_PER_MERGE
+        return self._publish(state, properties)
 
     def insert_values(self, values: Iterable[Sequence[Any]], columns: Sequence[str] | None = None) -> StoredTable:
         """Append a few literal rows."""
@@ -147,7 +162,7 @@ class StoredTable:
         if state.constraints.key and state.folders:
             checked = checked.union(self._rows_of(state))
         state.constraints.enforce(checked)
-        return replace(state, folders=[*state.folders, folder])
+        return replace(state, folders=[*state.folders, folder], loads=state.loads + 1)
 
     def _write(self, state: TableState, rows: DataFrame, columns: Sequence[str] | None = None) -> str:
         folder = f"data/{uuid.uuid4().hex}"

@@ -5,10 +5,12 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowfold.operators.asof import join_as_of
 from rowfold.operators.grids import with_each_category
-from rowfold.operators.joins import STRATEGIES, join_all, look_up, outer_join, where_exists, where_not_exists
+from rowfold.operators.joins import look_up, outer_join, where_exists, where_not_exists
+from rowfold.operators.multiway import STRATEGIES, join_all, join_salted
 from rowfold.operators.prefixes import match_longest_prefix, nearest_codes
 from rowfold.operators.sets import in_both, only_in_first
 from rowfold.plans.explain import plan_text
@@ -52,8 +54,34 @@ def test_every_strategy_gives_the_same_rows(left, right, strategy):
     joined = join_all([left, right, right.toDF("key", "again")], ["key"], strategy)
     triples = product(LEFT, RIGHT, RIGHT)
     assert_same_rows(joined, [(*a, b[1], c[1]) for a, b, c in triples if a[0] == b[0] == c[0] is not None])
-    algorithm = {"auto": "Join", "broadcast": "BroadcastHash", "merge": "SortMerge", "shuffle_hash": "ShuffledHash"}
-    assert algorithm[strategy] in plan_text(joined)
+    algorithm = {"broadcast": "BroadcastHash", "merge": "SortMerge", "shuffle_hash": "ShuffledHash"}
+    assert algorithm.get(strategy, "Join") in plan_text(joined)
+
+
+def test_salting_keeps_every_pair_of_copies(spark):
+    rng = random.Random(8)
+    left, right = (
+        [(key, rng.choice([None, 0, 0, rng.randrange(50)])) for key, count in counts.items() for _ in range(count)]
+        for counts in ({1: 40, 2: 90, 3: 1, 4: 2, 5: 50, None: 9}, {1: 23, 2: 1, 3: 70, 4: 2, None: 9})
+    )
+    tables = spark.createDataFrame(left, "key INT, a INT"), spark.createDataFrame(right, "key INT, b INT")
+    expected = [(*a, b[1]) for a, b in product(left, right) if a[0] == b[0] is not None]
+    assert_same_rows(join_salted(*tables, ["key"], tile_rows=10), expected)
+
+
+def test_salting_spreads_the_result_of_one_key_of_copies(spark):
+    copies = spark.range(1000).selectExpr("'hot' AS key")
+    joined = join_salted(copies, copies, ["key"], tile_rows=10_000)
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 250_000
+
+
+def test_salting_finds_a_key_that_multiplies_only_at_the_last_table(spark):
+    tables = [spark.range(110).selectExpr("id div 105 AS key", f"id AS {name}") for name in "abc"]
+    joined = join_all(tables, ["key"], "salted")
+    assert "__left_share" in plan_text(joined)
+    totals = ("count(*)", "sum(hash(key, a, b, c))")
+    assert joined.selectExpr(*totals).first() == join_all(tables, ["key"]).selectExpr(*totals).first()
 
 
 def test_a_table_over_the_limit_is_not_broadcast_on_request(spark, left, right):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowfold.jobs.catalog import all_jobs
 from rowfold.operators.extremes import rows_at_extreme
-from rowfold.operators.joins import attach, join_all, look_up, outer_join, where_exists, where_not_exists
+from rowfold.operators.joins import attach, look_up, outer_join, where_exists, where_not_exists
+from rowfold.operators.multiway import join_all
 from rowfold.operators.ranking import Ranking, with_ranks
 from rowfold.plans.explain import plan_text
 from rowfold.plans.sizing import size_of

@@ -77,6 +77,17 @@ def test_upserts_write_only_changes_until_they_are_folded_in(spark, table):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_the_folders_of_many_inserts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowfold.sources.tables.FOLDERS_PER_MERGE", 3)
+    table = StoredTable(spark, str(tmp_path)).create("id BIGINT")
+    folder_counts = []
+    for number in range(10):
+        files = table.insert(spark.range(number, number + 1)).read().inputFiles()
+        folder_counts.append(len({Path(file).parent for file in files}))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(reopened(table).read(), spark.range(10))
+
+
 def test_a_version_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("state", "første")
