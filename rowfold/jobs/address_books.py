@@ -1,4 +1,8 @@
-"""Comparing, changing and exporting the two address books."""
+"""Comparing, changing and exporting the two address books.
+
+The books are unchecked, so names repeat and any value may be null. Two entries are equal if name,
+phone number, address, sex and age all are; here null equals null.
+"""
 
 from __future__ import annotations
 

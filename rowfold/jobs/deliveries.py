@@ -1,4 +1,8 @@
-"""Orders against their lines: delivery delays and line counts."""
+"""Orders against their lines: delivery delays and line counts.
+
+A line's delay is the calendar days from the order's typed date to its planned delivery. An order whose
+date cannot be read has no delay, a line without an order counts nowhere, and repeated rows count once.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Reports on the people in the address books: selections, recodings, head counts and ranks."""
+"""Reports on the people in the address books: selections, recodings, head counts and ranks.
+
+Every row counts, repeats included and whichever book it is in.
+"""
 
 from __future__ import annotations
 
@@ -130,7 +133,7 @@ BMI_BAND_COUNTS_SQL = """
 
 
 def population_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the men and the women of each prefecture side by side."""
+    """Show the men and the women of each prefecture side by side; other or missing sex codes count in neither."""
     people = read_table(spark, data_dir, "addresses")
     return pivot_sums(people, [F.col("address").alias("prefecture")], F.col("sex"), {"1": "pop_men", "2": "pop_wom"})
 

@@ -1,4 +1,8 @@
-"""Postal codes and people's histories of moves, in which each address links to the next."""
+"""Postal codes and people's histories of moves, in which each address links to the next.
+
+An address without a next one is current. Addresses that never lead to a current one, because their
+links form a cycle or break off, are left out of the histories.
+"""
 
 from __future__ import annotations
 
@@ -48,7 +52,10 @@ NEAREST_POSTAL_CODE_SQL = f"""
 
 
 def nearest_postal_code_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every recorded code, retired and malformed ones too, to the listed codes that start most like it."""
+    """Match every recorded code, retired and malformed ones too, to the listed codes that start most like it.
+
+    The result gives the length of the shared prefix, how many listed codes share it, and the least of them.
+    """
     recorded = read_table(spark, data_dir, "postal_history").select("name", "pcode")
     matched = match_longest_prefix(recorded, read_table(spark, data_dir, "postal_codes"), "pcode")
     return matched.withColumnRenamed("nearest_code", "nearest_pcode")

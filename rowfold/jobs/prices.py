@@ -39,7 +39,7 @@ FULL_AGE_COVERAGE_SQL = """
 
 
 def age_band_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each price list the ages that have no price and those that have several."""
+    """Count for each price list the ages that have no price and those that have several, which a total can hide."""
     bands = read_table(spark, data_dir, "price_by_age")
     return audit_coverage(bands, PRICE_LIST, "low_age", "high_age", YOUNGEST, OLDEST).selectExpr(
         *PRICE_LIST, "int(uncovered) AS uncovered_ages", "int(overlapped) AS overlapped_ages", "first_uncovered"

@@ -55,7 +55,7 @@ RECEIPT_RUNNING_TOTALS_SQL = f"""
 
 
 def receipt_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each receipt beside the same customer's previous and next one."""
+    """Show each receipt beside the same customer's previous and next one, whatever numbers are missing between."""
     beside = _purchases(spark, data_dir).add(before=previous("seq", "price"), after=following("seq", "price"))
     return beside.rows.selectExpr(
         "cust_id",
@@ -99,7 +99,7 @@ RECEIPT_MOVING_FRAMES_SQL = f"""
 
 
 def receipt_seq_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each customer's unbroken runs of purchase numbers."""
+    """List each customer's unbroken runs of purchase numbers; more than one run means that receipts are missing."""
     return islands(_purchases(spark, data_dir)).toDF("cust_id", "start_seq", "end_seq")
 
 

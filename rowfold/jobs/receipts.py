@@ -33,7 +33,7 @@ COMPUTED_VALUE_FILTER_SQL = """
 
 
 def first_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch each customer's first receipt."""
+    """Fetch the receipt with which each customer began: the one with their least number, which need not be 1."""
     return first_per_group(read_table(spark, data_dir, "receipts"), ["cust_id"], ["seq"])
 
 
@@ -51,7 +51,7 @@ FIRST_LAST_PRICE_DIFF_SQL = """
 
 
 def cheapest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all receipts at each customer's lowest price."""
+    """Find the receipts at each customer's lowest price. Ties are all kept, and refunds count as negative prices."""
     receipts = read_table(spark, data_dir, "receipts").select("cust_id", "seq", "price")
     return rows_at_extreme(receipts, ["cust_id"], "price", F.min)
 

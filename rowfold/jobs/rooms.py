@@ -20,7 +20,7 @@ STAYS_SQL = """
 
 
 def room_working_days(spark: SparkSession, data_dir: str, at_least: int = 10) -> DataFrame:
-    """Find the rooms whose stays add up to ``at_least`` days."""
+    """Find the rooms whose stays add up to ``at_least`` days. Overlapping stays each count in full."""
     totals = total_days(_stay_feed(spark, data_dir).distinct(), ROOM, "start_date", "end_date", "working_days")
     return totals.where(F.col("working_days") >= at_least)
 

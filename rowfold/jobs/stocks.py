@@ -44,7 +44,7 @@ def merge_quotes(table: StoredTable, arrivals: DataFrame, load_id: int) -> None:
     """Add new quotes to a trend table, creating it if need be, and correct the trends that late ones change.
 
     Only brands with arrivals are recomputed, and only rows that change are written, each with
-    ``load_id`` and the kind of ``change``. Quotes that are already stored change nothing.
+    ``load_id`` and the kind of ``change``. Quotes that are already stored must be copies, and change nothing.
     """
     quotes = arrivals.selectExpr(*QUOTE_KEY, "price", "string(NULL) AS stored_trend", "true AS arrived")
     if table.exists():
@@ -114,7 +114,7 @@ STOCK_TREND_STREAKS_SQL = f"""
 
 
 def stock_sales_decumulate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the shares sold between two quotes from the totals to date."""
+    """Recover the shares sold between two quotes from the totals to date; a correction comes out negative."""
     amounts = decumulate(_quotes(spark, data_dir, "cumulative_sales"), "cumulative_sales", "period_sales")
     return amounts.drop("cumulative_sales")
 

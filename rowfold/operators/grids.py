@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def with_each_category(
     bundles = categories.groupBy(F.pmod(F.hash(category), F.lit(bundle_count)).alias("__bundle")).agg(
         F.collect_list(F.struct(category)).alias("__categories")
     )
-    lanes = -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // bundle_count)
+    # Bundles are repeated in lanes, among which the rows are divided, until every partition has a join key.
+    lanes = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / bundle_count)
     bundles_in_lanes = bundles.withColumn("__lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     wanted = rows.select(
         "*",
