@@ -28,9 +28,8 @@ def order_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The earlier rows go and the new ones come in the same step, so a rebuild never shows an empty mart.
     """
     mart = StoredTable(spark, output_location(spark, out_dir, "order_mart"))
-    if not mart.exists():
-        mart.create(ORDER_MART_SCHEMA)
-    return mart.overwrite(read_once(spark, data_dir, "order_heads", "receive_date")).read()
+    orders = read_once(spark, data_dir, "order_heads", "receive_date")
+    return mart.create_if_missing(ORDER_MART_SCHEMA).overwrite(orders).read()
 
 
 ORDER_MART_BUILD_SQL = "SELECT DISTINCT order_id, receive_date FROM order_heads"
@@ -102,7 +101,7 @@ def company_year_trend_load(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     table = StoredTable(spark, output_location(spark, out_dir, "company_years"))
     rules = Constraints(key=["co_cd", "sale_year"], required=["sale"])
-    return table.create(COMPANY_YEARS_SCHEMA, rules).insert(marked).read()
+    return table.create_if_missing(COMPANY_YEARS_SCHEMA, rules).overwrite(marked).read()
 
 
 COMPANY_YEAR_TREND_LOAD_SQL = """

@@ -31,10 +31,13 @@ TRENDS_SQL = """
 
 
 def stock_trend_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every quote with an arrow for its move, in a table that checks its key and required values."""
+    """Store every quote with an arrow for its move, in a table that checks its key and required values.
+
+    The first run creates the empty table. Each run's rows take the place of the last run's in one step.
+    """
     trends = with_trend(_quotes(spark, data_dir, "price"), "price")
     table = StoredTable(spark, output_location(spark, out_dir, "stock_trends"))
-    return table.create(TREND_SCHEMA, TREND_RULES).insert(trends).read()
+    return table.create_if_missing(TREND_SCHEMA, TREND_RULES).overwrite(trends).read()
 
 
 STOCK_TREND_LOAD_SQL = f"{TRENDS_SQL} SELECT brand, sale_date, price, trend FROM trends"

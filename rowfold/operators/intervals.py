@@ -55,23 +55,18 @@ def overlapping_pairs(
         longest_days = days.agg(F.expr("max(__end - __start)")).first()[0]
     levels = range(max(longest_days or 0, 1).bit_length())
     by_level = days.withColumn("__level", F.expr(f"explode(array({', '.join(map(str, levels))}))"))
-    first_days = by_level.selectExpr(
-        *keys,
-        "__level",
-        "shiftright(__start, __level) AS __cell",
-        "__id AS __later_id",
-        "__start AS __later_start",
-        "__end AS __later_end",
+    first_days = by_level.withColumn("__cell", F.expr("shiftright(__start, __level)")).withColumnsRenamed(
+        {"__id": "__later_id", "__start": "__later_start", "__end": "__later_end"}
     )
     return (
         _tiles(by_level)
         .join(joined_by_shuffle(first_days), [*keys, "__level", "__cell"])
         .where("__start < __later_start OR __id < __later_id")
-        .selectExpr(
-            "least(__id, __later_id) AS first_id",
-            "greatest(__id, __later_id) AS second_id",
+        .select(
+            F.least("__id", "__later_id").alias("first_id"),
+            F.greatest("__id", "__later_id").alias("second_id"),
             *keys,
-            "least(__end, __later_end) - __later_start AS shared_days",
+            F.expr("least(__end, __later_end) - __later_start").alias("shared_days"),
         )
     )
 

@@ -82,11 +82,11 @@ def _shares_of_crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]
     """Tiles are square where possible, which repeats the fewest rows, and oblong if one side is short."""
     edge = math.sqrt(tile_rows)
     crowded = _key_counts([left, right], on).where(f"__rows0 * __rows1 > {tile_rows}")
-    return crowded.selectExpr(
+    return crowded.select(
         *on,
-        "monotonically_increasing_id() AS __key_number",
-        f"ceil(__rows0 / greatest({edge}, {tile_rows} / __rows1)) AS __left_shares",
-        f"ceil(__rows1 / greatest({edge}, {tile_rows} / __rows0)) AS __right_shares",
+        F.monotonically_increasing_id().alias("__key_number"),
+        F.expr(f"ceil(__rows0 / greatest({edge}, {tile_rows} / __rows1))").alias("__left_shares"),
+        F.expr(f"ceil(__rows1 / greatest({edge}, {tile_rows} / __rows0))").alias("__right_shares"),
     )
 
 

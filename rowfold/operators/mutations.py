@@ -47,7 +47,7 @@ def merge_matched(target: DataFrame, source: DataFrame, on: Sequence[str]) -> Da
 
 @dataclass(frozen=True)
 class Spread:
-    """How a long table, with one row per key and category, relates to a wide one with a column per category.
+    """How a long table, with one row per key and category, relates to a wide one with one row per key.
 
     Attributes:
         columns: each category and its column in the wide table.
@@ -72,8 +72,8 @@ def refresh_wide(wide: DataFrame, long: DataFrame, spread: Spread) -> DataFrame:
 
 def merge_into_wide(wide: DataFrame, long: DataFrame, spread: Spread, default: Any) -> DataFrame:
     """Overwrite only the wide rows whose key occurs in ``long``, with ``default`` for a missing value."""
-    changes = spread.widen(long).fillna(default, list(spread.columns.values()))
-    return merge_matched(wide, changes, spread.keys)
+    filled = {column: F.coalesce(column, F.lit(default)) for column in spread.columns.values()}
+    return merge_matched(wide, spread.widen(long).withColumns(filled), spread.keys)
 
 
 def refresh_long(

@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def membership(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Each different row of either table, with the flags ``in_first`` and ``in_second``."""
-    tagged = first.withColumn("__first", F.lit(True)).union(second.withColumn("__first", F.lit(False)))
-    return tagged.groupBy(*first.columns).agg(
-        F.expr("bool_or(__first) AS in_first"), F.expr("bool_or(NOT __first) AS in_second")
-    )
-
-
 def in_both(first: DataFrame, second: DataFrame) -> DataFrame:
     """INTERSECT: the different rows that both tables hold."""
-    return membership(first, second).where("in_first AND in_second").select(*first.columns)
+    return _membership(first, second).where("__in_first AND __in_second").select(*first.columns)
 
 
 def only_in_first(first: DataFrame, second: DataFrame) -> DataFrame:
     """EXCEPT: the different rows of ``first`` that ``second`` does not hold."""
-    return membership(first, second).where("NOT in_second").select(*first.columns)
+    return _membership(first, second).where("NOT __in_second").select(*first.columns)
+
+
+def _membership(first: DataFrame, second: DataFrame) -> DataFrame:
+    tagged = first.withColumn("__first", F.lit(True)).union(second.withColumn("__first", F.lit(False)))
+    return tagged.groupBy(*first.columns).agg(
+        F.expr("bool_or(__first) AS __in_first"), F.expr("bool_or(NOT __first) AS __in_second")
+    )

@@ -8,7 +8,7 @@ for the table's next state, which is then stored. Each takes effect whole or not
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowfold.functions.dates import parse_typed_date
 from rowfold.operators.constraints import Constraints
+from rowfold.operators.mutations import update_where
 from rowfold.operators.statistics import column_statistics
 from rowfold.sources.files import Folder
 from rowfold.sources.sql_text import identifier, match, split, statements
@@ -41,7 +42,10 @@ MERGE = (
 ANALYZE = rf"ANALYZE (?:TABLE )?{TABLE}"
 PRIMARY_KEY = rf"(?:CONSTRAINT \w+ )?PRIMARY KEY{COLUMNS}"
 CHECK = r"(?:CONSTRAINT \w+ )?CHECK\s*\((?P<rule>_*)\)"
-COLUMN = r"(?P<name>\S+) (?P<type>\w+)(?P<size>\s*\(_*\))?(?:(?P<required> NOT NULL)| NULL|(?P<key> PRIMARY KEY))*"
+COLUMN = (
+    r"(?P<name>\S+) (?P<type>\w+)(?P<size>\s*\(_*\))?"
+    rf"(?:(?P<required> NOT NULL)| NULL|(?P<key> PRIMARY KEY))*(?: {CHECK})?"
+)
 
 TEXT_TYPES = ("char", "varchar", "text")
 # Column types that Spark names differently, or would store with less precision.
@@ -131,26 +135,21 @@ class ScriptRunner:
         self._replace(name, rows.orderBy(*split(columns), F.hash(*rows.columns)))
 
     def _insert(self, name: str, columns: str, select: str) -> None:
+        types = self._column_types(name, [identifier(column) for column in split(columns) if column])
         table = self._table(name)
         if not table.exists():
             self._replace(name, self.session.table(name))
-        stored_types = dict(self.session.table(name).dtypes)
-        names = [identifier(column) for column in split(columns)] if columns else list(stored_types)
-        rows = self._query(select).toDF(*names)
-        dates = {
-            column: F.coalesce(parse_typed_date(column), F.to_date(column))
-            for column, given_type in rows.dtypes
-            if given_type == "string" and stored_types.get(column) == "date"
-        }
-        table.insert(rows.withColumns(dates), names)
+        rows = self._query(_with_typed_values(select, types.values())).toDF(*types)
+        table.insert(_with_dates_parsed(rows, types), list(types))
 
     def _update(self, name: str, ctes: str, alias: str, assignments: str, condition: str) -> None:
-        selected = {column: f"`{column}`" for column in self.session.table(name).columns}
-        for column, value in _assigned_values(assignments):
-            if column not in selected:
-                raise ValueError(f"The table {name} has no column {column}")
-            selected[column] = f"if({condition or 'true'}, {value}, `{column}`)"
-        self._replace(name, self._query(f"{ctes} SELECT {', '.join(selected.values())} FROM `{name}` {alias}"))
+        values, condition = dict(_assigned_values(assignments)), condition or "true"
+        types = {f"__new_{column}": kind for column, kind in self._column_types(name, list(values)).items()}
+        computed = ", ".join(f"if({condition}, {value}, NULL) AS `__new_{column}`" for column, value in values.items())
+        rows = self._query(f"{ctes} SELECT *, ({condition}) AS __matched, {computed} FROM `{name}` {alias}")
+        new_values = {column: F.col(f"__new_{column}") for column in values}
+        updated = update_where(_with_dates_parsed(rows, types), F.col("__matched"), new_values)
+        self._replace(name, updated.drop("__matched", *types))
 
     def _delete(self, name: str, ctes: str, alias: str, condition: str) -> None:
         remaining = f"{ctes} SELECT * FROM `{name}` {alias} WHERE ({condition or 'true'}) IS NOT TRUE"
@@ -168,6 +167,13 @@ class ScriptRunner:
         else:
             table.create(self.session.table(name).schema, rows=rows)
 
+    def _column_types(self, name: str, columns: list[str]) -> dict[str, str]:
+        """The types of ``columns``, or of all columns if none is given."""
+        types = dict(self.session.table(name).dtypes)
+        if unknown := [column for column in columns if column not in types]:
+            raise ValueError(f"The table {name} has no column {', '.join(unknown)}")
+        return {column: types[column] for column in columns or types}
+
     def _refresh_view(self, name: str) -> None:
         """Point the name at the stored table's current state."""
         table = self._table(name)
@@ -191,6 +197,27 @@ def _with_literal_inserts_joined(script: list[str]) -> Iterator[str]:
             yield from (statement for _, statement in run)
 
 
+def _with_typed_values(select: str, types: Iterable[str]) -> str:
+    """Cast each value of a VALUES list, since Spark wants one type down a column. Dates stay text for now."""
+    literal = match(r"VALUES\b(?P<rows>.*)", select)
+    if not literal:
+        return select
+    kinds = ["string" if kind == "date" else kind for kind in types]
+    rows = []
+    for row in split(literal["rows"]):
+        values = split(row[1:-1] if match(r"(?P<row>\(_*\))", row) else row)
+        if len(values) != len(kinds):
+            raise ValueError(f"{row} does not have {len(kinds)} values")
+        rows.append(", ".join(f"CAST({value} AS {kind})" for value, kind in zip(values, kinds)))
+    return "VALUES " + ", ".join(f"({row})" for row in rows)
+
+
+def _with_dates_parsed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read text that is meant for a date column, also in the slash form that Spark's own cast refuses."""
+    texts = [column for column, kind in rows.dtypes if kind == "string" and types.get(column) == "date"]
+    return rows.withColumns({column: F.coalesce(parse_typed_date(column), F.to_date(column)) for column in texts})
+
+
 def _assigned_values(assignments: str) -> Iterator[tuple[str, str]]:
     """Each column of a SET clause with its expression; ``(a, b) = (x, y)`` and ``(a, b) = (SELECT ...)`` too."""
     for assignment in split(assignments):
@@ -224,6 +251,8 @@ def _table_definition(definitions: str) -> tuple[str, Constraints]:
                 key.append(name)
             if parts["required"]:
                 required.append(name)
+            if parts["rule"]:
+                rules.append(parts["rule"])
         else:
             raise ValueError(f"Unsupported definition: {definition}")
     return ", ".join(columns), Constraints(key, required, max_lengths, rules)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.joins import attach
+from rowfold.operators.joins import attach, where_exists
 from rowfold.sources.files import Folder
 
 MAX_PENDING_UPSERTS = 8
@@ -33,7 +33,14 @@ FOLDERS_PER_MERGE = 16
 
 @dataclass(frozen=True)
 class TableState:
-    """The content of a version file. A table that was dropped or never created has no schema."""
+    """The content of a version file.
+
+    Attributes:
+        schema: missing if the table was dropped or never created.
+        folders: where the rows are.
+        loads: how many writes have added to ``folders`` since the table was last empty.
+        upserts: folders of rows that replace those with the same ``upsert_key``, the newest last.
+    """
 
     version: int = 0
     schema: dict | None = None
@@ -65,10 +72,6 @@ class StoredTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
-    @property
-    def upsert_key(self) -> Sequence[str]:
-        return self._current().upsert_key
-
     @property
     def properties(self) -> Mapping[str, Any]:
         """Notes that change in the same step as the rows, such as the last batch applied."""
@@ -103,6 +106,10 @@ class StoredTable:
         state = TableState(self._latest().version, declared.jsonValue(), rules, partition_by, upsert_key or rules.key)
         return self._publish(state if rows is None else self._with_rows(state, rows), properties)
 
+    def create_if_missing(self, schema: StructType | str, constraints: Constraints | None = None) -> StoredTable:
+        """Define the table as empty, unless it exists."""
+        return self if self.exists() else self.create(schema, constraints)
+
     def drop(self) -> None:
         """Make the table cease to exist."""
         self._publish(TableState(self._current().version))
@@ -160,7 +167,7 @@ class StoredTable:
         folder = self._write(state, rows, columns)
         checked = self._scan(state, [folder])
         if state.constraints.key and state.folders:
-            checked = checked.union(self._rows_of(state))
+            checked = checked.union(where_exists(self._rows_of(state), checked, state.constraints.key))
         state.constraints.enforce(checked)
         return replace(state, folders=[*state.folders, folder], loads=state.loads + 1)
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowfold.cli import main
 from rowfold.jobs import quality, seeding
@@ -39,6 +40,25 @@ def test_running_a_job_again_changes_nothing(spark, small_data, tmp_path, name):
     assert_matches_sql(job(spark, small_data, str(tmp_path)), plain_sql(job), small_data)
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("company_year_trend_load", "company_years"),
+        ("order_mart_build", "order_mart"),
+        ("stock_trend_load", "stock_trends"),
+    ],
+)
+def test_a_reload_that_fails_keeps_the_earlier_rows(spark, small_data, tmp_path, monkeypatch, name, table):
+    def fail(*arguments, **options):
+        raise RuntimeError("lost power")
+
+    earlier = all_jobs()[name](spark, small_data, str(tmp_path)).collect()
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail)
+    with pytest.raises(RuntimeError, match="lost power"):
+        all_jobs()[name](spark, small_data, str(tmp_path))
+    assert_same_rows(StoredTable(spark, str(tmp_path / table)).read(), earlier)
+
+
 def test_a_restart_loads_only_unfinished_tables_and_a_reset_all(spark, small_data, tmp_path, monkeypatch):
     def load(**options):
         return seeding.seed_database_load(spark, small_data, str(tmp_path), **options)
