@@ -24,10 +24,12 @@ from rowfold.operators.joins import attach, where_not_exists
 from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import materialize
 
-# The most rows that a key may have to be traced in memory, and the average size of a bucket.
+# The most rows that a key may have to be traced in memory, and the largest average size of a bucket.
 BUCKET_ROWS_SETTING = "spark.rowfold.chainBucketRows"
 DEFAULT_BUCKET_ROWS = 500_000
+# A smaller table gets smaller buckets to keep all partitions busy, down to a size worth a call into Python.
 BUCKETS_PER_PARTITION = 4
+MIN_BUCKET_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,8 @@ def _trace(
     limit = int(settings.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
     sizes = rows.groupBy(*links.keys).agg(F.count("*").alias("__rows"))
     row_count, largest = sizes.selectExpr("zeroifnull(sum(__rows))", "zeroifnull(max(__rows))").first()
-    buckets = max(row_count // limit, BUCKETS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    for_all_partitions = BUCKETS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    buckets = max(row_count // limit, min(for_all_partitions, row_count // MIN_BUCKET_ROWS), 1)
 
     def in_buckets(ordinary: DataFrame) -> DataFrame:
         return _trace_in_buckets(ordinary, links, buckets).where(keep_in_bucket).drop("__deepest", "__is_start")

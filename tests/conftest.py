@@ -9,6 +9,15 @@ from rowfold.plans.slicing import SLICE_ROWS_SETTING
 from rowfold.session import build_session, temporary_settings
 from tests.awkward_data import awkward_tables, write_tables
 
+# The tests run thousands of queries on a few rows each, so their time goes into starting up, not into data.
+MANY_TINY_QUERIES = {
+    "spark.default.parallelism": "3",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,12 +25,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **MANY_TINY_QUERIES,
             "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {JVM_OPTIONS}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
