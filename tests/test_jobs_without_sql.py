@@ -77,11 +77,12 @@ def test_percentiles_are_real_prices_near_their_rank(spark, data_dir):
 
 def test_frequent_customers_are_all_found(spark, data_dir):
     counts = Counter(columns_of(data_dir, "receipts")["cust_id"])
+    total = counts.total()
     found = dict(approx_frequent_customers(spark, data_dir).collect())
-    assert found.keys() >= {customer for customer, count in counts.items() if count >= 0.005 * counts.total()}
+    assert found.keys() >= {customer for customer, count in counts.items() if count >= 0.005 * total}
     for customer, estimate in found.items():
-        assert counts[customer] >= 0.004 * counts.total()
-        assert abs(estimate - counts[customer]) <= 0.001 * counts.total()
+        assert counts[customer] >= 0.004 * total
+        assert abs(estimate - counts[customer]) <= 0.001 * total
 
 
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
