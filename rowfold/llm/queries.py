@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowfold.llm.corpus import read_documents
+from rowfold.llm.context_tree import score_documents
+from rowfold.llm.corpus import in_fold, read_documents, read_labels
 from rowfold.llm.exact_dedup import find_exact_duplicates
+from rowfold.llm.language_id import identify_languages
 from rowfold.llm.mixing import Recipe, mix_sources
+from rowfold.llm.near_dedup import Likeness, find_near_duplicates
 from rowfold.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
+from rowfold.llm.quality import assess_quality
 from rowfold.llm.sharding import ShardTree, assign_shards
 from rowfold.llm.token_counts import count_tokens
 from rowfold.llm.tokenizer import tokenizer_path
+from rowfold.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
 
 STANDARD_RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
@@ -21,11 +26,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_documents(spark, data_dir), STANDARD_RECIPE).usage()
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a context tree and under word counts, both learned from nine tenths."""
+    held_out = in_fold(0, 10)
+    scores = score_documents(read_documents(spark, data_dir), learn_from=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels, at a fixed and a calibrated threshold."""
+    held_out = in_fold(2, 4)
+    scores = score_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of the texts that equal it but for white space."""
     return find_exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their three-word shingles."""
+    found = find_near_duplicates(read_documents(spark, data_dir), Likeness(shingle_words=3, similarity=0.85))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return found.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language as its text suggests it, learned from three quarters of the documents."""
+    held_out = in_fold(2, 4)
+    found = identify_languages(read_documents(spark, data_dir), learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of repetition, its distances from the nearest language, and whether it is kept."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    distances = "reference_lang", "char_distance", "word_distance"
+    return assess_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", *distances)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing_manifest(read_documents(spark, data_dir), tokenizer_path(folder=tokenizer_dir))
