@@ -1,7 +1,7 @@
 """Postal codes and people's histories of moves, in which each address links to the next.
 
 An address without a next one is current. Addresses that never lead to a current one, because their
-links form a cycle or break off, are left out of the histories.
+links form a cycle or break off, are left out of the histories; ``address_chain_faults`` lists them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.functions.text import prefix_distance
-from rowfold.operators.hierarchy import Links, chain_levels, chain_starts, deepest_rows
+from rowfold.operators.hierarchy import Links, chain_faults, chain_levels, chain_starts, deepest_rows
 from rowfold.operators.joins import look_up
 from rowfold.operators.prefixes import match_longest_prefix, nearest_codes
 from rowfold.sources.datasets import read_table
@@ -151,3 +151,27 @@ RELOCATION_FLOWS_SQL = f"""
     FROM levels ANTI JOIN (SELECT name, new_pcode AS pcode FROM postal_history) USING (name, pcode)
     WHERE level > 1 GROUP BY ALL
 """
+
+
+def address_chain_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the addresses that a cycle or a broken link cuts off from a current one, and the code to look into."""
+    faults = chain_faults(read_table(spark, data_dir, "postal_history"), MOVES)
+    return faults.withColumnRenamed("fault_node", "fault_pcode")
+
+
+ADDRESS_CHAIN_FAULTS_SQL = """
+    WITH RECURSIVE reached (name, pcode, later) AS (
+        FROM postal_history
+        UNION
+        SELECT reached.name, reached.pcode, onward.new_pcode
+        FROM reached JOIN postal_history AS onward ON onward.name = reached.name AND onward.pcode = later),
+    cyclic AS (SELECT name, later FROM reached WHERE later = pcode),
+    faults AS (
+        SELECT name, pcode, 'broken' AS fault, later AS fault_pcode
+        FROM reached ANTI JOIN (SELECT name, pcode AS later FROM postal_history) USING (name, later)
+        WHERE later IS NOT NULL
+        UNION ALL
+        SELECT name, pcode, if(bool_or(later = pcode), 'on_cycle', 'into_cycle'), min(later)
+        FROM reached JOIN cyclic USING (name, later) GROUP BY name, pcode)
+    FROM postal_history JOIN faults USING (name, pcode)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowfold.functions.branching import first_true
 from rowfold.functions.predicates import all_present, any_of
+from rowfold.operators.joins import where_exists
 
 MISSING_VALUE = "missing_value"
 TOO_LONG = "too_long"
@@ -19,7 +20,11 @@ EXAMPLES_IN_ERROR = 3
 
 
 class ConstraintViolation(ValueError):
-    """Rows break a constraint, so they must not be stored."""
+    """Rows break a constraint, so they must not be stored. ``examples`` holds a few lines of the report."""
+
+    def __init__(self, problem: str, examples: Sequence[dict]):
+        super().__init__(f"{problem}, for example: {examples}")
+        self.examples = examples
 
 
 @dataclass(frozen=True)
@@ -49,14 +54,17 @@ class Constraints:
             ]
         )
 
-    def enforce(self, rows: DataFrame) -> None:
-        """Raise ``ConstraintViolation`` unless all constraints hold."""
+    def enforce(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
+        """Raise ``ConstraintViolation`` unless all constraints hold for ``rows``, and none has a ``stored`` key."""
         if not (self.key or self.required or self.max_lengths or self.rules):
             return
         shown = F.to_json(F.struct(*(self.key or rows.columns))).alias("row")
         faults = rows.select(self.row_fault().alias("fault"), shown).where(F.isnotnull("fault"))
         if self.key:
-            repeated = key_violations(rows.where(all_present(self.key)), self.key, count_as="__rows")
+            keys = rows.select(*self.key).where(all_present(self.key))
+            if stored is not None:
+                keys = keys.union(where_exists(stored.select(*self.key), keys, self.key))
+            repeated = key_violations(keys, self.key, count_as="__rows")
             faults = faults.union(repeated.select(F.lit(REPEATED_KEY), shown))
         require_none(faults, "Rows break the table's constraints")
 
@@ -65,7 +73,7 @@ def require_none(violations: DataFrame, problem: str) -> None:
     """Turn a report of violations into a verdict: raise ``ConstraintViolation`` if it has any row."""
     examples = violations.take(EXAMPLES_IN_ERROR)
     if examples:
-        raise ConstraintViolation(f"{problem}, for example: {[row.asDict() for row in examples]}")
+        raise ConstraintViolation(problem, [row.asDict() for row in examples])
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], count_as: str = "row_count") -> DataFrame:

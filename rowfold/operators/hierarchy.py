@@ -1,8 +1,8 @@
 """Chains and trees held as links from each row to its successor, followed to any depth.
 
 Rows link only within their key, and a row with a null successor is an end. Rows that never reach an
-end, because of a cycle or a link to a missing row, are left out of every result. Keys and nodes must
-not be null, and a node occurs once per key.
+end, because of a cycle or a link to a missing row, appear only in ``chain_faults``. Keys and nodes must
+not be null, and a node occurs once per key; other tables are refused, whatever their size.
 
 Links are followed by pointer doubling, so depth d takes log2(d) steps where a recursive query takes d.
 Keys are counted first. Those of ordinary size are hashed into buckets, and each bucket is traced in
@@ -16,11 +16,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowfold.functions.predicates import all_present
+from rowfold.operators.constraints import key_violations, require_none
 from rowfold.operators.extremes import rows_at_extreme
 from rowfold.operators.joins import attach, where_not_exists
+from rowfold.plans.shipping import ship_package
 from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import materialize
 
@@ -30,6 +34,7 @@ DEFAULT_BUCKET_ROWS = 500_000
 # A smaller table gets smaller buckets to keep all partitions busy, down to a size worth a call into Python.
 BUCKETS_PER_PARTITION = 4
 MIN_BUCKET_ROWS = 2000
+BROKEN, ON_CYCLE, INTO_CYCLE = "broken", "on_cycle", "into_cycle"
 
 
 @dataclass(frozen=True)
@@ -61,63 +66,119 @@ def chain_starts(rows: DataFrame, links: Links) -> DataFrame:
     return _trace(rows, links, "__is_start", never_a_successor)
 
 
+def chain_faults(rows: DataFrame, links: Links) -> DataFrame:
+    """Every row that never reaches an end, with its ``fault`` and the ``fault_node`` that is to blame.
+
+    A "broken" row leads to a successor that has no row, and that is its fault node. Any other row is "on_cycle"
+    or leads "into_cycle", and its fault node is the least node of that cycle.
+    """
+    return _by_key_size(rows, links, _faults_in_buckets, _faults_by_joins)
+
+
 def _trace(
     rows: DataFrame, links: Links, keep_in_bucket: str, keep_of_large_key: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Trace ordinary and large keys each in their own way. The two ``keep`` arguments state one selection."""
+    """The two ``keep`` arguments state one selection."""
+
+    def in_buckets(ordinary: DataFrame, keyed: Links, buckets: int) -> DataFrame:
+        return _trace_in_buckets(ordinary, keyed, buckets).where(keep_in_bucket).drop("__deepest", "__is_start")
+
+    return _by_key_size(rows, links, in_buckets, lambda large, keyed: keep_of_large_key(_trace_by_joins(large, keyed)))
+
+
+def _by_key_size(
+    rows: DataFrame,
+    links: Links,
+    in_buckets: Callable[[DataFrame, Links, int], DataFrame],
+    by_joins: Callable[[DataFrame, Links], DataFrame],
+) -> DataFrame:
+    """Check and count the keys in one pass, and follow ordinary and large ones each in their own way."""
     if not links.keys:
         keyed = rows.withColumn("__key", F.lit(0))
-        return _trace(keyed, replace(links, keys=["__key"]), keep_in_bucket, keep_of_large_key).drop("__key")
-    settings = rows.sparkSession.conf
+        return _by_key_size(keyed, replace(links, keys=["__key"]), in_buckets, by_joins).drop("__key")
+    settings, identity = rows.sparkSession.conf, [*links.keys, links.node]
     limit = int(settings.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
-    sizes = rows.groupBy(*links.keys).agg(F.count("*").alias("__rows"))
-    row_count, largest = sizes.selectExpr("zeroifnull(sum(__rows))", "zeroifnull(max(__rows))").first()
+    is_sound = F.bool_and(all_present(identity) & (F.col("__rows") == 1)).alias("__sound")
+    nodes = rows.groupBy(*identity).agg(F.count("*").alias("__rows"))
+    sizes = nodes.groupBy(*links.keys).agg(is_sound, F.sum("__rows").alias("__rows"))
+    totals = sizes.selectExpr("zeroifnull(sum(__rows))", "zeroifnull(max(__rows))", "count_if(NOT __sound)")
+    row_count, largest, unsound_keys = totals.first()
+    if unsound_keys:
+        require_none(key_violations(rows, identity), "Links need keys and nodes that are present and do not repeat")
     for_all_partitions = BUCKETS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     buckets = max(row_count // limit, min(for_all_partitions, row_count // MIN_BUCKET_ROWS), 1)
+    if largest <= limit:
+        return in_buckets(rows, links, buckets)
+    large_keys = materialize(sizes.where(F.col("__rows") > limit).select(*links.keys), "large-keys")
+    large = by_joins(attach(rows, large_keys, links.keys, "left_semi"), links)
+    return in_buckets(attach(rows, large_keys, links.keys, "left_anti"), links, buckets).unionByName(large)
 
-    def in_buckets(ordinary: DataFrame) -> DataFrame:
-        return _trace_in_buckets(ordinary, links, buckets).where(keep_in_bucket).drop("__deepest", "__is_start")
 
-    if largest <= limit:
-        return in_buckets(rows)
-    large_keys = materialize(sizes.where(F.col("__rows") > limit).drop("__rows"), "large-keys")
-    large = _trace_by_joins(attach(rows, large_keys, links.keys, "left_semi"), links)
-    return in_buckets(attach(rows, large_keys, links.keys, "left_anti")).unionByName(keep_of_large_key(large))
+def _in_buckets(rows: DataFrame, links: Links, buckets: int, work: Callable, *added: str) -> DataFrame:
+    """``added`` are expressions with the names and types of the columns that ``work`` appends."""
+    ship_package(rows.sparkSession)
+    bucketed = rows.withColumn("__bucket", F.pmod(F.xxhash64(*links.keys), F.lit(buckets)))
+    return bucketed.groupBy("__bucket").applyInArrow(work, rows.selectExpr("*", *added).schema)
+
+
+def _pointers(bucket: pa.Table, links: Links) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each row's successor, and whether it has one. A row without one points at itself."""
+    own = np.arange(len(bucket))
+    nodes = bucket.select([*links.keys, links.node]).append_column("__target", [own])
+    pointers = bucket.select([*links.keys, links.successor]).append_column("__row", [own])
+    found = pointers.join(nodes, pointers.column_names[:-1], nodes.column_names[:-1], "inner", use_threads=False)
+    target = np.full(len(bucket), -1)
+    target[found["__row"].to_numpy()] = found["__target"].to_numpy()
+    return np.where(target < 0, own, target), target >= 0
 
 
 def _trace_in_buckets(rows: DataFrame, links: Links, buckets: int) -> DataFrame:
-    keys, node, successor, columns = list(links.keys), links.node, links.successor, rows.columns
+    keys, columns = list(links.keys), rows.columns
 
-    # Defined here so that Spark ships it by value, and executors need not have this package installed.
     def trace(bucket: pa.Table) -> pa.Table:
-        own = np.arange(len(bucket))
-        nodes = bucket.select([*keys, node]).append_column("__target", [own])
-        pointers = bucket.select([*keys, successor]).append_column("__row", [own])
-        found = pointers.join(nodes, [*keys, successor], [*keys, node], "inner", use_threads=False)
-        is_end = bucket[successor].is_null().to_numpy()
-
-        # Ends and rows with a missing successor point at themselves, so every other pointer comes to rest or cycles.
-        target, moves = own.copy(), np.where(is_end, 0, 1)
-        target[found["__row"].to_numpy()] = found["__target"].to_numpy()
+        successor, has_successor = _pointers(bucket, links)
+        is_end = bucket[links.successor].is_null().to_numpy()
+        target, moves = successor, np.where(is_end, 0, 1)
         for _ in range(len(bucket).bit_length()):
             target, moves = target[target], moves + moves[target]
 
         level = (moves + 1).astype("int32")
-        reached = pointers.append_column("level", [level]).filter(is_end[target])
+        numbered = bucket.select(keys).append_column("__row", [np.arange(len(bucket))])
+        reached = numbered.append_column("level", [level]).filter(is_end[target])
         deepest = reached.group_by(keys, use_threads=False).aggregate([("level", "max")])
         reached = reached.join(deepest, keys, use_threads=False)
         kept = reached["__row"].to_numpy()
         added = {
             "level": level[kept],
-            "end_node": bucket[node].take(target[kept]),
+            "end_node": bucket[links.node].take(target[kept]),
             "__deepest": reached["level_max"],
-            "__is_start": ~np.isin(kept, found["__target"].to_numpy()),
+            "__is_start": ~np.isin(kept, successor[has_successor]),
         }
         return pa.table({name: bucket[name].take(kept) for name in columns} | added)
 
-    shape = rows.selectExpr("*", "1 AS level", f"`{node}` AS end_node", "1 AS __deepest", "true AS __is_start")
-    bucketed = rows.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    return bucketed.groupBy("__bucket").applyInArrow(trace, shape.schema)
+    shape = "1 AS level", f"`{links.node}` AS end_node", "1 AS __deepest", "true AS __is_start"
+    return _in_buckets(rows, links, buckets, trace, *shape)
+
+
+def _faults_in_buckets(rows: DataFrame, links: Links, buckets: int) -> DataFrame:
+    columns = rows.columns
+
+    def trace(bucket: pa.Table) -> pa.Table:
+        target, has_successor = _pointers(bucket, links)
+        in_order = pc.sort_indices(bucket[links.node]).to_numpy()
+        least_rank = np.argsort(in_order)
+        for _ in range(len(bucket).bit_length()):
+            target, least_rank = target[target], np.minimum(least_rank, least_rank[target])
+
+        # After more moves than there are rows, every pointer rests or is on a cycle, and every cycle row has one.
+        kept = np.flatnonzero(bucket[links.successor].is_valid().to_numpy()[target])
+        last = target[kept]
+        fault = np.select([~has_successor[last], np.isin(kept, target)], [BROKEN, ON_CYCLE], INTO_CYCLE)
+        least, missing = bucket[links.node].take(in_order[least_rank[last]]), bucket[links.successor].take(last)
+        blamed = pc.if_else(has_successor[last], least, missing.cast(least.type))
+        return pa.table({name: bucket[name].take(kept) for name in columns} | {"fault": fault, "fault_node": blamed})
+
+    return _in_buckets(rows, links, buckets, trace, "'' AS fault", f"`{links.node}` AS fault_node")
 
 
 def _trace_by_joins(rows: DataFrame, links: Links) -> DataFrame:
@@ -151,3 +212,30 @@ def _doubled(state: DataFrame, links: Links) -> DataFrame:
     }
     joined = state.where("NOT __done").join(joined_by_shuffle(onward), [*links.keys, "end_node"])
     return joined.withColumns(jumped).select(*state.columns)
+
+
+def _faults_by_joins(rows: DataFrame, links: Links) -> DataFrame:
+    """Open rows double their reach and carry the least node that they have passed, until only cycles are left."""
+    pointer, fate, onward = [*links.keys, "__target"], F.col("__fate"), F.col("__onward")
+    first_move = {"__target": F.col(links.successor), "__least": F.col(links.node)}
+    state = rows.withColumns({**first_move, "__fate": F.when(F.isnull(links.successor), "ends")})
+    reach, open_before = 1, None
+    while True:
+        state = materialize(state, "fault-step")
+        still_open = state.where(fate.isNull())
+        ahead = state.select(*links.keys, links.node, F.struct(*first_move, fate)).toDF(*pointer, "__onward")
+        joined, open_count = still_open.join(joined_by_shuffle(ahead), pointer, "left"), still_open.count()
+        if open_count in (0, open_before) and reach >= open_count:
+            break
+        jumped = {
+            "__target": F.coalesce(onward["__target"], "__target"),
+            "__least": F.least("__least", onward["__least"]),
+            "__fate": F.when(onward.isNull(), BROKEN).otherwise(onward["__fate"]),
+        }
+        state = state.where(fate.isNotNull()).union(joined.withColumns(jumped).select(*state.columns))
+        reach, open_before = 2 * reach, open_count
+    pointed_at = still_open.select(*pointer, F.lit(ON_CYCLE)).distinct().toDF(*links.keys, links.node, "__place")
+    cyclic = attach(joined, pointed_at, [*links.keys, links.node]).fillna(INTO_CYCLE, ["__place"])
+    broken = state.where(fate == BROKEN).select(*rows.columns, fate, "__target")
+    faults = broken.union(cyclic.select(*rows.columns, "__place", onward["__least"]))
+    return faults.toDF(*rows.columns, "fault", "fault_node")

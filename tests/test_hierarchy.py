@@ -4,7 +4,15 @@ import random
 
 import pytest
 
-from rowfold.operators.hierarchy import BUCKET_ROWS_SETTING, Links, chain_levels, chain_starts, deepest_rows
+from rowfold.operators.constraints import ConstraintViolation
+from rowfold.operators.hierarchy import (
+    BUCKET_ROWS_SETTING,
+    Links,
+    chain_faults,
+    chain_levels,
+    chain_starts,
+    deepest_rows,
+)
 from rowfold.session import temporary_settings
 from tests.support import assert_same_rows
 
@@ -56,3 +64,31 @@ def test_a_tree_needs_no_keys(spark, bucket_rows):
     tree = spark.range(1, 10).selectExpr("id", "nullif(id div 2, 0) AS parent")
     with temporary_settings(spark, {BUCKET_ROWS_SETTING: bucket_rows}):
         assert_same_rows(deepest_rows(tree, Links([], "id", "parent")), [(8, 4, 4, 1), (9, 4, 4, 1)])
+
+
+@pytest.mark.parametrize("bucket_rows", ["1000", "1"], ids=["in memory", "by joins"])
+@pytest.mark.parametrize("odd_row", [("a", 2, None), (None, 3, None), ("a", None, 1)], ids=["repeat", "key", "node"])
+def test_repeated_and_missing_nodes_are_refused_at_every_size(spark, bucket_rows, odd_row):
+    rows = spark.createDataFrame([("a", 1, 2), ("a", 2, None), odd_row], SCHEMA)
+    with temporary_settings(spark, {BUCKET_ROWS_SETTING: bucket_rows}):
+        with pytest.raises(ConstraintViolation, match="present and do not repeat"):
+            chain_levels(rows, LINKS)
+
+
+@pytest.mark.parametrize("bucket_rows", ["1000", "3"], ids=["in memory", "by joins"])
+def test_faults_are_the_rows_that_reach_no_end(spark, bucket_rows):
+    links = tangled_links() | {("lasso", n): n + 1 if n < 20 else 9 for n in range(21)}
+    links |= {("frayed", n): n + 1 for n in range(17)}
+    expected = []
+    for (owner, node), successor in links.items():
+        path, at = [], node
+        while (owner, at) in links and at not in path:
+            path, at = [*path, at], links[owner, at]
+        if at in path:
+            fault = "on_cycle" if at == node else "into_cycle"
+            expected.append((owner, node, successor, fault, min(path[path.index(at) :])))
+        elif at is not None:
+            expected.append((owner, node, successor, "broken", at))
+    rows = spark.createDataFrame([(*key, successor) for key, successor in links.items()], SCHEMA).checkpoint()
+    with temporary_settings(spark, {BUCKET_ROWS_SETTING: bucket_rows}):
+        assert_same_rows(chain_faults(rows, LINKS), expected)
