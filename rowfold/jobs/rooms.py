@@ -34,9 +34,7 @@ ROOM_WORKING_DAYS_SQL = f"""
 
 def double_booked_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of reservations that claim one room for the same night, and count the nights at stake."""
-    feed = _stay_feed(spark, data_dir)
-    (longest_stay,) = feed.agg(F.zeroifnull(F.max(F.datediff("end_date", "start_date")))).first()
-    pairs = overlapping_pairs(feed.distinct(), ROOM, "reserve_id", "start_date", "end_date", longest_stay)
+    pairs = overlapping_pairs(_stay_feed(spark, data_dir), ROOM, "reserve_id", "start_date", "end_date")
     return pairs.withColumnRenamed("shared_days", "shared_nights")
 
 

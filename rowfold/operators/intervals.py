@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowfold.functions.predicates import all_present
+from rowfold.operators.joins import attach
 from rowfold.operators.measures import latest, running_max
+from rowfold.operators.multiway import join_salted
 from rowfold.operators.series import Series
 from rowfold.plans.sizing import joined_by_shuffle
 
+PAIRS_PER_TILE = 250_000
+
 
 def total_days(spans: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
     """The plain total of span lengths per key: overlaps count in full, and a reversed span is negative."""
@@ -34,43 +38,45 @@ def merge_spans(spans: Series, end: str) -> DataFrame:
     )
 
 
-def overlapping_pairs(
-    spans: DataFrame, keys: Sequence[str], span_id: str, start: str, end: str, longest_days: int | None = None
-) -> DataFrame:
+def overlapping_pairs(spans: DataFrame, keys: Sequence[str], span_id: str, start: str, end: str) -> DataFrame:
     """Every pair of date spans with equal keys that share a day: ``first_id``, ``second_id``, ``shared_days``.
 
     Two spans overlap exactly if one holds the first day of the other. Each span is tiled with aligned
     cells of 1, 2, 4, ... days, at most two of each size, and each first day is looked up in the one
-    cell of every size that holds it. That equi-join meets only spans that really overlap, so the work
-    follows the size of the answer, however many spans a key has and however long they are.
+    cell of every size, up to its key's longest span, that holds it. That equi-join meets only spans that
+    really overlap, so the work follows the size of the answer. A cell with many pairs is salted.
 
     Args:
-        span_id: a column that is unique among ``spans``.
-        longest_days: a bound on the length of a span; measured if it is not given.
+        span_id: tells the spans apart. Rows that agree in it must be copies, and count once.
     """
-    days = spans.where(all_present(keys) & (F.col(start) < F.col(end))).select(
+    offered = spans.where(all_present(keys) & (F.col(start) < F.col(end))).select(
         *keys, F.col(span_id).alias("__id"), F.unix_date(start).alias("__start"), F.unix_date(end).alias("__end")
     )
-    if longest_days is None:
-        longest_days = days.agg(F.expr("max(__end - __start)")).first()[0]
-    levels = range(max(longest_days or 0, 1).bit_length())
-    by_level = days.withColumn("__level", F.expr(f"explode(array({', '.join(map(str, levels))}))"))
-    first_days = by_level.withColumn("__cell", F.expr("shiftright(__start, __level)")).withColumnsRenamed(
-        {"__id": "__later_id", "__start": "__later_start", "__end": "__later_end"}
+    days, cell = offered.distinct(), [*keys, "__level", "__cell"]
+    longest = offered.groupBy(*keys).agg(F.expr("max(__end - __start) AS __longest"))
+    tiles = _tiles(_at_levels(days, "__end - __start")).select(*cell, "__id", "__start", "__end")
+    first_days = (
+        _at_levels(attach(days, longest, keys), "__longest")
+        .select(*keys, "__level", F.expr("shiftright(__start, __level)"), "__id", "__start", "__end")
+        .toDF(*cell, "__later_id", "__later_start", "__later_end")
     )
-    return (
-        _tiles(by_level)
-        .join(joined_by_shuffle(first_days), [*keys, "__level", "__cell"])
-        .where("__start < __later_start OR __id < __later_id")
-        .select(
-            F.least("__id", "__later_id").alias("first_id"),
-            F.greatest("__id", "__later_id").alias("second_id"),
-            *keys,
-            F.expr("least(__end, __later_end) - __later_start").alias("shared_days"),
-        )
+    (most_spans,) = offered.groupBy(*keys).agg(F.count("*").alias("__spans")).agg(F.max("__spans")).first()
+    may_crowd = (most_spans or 0) ** 2 > PAIRS_PER_TILE
+    right = joined_by_shuffle(first_days)
+    met = join_salted(tiles, right, cell, PAIRS_PER_TILE) if may_crowd else tiles.join(right, cell)
+    return met.where("__start < __later_start OR __id < __later_id").select(
+        F.least("__id", "__later_id").alias("first_id"),
+        F.greatest("__id", "__later_id").alias("second_id"),
+        *keys,
+        F.expr("least(__end, __later_end) - __later_start").alias("shared_days"),
     )
 
 
+def _at_levels(days: DataFrame, length: str) -> DataFrame:
+    """Each row once for every size of cell that fits into ``length`` days."""
+    return days.withColumn("__level", F.expr(f"explode(sequence(0, length(bin({length})) - 1))"))
+
+
 def _tiles(by_level: DataFrame) -> DataFrame:
     """The cells that lie inside a span while the cell of twice their size does not; only end cells can."""
     return (

@@ -4,8 +4,12 @@ import random
 from datetime import date, timedelta
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from rowfold.operators import intervals
 from rowfold.operators.intervals import audit_coverage, merge_spans, overlapping_pairs, ranges_adding_up_to, total_days
 from rowfold.operators.series import Series
+from rowfold.session import temporary_settings
 from tests.support import assert_same_rows
 
 SPANS = "id INT, room STRING, first DATE, after DATE"
@@ -41,6 +45,25 @@ def test_a_busy_key_without_overlaps_forms_no_pairs(spark):
     assert overlapping_pairs(back_to_back, ["room"], "id", "first", "after").count() == 0
 
 
+def test_the_pairs_of_one_crowded_night_are_spread_over_many_tasks(spark):
+    stays = spark.range(3000).selectExpr("id", "'a' AS room", "DATE '2013-11-01' AS first", "first + 1 AS after")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        pairs = overlapping_pairs(stays, ["room"], "id", "first", "after")
+        sums = F.count("*"), F.expr("sum(first_id * second_id * shared_days)")
+        _, counts, products = zip(*pairs.groupBy(F.spark_partition_id()).agg(*sums).collect())
+    assert sum(counts) == 4_498_500 and max(counts) < sum(counts) / 8
+    assert sum(products) == sum(second * second * (second - 1) // 2 for second in range(3000))
+
+
+def test_an_endless_stay_adds_no_work_in_other_rooms(spark, monkeypatch):
+    spans = [(0, "a", day(0), date(9999, 12, 31)), (1, "b", day(0), day(1)), (2, "b", day(0), day(2))]
+    probes = []
+    monkeypatch.setattr(intervals, "joined_by_shuffle", lambda first_days: probes.append(first_days) or first_days)
+    pairs = overlapping_pairs(spark.createDataFrame(spans * 2, SPANS), ["room"], "id", "first", "after")
+    assert_same_rows(pairs, [(1, 2, "b", 1)])
+    assert_same_rows(probes[0].groupBy("room").count(), [("a", 22), ("b", 4)])
+
+
 def test_nested_and_touching_spans_merge(spark, tiny_slices):
     bounds = [(0, 30), *[(n, n + 1) for n in range(1, 24, 2)], (30, 31), (32, 33), (32, 35)]
     rows = spark.createDataFrame([(n, "a", day(start), day(end)) for n, (start, end) in enumerate(bounds)], SPANS)
