@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +15,21 @@ from rowfold.operators.series import Series
 from rowfold.operators.trends import SIGNS
 from rowfold.plans.workspace import output_location
 from rowfold.sources.datasets import read_once, read_table
-from rowfold.sources.layout import store_clustered
+from rowfold.sources.layout import AccessPaths, store_clustered
 from rowfold.sources.tables import StoredTable, store
 
 ORDER_MART_SCHEMA = "order_id BIGINT, receive_date DATE"
 COMPANY_YEARS_SCHEMA = "co_cd STRING, sale_year INT, sale BIGINT, var STRING"
 LINE_SEQUENCE = IdSequence(start=1, step=1, low=1, high=100_000, cycle=True)
+# The columns by which each access path to the orders is sorted.
+ORDER_PATHS = {
+    "slot_1": ("date_1", "flg_1"),
+    "slot_2": ("date_2", "flg_2"),
+    "slot_3": ("date_3", "flg_3"),
+    "stage": ("process_flg",),
+    "shop": ("shop_id",),
+    "shop_name": ("shop_name",),
+}
 
 
 def order_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,6 +75,47 @@ def received_between(start_date: date, end_date: date) -> Column:
     return in_those_years & F.col("receive_date").between(start_date, end_date)
 
 
+def order_access_paths(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    appended_from: date = date(2013, 11, 1),
+    confirmed_for: date = date(2013, 11, 1),
+    stage: str = "5",
+    shop_id: str = "00050",
+    in_shop_name: str = "佐世保",
+) -> DataFrame:
+    """Store the orders logged before a day, give them six access paths, append the rest, and search through each.
+
+    A search for part of a name cannot use the order, but it reads three columns and skips row groups by dictionary.
+    """
+    orders, shown = read_table(spark, data_dir, "order_heads").distinct(), ["order_id", "receive_date"]
+    is_early = F.col("logged_at") < F.lit(appended_from).cast("timestamp_ntz")
+    table = StoredTable(spark, output_location(spark, out_dir, "orders"))
+    paths = AccessPaths(table.create(orders.schema, rows=orders.where(is_early)))
+    for name, columns in ORDER_PATHS.items():
+        paths.add(name, by=columns, covering=shown)
+    paths.append(orders.where(~is_early))
+    searches = {
+        **{f"slot_{n}": (F.col(f"date_{n}") == confirmed_for) & (F.col(f"flg_{n}") == "T") for n in (1, 2, 3)},
+        "stage": F.col("process_flg") == stage,
+        "shop": F.col("shop_id") == shop_id,
+        "shop_name": F.col("shop_name").contains(in_shop_name),
+    }
+    found = [paths.read(name).where(search).select(F.lit(name), *shown) for name, search in searches.items()]
+    return reduce(DataFrame.union, found).toDF("access_path", *shown)
+
+
+ORDER_ACCESS_PATHS_SQL = """
+    SELECT DISTINCT access_path, order_id, receive_date
+    FROM order_heads, LATERAL (VALUES
+        ('slot_1', date_1 = '2013-11-01' AND flg_1 = 'T'), ('slot_2', date_2 = '2013-11-01' AND flg_2 = 'T'),
+        ('slot_3', date_3 = '2013-11-01' AND flg_3 = 'T'), ('stage', process_flg = '5'), ('shop', shop_id = '00050'),
+        ('shop_name', contains(shop_name, '佐世保'))) AS searches (access_path, is_found)
+    WHERE is_found
+"""
+
+
 def sequence_id_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the order lines with ids drawn, in key order, from a sequence that starts again after 100,000."""
     key, details = ["order_id", "order_receipt_id"], ["item_group", "delivery_date"]

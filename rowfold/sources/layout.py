@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rowfold.plans.concurrency import run_together
+from rowfold.sources.files import Folder
 from rowfold.sources.tables import StoredTable
 
 
@@ -20,8 +24,7 @@ def store_clustered(
     divided among tasks by range, so a common value is then written by many of them. A folder name
     cannot tell empty text from null, so partition by a copy of a text column that may be empty.
     """
-    order = [*partition_by, *cluster_by]
-    arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    arranged = _sorted_across_files(rows, [*partition_by, *cluster_by])
     return StoredTable(rows.sparkSession, location).create(rows.schema, rows=arranged, partition_by=partition_by)
 
 
@@ -34,3 +37,56 @@ def register_bucketed(rows: DataFrame, name: str, location: str, keys: Sequence[
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     writer.saveAsTable(name, format="parquet", path=f"{location}/{uuid.uuid4().hex}")
     return rows.sparkSession.table(name)
+
+
+class AccessPaths:
+    """Sorted copies of a stored table's columns, side by side, each serving the reads that filter on its order.
+
+    A path remembers which rows of the table it holds, and catches up before it is read. So it is never stale, even
+    if the table was changed directly or a job stopped halfway. Appended rows are sorted and added on their own; after
+    any other change the path is rebuilt.
+    """
+
+    def __init__(self, table: StoredTable):
+        self.table = table
+        self._folder = Folder(table.spark, f"{table.location}/paths")
+
+    def names(self) -> list[str]:
+        return [name for name in self._folder.names() if self._path(name).exists()]
+
+    def add(self, name: str, by: Sequence[str], covering: Sequence[str] | None = None) -> None:
+        """Store a path sorted ``by`` some columns, which also holds those of ``covering``, or else all."""
+        rows = self.table.read()
+        rows = rows if covering is None else rows.select(*dict.fromkeys([*by, *covering]))
+        notes = {"by": list(by), "bookmark": self.table.bookmark()}
+        self._path(name).create(rows.schema, rows=_arranged(rows, by), properties=notes)
+
+    def drop_all(self) -> None:
+        for name in self.names():
+            self._path(name).drop()
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert ``rows`` into the table, and then into every path."""
+        self.table.insert(rows)
+        run_together(self.table.spark, [partial(self.read, name) for name in self.names()])
+
+    def read(self, name: str) -> DataFrame:
+        """The table's current rows through one path. Filters on its order skip files, row groups and pages."""
+        path, bookmark = self._path(name), self.table.bookmark()
+        if path.properties["bookmark"] != bookmark:
+            appended = self.table.appended_since(path.properties["bookmark"])
+            rows, write = (self.table.read(), path.overwrite) if appended is None else (appended, path.insert)
+            write(_arranged(rows.select(*path.schema.names), path.properties["by"]), properties={"bookmark": bookmark})
+        return path.read()
+
+    def _path(self, name: str) -> StoredTable:
+        return StoredTable(self.table.spark, f"{self._folder.location}/{name}")
+
+
+def _arranged(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The hash at the end lets several tasks share a very common value."""
+    return _sorted_across_files(rows, [*by, F.hash(*rows.columns)])
+
+
+def _sorted_across_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

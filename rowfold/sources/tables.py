@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.joins import attach, where_exists
+from rowfold.operators.joins import attach
 from rowfold.sources.files import Folder
 
 MAX_PENDING_UPSERTS = 8
@@ -81,6 +81,18 @@ class StoredTable:
         """The current rows."""
         return self._rows_of(self._current())
 
+    def bookmark(self) -> list[str]:
+        """Names the current rows, for ``appended_since``."""
+        state = self._current()
+        return [*state.folders, *state.upserts]
+
+    def appended_since(self, bookmark: Sequence[str]) -> DataFrame | None:
+        """The rows added since the bookmark was taken, or None if the table has been rewritten in any part."""
+        state = self._current()
+        if state.upserts or list(state.folders[: len(bookmark)]) != list(bookmark):
+            return None
+        return self._scan(state, state.folders[len(bookmark) :])
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier states and failed writes, which may be removed while nothing is writing."""
         state = self._latest()
@@ -93,6 +105,7 @@ class StoredTable:
         constraints: Constraints | None = None,
         *,
         rows: DataFrame | None = None,
+        check_rows: bool = True,
         partition_by: Sequence[str] = (),
         upsert_key: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
@@ -100,11 +113,12 @@ class StoredTable:
         """Define the table anew, empty or holding ``rows``. An earlier table gives way in the same step.
 
         ``upsert_key`` is the primary key unless it is given. Unlike that, it may hold nulls and is not checked.
+        Without ``check_rows``, ``rows`` are taken as they are and the constraints bind only later writes.
         """
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         rules = constraints or Constraints()
         state = TableState(self._latest().version, declared.jsonValue(), rules, partition_by, upsert_key or rules.key)
-        return self._publish(state if rows is None else self._with_rows(state, rows), properties)
+        return self._publish(state if rows is None else self._with_rows(state, rows, check=check_rows), properties)
 
     def create_if_missing(self, schema: StructType | str, constraints: Constraints | None = None) -> StoredTable:
         """Define the table as empty, unless it exists."""
@@ -118,9 +132,11 @@ class StoredTable:
         """Remove all rows and keep the definition."""
         return self._publish(self._current().emptied())
 
-    def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> StoredTable:
+    def overwrite(
+        self, rows: DataFrame, properties: Mapping[str, Any] | None = None, columns: Sequence[str] | None = None
+    ) -> StoredTable:
         """Make ``rows``, which may be computed from this table, its complete next state."""
-        return self._publish(self._with_rows(self._current().emptied(), rows), properties)
+        return self._publish(self._with_rows(self._current().emptied(), rows, columns), properties)
 
     def insert(
         self, rows: DataFrame, columns: Sequence[str] | None = None, properties: Mapping[str, Any] | None = None
@@ -130,19 +146,15 @@ class StoredTable:
         The folders of many inserts are merged into one, and many of those again, so that a table fed
         for years has few folders while each row is rewritten only a few times.
         """
-        state = self._with_rows(self._current(), rows, columns)
-        loads = state.loads
-        while loads % FOLDERS_PER_MERGE == 0:
-            merged = self._write(state, self._scan(state, state.folders[-FOLDERS_PER_MERGE:]))
-            state = replace(state, folders=[*state.folders[:-FOLDERS_PER_MERGE], merged])
-            loads //= FOLDERS_PER_MERGE
-        return self._publish(state, properties)
+        return self._publish(self._merged(self._with_rows(self._current(), rows, columns)), properties)
 
     def insert_values(self, values: Iterable[Sequence[Any]], columns: Sequence[str] | None = None) -> StoredTable:
-        """Append a few literal rows."""
-        schema = self.schema
+        """Append a few literal rows. They are checked first, so that a refused insert writes nothing."""
+        state, schema = self._current(), self.schema
         given = StructType([schema[name] for name in columns or schema.names])
-        return self.insert(self.spark.createDataFrame(list(values), given).coalesce(1), columns)
+        rows = _conform(self.spark.createDataFrame(list(values), given).coalesce(1), schema, columns)
+        self._check(state, rows)
+        return self._publish(self._merged(self._with_rows(state, rows, check=False)))
 
     def upsert(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> StoredTable:
         """Replace the rows that have the keys of ``rows``, and add those whose key is new.
@@ -162,13 +174,24 @@ class StoredTable:
             state = replace(state, folders=[self._write(state, self._rows_of(state))], upserts=())
         return self._publish(state, properties)
 
-    def _with_rows(self, state: TableState, rows: DataFrame, columns: Sequence[str] | None = None) -> TableState:
+    def _merged(self, state: TableState) -> TableState:
+        loads = state.loads
+        while loads % FOLDERS_PER_MERGE == 0:
+            merged = self._write(state, self._scan(state, state.folders[-FOLDERS_PER_MERGE:]))
+            state = replace(state, folders=[*state.folders[:-FOLDERS_PER_MERGE], merged])
+            loads //= FOLDERS_PER_MERGE
+        return state
+
+    def _check(self, state: TableState, rows: DataFrame) -> None:
+        state.constraints.enforce(rows, self._rows_of(state) if state.constraints.key and state.folders else None)
+
+    def _with_rows(
+        self, state: TableState, rows: DataFrame, columns: Sequence[str] | None = None, check: bool = True
+    ) -> TableState:
         """Write ``rows`` and check them as written, which is cheaper than computing them twice."""
         folder = self._write(state, rows, columns)
-        checked = self._scan(state, [folder])
-        if state.constraints.key and state.folders:
-            checked = checked.union(where_exists(self._rows_of(state), checked, state.constraints.key))
-        state.constraints.enforce(checked)
+        if check:
+            self._check(state, self._scan(state, [folder]))
         return replace(state, folders=[*state.folders, folder], loads=state.loads + 1)
 
     def _write(self, state: TableState, rows: DataFrame, columns: Sequence[str] | None = None) -> str:
