@@ -37,9 +37,12 @@ def read_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
     The result is partitioned by ``order_id``, so joining it to per-order totals needs no further shuffle.
     """
-    heads = read_table(spark, data_dir, "order_heads")
-    dated = heads.select("order_id", parse_typed_date("order_date").alias("ordered_on"), *columns)
-    return dated.dropDuplicates(["order_id"])
+    return _heads(spark, data_dir, *columns).dropDuplicates(["order_id"])
+
+
+def read_dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each order with a usable date once, with ``columns`` and ``ordered_on``. Nothing is sorted."""
+    return _heads(spark, data_dir, *columns).where(F.isnotnull("ordered_on")).distinct()
 
 
 def with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def late_delivery_lines(spark: SparkSession, data_dir: str, late_days: int = LAT
     """List the late order lines with their delay and the buyer to notify."""
     lines = read_table(spark, data_dir, "order_receipts")
     return (
-        with_orders(lines, read_orders(spark, data_dir, "order_name"))
+        with_orders(lines, read_dated_orders(spark, data_dir, "order_name"))
         .select("order_id", "order_receipt_id", "order_name", _delay().alias("diff_days"))
         .where(F.col("diff_days") >= late_days)
         .distinct()
@@ -101,16 +104,19 @@ ORDER_ITEM_COUNTS_SQL = f"""
 
 
 def shop_item_group_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the order lines of every shop in every item group, with a 0 where a shop has sold none."""
-    lines = read_once(spark, data_dir, "order_receipts", "item_group")
-    counts = (
-        with_orders(lines, read_once(spark, data_dir, "order_heads", "shop_id"))
-        .groupBy("shop_id", "item_group")
-        .agg(F.count("*").alias("line_count"))
-    )
-    shops = read_table(spark, data_dir, "shops").select("shop_id")
-    grid = with_each_category(shops, read_table(spark, data_dir, "order_receipts"), "item_group")
-    return grid.join(counts, ["shop_id", "item_group"], "left").fillna(0, ["line_count"])
+    """Count the order lines of every shop in every item group, with a 0 where a shop has sold none.
+
+    Lines are counted before they meet their header, so no order is a hot key. The empty cells of the grid go into
+    the same aggregation as the counts, which saves joining the two.
+    """
+    lines, cell = read_table(spark, data_dir, "order_receipts"), ["shop_id", "item_group"]
+    per_order = lines.groupBy("order_id", "item_group").agg(F.count_distinct("order_receipt_id").alias("lines"))
+    orders = read_table(spark, data_dir, "order_heads").select("order_id", "shop_id").dropDuplicates(["order_id"])
+    sold = per_order.join(joined_by_shuffle(orders), "order_id").selectExpr(*cell, "lines", "false AS listed")
+    grid = with_each_category(read_table(spark, data_dir, "shops").select("shop_id"), lines, "item_group")
+    cells = sold.union(grid.selectExpr(*cell, "0", "true")).groupBy(*cell)
+    totals = cells.agg(F.sum("lines").alias("line_count"), F.bool_or("listed").alias("listed"))
+    return totals.where("listed").drop("listed")
 
 
 SHOP_ITEM_GROUP_GRID_SQL = f"""
@@ -156,6 +162,11 @@ SHOP_DELIVERY_SCORECARD_SQL = f"""
 """
 
 
+def _heads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    heads = read_table(spark, data_dir, "order_heads")
+    return heads.select("order_id", parse_typed_date("order_date").alias("ordered_on"), *columns)
+
+
 def _with_last_delivery(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     lines = read_table(spark, data_dir, "order_receipts")
     last_deliveries = lines.groupBy("order_id").agg(F.max("delivery_date").alias("delivery_date"))

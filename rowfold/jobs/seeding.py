@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowfold.jobs.address_books import read_books
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.screening import left_out, one_valid_row_per_key
+from rowfold.operators.screening import screen_load
 from rowfold.plans.concurrency import run_together
 from rowfold.plans.workspace import output_location
 from rowfold.sources.datasets import read_table
@@ -102,8 +102,9 @@ def _load_unless_finished(offered: DataFrame, database_dir: str, name: str) -> N
             return
         quarantine.drop()
     schema, constraints = BASE_TABLES[name]
-    table.create(schema, constraints, rows=one_valid_row_per_key(offered, constraints))
-    store(left_out(offered, table.read(), constraints), quarantine.location)
+    accepted, refused = screen_load(offered, constraints)
+    table.create(schema, constraints, rows=accepted, check_rows=False)
+    store(refused, quarantine.location)
 
 
 def _table_and_quarantine(spark: SparkSession, database_dir: str, name: str) -> tuple[StoredTable, StoredTable]:

@@ -150,11 +150,10 @@ def order_prior_stock_price(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "order_heads")
         .join(read_table(spark, data_dir, "shops"), "shop_id", "left")
         .selectExpr("order_id", "co_cd", "receive_date AS day")
-        .distinct()
     )
-    quotes = read_table(spark, data_dir, "stocks").selectExpr("brand AS co_cd", "sale_date AS day", "price").distinct()
+    quotes = read_table(spark, data_dir, "stocks").selectExpr("brand AS co_cd", "sale_date AS day", "price")
     matched = join_as_of(orders, quotes.withColumn("quote_date", F.col("day")), ["co_cd"], "day")
-    return matched.select("order_id", "co_cd", "quote_date", "price")
+    return matched.select("order_id", "co_cd", "quote_date", "price").distinct()
 
 
 ORDER_PRIOR_STOCK_PRICE_SQL = """

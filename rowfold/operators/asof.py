@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from rowfold.functions.predicates import all_present
+from rowfold.operators.joins import attach
 from rowfold.operators.measures import latest
 from rowfold.operators.series import Series
+from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import materialize
 
 
@@ -18,17 +21,22 @@ def join_as_of(
 ) -> DataFrame:
     """Add the other columns of the latest ``history`` row that has the same keys and an earlier ``time``.
 
-    They are null if there is no such row, or if a key or the time is null. Both tables are merged
-    into one timeline per key, so no pairs of rows are ever formed. ``history`` should have one row
-    per keys and time. Each input is computed once.
+    They are null if there is no such row, or if a key or the time is null. The different moments of ``rows`` are
+    merged with the history into one timeline per key, so no pairs are ever formed, and the matches are then
+    joined back. ``history`` rows with equal keys and time should be copies. ``rows`` is read twice.
     """
-    values = [name for name in history.columns if name not in (*keys, time)]
-    # Rows at one moment get different turns, so that even a single crowded moment can be cut into slices.
-    probes = rows.withColumn("__turn", F.hash(*rows.columns).cast("long"))
-    before_or_after_all_probes = -(2**32) if same_time_counts else 2**32
-    known = history.where(all_present([*keys, time])).select(
-        *keys, time, F.lit(before_or_after_all_probes).alias("__turn"), F.struct(*values).alias("__known")
-    )
-    timeline = materialize(probes.unionByName(known, allowMissingColumns=True), "timeline")
-    matched = Series.of(timeline, keys, [time, "__turn"]).add(__match=latest("__known")).rows
-    return matched.where(F.isnull("__known")).select(*rows.columns, "__match.*")
+    moment = [*keys, time]
+    values = [name for name in history.columns if name not in moment]
+    probes = rows.select(*moment, F.lit(0).alias("__turn"))
+    turn = F.lit(-1 if same_time_counts else 1).alias("__turn")
+    known = history.select(*moment, turn, F.struct(*values).alias("__known"))
+    timeline = probes.unionByName(known, allowMissingColumns=True).where(all_present(moment)).distinct()
+    if keys and isinstance(timeline.schema[time].dataType, DateType):
+        # The calendar bounds each key's timeline, however many rows the key has.
+        so_far = Window.partitionBy(*keys).orderBy(time, "__turn").rowsBetween(Window.unboundedPreceding, 0)
+        matched = timeline.withColumn("__match", F.last("__known", ignorenulls=True).over(so_far))
+    else:
+        series = Series.of(materialize(timeline, "timeline"), keys, [time, "__turn"])
+        matched = series.add(__match=latest("__known")).rows
+    matches = matched.where("__turn = 0").select(*moment, "__match")
+    return attach(rows, joined_by_shuffle(matches), moment).select(*rows.columns, "__match.*")

@@ -10,7 +10,6 @@ from pyspark.sql.types import IntegralType
 
 from rowfold.functions.positions import position
 from rowfold.operators.joins import attach
-from rowfold.plans.slicing import single_group
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,5 +37,5 @@ def rows_at_extreme(rows: DataFrame, keys: Sequence[str], value: str, extreme: C
 
 def top_rows(rows: DataFrame, count: int, order: Sequence[Column | str], name: str = "place") -> DataFrame:
     """The first ``count`` rows by ``order`` with their places. Each task passes on only its own best ``count``."""
-    place = F.row_number().over(Window.partitionBy(single_group(rows.columns[0])).orderBy(*order))
+    place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(place.alias(name), "*")

@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 
 from rowfold.operators.constraints import REPEATED_KEY, Constraints
 from rowfold.operators.joins import attach
+from rowfold.plans.sizing import broadcast_if_small
+from rowfold.plans.workspace import materialize
 
 EXISTING_KEY = "existing_key"
 
 
-def one_valid_row_per_key(offered: DataFrame, constraints: Constraints) -> DataFrame:
-    """Of the valid rows that share a key, the least. The choice is the same on every run."""
-    valid = offered.where(constraints.row_fault().isNull())
-    return valid.groupBy(*constraints.key).agg(F.min(F.struct(*offered.columns)).alias("__row")).select("__row.*")
+def screen_load(offered: DataFrame, constraints: Constraints) -> tuple[DataFrame, DataFrame]:
+    """The rows to load, which are the least valid row of each key, and the quarantine of all others.
 
-
-def left_out(offered: DataFrame, loaded: DataFrame, constraints: Constraints) -> DataFrame:
-    """The offered rows that remain once each ``loaded`` row is taken away, in quarantine form."""
-    balance = offered.withColumn("copies", F.lit(1)).unionByName(loaded.withColumn("copies", F.lit(-1)))
-    return (
-        balance.groupBy(*offered.columns)
-        .agg(F.sum("copies").alias("copies"))
-        .where("copies > 0")
-        .withColumn("reason", F.coalesce(constraints.row_fault(), F.lit(REPEATED_KEY)))
-    )
+    All rows are shuffled once. Only faulty rows and those of repeated keys are looked at again.
+    """
+    key, fault = list(constraints.key), constraints.row_fault()
+    valid, least = offered.where(fault.isNull()), F.min(F.struct(*offered.columns)).alias("__row")
+    per_key = materialize(valid.groupBy(*key).agg(least, F.count("*").alias("__claims")).drop(*key), "claims")
+    winners = per_key.where("__claims > 1").select("__row.*")
+    rivals = attach(valid, broadcast_if_small(winners.select(*key)), key, "left_semi")
+    suspects = offered.where(fault.isNotNull()).union(rivals)
+    balance = suspects.withColumn("copies", F.lit(1)).union(winners.withColumn("copies", F.lit(-1)))
+    refused = balance.groupBy(*offered.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    return per_key.select("__row.*"), refused.withColumn("reason", F.coalesce(fault, F.lit(REPEATED_KEY)))
 
 
 def screen_inserts(offered: DataFrame, target: DataFrame, constraints: Constraints) -> DataFrame:

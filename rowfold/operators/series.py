@@ -2,8 +2,9 @@
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and a window without a key sends the
 whole table there. A ``Series`` cuts such long series into slices, evaluates the window in each slice,
-and corrects the result with one summary row per slice. The table is still shuffled only once. If no
-series is long, the plan is the plain window.
+and corrects the result with one summary row per slice, which takes a second scan. A summary of a column
+that an earlier ``add`` made also shuffles the rows of the cut series again. If no series is long, the
+plan is the plain window.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from rowfold.functions.positions import position
 from rowfold.operators.joins import attach
 from rowfold.operators.measures import Measure
-from rowfold.plans.slicing import CutPoints, find_cut_points, single_group
+from rowfold.plans.slicing import CutPoints, find_cut_points
 
 SLICE = "__slice"
 SLICE_HASH = "__slice_hash"
@@ -83,11 +84,11 @@ class Series:
     @property
     def slice_window(self) -> WindowSpec:
         """The ordered window of one slice, which is the whole series unless it was cut."""
-        partition = [SLICE_HASH, SLICE, *self.keys] if self.is_sliced else self.keys or [single_group(self.order[0])]
+        partition = [SLICE_HASH, SLICE, *self.keys] if self.is_sliced else self.keys
         return Window.partitionBy(*partition).orderBy(*self.order)
 
     def add(self, **measures: Measure) -> Series:
-        """Add one column per measure. A later call can use these columns, and needs no new shuffle."""
+        """Add one column per measure. A later call can use these columns, and shares the window's shuffle."""
         window = self.slice_window
         rows = self.sliced.withColumns({name: measure.local(window) for name, measure in measures.items()})
         if self.is_sliced:
@@ -107,11 +108,10 @@ class Series:
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of each cut series, with what that slice needs from the others."""
         place = position(self.cuts.schema, self.order)
-        slices = Window.partitionBy(*(self.keys or (single_group(SLICE),))).orderBy(SLICE)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         by_column = {_carried(name): measure for name, measure in measures.items()}
-        rows = self.sliced
-        if self.keys:
-            rows = attach(rows, F.broadcast(self.cuts.keys_cut(rows.sparkSession, self.keys)), self.keys, "left_semi")
+        # The filter names only partition columns, so Spark moves it below the earlier windows and their shuffle.
+        rows = self.sliced.where(self.cuts.is_cut(self.keys, F.col(SLICE))) if self.keys else self.sliced
         return (
             rows.groupBy(SLICE, *self.keys)
             .agg(*[measure.summary(place).alias(column) for column, measure in by_column.items()])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowfold.functions.branching import first_true
-from rowfold.plans.slicing import single_group
 
 # Spark's limit for one query with grouping sets.
 MAX_GROUPING_COLUMNS = 64
@@ -98,9 +97,11 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     most_reported = math.ceil(1 / (share - error))
     tracked = max(most_reported, math.ceil(FREQUENT_ITEMS_ERROR / (error / 2)))
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
+    sketch = f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"
+    # Spark cannot combine no sketches at all, so an empty one is always among them.
     return (
-        _sketch_in_lanes(rows, f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch")
-        .groupBy(single_group("row_count"))
+        _sketch_in_lanes(rows, sketch)
+        .unionByName(rows.limit(0).selectExpr(sketch), allowMissingColumns=True)
         .agg(F.expr(f"{top} AS top"), F.sum("row_count").alias("row_count"))
         .select("row_count", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= (share - error / 2) * F.col("row_count")))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -61,10 +61,10 @@ class CutPoints:
             rows = rows.withColumn(name, F.when(F.get(midpoints, node) <= position, upper_half).otherwise(lower_half))
         return rows.withColumn(name, F.explode(F.array(node)))
 
-    def keys_cut(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """The different values of the leading sort columns ``keys`` among the points: the series that are cut."""
-        values = [value for value, _ in groupby(self.points, lambda point: _pick(point, keys))]
-        return spark.range(1, numPartitions=1).select(F.inline(self._literal(values, keys)))
+    def is_cut(self, keys: Sequence[str], slice_number: Column) -> Column:
+        """Whether a row's series is cut: a point at either end of its slice has the same leading columns ``keys``."""
+        of_points, own = self._literal([_pick(point, keys) for point in self.points], keys), F.struct(*keys)
+        return F.get(of_points, slice_number - 1).eqNullSafe(own) | F.get(of_points, slice_number).eqNullSafe(own)
 
     def _literal(self, points: Sequence[dict], columns: Sequence[str]) -> Column:
         return F.from_json(F.lit(json.dumps(points)), ArrayType(StructType([self.schema[name] for name in columns])))
@@ -95,15 +95,6 @@ def find_cut_points(
     return CutPoints(positions.schema, points, bool(hot_keys))
 
 
-def single_group(any_column: str) -> Column:
-    """A window partition key for a table whose size is known to be bounded: the same for every row.
-
-    Spark would discard a literal key and then log its warning about unpartitioned windows, which
-    should be left to mean that something unbounded is going through one task.
-    """
-    return F.hash(any_column).bitwiseAND(0)
-
-
 def _pick(point: dict, columns: Sequence[str]) -> dict:
     return {name: point.get(name) for name in columns}
 

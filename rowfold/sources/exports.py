@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfold.plans.slicing import single_group
 from rowfold.sources.tables import StoredTable
 
 # Spark numbers its files with five digits; more files would no longer sort by name.
@@ -24,7 +23,7 @@ def export_sorted(
     """
     spark = rows.sparkSession
     if (files or int(spark.conf.get("spark.sql.shuffle.partitions"))) > MAX_FILES:
-        files = MAX_FILES
+        raise ValueError(f"Ask for at most {MAX_FILES} files; more would not sort by name")
     ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     return StoredTable(spark, location).create(rows.schema, rows=ranges.sortWithinPartitions(*order))
 
@@ -33,7 +32,7 @@ def read_with_line_numbers(export: StoredTable, name: str = "line_no") -> DataFr
     """The exported rows, each with its place when the files are read in name order. No row is shuffled."""
     rows = export.read()
     placed = rows.selectExpr("*", "_metadata.file_name AS __file", "_metadata.row_index AS __index")
-    by_name = Window.partitionBy(single_group("__file")).orderBy("__file")
+    by_name = Window.orderBy("__file")
     # One row per file, so at most MAX_FILES.
     offsets = placed.groupBy("__file").count().select(
         "__file", (F.sum("count").over(by_name) - F.col("count")).alias("__offset")

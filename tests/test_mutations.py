@@ -14,7 +14,7 @@ from rowfold.operators.mutations import (
     update_where,
 )
 from rowfold.operators.reshape import label_by_size, pivot_sums
-from rowfold.operators.screening import left_out, one_valid_row_per_key, screen_inserts
+from rowfold.operators.screening import screen_inserts, screen_load
 from tests.support import assert_same_rows
 
 WIDE, LONG = "id INT, a INT, b INT", "id INT, kind STRING, n INT"
@@ -102,10 +102,10 @@ def test_unknown_rules_empty_text_and_wide_characters_pass(spark):
 
 def test_every_offered_row_is_loaded_or_quarantined(spark):
     offered = spark.createDataFrame([(1, "a", 1)] * 3 + [(1, "b", 1), (1, None, 1), (2, "long", 1), (3, "c", 1)], LONG)
-    loaded = one_valid_row_per_key(offered, RULES)
+    loaded, refused = screen_load(offered, RULES)
     assert_same_rows(loaded, [(1, "a", 1), (3, "c", 1)])
     assert_same_rows(
-        left_out(offered, loaded, RULES).drop("n"),
+        refused.drop("n"),
         [
             (1, "a", 2, "repeated_key"),
             (1, "b", 1, "repeated_key"),
