@@ -1,10 +1,10 @@
 """Predicting which order lines will be late.
 
 The model starts from the share of late lines in each item group, which is also the baseline that it
-is judged against. The weekday of the order and the rating of the shop then shift the log-odds. Each
-shift is one Newton step of a logistic regression, shrunk towards 0 as far as its feature looks like
-noise, so on little data the model falls back to the baseline. Training is a single aggregation of
-the examples, and the model is a small table of (feature, value, weight).
+is judged against. A logistic regression then shifts the log-odds by the weekday of the order and the
+rating of the shop. The prediction goes only as far from the baseline as held-out training orders
+justify, so on noise it is the baseline. Spark reduces all examples to a bounded table of counts, on
+which the regression converges, and the model is a small table of (feature, value, weight).
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowfold.jobs.deliveries import LATE_DAYS, read_orders, with_orders
+from rowfold.jobs.deliveries import LATE_DAYS, read_dated_orders, with_orders
 from rowfold.operators.joins import attach
 from rowfold.plans.workspace import materialize, output_location
 from rowfold.sources.datasets import read_once, read_table
@@ -23,10 +25,14 @@ from rowfold.sources.tables import store
 
 SHIFT_FEATURES = ("weekday", "rating")
 SHARE_WITHOUT_EXAMPLES = 0.5
-# A feature keeps no weight unless its chi-squared statistic is this many times what chance alone gives.
-NOISE_MARGIN = 2.0
+MODEL_SCHEMA = "feature STRING, value STRING, weight DOUBLE"
+# These bound the table of counts: rarer values of a feature get no shift, and the baseline's log-odds are rounded.
+MAX_FEATURE_VALUES = 32
+LOG_ODDS_STEP, MAX_LOG_ODDS = 0.05, 10.0
+FOLDS = 5
+MAX_NEWTON_STEPS, MAX_STEP, TOLERANCE = 100, 1.0, 1e-8
 # The L2 penalty, which keeps a value with few examples from earning a large shift.
-RIDGE = 5.0
+RIDGE = 1.0
 
 log = logging.getLogger(__name__)
 
@@ -49,20 +55,25 @@ def late_delivery_model(
 
 
 def train_model(examples: DataFrame) -> DataFrame:
-    """Fit the model to rows with ``order_id``, ``item_group``, ``weekday``, ``rating`` and ``is_late``."""
-    counts = examples.groupBy("item_group", *SHIFT_FEATURES).agg(
-        F.count("*").alias("lines"),
-        F.count_if("is_late").alias("late"),
-        F.approx_count_distinct("order_id").alias("orders"),
+    """Fit the model to rows with ``order_id``, ``item_group``, ``weekday``, ``rating`` and ``is_late``.
+
+    The lines of an order tend to be late together, so in the regression each order counts once per item group.
+    """
+    per_order = examples.groupBy("order_id", "item_group", *SHIFT_FEATURES).agg(
+        F.count("*").alias("lines"), F.count_if("is_late").alias("late")
+    )
+    fold = F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).alias("fold")
+    counts = per_order.groupBy("item_group", *SHIFT_FEATURES, fold).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("late").alias("late"),
+        F.count("*").alias("orders"),
+        F.sum(F.col("late") / F.col("lines")).alias("late_orders"),
     )
     cells = materialize(counts, "delivery-cells")
     share = F.coalesce(F.sum("late") / F.sum("lines"), F.lit(SHARE_WITHOUT_EXAMPLES)).alias("weight")
-    group_shares = cells.groupBy("item_group").agg(share)
-    return (
-        group_shares.selectExpr("'item_group' AS feature", "item_group AS value", "weight")
-        .union(cells.agg(share).selectExpr("'overall'", "NULL", "weight"))
-        .union(_shifts(attach(cells, group_shares, ["item_group"])))
-    )
+    shares = cells.groupBy("item_group").agg(share).select(F.lit("item_group"), "item_group", "weight")
+    regression = examples.sparkSession.createDataFrame(_regress(_bounded_counts(cells)), MODEL_SCHEMA)
+    return regression.union(shares).union(cells.agg(share).selectExpr("'overall'", "NULL", "weight"))
 
 
 def score_lines(lines: DataFrame, model: DataFrame) -> DataFrame:
@@ -71,11 +82,12 @@ def score_lines(lines: DataFrame, model: DataFrame) -> DataFrame:
     for feature in ("item_group", *SHIFT_FEATURES):
         weights = model.where(F.col("feature") == feature).selectExpr("value AS __value", f"weight AS __{feature}")
         weighted = attach(weighted.withColumn("__value", F.col(feature).cast("string")), weights, ["__value"])
-    overall_share = model.where("feature = 'overall'").select("weight").scalar()
+    constants = dict(model.where("feature IN ('overall', 'intercept', 'trust')").select("feature", "weight").collect())
     share = F.col("baseline_probability")
-    shifted = share * F.exp(sum(F.zeroifnull(f"__{feature}") for feature in SHIFT_FEATURES))
-    return weighted.withColumn("baseline_probability", F.coalesce("__item_group", overall_share)).select(
-        *lines.columns, share, (shifted / (shifted + (1 - share))).alias("late_probability")
+    shifted = share * F.exp(constants["intercept"] + sum(F.zeroifnull(f"__{feature}") for feature in SHIFT_FEATURES))
+    probability = share + constants["trust"] * (shifted / (shifted + (1 - share)) - share)
+    return weighted.withColumn("baseline_probability", F.coalesce("__item_group", F.lit(constants["overall"]))).select(
+        *lines.columns, share, probability.alias("late_probability")
     )
 
 
@@ -89,7 +101,7 @@ def model_errors(scored: DataFrame) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = read_orders(spark, data_dir, "shop_id").where(F.isnotnull("ordered_on"))
+    orders = read_dated_orders(spark, data_dir, "shop_id")
     rated = orders.join(read_table(spark, data_dir, "shops").select("shop_id", "rating"), "shop_id", "left")
     lines = read_once(spark, data_dir, "order_receipts", "item_group", "delivery_date")
     return with_orders(lines, rated).select(
@@ -103,24 +115,47 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _shifts(cells: DataFrame) -> DataFrame:
-    """The log-odds shift of each feature value, from cells whose ``weight`` is their item group's share.
-
-    The lines of an order tend to be late together, so a cell counts by its orders and one huge order
-    cannot sway a shift. What all values of a feature have in common is left to the baseline.
-    """
-    features = ", ".join(f"'{feature}', string({feature})" for feature in SHIFT_FEATURES)
-    per_value = (
-        cells.selectExpr("*", f"explode(map({features})) AS (feature, value)")
-        .groupBy("feature", "value")
-        .agg(
-            F.expr("sum(orders * (late / lines - weight)) AS gradient"),
-            F.expr(f"sum(orders * weight * (1 - weight)) + {RIDGE} AS curvature"),
-        )
-    )
-    all_values = Window.partitionBy("feature")
-    common_step = F.sum("gradient").over(all_values) / F.sum("curvature").over(all_values)
-    chi_squared_per_value = F.avg(F.expr("step * step * curvature")).over(all_values)
-    trust = F.greatest(F.lit(0), 1 - F.try_divide(F.lit(NOISE_MARGIN), chi_squared_per_value))
-    steps = per_value.withColumn("step", F.col("gradient") / F.col("curvature") - common_step)
-    return steps.select("feature", "value", trust * F.col("step"))
+def _bounded_counts(cells: DataFrame) -> pd.DataFrame:
+    """The orders and late orders by fold, feature values and ``offset``, the log-odds of their item group."""
+    odds = (F.sum("late_orders") + 0.5) / (F.sum("orders") - F.sum("late_orders") + 0.5)
+    log_odds = F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), F.log(odds)))
+    offsets = cells.groupBy("item_group").agg((F.round(log_odds / LOG_ODDS_STEP) * LOG_ODDS_STEP).alias("offset"))
+    values = []
+    for feature in SHIFT_FEATURES:
+        by_orders = cells.groupBy(feature).agg(F.sum("orders").alias("orders")).orderBy(F.desc("orders"), feature)
+        commonest = [row[0] for row in by_orders.take(MAX_FEATURE_VALUES)]
+        values.append(F.when(F.col(feature).isin(commonest), F.col(feature).cast("string")).alias(feature))
+    counts = attach(cells, offsets, ["item_group"]).groupBy("fold", "offset", *values)
+    return counts.agg(F.sum("orders").alias("orders"), F.sum("late_orders").alias("late")).toArrow().to_pandas()
+
+
+def _regress(counts: pd.DataFrame) -> list[tuple[str, str | None, float]]:
+    """The intercept and the shifts, and the ``trust``: how far towards their prediction the held-out error falls."""
+    terms = [(feature, value) for feature in SHIFT_FEATURES for value in sorted(counts[feature].dropna().unique())]
+    design = np.column_stack([np.ones(len(counts)), *(counts[feature] == value for feature, value in terms)])
+    offset, orders, late, folds = (counts[name].to_numpy(float) for name in ("offset", "orders", "late", "fold"))
+    baseline, change = _sigmoid(offset), np.zeros(len(counts))
+    for held_out in (folds == fold for fold in range(FOLDS)):
+        weights = _fit_logistic(design, offset, orders * ~held_out, late * ~held_out)
+        change[held_out] = (_sigmoid(offset + design @ weights) - baseline)[held_out]
+    gain, noise = change @ (late - orders * baseline), np.sqrt(change**2 @ (orders * baseline * (1 - baseline)))
+    trust = min((gain - noise) / (change**2 @ orders), 1) if gain > noise else 0
+    weights = [*_fit_logistic(design, offset, orders, late), trust]
+    return [(*term, float(weight)) for term, weight in zip([("intercept", None), *terms, ("trust", None)], weights)]
+
+
+def _fit_logistic(design: np.ndarray, offset: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Newton's method to convergence. Long steps are shortened, since they overshoot where an outcome is rare."""
+    weights = np.zeros(design.shape[1])
+    for _ in range(MAX_NEWTON_STEPS):
+        chance = _sigmoid(offset + design @ weights)
+        curvature = (design.T * (trials * chance * (1 - chance))) @ design + RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, design.T @ (hits - trials * chance) - RIDGE * weights)
+        weights += step / max(np.abs(step).max() / MAX_STEP, 1)
+        if np.abs(step).max() < TOLERANCE:
+            break
+    return weights
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))

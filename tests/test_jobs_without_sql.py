@@ -134,3 +134,22 @@ def test_one_huge_order_does_not_sway_the_model(spark):
     )
     shifts = train_model(past).where("feature IN ('weekday', 'rating')").collect()
     assert len(shifts) == 12 and all(abs(shift.weight) < 0.25 for shift in shifts)
+
+
+@pytest.mark.parametrize(
+    "orders, rating, chance, most_error",
+    [
+        (140_000, "id % 5", "if(weekday = 4, 0.3, 0.02)", 0.86),
+        (140_000, "if(id % 101 = 0, 1, 2 + id % 4)", "if(rating = 1, 0.6, 0.01)", 0.82),
+        (140_000, "least(id % 7, 4)", "if(weekday >= 4, 0.25, 0.01)", 0.88),
+        (140_000, "id % 5", "0.05", 1.002),
+        (2_000, "id % 500", "0.05", 1.02),
+    ],
+    ids=["late on Fridays", "a rare risky rating", "correlated features", "noise", "little noise with many ratings"],
+)
+def test_the_model_finds_strong_effects_on_a_rare_outcome_and_none_in_noise(spark, orders, rating, chance, most_error):
+    features = "id AS order_id", "string(id % 3) AS item_group", "id % 7 AS weekday", f"{rating} AS rating"
+    lines = spark.range(orders).selectExpr(*features, f"pmod(hash(id), 10000) < 10000 * {chance} AS is_late")
+    past = lines.order_id < 0.75 * orders
+    errors = model_errors(score_lines(lines.where(~past), train_model(lines.where(past)))).first()
+    assert errors.model_error <= most_error * errors.baseline_error
