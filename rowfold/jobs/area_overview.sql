@@ -21,7 +21,7 @@ UPDATE shop_register SET area = rtrim(area) WHERE area LIKE '% ';
 -- A shop without a rating stays.
 DELETE FROM shop_register WHERE rating < 3 AND bookings = 0;
 
-CREATE VIEW area_residents (area, residents) AS
+CREATE OR REPLACE VIEW area_residents (area, residents) AS
 SELECT address, count(DISTINCT name) FROM addresses GROUP BY address;
 
 SELECT area, shop_count, booking_count, best_rating, coalesce(residents, 0) AS resident_count

@@ -1,4 +1,4 @@
-"""Running a user's SQL script over a data folder."""
+"""Running SQL scripts over a data folder, against a database that outlives each run."""
 
 from __future__ import annotations
 
@@ -15,6 +15,29 @@ from rowfold.sources.files import Folder
 from rowfold.sources.sql_scripts import ScriptRunner
 
 AREA_OVERVIEW_SCRIPT = str(Path(__file__).with_name("area_overview.sql"))
+READ_CHARACTERS = 1 << 16
+# Four scripts that know of each other only through the database.
+RESIDENT_SCRIPTS = (
+    """
+    DROP TABLE IF EXISTS residents;
+    CREATE TABLE residents AS SELECT * FROM addresses WHERE book = 1;
+    CREATE OR REPLACE VIEW resident_counts (v_address, cnt) AS SELECT address, count(*) FROM residents GROUP BY address
+    """,
+    "INSERT INTO residents SELECT * FROM addresses WHERE book <> 1",
+    "DELETE FROM residents WHERE address = :prefecture",
+    "SELECT * FROM resident_counts",
+)
+
+
+def open_database(
+    spark: SparkSession, data_dir: str, database_dir: str, parameters: Mapping[str, Any] | None = None
+) -> ScriptRunner:
+    """A runner that sees the database's tables and views, and under any other name the tables of ``data_dir``."""
+    runner, present = ScriptRunner(spark, database_dir, parameters), Folder(spark, data_dir).names()
+    for name in SCHEMAS:
+        if f"{name}.parquet" in present:
+            runner.add_input(name, partial(read_table, data_dir=data_dir, name=name))
+    return runner
 
 
 def sql_script_run(
@@ -29,13 +52,9 @@ def sql_script_run(
     The script sees the tables of the database under ``out_dir``, such as the seeded ones, and those of
     ``data_dir``, which are never changed. The default script keeps a shop register and reports by area.
     """
-    script = Path(script_file).read_text(encoding="utf-8-sig")
-    runner = ScriptRunner(spark, output_location(spark, out_dir, "database"), parameters)
-    inputs = Folder(spark, data_dir)
-    for name in SCHEMAS:
-        if name in script.lower() and inputs.has(f"{name}.parquet"):
-            runner.add_input(name, partial(read_table, data_dir=data_dir, name=name))
-    results = runner.run(script)
+    runner = open_database(spark, data_dir, output_location(spark, out_dir, "database"), parameters)
+    with open(script_file, encoding="utf-8-sig") as script:
+        results = runner.run(iter(partial(script.read, READ_CHARACTERS), ""))
     return results[-1] if results else spark.range(0).select()
 
 
@@ -48,3 +67,22 @@ SQL_SCRIPT_RUN_SQL = """
            (SELECT count(DISTINCT name) FROM addresses WHERE address = area) AS resident_count
     FROM register WHERE rating IS NULL OR rating >= 3 OR bookings > 0 GROUP BY area
 """
+
+
+def stored_view_reopen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefecture: str = "千葉県"
+) -> DataFrame:
+    """Count the people per address through a stored view, after later runs have changed the table under it.
+
+    One run stores the first address book and the view, one appends the other books, one deletes a prefecture, and
+    the last asks for the view by name. Each has a session of its own.
+    """
+    database_dir = output_location(spark, out_dir, "database")
+    for script in RESIDENT_SCRIPTS:
+        results = open_database(spark, data_dir, database_dir, {"prefecture": prefecture}).run(script)
+    return results[-1]
+
+
+STORED_VIEW_REOPEN_SQL = """
+    SELECT address AS v_address, count(*) AS cnt FROM addresses WHERE address IS DISTINCT FROM '千葉県' GROUP BY ALL
+"""

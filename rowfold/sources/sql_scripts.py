@@ -1,37 +1,44 @@
 """Running SQL scripts against the stored tables of a database folder.
 
-Queries and all expressions are Spark SQL and go to Spark unchanged. Spark cannot update, delete from
-or constrain a Parquet table, so those statements are recognised by their keywords and become a query
-for the table's next state, which is then stored. Each takes effect whole or not at all.
+Queries and all expressions are Spark SQL. Spark gets them only in parentheses, where its grammar allows nothing
+that writes, so no statement can reach a file except through a ``StoredTable``. Changes are recognised by their
+keywords and become a query for the table's next state, which is checked and stored whole or not at all.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from functools import partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.functions.dates import parse_typed_date
-from rowfold.operators.constraints import Constraints
+from rowfold.operators.joins import look_up
 from rowfold.operators.mutations import update_where
 from rowfold.operators.statistics import column_statistics
 from rowfold.sources.files import Folder
+from rowfold.sources.layout import AccessPaths
+from rowfold.sources.sql_definitions import COLUMNS, TABLE, table_definition
 from rowfold.sources.sql_text import identifier, match, split, statements
 from rowfold.sources.tables import StoredTable
+from rowfold.sources.views import StoredViews
 
 # Patterns for ``match``, to which the content of parentheses appears as underscores.
-TABLE = r"(?P<name>`\w+`|\w+\b)"
-COLUMNS = r"\s*\((?P<columns>_*)\)"
 WITH = r"(?P<ctes>WITH .*?)?"
 WHERE = r"(?:\bWHERE\b(?P<condition>.*))?"
 DROP_TABLE = rf"DROP TABLE (?P<if_exists>IF EXISTS )?{TABLE}"
 CREATE_TABLE = rf"CREATE TABLE (?P<if_new>IF NOT EXISTS )?{TABLE}\s*(?:\((?P<definitions>_*)\)|AS\b(?P<select>.*))"
-CREATE_INDEX = rf"CREATE INDEX \w+ ON {TABLE}{COLUMNS}"
-INSERT = rf"INSERT INTO {TABLE}(?:{COLUMNS})?(?P<select>.+)"
+CREATE_INDEX = rf"CREATE INDEX (?P<index>\w+) ON {TABLE}{COLUMNS}"
+DROP_VIEW = rf"DROP VIEW (?P<if_exists>IF EXISTS )?{TABLE}"
+CREATE_VIEW = (
+    rf"CREATE (?P<replace>OR REPLACE )?(?P<temporary>TEMP(?:ORARY)? )?VIEW {TABLE}(?:{COLUMNS})?\s*AS\b(?P<select>.*)"
+)
+INSERT = rf"{WITH}INSERT (?:INTO|(?P<overwrite>OVERWRITE)) (?:TABLE )?{TABLE}(?:{COLUMNS})?(?P<select>.+)"
 INSERT_LITERALS = rf"(?P<target>INSERT INTO {TABLE}(?:{COLUMNS})?)\s*VALUES\b(?P<rows>.*)"
 UPDATE = rf"{WITH}UPDATE {TABLE}(?P<alias>.*?) SET\b(?P<assignments>.*?){WHERE}"
 DELETE = rf"{WITH}(?:DELETE FROM|TRUNCATE(?: TABLE)?) {TABLE}(?P<alias>.*?){WHERE}"
@@ -40,16 +47,10 @@ MERGE = (
     r"\bWHEN MATCHED THEN UPDATE SET\b(?P<assignments>.*)"
 )
 ANALYZE = rf"ANALYZE (?:TABLE )?{TABLE}"
-PRIMARY_KEY = rf"(?:CONSTRAINT \w+ )?PRIMARY KEY{COLUMNS}"
-CHECK = r"(?:CONSTRAINT \w+ )?CHECK\s*\((?P<rule>_*)\)"
-COLUMN = (
-    r"(?P<name>\S+) (?P<type>\w+)(?P<size>\s*\(_*\))?"
-    rf"(?:(?P<required> NOT NULL)| NULL|(?P<key> PRIMARY KEY))*(?: {CHECK})?"
-)
-
-TEXT_TYPES = ("char", "varchar", "text")
-# Column types that Spark names differently, or would store with less precision.
-SPARK_TYPES = {"datetime": "timestamp_ntz", "float": "double"}
+QUERY = r"(?:\(|(?:SELECT|WITH|VALUES|TABLE|FROM)\b).*"
+INSPECTION = r"(?:SHOW|DESC|DESCRIBE|EXPLAIN)\b.*"
+# Successive inserts of literal rows share one write until their text has this length.
+BATCH_CHARACTERS = 100_000
 
 
 class ScriptError(RuntimeError):
@@ -68,52 +69,83 @@ class ScriptRunner:
         self.session = spark.newSession()
         for name, value in spark.conf.getAll.items() - self.session.conf.getAll.items():
             self.session.conf.set(name, value)
-        for name in Folder(spark, database_dir).names():
-            self._refresh_view(name)
+        self._views = StoredViews(spark, database_dir)
+        self._unopened = {name: partial(self._open_table, name) for name in Folder(spark, database_dir).names()}
+        self._unopened |= {name: partial(self._open_view, name) for name in self._views.definitions}
 
     def add_input(self, name: str, read: Callable[[SparkSession], DataFrame]) -> None:
-        """Offer outside data under ``name``, unless a stored table has it. A change makes a stored copy."""
-        if not self._table(name).exists():
-            read(self.session).createOrReplaceTempView(name)
+        """Offer outside data under ``name``, unless the database has that name. A change makes a stored copy."""
+        if not self._table(name).exists() and name not in self._views.definitions:
+            self._unopened[name] = lambda: read(self.session).createOrReplaceTempView(name)
 
-    def run(self, script: str) -> list[DataFrame]:
-        """Run all statements in order, and return the results of the queries.
+    def run(self, script: str | Iterable[str]) -> list[DataFrame]:
+        """Run all statements of a script, given whole or in pieces, and return the results of the queries.
 
         Each result shows the tables as they were at that point of the script, whenever it is read.
         """
-        results = []
-        for statement in _with_literal_inserts_joined(statements(script)):
-            try:
-                result = self._execute(statement)
-            except Exception as error:
+        return [result for batch in _batches(statements(script)) for result in self._run_batch(batch)]
+
+    def _run_batch(self, batch: Sequence[str]) -> list[DataFrame]:
+        """A batch that fails is run again in halves, down to the statement that is at fault."""
+        statement = ", ".join([batch[0], *(match(INSERT_LITERALS, later)["rows"] for later in batch[1:])])
+        try:
+            result = self._execute(statement)
+            return [] if result is None else [result]
+        except Exception as error:
+            if len(batch) == 1:
                 raise ScriptError(f"{error}\nin the statement: {statement[:500]}") from error
-            if result is not None and result.columns:
-                results.append(result)
-        return results
+        return self._run_batch(batch[: len(batch) // 2]) + self._run_batch(batch[len(batch) // 2 :])
 
     def _execute(self, statement: str) -> DataFrame | None:
-        changes = {
+        self._open_names_in(statement)
+        view_changes = {CREATE_VIEW: self._create_view, DROP_VIEW: self._drop_view}
+        table_changes = {
             DROP_TABLE: self._drop,
             CREATE_TABLE: self._create,
-            CREATE_INDEX: self._cluster,
+            CREATE_INDEX: self._add_path,
             INSERT: self._insert,
             UPDATE: self._update,
             DELETE: self._delete,
             MERGE: self._merge,
         }
-        for pattern, change in changes.items():
+        for pattern, change in (view_changes | table_changes).items():
             if parts := match(pattern, statement):
                 name = identifier(parts.pop("name"))
+                if not re.fullmatch(r"\w+", name):
+                    raise ValueError(f"{name} is not a plain name")
+                if self._table(name).exists() if pattern in view_changes else name in self._views.definitions:
+                    raise ValueError(f"{name} is a {'table' if pattern in view_changes else 'view'}")
                 change(name, **parts)
-                self._refresh_view(name)
+                self._open_table(name)
                 return None
         if parts := match(ANALYZE, statement):
             return column_statistics(self.session.table(parts["name"]))
-        return self._query(re.sub(r"(?i)\A(CREATE\s+(?:OR\s+REPLACE\s+)?)(?=VIEW\b)", r"\1TEMPORARY ", statement))
+        if match(INSPECTION, statement) is not None:
+            return self.session.sql(statement, args=self.parameters)
+        if match(QUERY, statement) is None:
+            raise ValueError("This kind of statement is not supported")
+        return self._query(statement)
+
+    def _create_view(self, name: str, replace: str, temporary: str, columns: str, select: str) -> None:
+        if not replace and (name in self._views.definitions or self.session.catalog.tableExists(name)):
+            raise ValueError(f"{name} exists already")
+        definition = f"{columns and f'({columns}) '}AS ({select})"
+        self.session.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` {definition}")
+        if not temporary:
+            self._views.define(name, definition)
+
+    def _drop_view(self, name: str, if_exists: str) -> None:
+        was_open = self.session.catalog.dropTempView(name)
+        if name in self._views.definitions:
+            self._views.drop(name)
+            self._unopened.pop(name, None)
+        elif not was_open and not if_exists:
+            raise ValueError(f"There is no view {name}")
 
     def _drop(self, name: str, if_exists: str) -> None:
         table = self._table(name)
         if table.exists():
+            AccessPaths(table).drop_all()
             table.drop()
         if not self.session.catalog.dropTempView(name) and not if_exists:
             raise ValueError(f"There is no table {name}")
@@ -127,38 +159,56 @@ class ScriptRunner:
             rows = self._query(select)
             table.create(rows.toDF(*map(identifier, rows.columns)).schema, rows=rows)
         else:
-            table.create(*_table_definition(definitions))
+            table.create(*table_definition(definitions))
 
-    def _cluster(self, name: str, columns: str) -> None:
-        """There are no indexes; sorting the table by the columns lets scans skip by Parquet statistics instead."""
-        rows = self.session.table(name)
-        self._replace(name, rows.orderBy(*split(columns), F.hash(*rows.columns)))
+    def _add_path(self, name: str, index: str, columns: str) -> None:
+        """An index becomes a sorted copy beside the table and its other copies, which ``AccessPaths`` reads."""
+        AccessPaths(self._stored(name)).add(identifier(index), [identifier(column) for column in split(columns)])
 
-    def _insert(self, name: str, columns: str, select: str) -> None:
+    def _insert(self, name: str, ctes: str, overwrite: str, columns: str, select: str) -> None:
         types = self._column_types(name, [identifier(column) for column in split(columns) if column])
-        table = self._table(name)
-        if not table.exists():
-            self._replace(name, self.session.table(name))
-        rows = self._query(_with_typed_values(select, types.values())).toDF(*types)
-        table.insert(_with_dates_parsed(rows, types), list(types))
+        rows = self._query(f"{ctes} {_with_typed_values(select, types.values())}").toDF(*types)
+        table = self._stored(name)
+        (table.overwrite if overwrite else table.insert)(_with_dates_parsed(rows, types), columns=list(types))
 
     def _update(self, name: str, ctes: str, alias: str, assignments: str, condition: str) -> None:
-        values, condition = dict(_assigned_values(assignments)), condition or "true"
+        self._assign(name, ctes, f"`{name}` {alias}", assignments, condition or "true")
+
+    def _assign(self, name: str, ctes: str, source: str, assignments: str, condition: str) -> None:
+        values = dict(_assigned_values(assignments))
         types = {f"__new_{column}": kind for column, kind in self._column_types(name, list(values)).items()}
         computed = ", ".join(f"if({condition}, {value}, NULL) AS `__new_{column}`" for column, value in values.items())
-        rows = self._query(f"{ctes} SELECT *, ({condition}) AS __matched, {computed} FROM `{name}` {alias}")
+        rows = self._query(f"{ctes} SELECT *, ({condition}) AS __matched, {computed} FROM {source}")
         new_values = {column: F.col(f"__new_{column}") for column in values}
         updated = update_where(_with_dates_parsed(rows, types), F.col("__matched"), new_values)
-        self._replace(name, updated.drop("__matched", *types))
+        self._replace(name, updated.select(*self.session.table(name).columns))
 
     def _delete(self, name: str, ctes: str, alias: str, condition: str) -> None:
         remaining = f"{ctes} SELECT * FROM `{name}` {alias} WHERE ({condition or 'true'}) IS NOT TRUE"
         self._replace(name, self._query(remaining))
 
     def _merge(self, name: str, alias: str, source: str, on: str, assignments: str) -> None:
-        columns, values = map(", ".join, zip(*_assigned_values(assignments)))
-        matching = f"FROM {source} WHERE {on}"
-        self._update(name, "", alias, f"({columns}) = (SELECT {values} {matching})", f"EXISTS (SELECT 1 {matching})")
+        """The source shrinks to one row per key before the join, in which a hot key of the target can be split."""
+        target, offered = self.session.table(name), self._query(f"SELECT * FROM {source}")
+        own_name, source_name = (identifier(re.findall(r"\w+", text)[-1]) for text in (alias or name, source))
+        keys = {}
+        for equality in split(re.sub(r"[()`]", " ", on), r"\bAND\b"):
+            sides = re.fullmatch(r"(\w+)\s*\.\s*(\w+)\s*=\s*(\w+)\s*\.\s*(\w+)", equality.lower())
+            columns = {sides[1]: sides[2], sides[3]: sides[4]} if sides else {}
+            if columns.keys() != {own_name, source_name}:
+                raise ValueError(f"MERGE needs conditions like {own_name}.key = {source_name}.key, not {equality}")
+            keys[columns[own_name]] = columns[source_name]
+        # As a struct under its own name, the source row answers to both its qualified and its bare column names.
+        matched = look_up(target, offered.select("*", F.struct("*").alias("__row")), keys, {source_name: "__row"})
+        bare = [f"{source_name}.`{column}`" for column in offered.columns if column.lower() not in target.columns]
+        matched.select("*", *bare).createOrReplaceTempView("__merging")
+        self._assign(name, "", f"__merging {own_name}", assignments, f"{source_name} IS NOT NULL")
+
+    def _stored(self, name: str) -> StoredTable:
+        """The stored table, which an input table first has to become."""
+        if not self._table(name).exists():
+            self._replace(name, self.session.table(name))
+        return self._table(name)
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         table = self._table(name)
@@ -174,27 +224,49 @@ class ScriptRunner:
             raise ValueError(f"The table {name} has no column {', '.join(unknown)}")
         return {column: types[column] for column in columns or types}
 
-    def _refresh_view(self, name: str) -> None:
+    def _open_names_in(self, sql: str) -> None:
+        for name in self._unopened.keys() & set(re.findall(r"\w+", sql.lower())):
+            if name in self._unopened:
+                self._unopened.pop(name)()
+
+    def _open_table(self, name: str) -> None:
         """Point the name at the stored table's current state."""
         table = self._table(name)
         if table.exists():
             table.read().createOrReplaceTempView(f"`{name}`")
 
+    def _open_view(self, name: str) -> None:
+        """A view whose tables are missing stays unopened, so that it can still be dropped or repaired."""
+        definition = self._views.definitions[name]
+        self._open_names_in(definition)
+        self._unopened[name] = partial(self._open_view, name)
+        with suppress(AnalysisException):
+            self.session.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` {definition}")
+            del self._unopened[name]
+
     def _query(self, sql: str) -> DataFrame:
-        return self.session.sql(sql, args=self.parameters)
+        return self.session.sql(f"({sql})", args=self.parameters)
 
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.session, f"{self.database_dir}/{name}")
 
 
-def _with_literal_inserts_joined(script: list[str]) -> Iterator[str]:
-    """Successive inserts of literal rows into one target become one statement: one write, which fails as a whole."""
-    inserts = ((match(INSERT_LITERALS, statement), statement) for statement in script)
-    for target, run in groupby(inserts, lambda pair: pair[0] and pair[0]["target"]):
-        if target:
-            yield f"{target} VALUES {', '.join(parts['rows'] for parts, _ in run)}"
-        else:
-            yield from (statement for _, statement in run)
+def _batches(script: Iterator[str]) -> Iterator[list[str]]:
+    """Each statement alone, but successive inserts into one target together, unless they read a table."""
+    batch, batch_target, length = [], None, 0
+    try:
+        for statement in script:
+            parts = match(INSERT_LITERALS, statement)
+            target = parts["target"] if parts and not re.search(r"(?i)\bFROM\b", statement) else None
+            if batch and (target is None or target != batch_target or length + len(statement) > BATCH_CHARACTERS):
+                yield batch
+                batch, length = [], 0
+            batch.append(statement)
+            batch_target, length = target, length + len(statement)
+    except ValueError as unreadable:
+        yield from filter(None, [batch])
+        raise ScriptError(str(unreadable)) from unreadable
+    yield from filter(None, [batch])
 
 
 def _with_typed_values(select: str, types: Iterable[str]) -> str:
@@ -232,27 +304,3 @@ def _assigned_values(assignments: str) -> Iterator[tuple[str, str]]:
             yield from ((column, f"{as_struct}.`{column}`") for column in columns)
         else:
             yield from zip(columns, split(row["values"]), strict=True)
-
-
-def _table_definition(definitions: str) -> tuple[str, Constraints]:
-    """The schema and constraints that the body of a CREATE TABLE declares. Text is limited but never padded."""
-    columns, key, required, max_lengths, rules = [], [], [], {}, []
-    for definition in split(definitions):
-        if parts := match(PRIMARY_KEY, definition):
-            key += map(identifier, split(parts["columns"]))
-        elif parts := match(CHECK, definition):
-            rules.append(parts["rule"])
-        elif parts := match(COLUMN, definition):
-            name, kind, size = identifier(parts["name"]), parts["type"].lower(), parts["size"]
-            columns.append(f"`{name}` {'string' if kind in TEXT_TYPES else SPARK_TYPES.get(kind, kind + size)}")
-            if kind in TEXT_TYPES and size:
-                max_lengths[name] = int(size.strip("()"))
-            if parts["key"]:
-                key.append(name)
-            if parts["required"]:
-                required.append(name)
-            if parts["rule"]:
-                rules.append(parts["rule"])
-        else:
-            raise ValueError(f"Unsupported definition: {definition}")
-    return ", ".join(columns), Constraints(key, required, max_lengths, rules)

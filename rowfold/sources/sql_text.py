@@ -3,21 +3,43 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
-QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
+from rowfold.functions.literals import QUOTED_TEXT
 
+# These patterns mean the same to Python and to Spark.
+QUOTED = rf"""{QUOTED_TEXT}|"(?:[^"\\]++|\\[\s\S])*+"|`[^`]*+`"""
+COMMENT = r"--[^\n]*+|/\*(?!\+)[\s\S]*?\*/"
+# Text without a semicolon, in which every quote and comment that opens also closes.
+CLOSED = rf"""(?:[^;'"`/-]++|{QUOTED}|--[^\n]*+\n|/\*[\s\S]*?\*/|/(?!\*)|-(?!-))*+"""
+STATEMENT = re.compile(f"({CLOSED});")
+MAX_STATEMENT_CHARACTERS = 1 << 20
 
-def statements(script: str) -> list[str]:
-    """The statements of a script, without comments. Optimizer hints stay."""
-    bare = re.sub(f"({QUOTED})|{COMMENT}", lambda found: found[1] or " ", script, flags=re.DOTALL)
-    return [statement for statement in split(bare, ";") if statement]
+
+def statements(script: str | Iterable[str]) -> Iterator[str]:
+    """The statements of a script, given whole or in pieces, without comments. Optimizer hints stay.
+
+    Only one statement is held at a time, so a script may be of any length.
+    """
+    pending = ""
+    for piece in chain([script] if isinstance(script, str) else script, ["\n;"]):
+        pending, done = pending + piece, 0
+        while found := STATEMENT.match(pending, done, done + MAX_STATEMENT_CHARACTERS):
+            done = found.end()
+            if statement := re.sub(f"({QUOTED})|{COMMENT}", lambda part: part[1] or " ", found[1]).strip():
+                yield statement
+        pending = pending[done:]
+        if len(pending) > MAX_STATEMENT_CHARACTERS:
+            raise ValueError(f"A statement is too long to plan; restore bulk data as a dump: {pending[:200]}")
+    if pending:
+        raise ValueError(f"A quote or comment is never closed: {pending[:200]}")
 
 
 def split(sql: str, separator: str = ",") -> list[str]:
-    """Cut at each ``separator`` that is outside quotes and parentheses."""
-    cuts = [-1, *[place for place, character in enumerate(_outline(sql)) if character == separator], len(sql)]
-    return [sql[start + 1 : end].strip() for start, end in zip(cuts, cuts[1:])]
+    """Cut at each match of ``separator`` that is outside quotes and parentheses."""
+    cuts = [found.span() for found in re.finditer(separator, _outline(sql), re.IGNORECASE)]
+    return [sql[start:end].strip() for (_, start), (end, _) in pairwise([(0, 0), *cuts, (len(sql), 0)])]
 
 
 def match(pattern: str, sql: str) -> dict[str, str] | None:
@@ -38,10 +60,10 @@ def identifier(name: str) -> str:
 
 def _outline(sql: str) -> str:
     """``sql`` at the same length, with everything inside quotes and parentheses blanked out."""
-    unquoted = re.sub(QUOTED, lambda found: found[0][0] + "_" * (len(found[0]) - 2) + found[0][0], sql, flags=re.DOTALL)
+    unquoted = re.sub(QUOTED, lambda found: found[0][0] + "_" * (len(found[0]) - 2) + found[0][0], sql)
     outline, depth = [], 0
-    for character in unquoted:
-        depth -= character == ")"
-        outline.append(character if depth <= 0 else "_")
-        depth += character == "("
+    for part in re.split(r"([()])", unquoted):
+        depth -= part == ")"
+        outline.append(part if depth <= 0 else "_" * len(part))
+        depth += part == "("
     return "".join(outline)

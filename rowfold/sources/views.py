@@ -1,0 +1,30 @@
+"""The view definitions of a database folder, kept with its tables so that later runs find them."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+from rowfold.sources.files import Folder
+
+
+class StoredViews:
+    """Every change publishes all definitions as a new numbered file, so a stop leaves the old or the new ones."""
+
+    def __init__(self, spark: SparkSession, database_dir: str):
+        self._folder = Folder(spark, f"{database_dir}/view-definitions")
+        versions = [name for name in self._folder.names() if name.endswith(".json")]
+        self._version = len(versions)
+        self.definitions: dict[str, str] = json.loads(self._folder.read_text(versions[-1])) if versions else {}
+
+    def define(self, name: str, definition: str) -> None:
+        """``definition`` is what follows the name in CREATE VIEW: the column names, if any, AS and the query."""
+        self._publish({**self.definitions, name: definition})
+
+    def drop(self, name: str) -> None:
+        self._publish({other: text for other, text in self.definitions.items() if other != name})
+
+    def _publish(self, definitions: dict[str, str]) -> None:
+        self._folder.publish_text(f"{self._version + 1:012d}.json", json.dumps(definitions))
+        self._version, self.definitions = self._version + 1, definitions
