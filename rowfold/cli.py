@@ -14,6 +14,7 @@ from rowfold.jobs.catalog import all_jobs
 from rowfold.session import build_session
 from rowfold.sources.databases import Database, extract_table
 from rowfold.sources.datasets import read_table
+from rowfold.sources.dumps import restore_dump
 from rowfold.sources.insert_scripts import import_insert_scripts
 from rowfold.streaming.feeds import read_feed
 from rowfold.streaming.orders import maintain_daily_area_orders, maintain_late_orders, maintain_order_mart
@@ -73,11 +74,17 @@ def _parser() -> ArgumentParser:
     scripts.add_argument("table_dir")
     scripts.add_argument("--quarantine", metavar="FOLDER", help="keep unreadable statements here instead of failing")
 
+    restore = command("restore", _restore)
+    restore.add_argument("dump", help="a dump file, or a folder of them")
+    restore.add_argument("database_dir")
+    restore.add_argument("tables", nargs="*", help="restore only these tables")
+
     extract = command("extract", _extract)
     extract.add_argument("table")
     extract.add_argument("split_by", help="an indexed column by which to divide the work")
     extract.add_argument("table_dir")
     extract.add_argument("--connections", type=int, default=8)
+    extract.add_argument("--even", action="store_true", help="split an evenly spread number or date by its bounds")
     return parser
 
 
@@ -118,10 +125,20 @@ def _import(options: Namespace) -> None:
     print(f"{loaded.count()} rows stored at {options.table_dir}")
 
 
+def _restore(options: Namespace) -> None:
+    """Restore the tables of a database from dump files, and show what could not be read."""
+    restored = restore_dump(build_session(options.master), options.dump, options.database_dir, options.tables or None)
+    for name, table in restored.tables.items():
+        print(f"{name}: {table.read().count()} rows stored at {table.location}")
+    restored.unreadable.groupBy("problem").count().show(truncate=False)
+
+
 def _extract(options: Namespace) -> None:
     """Load a table from the database that the DB_* environment variables name."""
     spark, database = build_session(options.master), Database.from_environment()
-    loaded = extract_table(spark, database, options.table, options.split_by, options.table_dir, options.connections)
+    loaded = extract_table(
+        spark, database, options.table, options.split_by, options.table_dir, options.connections, options.even
+    )
     print(f"{loaded.count()} rows stored at {options.table_dir}")
 
 

@@ -31,13 +31,14 @@ def output_location(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts as long as the application.
 
     This cuts the lineage as a checkpoint does. In addition, later passes read only the columns they
-    need, and Spark plans joins from the table's real size instead of an estimate.
+    need, and Spark plans joins from the table's real size instead of an estimate. A pass over one
+    value of ``partition_by`` reads only that value's folder.
     """
     spark = rows.sparkSession
     location = Folder(spark, shared_folder(spark)).new_temporary_child(label) + "/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)

@@ -1,6 +1,7 @@
 """Dump files of literal INSERT statements as a file format, with one statement per line.
 
 Because no statement spans lines, Spark splits such files like any text and reads them in parallel.
+``rowfold.sources.dumps`` reads files that mix tables and definitions and whose statements span lines.
 """
 
 from __future__ import annotations
@@ -44,10 +45,14 @@ def read_insert_scripts(spark: SparkSession, path: str, table: str, schema: Stru
     none and give them all. It is taken whole or not at all: one that cannot be read is reported with
     its ``file`` and its ``problem``. Blank lines and comment lines are passed over.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS statement")
-    statements = _split(lines.where(~F.col("statement").rlike(BLANK_OR_COMMENT)), table, declared)
-    parsed = materialize(_typed(statements, declared), "insert-statements")
+    return read_inserts(lines.where(~F.col("statement").rlike(BLANK_OR_COMMENT)), table, schema)
+
+
+def read_inserts(statements: DataFrame, table: str, schema: StructType | str) -> ScriptContent:
+    """The content of rows of ``file`` and ``statement`` that should each insert literal rows into ``table``."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed = materialize(_typed(_split(statements, table, declared), declared), "insert-statements")
     return ScriptContent(parsed.select(F.inline("rows")), parsed.select("fault.*").where("problem IS NOT NULL"))
 
 
@@ -85,7 +90,7 @@ def _split(lines: DataFrame, table: str, schema: StructType) -> DataFrame:
         lambda row: F.transform(F.regexp_extract_all(row, F.lit(LITERAL), 0), literal_text),
     )
     known = [name.lower() for name in schema.names]
-    listed = F.lower(F.translate(F.regexp_extract("statement", opening, 1), "` \t", ""))
+    listed = F.lower(F.translate(F.regexp_extract("statement", opening, 1), "` \t\r\n", ""))
     names = F.when(F.col("listed") == "", ",".join(known)).otherwise(F.col("listed"))
     places = F.array(*[F.find_in_set(F.lit(name), names) - 1 for name in known])
     width = F.regexp_count(names, F.lit(",")) + 1
