@@ -19,6 +19,7 @@ from rowfold.plans.workspace import materialize, output_location
 from rowfold.sources.datasets import read_table
 from rowfold.sources.exports import export_sorted, read_with_line_numbers
 from rowfold.sources.tables import store
+from rowfold.sources.working_copies import WorkingCopy
 
 ENTRY = ("name", "phone_nbr", "address", "sex", "age")
 
@@ -121,9 +122,8 @@ ADDRESS_INSERT_CHECKED_SQL = f"""
 
 def address_update_where(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Erase the phone numbers of minors and make them a year older in one step; store and return the table."""
-    age = F.col("age")
-    updated = update_where(read_table(spark, data_dir, "addresses"), age < 20, {"phone_nbr": None, "age": age + 1})
-    return store(updated, output_location(spark, out_dir, "addresses"))
+    addresses, age = WorkingCopy(spark, data_dir, out_dir, "addresses"), F.col("age")
+    return addresses.replace(update_where(addresses.read(), age < 20, {"phone_nbr": None, "age": age + 1}))
 
 
 ADDRESS_UPDATE_WHERE_SQL = """
@@ -135,8 +135,8 @@ def address_delete_where(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefecture: str = "千葉県"
 ) -> DataFrame:
     """Delete the people of one prefecture, keeping those whose address is unknown; store and return the table."""
-    remaining = delete_where(read_table(spark, data_dir, "addresses"), F.col("address") == prefecture)
-    return store(remaining, output_location(spark, out_dir, "addresses"))
+    addresses = WorkingCopy(spark, data_dir, out_dir, "addresses")
+    return addresses.replace(delete_where(addresses.read(), F.col("address") == prefecture))
 
 
 ADDRESS_DELETE_WHERE_SQL = "FROM addresses WHERE address IS DISTINCT FROM '千葉県'"

@@ -1,7 +1,9 @@
-"""Data quality reports: constraint violations, unreadable dates and names that differ only in spelling."""
+"""Data quality reports: constraint violations, loose links, unreadable dates and names that differ only in spelling."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,18 @@ from rowfold.functions.text import loosely_compared
 from rowfold.jobs.deliveries import ORDERS_AND_LINES_SQL
 from rowfold.jobs.seeding import ADDRESS_LENGTHS
 from rowfold.operators.constraints import key_violations, missing_values, overlong_values, require_none, rule_violations
-from rowfold.sources.datasets import read_once, read_table
+from rowfold.operators.references import audit_link
+from rowfold.sources.datasets import FEED_KEYS, read_once, read_table
+
+# Each child table, its parent table, and the column that links them.
+TABLE_LINKS = (
+    ("reservations", "shops", "shop_id"),
+    ("order_heads", "shops", "shop_id"),
+    ("order_receipts", "order_heads", "order_id"),
+    ("shops", "postal_codes", "pcode"),
+    ("postal_history", "postal_codes", "pcode"),
+    ("score_rows", "score_cols", "student_id"),
+)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -101,3 +114,32 @@ def _judged(report: DataFrame, strict: bool, problem: str) -> DataFrame:
     if strict:
         require_none(report, problem)
     return report
+
+
+def table_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for each link between tables the rows that a join would lose, and the most children of one parent."""
+
+    def each_row_once(name: str, column: str) -> DataFrame:
+        if name not in FEED_KEYS:
+            return read_table(spark, data_dir, name)
+        return read_once(spark, data_dir, name, *{column}.difference(FEED_KEYS[name]))
+
+    audits = []
+    for child, parent, column in TABLE_LINKS:
+        audit = audit_link(each_row_once(child, column), each_row_once(parent, column), [column])
+        audits.append(audit.select(F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"), "*"))
+    return reduce(DataFrame.union, audits)
+
+
+TABLE_LINK_AUDIT_SQL = " UNION ALL ".join(
+    f"""(
+    WITH children AS (SELECT DISTINCT * FROM {child}), parents AS (SELECT DISTINCT * FROM {parent}),
+    matched AS (FROM children SEMI JOIN parents USING ({column}))
+    SELECT '{child}' AS child_table, '{parent}' AS parent_table,
+           (SELECT count(*) FROM children WHERE {column} IS NULL) AS null_rows,
+           (SELECT count({column}) FROM children ANTI JOIN parents USING ({column})) AS orphan_rows,
+           (SELECT count(*) FROM matched) AS matched_rows,
+           (SELECT count(*) FROM parents ANTI JOIN children USING ({column})) AS childless_parents,
+           (SELECT ifnull(max(n), 0) FROM (SELECT count(*) AS n FROM matched GROUP BY {column})) AS max_children)"""
+    for child, parent, column in TABLE_LINKS
+)

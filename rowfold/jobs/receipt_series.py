@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.operators.frames import with_nearby
 from rowfold.operators.measures import following, previous, row_number, running_min, running_sum, series_size
+from rowfold.operators.mutations import delete_where
 from rowfold.operators.runs import islands
 from rowfold.operators.series import Series
 from rowfold.operators.trends import fill_forward, fill_from_first, suppress_repeats
 from rowfold.plans.workspace import output_location
 from rowfold.sources.datasets import read_table
-from rowfold.sources.tables import store
+from rowfold.sources.working_copies import WorkingCopy
 
 PURCHASES_SQL = "FROM receipts WINDOW purchases AS (PARTITION BY cust_id ORDER BY seq)"
 
@@ -112,7 +115,7 @@ RECEIPT_SEQ_ISLANDS_SQL = f"""
 
 def omitted_value_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write out the bonus rates that tills omit while they stay the same; store and return the receipts."""
-    return store(fill_forward(_purchases(spark, data_dir), "val"), output_location(spark, out_dir, "receipts"))
+    return _change_rates(WorkingCopy(spark, data_dir, out_dir, "receipts"), fill_forward)
 
 
 OMITTED_VALUE_FILL_SQL = f"SELECT * REPLACE (last_value(val IGNORE NULLS) OVER purchases AS val) {PURCHASES_SQL}"
@@ -120,7 +123,7 @@ OMITTED_VALUE_FILL_SQL = f"SELECT * REPLACE (last_value(val IGNORE NULLS) OVER p
 
 def omitted_value_fill_from_first(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take an omitted bonus rate to mean the customer's original one; store and return the receipts."""
-    return store(fill_from_first(_purchases(spark, data_dir), "val"), output_location(spark, out_dir, "receipts"))
+    return _change_rates(WorkingCopy(spark, data_dir, out_dir, "receipts"), fill_from_first)
 
 
 OMITTED_VALUE_FILL_FROM_FIRST_SQL = f"""
@@ -130,7 +133,7 @@ OMITTED_VALUE_FILL_FROM_FIRST_SQL = f"""
 
 def repeated_value_suppress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Omit every bonus rate that repeats the one on the receipt before; store and return the receipts."""
-    return store(suppress_repeats(_purchases(spark, data_dir), "val"), output_location(spark, out_dir, "receipts"))
+    return _change_rates(WorkingCopy(spark, data_dir, out_dir, "receipts"), suppress_repeats)
 
 
 REPEATED_VALUE_SUPPRESS_SQL = f"""
@@ -138,5 +141,39 @@ REPEATED_VALUE_SUPPRESS_SQL = f"""
 """
 
 
+def unpaid_receipt_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete the receipts with a price of 0 or less; store and return the others."""
+    receipts = WorkingCopy(spark, data_dir, out_dir, "receipts")
+    return receipts.replace(delete_where(receipts.read(), F.col("price") <= 0))
+
+
+UNPAID_RECEIPT_DELETE_SQL = "FROM receipts WHERE price > 0"
+
+
+def receipt_successive_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete the unpaid receipts without losing a bonus rate that only they stated; store and return the others.
+
+    The table is loaded unless it is stored already. Three jobs then follow, each on the state that the one before
+    stored: rates are written out, the receipts are deleted, and rates that repeat are omitted again.
+    """
+    out_dir = out_dir or output_location(spark, None, "receipt-changes")
+    receipts = WorkingCopy(spark, data_dir, out_dir, "receipts")
+    if not receipts.table.exists():
+        receipts.replace(receipts.read())
+    omitted_value_fill(spark, data_dir, out_dir)
+    unpaid_receipt_delete(spark, data_dir, out_dir)
+    return repeated_value_suppress(spark, data_dir, out_dir)
+
+
+RECEIPT_SUCCESSIVE_CHANGES_SQL = f"""
+    SELECT * REPLACE (nullif(val, lag(val) OVER (PARTITION BY cust_id ORDER BY seq)) AS val)
+    FROM ({OMITTED_VALUE_FILL_SQL}) WHERE price > 0
+"""
+
+
+def _change_rates(receipts: WorkingCopy, change: Callable[[Series, str], DataFrame]) -> DataFrame:
+    return receipts.replace(change(Series.of(receipts.read(), ["cust_id"], ["seq"]), "val"))
+
+
 def _purchases(spark: SparkSession, data_dir: str) -> Series:
     return Series.of(read_table(spark, data_dir, "receipts"), ["cust_id"], ["seq"])

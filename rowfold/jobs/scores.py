@@ -1,4 +1,4 @@
-"""Exam scores in two shapes, kept in step. A job that changes a table stores its next state and returns it."""
+"""Exam scores in two shapes, kept in step. A change starts from the stored tables, and stores and returns one."""
 
 from __future__ import annotations
 
@@ -8,9 +8,8 @@ from rowfold.operators.constraints import Constraints
 from rowfold.operators.mutations import Spread, merge_into_wide, refresh_long, refresh_wide
 from rowfold.operators.ranking import with_row_numbers
 from rowfold.operators.reshape import label_by_size
-from rowfold.plans.workspace import output_location
 from rowfold.sources.datasets import read_table
-from rowfold.sources.tables import store
+from rowfold.sources.working_copies import WorkingCopy
 
 # English, the national language and mathematics, and their columns in the wide table.
 SUBJECT_COLUMNS = {"英語": "score_en", "国語": "score_nl", "数学": "score_mt"}
@@ -28,8 +27,8 @@ LATEST_SCORES_SQL = """
 
 def score_cols_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite every student's score columns from the per-subject rows; a missing row gives null."""
-    refreshed = refresh_wide(*_wide_and_long(spark, data_dir), SUBJECTS)
-    return store(refreshed, output_location(spark, out_dir, "score_cols"))
+    wide, long = _wide_and_long(spark, data_dir, out_dir)
+    return wide.replace(refresh_wide(wide.read(), long.read(), SUBJECTS))
 
 
 SCORE_COLS_REFRESH_SQL = f"""
@@ -41,8 +40,8 @@ SCORE_COLS_REFRESH_SQL = f"""
 
 def score_cols_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the score columns of only those students who sat an exam; a subject that they missed gives 0."""
-    merged = merge_into_wide(*_wide_and_long(spark, data_dir), SUBJECTS, default=0)
-    return store(merged, output_location(spark, out_dir, "score_cols"))
+    wide, long = _wide_and_long(spark, data_dir, out_dir)
+    return wide.replace(merge_into_wide(wide.read(), long.read(), SUBJECTS, default=0))
 
 
 SCORE_COLS_MERGE_SQL = f"""
@@ -56,8 +55,8 @@ SCORE_COLS_MERGE_SQL = f"""
 
 def score_rows_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite every per-subject row from the score columns; null where they have nothing to say."""
-    wide, long = _wide_and_long(spark, data_dir)
-    return store(refresh_long(long, wide, SUBJECTS), output_location(spark, out_dir, "score_rows"))
+    wide, long = _wide_and_long(spark, data_dir, out_dir)
+    return long.replace(refresh_long(long.read(), wide.read(), SUBJECTS))
 
 
 SCORE_ROWS_REFRESH_SQL = """
@@ -68,9 +67,8 @@ SCORE_ROWS_REFRESH_SQL = """
 
 def score_rows_refresh_default(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite every per-subject row from the score columns, with 0 for null, in a table that refuses nulls."""
-    wide, long = _wide_and_long(spark, data_dir)
-    refreshed = refresh_long(long, wide, SUBJECTS, default=0)
-    return store(refreshed, output_location(spark, out_dir, "score_rows"), Constraints(required=["score"]))
+    wide, long = _wide_and_long(spark, data_dir, out_dir)
+    return long.replace(refresh_long(long.read(), wide.read(), SUBJECTS, default=0), Constraints(required=["score"]))
 
 
 SCORE_ROWS_REFRESH_DEFAULT_SQL = f"SELECT * REPLACE (ifnull(score, 0) AS score) FROM ({SCORE_ROWS_REFRESH_SQL})"
@@ -78,8 +76,8 @@ SCORE_ROWS_REFRESH_DEFAULT_SQL = f"SELECT * REPLACE (ifnull(score, 0) AS score)
 
 def class_seq_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Renumber the students of each class from 1 in the order of their ids, whatever numbers they had."""
-    numbered = with_row_numbers(read_table(spark, data_dir, "score_cols"), ["class_id"], ["student_id"], "seq")
-    return store(numbered, output_location(spark, out_dir, "score_cols"))
+    students = WorkingCopy(spark, data_dir, out_dir, "score_cols")
+    return students.replace(with_row_numbers(students.read(), ["class_id"], ["student_id"], "seq"))
 
 
 CLASS_SEQ_UPDATE_SQL = """
@@ -99,5 +97,5 @@ STUDENT_SUBJECT_LABEL_SQL = """
 """
 
 
-def _wide_and_long(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "score_cols"), read_table(spark, data_dir, "score_rows")
+def _wide_and_long(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[WorkingCopy, WorkingCopy]:
+    return WorkingCopy(spark, data_dir, out_dir, "score_cols"), WorkingCopy(spark, data_dir, out_dir, "score_rows")
