@@ -1,6 +1,6 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho; Fleszar and Hindi).
 
-A sequence starts with the longest piece that is left. A subset-sum table, held as the bits of one integer, then
+A sequence starts with the piece that is hardest to place. A subset-sum table, held as the bits of one integer, then
 finds the fullest combination of the available lengths for the rest of it, and those pieces are removed. Pieces are
 dealt at random into pools that are packed side by side. Every pool has the same mix of lengths, so splitting costs
 little more than each pool's last sequence.
@@ -80,13 +80,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def minimum_slack_bins(stock: Counter, capacity: int) -> Iterator[list[int]]:
-    """Use up ``stock``, the number of pieces of each length, and yield the lengths in each bin."""
+    """Use up ``stock``, the number of pieces of each length, and yield the lengths in each bin.
+
+    Pieces of more than half a bin open bins first. Otherwise, and among equally full combinations, the lengths with
+    the most tokens left go first, so that a very common length does not remain at the end with nothing to pair with.
+    """
+
+    def tokens_left(length: int) -> int:
+        return length * stock[length]
+
     available = sorted(stock)
     while available:
-        longest = available[-1]
-        stock[longest] -= 1
-        contents = [longest, *fullest_combination(available, stock, capacity - longest)]
-        stock[longest] += 1
+        first = available[-1] if 2 * available[-1] > capacity else max(available, key=tokens_left)
+        stock[first] -= 1
+        fitting = sorted(available[: bisect_right(available, capacity - first)], key=tokens_left, reverse=True)
+        contents = [first, *fullest_combination(fitting, stock, capacity - first)]
+        stock[first] += 1
         # A combination stays the fullest for as long as its pieces last.
         needed = Counter(contents)
         repeats = min(stock[length] // count for length, count in needed.items())
@@ -97,10 +106,9 @@ def minimum_slack_bins(stock: Counter, capacity: int) -> Iterator[list[int]]:
         yield from [contents] * repeats
 
 
-def fullest_combination(available: list[int], stock: Counter, room: int) -> list[int]:
-    """Lengths with the greatest sum up to ``room``. Long ones are tried first, which saves short ones for gaps."""
-    fitting = reversed(available[: bisect_right(available, room)])
-    candidates = (length for length in fitting for _ in range(min(stock[length], room // length)))
+def fullest_combination(lengths: list[int], stock: Counter, room: int) -> list[int]:
+    """Pieces with the greatest sum up to ``room``, taken from as near the front of ``lengths`` as possible."""
+    candidates = (length for length in lengths for _ in range(min(stock[length], room // length)))
     reachable, within_room, steps = 1, (2 << room) - 1, []
     for length in candidates:
         steps.append((length, reachable))
