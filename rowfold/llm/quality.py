@@ -41,7 +41,8 @@ class QualityRules:
 
     Attributes:
         min_words, max_repeat_percent: the base rules; repeats are the words in 8-word windows that occur twice.
-        max_char_distance, max_word_distance: the limits for an endless text, on a scale from 0 to 1.
+        max_char_distance, max_word_distance: the limits for an endless text, on a scale from 0 to 1. The two
+            add up: a text diverges if the squares of its distances, as shares of their limits, exceed 1 together.
         noise_allowance: how many times the divergence expected from sampling is forgiven.
         min_entries_per_bin: a histogram with fewer entries than this, on average, is not judged.
         common_words: how many words of a language have a bin of their own.
@@ -51,9 +52,9 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.3
+    max_char_distance: float = 0.35
     max_word_distance: float = 0.3
-    noise_allowance: float = 2.0
+    noise_allowance: float = 1.5
     min_entries_per_bin: float = 1.0
     common_words: int = 30
     min_reference_words: int = 1000
@@ -164,7 +165,7 @@ def _nearest_reference(
         limits = np.c_[_limit(classes, rules.max_char_distance, rules), _limit(common, rules.max_word_distance, rules)]
         nearer = (distances.sum(axis=1) < nearest.sum(axis=1)) & (words.lengths > 0)
         names[nearer], nearest[nearer] = reference.lang, distances[nearer]
-        diverges[nearer] = (distances > limits).any(axis=1)[nearer]
+        diverges[nearer] = np.hypot(*(distances / limits).T)[nearer] > 1
     char_distance, word_distance = (pa.array(column, mask=np.isinf(column)) for column in nearest.T)
     return dict(reference_lang=names, char_distance=char_distance, word_distance=word_distance, diverges=diverges)
 
