@@ -96,7 +96,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, ties: Sequence[str] = ()) ->
     Other columns pass through, except that ``shard`` and ``slot`` are replaced. An empty table stays empty.
     """
     placed = docs.drop("slot").withColumn("shard", tree.shard_of(F.col("doc_id")))
-    return with_offsets(placed, "slot", ["shard"], F.lit(1), uniform("doc_id", *ties), ["doc_id", *ties])
+    order = [F.col("doc_id").cast("long"), *ties]
+    return with_offsets(placed, "slot", ["shard"], F.lit(1), uniform(*order), order)
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
