@@ -46,6 +46,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
 
 
+EXACT_DUPLICATES_SQL = r"""
+    WITH texts AS (SELECT doc_id, ifnull(text, '') AS text FROM documents),
+    compared AS (SELECT *, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS bare FROM texts)
+    SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY bare) AS group_size,
+           row_number() OVER best = 1 AS kept, sha256(bare) AS text_sha256
+    FROM compared WINDOW best AS (PARTITION BY bare ORDER BY length(text) DESC, doc_id)
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 85% of their three-word shingles."""
     found = find_near_duplicates(read_documents(spark, data_dir), Likeness(shingle_words=3, similarity=0.85))
@@ -53,6 +62,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", kept)
 
 
+NEAR_DUPLICATES_SQL = r"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id,
+               unnest([array_to_string(words[n:n + 2], ' ') FOR n IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+        FROM split WHERE len(words) > 0),
+    sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    sized AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS (
+        SELECT one.doc_id AS other_id, other.doc_id AS onward_id
+        FROM sized AS one JOIN sized AS other USING (shingle) GROUP BY one.doc_id, other.doc_id, one.size, other.size
+        HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))),
+    reached (doc_id, other_id) AS (
+        SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, onward_id FROM reached JOIN links USING (other_id))
+    SELECT doc_id, size AS n_shingles, min(other_id) AS component_id, doc_id = min(other_id) AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as its text suggests it, learned from three quarters of the documents."""
     held_out = in_fold(2, 4)

@@ -48,7 +48,7 @@ class TextCnn:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         words = split_words(texts)
         vectors = _embed(self.embeddings, _rows_of(_word_hashes(words.vocabulary), self.hashes))
-        _, windows, bounds = _windows(vectors.take(words.codes, axis=0), words.lengths)
+        _, windows, bounds = windows_of(vectors.take(words.codes, axis=0), words.lengths)
         return self.classify(self.pool(windows, bounds)[0])
 
     def pool(self, windows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def gradients(
     model: TextCnn, vectors: np.ndarray, lengths: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """The slope of the mean log loss, with weight decay, in the word vectors and in the model's four dense arrays."""
-    places, windows, bounds = _windows(vectors, lengths)
+    places, windows, bounds = windows_of(vectors, lengths)
     features, best = model.pool(windows, bounds)
     to_logits = (model.classify(features) - labels) / len(labels)
     to_features = np.multiply.outer(to_logits, model.output) * (features > 0)
@@ -137,7 +137,7 @@ class _Adam:
             array -= rate * mean / (np.sqrt(variance) + 1e-8)
 
 
-def _windows(vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows_of(vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pad every text with zeros. Returns the words' new places, a row per window, and each text's range of windows."""
     starts = offsets_of(lengths + WINDOW)
     places = ranges(starts[:-1], lengths)
