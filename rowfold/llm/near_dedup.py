@@ -6,7 +6,8 @@
    boilerplate is skipped (the DivideSkip merge of Li, Lu and Lu). Most nodes are alone in all of their prefix.
 3. Within a list, collisions are counted on the signatures, and pairs with ``T`` or more are retained, as far as they
    connect anything new. They join the nodes into neighbourhoods.
-4. Each text is sent to its neighbourhood, where the retained pairs are confirmed on the full sets.
+4. Each text is sent to its neighbourhood, where the retained pairs are confirmed on the full sets. A large
+   neighbourhood first sheds the members that have too many shingles of their own to match any other.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ from rowfold.operators.joins import attach
 from rowfold.plans.sizing import broadcast_if_small, joined_by_shuffle
 from rowfold.plans.workspace import materialize
 
+Count = TypeVar("Count", Column, np.ndarray)
 SHINGLES_PER_STEP = 1024
 SHINGLES_PER_LOAD = 1024
 SKETCH_SCHEMA = "n_shingles BIGINT, set_digest BINARY, postings ARRAY<BIGINT>, signature BINARY"
@@ -67,10 +70,19 @@ class Likeness:
         chances = (math.comb(count, hits) * agree**hits * (1 - agree) ** (count - hits) for hits in range(count))
         return sum(missed <= self.miss_rate for missed in accumulate(chances))
 
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.similarity).limit_denominator().as_integer_ratio()
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         return hash_strings(pa.array(range(self.coordinates)).cast(pa.string())) | np.uint64(1)
 
+    def is_met(self, common: Count, size: Count, other_size: Count) -> Count:
+        """Whether sets of these sizes are alike enough with ``common`` shingles, in exact integer arithmetic."""
+        share, whole = self._ratio
+        return whole * common >= share * (size + other_size - common)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's different shingles as sorted 64-bit hashes. Fewer words than a shingle has make one shingle."""
         words = split_words(pc.ascii_lower(texts))
@@ -113,11 +125,12 @@ class Likeness:
         signatures, sizes = _shortened(self.minima(sets)), np.array([len(shingles) for shingles in sets])
         shingles = Terms.of(pa.array(np.concatenate(sets)), offsets_of(sizes))
         in_lead = np.zeros(len(shingles.vocabulary), np.uint8)
-        share, whole = Fraction(self.similarity).limit_denominator().as_integer_ratio()
+        shared = shingles.sums(shingles.counts() > 1)
 
         def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             common = np.zeros(len(left), np.int64)
-            retained = np.flatnonzero(self._collide(signatures, left, right))
+            possible = np.flatnonzero(self.is_met(np.minimum(shared[left], shared[right]), sizes[left], sizes[right]))
+            retained = possible[self._collide(signatures, left[possible], right[possible])]
             for pairs in filter(len, np.split(retained, np.flatnonzero(np.diff(left[retained])) + 1)):
                 lead, others = left[pairs[0]], right[pairs]
                 own = shingles.codes[shingles.offsets[lead] : shingles.offsets[lead + 1]]
@@ -125,7 +138,7 @@ class Likeness:
                 hits = in_lead.take(shingles.codes.take(ranges(shingles.offsets[others], sizes[others])))
                 common[pairs] = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
                 in_lead[own] = 0
-            return whole * common >= share * (sizes[left] + sizes[right] - common)
+            return self.is_met(common, sizes[left], sizes[right])
 
         return confirm
 
@@ -149,6 +162,7 @@ def find_near_duplicates(
     listed = probes.select(F.explode("prefix").alias("group"), "node", "centrality", "signature")
     retained = link_within_groups(listed.withColumn("load", F.lit(1)), likeness.by_collisions, block_loads)
     neighbours = materialize(_with_texts(connected_components(retained), probes, docs), "neighbourhoods")
+    neighbours = without_outliers(neighbours, likeness, block_loads[1])
     components = connected_components(link_within_groups(neighbours, likeness.by_full_sets, block_loads))
 
     labelled = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -164,6 +178,35 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return keep_once(docs, find_near_duplicates(docs, likeness))
 
 
+def without_outliers(members: DataFrame, likeness: Likeness, large_load: int) -> DataFrame:
+    """Drop the members of large neighbourhoods that cannot match, before each would have to meet all the others.
+
+    Two members have no more in common than either has in common with the whole neighbourhood. Each is tested by that
+    bound against the smallest member for every such count, of which there are no more than one text has shingles.
+    """
+    large = members.groupBy("group").agg(F.sum("load").alias("load")).where(F.col("load") > large_load).drop("load")
+    if large.isEmpty():
+        return members
+    crowded = attach(members, large, ["group"], "left_semi")
+    sets = measure_texts(
+        crowded.select("group", "node", "text"),
+        lambda texts: {"shingles": [shingles.view(np.int64) for shingles in likeness.shingle_sets(texts)]},
+        "shingles ARRAY<BIGINT>",
+    )
+    holders = sets.select("group", "node", F.explode("shingles").alias("shingle")).groupBy("group", "shingle")
+    own = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1").groupBy("node")
+    shared = (F.col("n_shingles") - F.zeroifnull("count")).alias("shared")
+    counts = materialize(crowded.join(own.count(), "node", "left").select("group", "node", "n_shingles", shared), "own")
+    smallest = counts.groupBy("group", "shared").agg(F.min("n_shingles").alias("size"))
+    best = smallest.groupBy("group").agg(F.collect_list(F.struct("shared", "size")).alias("best"))
+
+    def might_match(other: Column) -> Column:
+        return likeness.is_met(F.least("shared", other["shared"]), F.col("n_shingles"), other["size"])
+
+    outliers = attach(counts, best, ["group"]).where(~F.exists("best", might_match)).select("node")
+    return members.join(broadcast_if_small(materialize(outliers, "outliers")), "node", "left_anti")
+
+
 def _identity() -> Column:
     """Names a document, and sorts by id with null last."""
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
@@ -201,7 +244,8 @@ def _prefixes(nodes: DataFrame, match_threshold: int) -> DataFrame:
 def _with_texts(neighbourhoods: DataFrame, probes: DataFrame, docs: DataFrame) -> DataFrame:
     members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).withColumnRenamed("root", "group")
     load = F.ceil(F.col("n_shingles") / SHINGLES_PER_LOAD).alias("load")
-    wanted = members.join(probes.select("node", "identity.doc_id", "identity.text_hash", "centrality", load), "node")
+    details = "identity.doc_id", "identity.text_hash", "n_shingles", "centrality", load
+    wanted = members.join(probes.select("node", *details), "node")
     texts = docs.select(doc_id(), text_hash(), F.col("text").cast("string"))
     found = attach(texts, broadcast_if_small(materialize(wanted, "neighbours")), ["doc_id", "text_hash"], "inner")
     return found.drop("doc_id", "text_hash").dropDuplicates(["node"])

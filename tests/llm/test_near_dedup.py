@@ -10,7 +10,7 @@ import pytest
 
 from rowfold.llm.components import connected_components
 from rowfold.llm.linking import link_within_groups
-from rowfold.llm.near_dedup import Likeness, drop_near_duplicates, find_near_duplicates
+from rowfold.llm.near_dedup import Likeness, drop_near_duplicates, find_near_duplicates, without_outliers
 from tests.llm.support import documents, lower_words, odd_rows
 from tests.support import assert_same_rows
 
@@ -92,6 +92,16 @@ def test_a_huge_group_that_matches_its_pivot_takes_linear_work(spark):
     assert links.where("root = 0").count() == 29_999 == compared.value
 
 
+def test_a_large_neighbourhood_sheds_the_members_that_cannot_match(spark):
+    def text(number):
+        return " ".join(f"{number}/{at}" if at % 10 == 5 and at < number % 8 * 10 else str(at) for at in range(152))
+
+    rows = [(number // 40, number, 150, 1, text(number)) for number in range(48)]
+    members = spark.createDataFrame(rows, "group BIGINT, node BIGINT, n_shingles BIGINT, load BIGINT, text STRING")
+    remaining = without_outliers(members, STRICT, large_load=10)
+    assert_same_rows(remaining.select("node"), [(number,) for number in range(48) if number % 8 <= 4 or number >= 40])
+
+
 def test_components_of_long_paths_and_random_graphs(spark):
     rng = random.Random(1)
     path = rng.sample(range(300), 300)
