@@ -6,7 +6,8 @@ what it received. Seen from one range of digests this is a binomial tree. All ra
 no partition ever holds more than its share, and no root holds everything.
 
 Every merge keeps one entry for each text: the best candidate so far and the number of copies. Equal SHA-256 digests
-are verified first by an independent witness, the text's length and a second hash. Texts are never shuffled.
+are verified first by an independent witness, the text's length and a second hash. No text climbs the tree; at the
+end, those of the copies alone are compared byte for byte.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-from rowfold.llm.corpus import doc_id, keep_once, store_numbered, text_hash
+from rowfold.llm.corpus import SPACE, doc_id, keep_once, store_numbered, text_hash
 from rowfold.llm.tasks import Columns, map_batches, measure_texts
+from rowfold.operators.constraints import key_violations, require_none
 from rowfold.operators.joins import attach
+from rowfold.plans.sizing import broadcast_if_small
+from rowfold.plans.workspace import materialize
 
 WHITE_SPACE = b" \t\n\v\f\r"
 DIGEST_BYTES, WITNESS_BYTES = 32, 16
@@ -52,7 +56,7 @@ def find_exact_duplicates(
 
     Of equal texts, the row with the most code points stays, then the one with the smallest id, null last. Of repeated
     rows exactly one is kept. Null texts equal empty ones, and long texts are hashed whole. Other columns are ignored,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. Different texts that agree in every digest are an error, never a group.
 
     Args:
         ignore_white_space: whether texts are compared without their ASCII white space.
@@ -64,8 +68,10 @@ def find_exact_duplicates(
     digest = partial(_digest, deleted=WHITE_SPACE if ignore_white_space else b"")
     measured = measure_texts(docs.select(doc_id(), text_hash(), "text"), digest, "key BINARY, length INT")
     digests = store_numbered(measured, "digests")
+    winners = materialize(_tree_merge(digests, fan_in, run_rows), "winners")
+    _compare_texts(docs, attach(digests, winners, ["key"], "left_semi"), ignore_white_space)
     alone = F.col("keep_row").isNull()
-    return attach(digests, _tree_merge(digests, fan_in, run_rows), ["key"]).select(
+    return attach(digests, winners, ["key"]).select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -95,6 +101,15 @@ def _digest(texts: pa.Array, deleted: bytes) -> Columns:
     return {"key": keys, "length": pc.utf8_length(texts)}
 
 
+def _compare_texts(docs: DataFrame, copies: DataFrame, ignore_white_space: bool) -> None:
+    """Equal texts collapse within each task, so a group of any size sends few of them."""
+    listed = broadcast_if_small(materialize(copies.select("doc_id", "text_hash", "key").distinct(), "copies"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    found = attach(docs.select(doc_id(), text_hash(), "text"), listed, ["doc_id", "text_hash"], "inner")
+    different = found.select("key", F.regexp_replace(text, SPACE, "") if ignore_white_space else text).distinct()
+    require_none(key_violations(different, ["key"]), "Different texts have the same digests")
+
+
 def _tree_merge(digests: DataFrame, fan_in: int, run_rows: int) -> DataFrame:
     """The winner of every text that occurs more than once."""
     holders = max(-(-digests.count() // run_rows), digests.sparkSession.sparkContext.defaultParallelism, 2)

@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from rowfold.llm import exact_dedup
 from rowfold.llm.exact_dedup import ENTRY, drop_exact_duplicates, find_exact_duplicates, merge_runs
-from rowfold.plans.explain import plan_text
+from rowfold.operators.constraints import ConstraintViolation
 from tests.llm.support import documents, odd_rows, words
 from tests.support import assert_same_rows
 
@@ -25,8 +27,9 @@ def grouped(rows):
 def test_every_shape_of_tree_keeps_the_longest_then_the_smallest_id(spark, fan_in, rounds):
     rng = random.Random(2)
     rows = [(n - 300, f"t{' ' * rng.randrange(3)}{rng.randrange(200) if n % 3 else 'hot'}") for n in range(600)]
-    found = find_exact_duplicates(documents(spark, rows).repartition(11), fan_in=fan_in, run_rows=40)
-    assert plan_text(found).count("MapInArrow") == rounds + 1
+    with patch.object(exact_dedup, "map_batches", wraps=exact_dedup.map_batches) as merge_steps:
+        found = find_exact_duplicates(documents(spark, rows).repartition(11), fan_in=fan_in, run_rows=40)
+    assert merge_steps.call_count == rounds + 1
     assert_same_rows(found.drop("text_hash"), grouped(rows))
 
 
@@ -38,6 +41,15 @@ def test_equal_digests_with_different_witnesses_are_not_merged():
     assert merged[["row", "copies"]].tolist() == [(3, 6), (8, 1)]
 
 
+def test_texts_that_collide_in_every_digest_are_never_taken_for_copies(spark, monkeypatch):
+    def colliding(texts, deleted):
+        return {"key": [bytes(48)] * len(texts), "length": [1] * len(texts)}
+
+    monkeypatch.setattr(exact_dedup, "_digest", colliding)
+    with pytest.raises(ConstraintViolation, match="same digests"):
+        find_exact_duplicates(documents(spark, [(1, "a"), (2, "b")]))
+
+
 def test_white_space_can_matter(spark):
     found = find_exact_duplicates(documents(spark, [(1, "a b"), (2, "ab"), (3, "a b")]), ignore_white_space=False)
     assert_same_rows(found.select("doc_id", "keep_id"), [(1, 1), (2, 2), (3, 1)])
