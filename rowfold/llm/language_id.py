@@ -105,9 +105,12 @@ def drop_unidentified(docs: DataFrame, **options) -> DataFrame:
 
 
 def rejection_threshold(scored: DataFrame, min_precision: float) -> float:
-    """The score at which an isotonic fit of being right, over all rows with a ``label``, reaches ``min_precision``."""
+    """The score at which an isotonic fit of being right, over all texts with a ``label``, reaches ``min_precision``.
+
+    Copies count once, or one much-copied text with a wrong label would decide.
+    """
     surplus = F.sum((F.col("lang_pred") == F.col("label")).cast("int")) - min_precision * F.count("*")
-    judged = scored.where(F.col("label").isNotNull() & (F.col("score") > 0))
+    judged = scored.where("label IS NOT NULL AND score > 0").drop("doc_id", "familiarity").distinct()
     threshold = total = lowest = 0.0
     for number, bin_surplus in sorted(judged.groupBy(F.floor(F.col("score") * SCORE_BINS)).agg(surplus).collect()):
         total += bin_surplus

@@ -119,6 +119,6 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> Da
     """Each document's shard and slot by its id, and the shard that it would have if one were added."""
     tree, text = ShardTree.regular(shards), F.coalesce("text", F.lit(""))
     size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    sharded = assign_shards(read_documents(spark, data_dir).select("doc_id", size, checksum), tree)
+    sharded = assign_shards(read_documents(spark, data_dir).select("doc_id", size, checksum), tree, ["text_crc32"])
     grown = tree.grown().shard_of(F.col("doc_id")).alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)

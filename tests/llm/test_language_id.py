@@ -31,8 +31,9 @@ def test_only_the_whole_text_decides_and_unknown_scripts_are_rejected(spark):
 
 def test_the_threshold_lies_where_predictions_become_reliable(spark):
     right_of_ten = {0.355: 2, 0.455: 6, 0.555: 3, 0.655: 8, 0.955: 10}
-    rows = [("aa", "aa" if n < right else "bb", score) for score, right in right_of_ten.items() for n in range(10)]
-    scored = spark.createDataFrame([*rows, ("aa", None, 0.9)], "lang_pred STRING, label STRING, score DOUBLE")
+    rows = [(n, "aa", "aa" if n < right else "bb", score) for score, right in right_of_ten.items() for n in range(10)]
+    rows += [(10, "aa", None, 0.9), *[(11, "aa", "bb", 0.99)] * 40]
+    scored = spark.createDataFrame(rows, "text_hash BIGINT, lang_pred STRING, label STRING, score DOUBLE")
     assert [rejection_threshold(scored, precision) for precision in (0.1, 0.5, 0.9)] == [0, 0.56, 0.66]
 
 
