@@ -13,6 +13,7 @@ from rowfold.operators.measures import latest, running_max
 from rowfold.operators.multiway import join_salted
 from rowfold.operators.series import Series
 from rowfold.plans.sizing import joined_by_shuffle
+from rowfold.plans.workspace import materialize
 
 PAIRS_PER_TILE = 250_000
 
@@ -53,14 +54,15 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], span_id: str, start
         *keys, F.col(span_id).alias("__id"), F.unix_date(start).alias("__start"), F.unix_date(end).alias("__end")
     )
     days, cell = offered.distinct(), [*keys, "__level", "__cell"]
-    longest = offered.groupBy(*keys).agg(F.expr("max(__end - __start) AS __longest"))
+    measures = F.expr("max(__end - __start) AS __longest"), F.expr("count(*) AS __spans")
+    per_key = materialize(offered.groupBy(*keys).agg(*measures), "span-keys")
     tiles = _tiles(_at_levels(days, "__end - __start")).select(*cell, "__id", "__start", "__end")
     first_days = (
-        _at_levels(attach(days, longest, keys), "__longest")
+        _at_levels(attach(days, per_key, keys), "__longest")
         .select(*keys, "__level", F.expr("shiftright(__start, __level)"), "__id", "__start", "__end")
         .toDF(*cell, "__later_id", "__later_start", "__later_end")
     )
-    (most_spans,) = offered.groupBy(*keys).agg(F.count("*").alias("__spans")).agg(F.max("__spans")).first()
+    (most_spans,) = per_key.agg(F.max("__spans")).first()
     may_crowd = (most_spans or 0) ** 2 > PAIRS_PER_TILE
     right = joined_by_shuffle(first_days)
     met = join_salted(tiles, right, cell, PAIRS_PER_TILE) if may_crowd else tiles.join(right, cell)

@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]], at_once: int | None = None) -> list[Result]:
+def run_together(
+    spark: SparkSession, steps: Sequence[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
     """Run all ``steps`` under the caller's job group and return their results; raise once all have ended."""
     if len(steps) < 2:
         return [step() for step in steps]

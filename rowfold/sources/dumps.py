@@ -80,7 +80,7 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     fragments = spark.read.text(path, lineSep=";").select("_metadata.file_path", "_metadata.file_block_start", "value")
     open_at_start, ends = {}, fragments.mapInArrow(_possible_ends, "file STRING, split BIGINT, ends ARRAY<STRING>")
-    # One short row for each split, like the driver's own list of them.
+    # One short row for each split, which is no more than Spark itself holds to plan the scan.
     for _, splits in groupby(sorted(ends.collect()), lambda row: row.file):
         opener = ""
         for file, split, possible in splits:

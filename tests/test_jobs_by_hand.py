@@ -29,7 +29,8 @@ def data_of(tmp_path):
 
 
 def test_the_delivery_scorecard(spark, data_of):
-    orders = [(1, "a", "2012/2/27"), (2, "a", "2012-03-01"), (3, "b", "2012/2/27"), (4, "b", "soon"), (5, "c", "2012/3/1")]
+    orders = [(1, "a", "2012/2/27"), (2, "a", "2012-03-01"), (3, "b", "2012/2/27")]
+    orders += [(4, "b", "soon"), (5, "c", "2012/3/1")]
     deliveries_in_march = [(1, 1), (1, 2), (1, 2), (2, 2), (3, 1), (4, 30), (5, 3), (9, 30)]
     data = data_of(
         shops=["shop_id area", ("a", "north"), ("b", "north"), ("c", "north"), ("d", None)],
@@ -144,7 +145,8 @@ def test_renumbering_keeps_an_earlier_merge(spark, data_of, tmp_path):
 
 
 def test_deleting_receipts_keeps_the_rates_that_they_stated(spark, data_of, tmp_path):
-    data = data_of(receipts=["cust_id seq price val", ("c", 1, 0, 5), ("c", 2, 9, None), ("c", 5, -1, 7), ("c", 6, 9, 5)])
+    receipts = [("c", 1, 0, 5), ("c", 2, 9, None), ("c", 5, -1, 7), ("c", 6, 9, 5)]
+    data = data_of(receipts=["cust_id seq price val", *receipts])
     for _ in range(2):
         assert_same_rows(receipt_successive_changes(spark, data, str(tmp_path)), [("c", 2, 9, 5), ("c", 6, 9, None)])
 

@@ -3,15 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rowfold.jobs.catalog import all_jobs
+from rowfold.operators.constraints import Constraints
 from rowfold.operators.extremes import rows_at_extreme
+from rowfold.operators.intervals import merge_spans
 from rowfold.operators.joins import attach, look_up, outer_join, where_exists, where_not_exists
 from rowfold.operators.multiway import join_all
 from rowfold.operators.ranking import Ranking, with_ranks
+from rowfold.operators.runs import streaks
+from rowfold.operators.screening import screen_load
+from rowfold.operators.series import Series
 from rowfold.plans.explain import plan_text
 from rowfold.plans.sizing import size_of
+from rowfold.plans.workspace import materialize
 from rowfold.session import temporary_settings
 
 JOBS = all_jobs()
@@ -96,6 +103,32 @@ def test_jobs_scan_and_shuffle_no_more_than_they_must(spark, small_data, name, s
     assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, shuffles)
 
 
+@pytest.mark.parametrize("two_windows", [streaks, merge_spans])
+def test_a_window_over_a_sliced_window_repeats_only_the_cut_series(spark, tiny_slices, two_windows):
+    feed = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id", "id + id % 7 AS value")
+    result = two_windows(Series.of_feed(materialize(feed, "feed"), ["key"], ["id"]), "value")
+    result.collect()
+    executed = plan_text(result).split("Initial Plan")[0]
+    inputs_of_windows = re.findall(r"- Exchange hashpartitioning\(__slice_hash.*\n(.*\n.*)", executed)
+    assert sorted("Filter" in lines for lines in inputs_of_windows) == [False, True]
+    assert (executed.count("FileScan"), executed.count("- Exchange")) == (1, 8)
+
+
+def test_late_lines_sort_nothing_to_drop_copies(spark, small_data):
+    assert "SortAggregate" not in plan_text(JOBS["late_delivery_lines"](spark, small_data))
+
+
+def test_prior_prices_store_nothing_on_the_way(spark, small_data, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    assert JOBS["order_prior_stock_price"](spark, small_data).count() > 0
+
+
+def test_after_the_keys_are_counted_a_load_shuffles_only_the_refused_rows(spark):
+    offered = materialize(spark.range(1000).selectExpr("least(id, 990) AS key", "id"), "offered")
+    plans = map(plan_text, screen_load(offered, Constraints(key=["key"])))
+    assert [plan.count("- Exchange") for plan in plans] == [0, 1]
+
+
 def test_only_the_needed_columns_are_read(spark, small_data):
     plan = plan_text(JOBS["late_delivery_orders"](spark, small_data), "formatted")
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
