@@ -47,8 +47,8 @@ def odd_rows():
         (5, " \t\n\x0b\x0c\r ", None, "blank"),
         (6, "12 + 34", "aa", "web"),
         (7, "Two words", "aa", "\U0001f600"),
-        (8, "two\tWORDS\n", "aa", "￮"),
-        (9, "İSTANBUL'S ΟΔΟΣ é a b c\x1cd\x85e \x00 漢字 <|endoftext|>x \U0001f600", "cc", "web"),
+        (8, "two\tWORDS\n", "aa", "\uffee"),
+        (9, "İSTANBUL'S ΟΔΟΣ e\u0301 a\u00a0b\u2028c\x1cd\x85e \x00 漢字 <|endoftext|>x \U0001f600", "cc", "web"),
         (-(2**63), prose("long", 30_000, "bb"), "bb", "books"),
         (2**63 - 1, "z" * 9000, "aa", None),
     ]
@@ -56,6 +56,9 @@ def odd_rows():
 
 def documents(spark, rows, clashing=False):
     """A table from rows of id and text, and optionally language and source."""
-    filled = [(*row, "aa", "web")[:4] if len(row) == 2 else (*row, "web")[:4] for row in rows]
-    table = spark.createDataFrame([(*row, row[1] and len(row[1]) or None) for row in filled], DOCUMENT_SCHEMA)
+
+    def filled(number, text, lang="aa", source="web"):
+        return number, text, lang, source, len(text) if text else None
+
+    table = spark.createDataFrame([filled(*row) for row in rows], DOCUMENT_SCHEMA)
     return table.selectExpr("*", *[f"'extra' AS `{name}`" for name in CLASHING if clashing])

@@ -62,7 +62,8 @@ def test_every_source_gets_its_target(mixed):
 def test_shards_are_full_of_full_blocks_from_several_sources(mixed):
     blocks = mixed_blocks(*mixed).collect()
     assert sorted(block.shard * RECIPE.shard_blocks + block.slot for block in blocks) == list(range(len(blocks)))
-    assert all(len({block.source for block in blocks if block.shard == shard}) > 2 for shard in range(len(blocks) // 25))
+    for shard in range(len(blocks) // RECIPE.shard_blocks):
+        assert len({block.source for block in blocks if block.shard == shard}) > 2
     short = Counter(block.source for block in blocks if sum(len(words(part.text)) for part in block.parts) != 16)
     assert max(short.values()) <= 2
 

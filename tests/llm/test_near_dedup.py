@@ -69,7 +69,8 @@ def test_components_equal_those_of_all_pairs(spark, likeness, block):
 def test_a_pair_right_at_the_similarity_is_linked_and_one_below_is_not(spark):
     lengths = [102, 87, 102, 86] * 100
     rows = [(n, " ".join(f"{n // 2}/{at}" for at in range(length))) for n, length in enumerate(lengths)]
-    assert_same_rows(drop_near_duplicates(documents(spark, rows), STRICT).selectExpr("doc_id % 4"), zip([0, 2, 3] * 100))
+    kept = drop_near_duplicates(documents(spark, rows), STRICT)
+    assert_same_rows(kept.selectExpr("doc_id % 4"), zip([0, 2, 3] * 100))
 
 
 def test_collisions_are_binomial():
@@ -106,7 +107,8 @@ def test_components_of_long_paths_and_random_graphs(spark):
     rng = random.Random(1)
     path = rng.sample(range(300), 300)
     links = [*zip(path, path[1:]), *[rng.sample(range(300, 600), 2) for _ in range(170)]]
-    found = connected_components(spark.createDataFrame([(max(ends), min(ends)) for ends in links], "node INT, root INT"))
+    downwards = [(max(ends), min(ends)) for ends in links]
+    found = connected_components(spark.createDataFrame(downwards, "node INT, root INT"))
     roots = map(min, components(600, links))
     assert_same_rows(found, [(node, root) for node, root in enumerate(roots) if node != root])
 

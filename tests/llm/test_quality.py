@@ -65,7 +65,8 @@ def test_divergent_texts_go_and_short_clean_ones_stay(spark):
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, medium_data):
-    judged = quality_verdicts(spark, medium_data).where("NOT base_failed").join(read_labels(spark, medium_data), "doc_id")
+    verdicts = quality_verdicts(spark, medium_data).where("NOT base_failed")
+    judged = verdicts.join(read_labels(spark, medium_data), "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
