@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowfold.llm.corpus import doc_id, store_numbered
 from rowfold.llm.tasks import Columns, map_batches, map_texts
-from rowfold.llm.tokenizer import ID_BYTES, load_tokenizer, share_tokenizer
+from rowfold.llm.tokenizer import ID_BYTES, Encoder, load_tokenizer, share_tokenizer
 from rowfold.plans.sizing import joined_by_shuffle
 
 SEQUENCE_TOKENS = 2048
@@ -38,11 +38,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
     end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = load_tokenizer(definition.value)
+        encoder = Encoder(load_tokenizer(definition.value))
         for chunk in chunks:
             pieces = []
             for owner, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
-                ids = tokenizer.encode(text) + end
+                ids = encoder.encode(text) + end
                 for number, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     pieces.append((owner, number, number * capacity, len(part) // ID_BYTES, part))

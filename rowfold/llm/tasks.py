@@ -15,24 +15,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowfold.llm.offsets import shuffle_partitions
+from rowfold.llm.terms import offsets_of
 from rowfold.plans.shipping import ship_package
 
 Columns = Mapping[str, Any]
 # Working arrays are some tens of times the text that they describe. A longer text is a chunk of its own size.
 CHUNK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Run ``work`` on each partition's batches; it yields arrays or lists by column name."""
+    """Run ``work`` on each partition's batches; it yields arrays or lists by column name.
+
+    Several copies of a batch lie outside the executor's heap, so a session that has not chosen a size gets a small one.
+    """
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield from pa.table(dict(columns), arrow_schema).to_batches()
+        # Workers outlive their tasks, and would otherwise keep the peak memory of every earlier one.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -87,6 +96,6 @@ def group_offsets(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nd
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        chunk_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+        chunk_numbers = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // CHUNK_BYTES
         for start, end in pairwise(np.flatnonzero(np.r_[True, np.diff(chunk_numbers) > 0, True])):
             yield batch[start:end]

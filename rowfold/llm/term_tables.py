@@ -37,6 +37,7 @@ def count_in_corpus(
     keys = StructType.fromDDL(key_schema).names
 
     def combine(tables: list[pa.Table]) -> Columns:
+        pa.default_memory_pool().release_unused()
         together = pa.concat_tables(tables, promote_options="default")
         sums = together.group_by(keys, use_threads=False).aggregate([("count", "sum")])
         return {**{key: sums[key] for key in keys}, "count": sums["count_sum"]}

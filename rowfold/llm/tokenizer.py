@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 600_000, 64
+MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 340_000, 64
 # ASCII white space and the printable Latin, Cyrillic and common punctuation characters. They are all composed
 # already, none combines with another, and their case and category are the same in every version of Unicode.
 STABLE_RANGES = ((0x09, 0x0D), (0x20, 0x7E), (0xA1, 0x17F), (0x400, 0x45F), (0x2010, 0x2027))
@@ -74,7 +74,6 @@ class TwoStepTokenizer:
         if normalizers == LOWER_CASING and settings["pre_tokenizer"].get("pretokenizers") == WORD_SPLITTING:
             self._splitter, self._speller = self._splitter[0], self._splitter[1]
             self._stable_words = _for_stable_characters(WORD_PATTERN)
-        self._remembered = _RememberedIds(self)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The stretches that no piece crosses. An added token's string is one of its own."""
@@ -90,10 +89,6 @@ class TwoStepTokenizer:
             ((pre_token, _),) = self._speller.pre_tokenize_str(pre_token)
         return [piece.id for piece in self._model.tokenize(pre_token)]
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(self._remembered.__getitem__, self.pre_tokens(text)))
-
     def _split(self, text: str) -> list[str]:
         """The library tracks every character's origin, which is slow, so it gets only the words that need it."""
         if self._stable_words is None:
@@ -110,15 +105,19 @@ class TwoStepTokenizer:
         return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(normalized)]
 
 
-class _RememberedIds(dict):
-    """The packed ids of the pre-tokens met lately; it starts afresh when full."""
+class Encoder(dict):
+    """Encodes whole texts. It remembers the ids of the pre-tokens met lately, and starts afresh when it is full."""
 
     def __init__(self, tokenizer: TwoStepTokenizer):
         super().__init__()
-        self._ids = tokenizer.ids
+        self._tokenizer = tokenizer
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit numbers."""
+        return b"".join(map(self.__getitem__, self._tokenizer.pre_tokens(text)))
 
     def __missing__(self, pre_token: str) -> bytes:
-        ids = self._ids(pre_token)
+        ids = self._tokenizer.ids(pre_token)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= MAX_REMEMBERED:
             self.clear()

@@ -9,19 +9,19 @@ from tokenizers import Tokenizer
 
 from rowfold.llm.term_tables import COMMON_BYTES_SETTING
 from rowfold.llm.token_counts import count_tokens
-from rowfold.llm.tokenizer import STABLE_RANGES, TwoStepTokenizer, tokenizer_path
+from rowfold.llm.tokenizer import STABLE_RANGES, Encoder, TwoStepTokenizer, tokenizer_path
 from rowfold.session import temporary_settings
 from tests.llm.support import odd_rows
 from tests.support import assert_same_rows
 
-TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", " ", "\n", "́", "Σ", "İ", "½", "\x1f"]
+TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", " ", "\n", "\u0301", "Σ", "İ", "½", "\x1f"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def agrees(request):
     definition = Path(tokenizer_path(request.param)).read_text(encoding="utf-8")
-    own, library = TwoStepTokenizer(definition), Tokenizer.from_str(definition)
-    return lambda text: list(memoryview(own.encode(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids
+    own, library = Encoder(TwoStepTokenizer(definition)).encode, Tokenizer.from_str(definition).encode
+    return lambda text: list(memoryview(own(text)).cast("I")) == library(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=500, deadline=None, database=None)
