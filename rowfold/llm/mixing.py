@@ -227,8 +227,10 @@ def _slots(counts: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _with_documents(uses: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the whole input row as ``doc``. Dropping copies and joining share one shuffle of the texts."""
-    different = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("doc")).dropDuplicates(["key"])
-    return uses.withColumn("key", F.struct(*IDENTITY)).join(joined_by_shuffle(different), "key")
+    never_null = {"id_key": F.zeroifnull("doc_id"), "source_key": F.xxhash64(F.isnull("doc_id"), "source")}
+    key = ["text_hash", *never_null]
+    keyed = docs.select(*_identity(), F.struct("*").alias("doc")).withColumns(never_null).select(*key, "doc")
+    return uses.withColumns(never_null).join(joined_by_shuffle(keyed.dropDuplicates(key)), key)
 
 
 def _excerpts(text: Column, parts: Column) -> Column:
