@@ -168,7 +168,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
 def _block_contents(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """One row for each block that a document reaches into."""
     place, words = uniform(F.lit(recipe.seed), "doc_id", "text_hash"), recipe.block_words
-    laid = with_offsets(sizes.where("size > 0"), "begin", ["source"], F.col("size"), place, ["doc_id", "text_hash"])
+    laid = with_offsets(sizes.where("size > 0"), "begin", ["source"], F.col("size"), place, [*IDENTITY, "__row"])
     blocks = F.explode(F.expr(f"sequence(begin div {words}, (begin + size - 1) div {words})"))
     block_begin = F.col("block") * words
     first, end = F.greatest("begin", block_begin), F.least(F.col("begin") + F.col("size"), block_begin + words)
