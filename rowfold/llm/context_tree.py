@@ -4,8 +4,8 @@ A byte is coded as eight binary decisions. Each decision has a tree over the byt
 a Krichevsky-Trofimov estimate. A node's weighted probability is half its own estimate and half the product of its
 children's, so a prediction mixes all depths by how well each has explained the training text.
 
-The corpus is reduced to counts of grams, a context with the byte that follows it. The subtrees under the last two
-bytes of a context are weighted side by side; only the two levels above them, at most 65,535 nodes, are gathered.
+The corpus is reduced to counts of grams, a context with the byte that follows it. The subtrees of each decision and
+last two bytes are weighted side by side; only the two levels above them, at most 65,535 nodes, are gathered.
 """
 
 from __future__ import annotations
@@ -72,29 +72,35 @@ def weigh_grams(grams: DataFrame, depth: int) -> DataFrame:
 
     A gram holds ``depth`` + 1 bytes as a little-endian number, so the most recent bytes are the highest.
     """
-    recent_bytes = F.shiftright("gram", 8 * (depth - SPLIT_DEPTH)).bitwiseAND((1 << 8 * SPLIT_DEPTH) - 1)
-    subtrees = grams.withColumn("subtree", recent_bytes)
+    context, symbol = f"gram % {1 << 8 * depth}", f"shiftright(gram, {8 * depth})"
+    decided = f"shiftright({symbol} + 256, later_bits + 1)"
+    subtrees = grams.selectExpr("*", "explode(sequence(0, 7)) AS later_bits").selectExpr(
+        "gram",
+        "count",
+        f"getbit({symbol}, later_bits) AS bit",
+        f"256 * ({context}) + {decided} AS leaf",
+        f"256 * shiftright({context}, {8 * (depth - SPLIT_DEPTH)}) + {decided} AS subtree",
+    )
 
-    def report(table: pa.Table) -> Columns:
-        tops = [nodes.parents()[0] for nodes, *_ in _climb_subtrees(table, depth)]
-        return {name: np.concatenate([getattr(top, name) for top in tops]) for name in ("keys", *NODE_SUMS)}
+    def report(decisions: pa.Table) -> Columns:
+        parents, _ = _climb_subtrees(decisions, depth)[0].parents()
+        return {name: getattr(parents, name) for name in ("keys", *NODE_SUMS)}
 
     reports = map_groups(subtrees, ["subtree"], report, "keys BIGINT, zeros DOUBLE, ones DOUBLE, log_split DOUBLE")
     sums = reports.groupBy("keys").sum(*NODE_SUMS).toArrow().sort_by("keys")
     first_level = _Nodes(*(column.to_numpy() for column in sums.columns))
     top_levels = grams.sparkSession.sparkContext.broadcast([first_level, first_level.parents()[0]])
 
-    def predict(table: pa.Table) -> Columns:
-        score = np.zeros(len(table))
-        for nodes, places, bits, chances in _climb_subtrees(table, depth):
-            keys = nodes.keys[places]
-            for level in top_levels.value:
-                keys = _parent_keys(keys)
-                chances = level.mix(np.searchsorted(level.keys, keys), bits, chances)
-            score += np.log10(chances)
-        return {"gram": table["gram"], "count": table["count"], "score": score}
+    def predict(decisions: pa.Table) -> Columns:
+        nodes, places, chances = _climb_subtrees(decisions, depth)
+        keys = nodes.keys[places]
+        for level in top_levels.value:
+            keys = _parent_keys(keys)
+            chances = level.mix(np.searchsorted(level.keys, keys), decisions["bit"].to_numpy(), chances)
+        return {"gram": decisions["gram"], "count": decisions["count"], "chance": chances}
 
-    return map_groups(subtrees, ["subtree"], predict, "gram BIGINT, count BIGINT, score DOUBLE")
+    predicted = map_groups(subtrees, ["subtree"], predict, "gram BIGINT, count BIGINT, chance DOUBLE")
+    return predicted.groupBy("gram", "count").agg(F.sum(F.log10("chance")).alias("score"))
 
 
 class _Nodes:
@@ -124,20 +130,17 @@ class _Nodes:
         return share * self.estimate(places, bits) + (1 - share) * from_below
 
 
-def _climb_subtrees(table: pa.Table, depth: int) -> Iterator[tuple[_Nodes, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight decisions: the nodes at SPLIT_DEPTH, and each gram's node, bit and chance there."""
-    grams, counts = table["gram"].to_numpy(), table["count"].to_numpy()
-    symbols, contexts = np.divmod(grams, 1 << 8 * depth)
-    for undecided in range(8, 0, -1):
-        bits = symbols >> (undecided - 1) & 1
-        keys, places = np.unique(contexts << 8 | (symbols | 256) >> undecided, return_inverse=True)
-        nodes = _Nodes(keys, np.bincount(places, counts * (1 - bits)), np.bincount(places, counts * bits))
-        chances = nodes.estimate(places, bits)
-        for _ in range(depth - SPLIT_DEPTH):
-            nodes, parent_places = nodes.parents()
-            places = parent_places[places]
-            chances = nodes.mix(places, bits, chances)
-        yield nodes, places, bits, chances
+def _climb_subtrees(decisions: pa.Table, depth: int) -> tuple[_Nodes, np.ndarray, np.ndarray]:
+    """The nodes at SPLIT_DEPTH, and each decision's node and the chance of its bit there."""
+    bits, counts = decisions["bit"].to_numpy(), decisions["count"].to_numpy()
+    keys, places = np.unique(decisions["leaf"].to_numpy(), return_inverse=True)
+    nodes = _Nodes(keys, np.bincount(places, counts * (1 - bits)), np.bincount(places, counts * bits))
+    chances = nodes.estimate(places, bits)
+    for _ in range(depth - SPLIT_DEPTH):
+        nodes, parent_places = nodes.parents()
+        places = parent_places[places]
+        chances = nodes.mix(places, bits, chances)
+    return nodes, places, chances
 
 
 def _parent_keys(keys: np.ndarray) -> np.ndarray:
