@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.functions.dates import parse_typed_date
-from rowfold.operators.joins import look_up
+from rowfold.functions.predicates import all_present
 from rowfold.operators.mutations import update_where
 from rowfold.operators.statistics import column_statistics
 from rowfold.sources.files import Folder
@@ -113,8 +113,10 @@ class ScriptRunner:
                 name = identifier(parts.pop("name"))
                 if not re.fullmatch(r"\w+", name):
                     raise ValueError(f"{name} is not a plain name")
-                if self._table(name).exists() if pattern in view_changes else name in self._views.definitions:
-                    raise ValueError(f"{name} is a {'table' if pattern in view_changes else 'view'}")
+                if pattern in view_changes and self._table(name).exists():
+                    raise ValueError(f"{name} is a table")
+                if pattern in table_changes and name in self._views.definitions:
+                    raise ValueError(f"{name} is a view")
                 change(name, **parts)
                 self._open_table(name)
                 return None
@@ -171,17 +173,15 @@ class ScriptRunner:
         table = self._stored(name)
         (table.overwrite if overwrite else table.insert)(_with_dates_parsed(rows, types), columns=list(types))
 
-    def _update(self, name: str, ctes: str, alias: str, assignments: str, condition: str) -> None:
-        self._assign(name, ctes, f"`{name}` {alias}", assignments, condition or "true")
-
-    def _assign(self, name: str, ctes: str, source: str, assignments: str, condition: str) -> None:
-        values = dict(_assigned_values(assignments))
+    def _update(self, name: str, ctes: str, alias: str, assignments: str, condition: str, join: str = "") -> None:
+        values, condition = dict(_assigned_values(assignments)), condition or "true"
         types = {f"__new_{column}": kind for column, kind in self._column_types(name, list(values)).items()}
         computed = ", ".join(f"if({condition}, {value}, NULL) AS `__new_{column}`" for column, value in values.items())
-        rows = self._query(f"{ctes} SELECT *, ({condition}) AS __matched, {computed} FROM {source}")
+        selected = f"{_last_name(alias or name)}.*, ({condition}) AS __matched, {computed}"
+        rows = self._query(f"{ctes} SELECT {selected} FROM `{name}` {alias} {join}")
         new_values = {column: F.col(f"__new_{column}") for column in values}
         updated = update_where(_with_dates_parsed(rows, types), F.col("__matched"), new_values)
-        self._replace(name, updated.select(*self.session.table(name).columns))
+        self._replace(name, updated.drop("__matched", *types))
 
     def _delete(self, name: str, ctes: str, alias: str, condition: str) -> None:
         remaining = f"{ctes} SELECT * FROM `{name}` {alias} WHERE ({condition or 'true'}) IS NOT TRUE"
@@ -189,20 +189,20 @@ class ScriptRunner:
 
     def _merge(self, name: str, alias: str, source: str, on: str, assignments: str) -> None:
         """The source shrinks to one row per key before the join, in which a hot key of the target can be split."""
-        target, offered = self.session.table(name), self._query(f"SELECT * FROM {source}")
-        own_name, source_name = (identifier(re.findall(r"\w+", text)[-1]) for text in (alias or name, source))
-        keys = {}
+        own_name, source_name, keys = _last_name(alias or name), _last_name(source), []
         for equality in split(re.sub(r"[()`]", " ", on), r"\bAND\b"):
             sides = re.fullmatch(r"(\w+)\s*\.\s*(\w+)\s*=\s*(\w+)\s*\.\s*(\w+)", equality.lower())
             columns = {sides[1]: sides[2], sides[3]: sides[4]} if sides else {}
             if columns.keys() != {own_name, source_name}:
                 raise ValueError(f"MERGE needs conditions like {own_name}.key = {source_name}.key, not {equality}")
-            keys[columns[own_name]] = columns[source_name]
-        # As a struct under its own name, the source row answers to both its qualified and its bare column names.
-        matched = look_up(target, offered.select("*", F.struct("*").alias("__row")), keys, {source_name: "__row"})
-        bare = [f"{source_name}.`{column}`" for column in offered.columns if column.lower() not in target.columns]
-        matched.select("*", *bare).createOrReplaceTempView("__merging")
-        self._assign(name, "", f"__merging {own_name}", assignments, f"{source_name} IS NOT NULL")
+            keys.append((columns[own_name], columns[source_name]))
+        offered, source_key = self._query(f"SELECT * FROM {source}"), [theirs for _, theirs in keys]
+        per_key = offered.where(all_present(source_key)).groupBy(*source_key)
+        one_row = per_key.agg(F.first(F.struct(*offered.columns)).alias("__row"), F.count("*").alias("__matches"))
+        one_row.select("__row.*", "__matches").createOrReplaceTempView("__merging")
+        same_key = " AND ".join(f"{own_name}.{own} = {source_name}.{theirs}" for own, theirs in keys)
+        is_matched = "if(__matches > 1, raise_error('More than one row of the source matches'), __matches = 1)"
+        self._update(name, "", alias, assignments, is_matched, f"LEFT JOIN __merging {source_name} ON {same_key}")
 
     def _stored(self, name: str) -> StoredTable:
         """The stored table, which an input table first has to become."""
@@ -269,6 +269,11 @@ def _batches(script: Iterator[str]) -> Iterator[list[str]]:
     yield from filter(None, [batch])
 
 
+def _last_name(relation: str) -> str:
+    """The name that a table or subquery goes by, which is its alias if it has one."""
+    return re.findall(r"\w+", relation.lower())[-1]
+
+
 def _with_typed_values(select: str, types: Iterable[str]) -> str:
     """Cast each value of a VALUES list, since Spark wants one type down a column. Dates stay text for now."""
     literal = match(r"VALUES\b(?P<rows>.*)", select)
