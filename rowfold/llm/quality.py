@@ -99,15 +99,16 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """Count the histograms of every ``lang`` over the whole table. Only the common words leave the cluster."""
     rows = docs.select(F.col("lang").cast("string"), "text")
     counts = count_in_corpus(rows, partial(_tally, rules=rules), "lang STRING, word STRING, class INT")
-    place = F.row_number().over(Window.partitionBy("lang", "class").orderBy(F.desc("count"), "word"))
-    bins = counts.withColumn("place", place).where(F.col("place") <= rules.common_words)
-    in_order = F.sort_array(F.collect_list(F.struct("class", "place", "word", "count")))
+    # The classes come first. Each task passes on only its own best rows of a language.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.asc_nulls_last("class"), F.desc("count"), "word"))
+    bins = counts.withColumn("place", place).where(F.col("place") <= len(CLASSES) + rules.common_words)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "count")))
     languages = bins.groupBy("lang").agg(in_order).take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it does not hold languages")
     references = []
     for lang, own in sorted(languages, key=lambda row: (row[0] is None, row[0])):
-        words, classes = own[: -len(CLASSES)], np.array([row["count"] for row in own[-len(CLASSES) :]])
+        words, classes = own[len(CLASSES) :], np.array([row["count"] for row in own[: len(CLASSES)]])
         if classes[WORD_GAP] >= max(rules.min_reference_words, 1):
             common = [row["count"] for row in words]
             word_shares = np.r_[common, classes[WORD_GAP] - sum(common)] / classes[WORD_GAP]
