@@ -19,7 +19,7 @@ MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 340_000, 64
 # ASCII white space and the printable Latin, Cyrillic and common punctuation characters. They are all composed
 # already, none combines with another, and their case and category are the same in every version of Unicode.
 STABLE_RANGES = ((0x09, 0x0D), (0x20, 0x7E), (0xA1, 0x17F), (0x400, 0x45F), (0x2010, 0x2027))
-UNSTABLE = re.compile("[^" + "".join(f"{chr(low)}-{chr(high)}" for low, high in STABLE_RANGES) + "]")
+STABLE = re.compile("[" + "".join(f"{chr(low)}-{chr(high)}" for low, high in STABLE_RANGES) + "]*+")
 SPACES = re.compile(r"\s+", re.ASCII)
 # The normalizer and the split pattern of lower-case vocabularies that mark the ends of words.
 LOWER_CASING = [
@@ -93,11 +93,11 @@ class TwoStepTokenizer:
         """The library tracks every character's origin, which is slow, so it gets only the words that need it."""
         if self._stable_words is None:
             return self._split_by_library(text)
-        if not UNSTABLE.search(text):
+        if STABLE.fullmatch(text):
             return self._stable_words.findall(text.lower())
         found = []
         for word in SPACES.split(text):
-            found += self._split_by_library(word) if UNSTABLE.search(word) else self._stable_words.findall(word.lower())
+            found += self._stable_words.findall(word.lower()) if STABLE.fullmatch(word) else self._split_by_library(word)
         return found
 
     def _split_by_library(self, text: str) -> list[str]:
@@ -127,8 +127,9 @@ class Encoder(dict):
 
 
 def _for_stable_characters(pattern: str) -> re.Pattern:
+    """Each match also passes over the white space after it, which saves a failed attempt there."""
     stable = [chr(point) for low, high in STABLE_RANGES for point in range(low, high + 1)]
     for category in "LN":
         members = "".join(character for character in stable if unicodedata.category(character)[0] == category)
         pattern = pattern.replace(rf"\p{{{category}}}", members)
-    return re.compile(pattern, re.ASCII)
+    return re.compile(rf"({pattern})\s*+", re.ASCII)
