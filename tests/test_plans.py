@@ -93,7 +93,7 @@ def test_filters_reach_the_scan(spark, small_data, name, pushed):
         ("stock_trend_streaks", 1, 1),
         ("address_books_except", 2, 1),
         ("late_delivery_orders", 2, 2),
-        ("shop_item_group_grid", 4, 8),
+        ("shop_item_group_grid", 4, 9),
         ("order_prior_stock_price", 5, 9),
     ],
 )
