@@ -68,7 +68,9 @@ class ScriptRunner:
         self.parameters = dict(parameters or {})
         self.session = spark.newSession()
         for name, value in spark.conf.getAll.items() - self.session.conf.getAll.items():
-            self.session.conf.set(name, value)
+            # Joining a running session can leave it with settings of the application, which no session may set.
+            with suppress(AnalysisException):
+                self.session.conf.set(name, value)
         self._views = StoredViews(spark, database_dir)
         self._unopened = {name: partial(self._open_table, name) for name in Folder(spark, database_dir).names()}
         self._unopened |= {name: partial(self._open_view, name) for name in self._views.definitions}
