@@ -50,6 +50,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name} was written by someone else")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry that the caller has made itself, with all that it holds."""
+        self._files.delete(self._path(self._root, name), True)
+
     def new_temporary_child(self, label: str) -> str:
         """Create a subfolder with a new name, to be removed when the application ends."""
         name = f"{label}-{uuid.uuid4().hex}"

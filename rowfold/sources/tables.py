@@ -7,7 +7,7 @@ named in a small version file. A job that stops at any point leaves the old stat
     <location>/versions/000000000002.json    the schema and the folders of the current state
     <location>/data/<id>/part-*.parquet
 
-Nothing is ever deleted, so a DataFrame that was read earlier stays valid. A table has one writer at a time.
+Only ``reclaim`` deletes, so a DataFrame that was read earlier stays valid. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -64,6 +64,8 @@ class StoredTable:
         self.location = location.rstrip("/")
         self._versions = Folder(spark, f"{self.location}/versions")
         self._last_seen = TableState()
+        # The folders that this object has written, each with the last version known to need it.
+        self._written: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self._latest().schema is not None
@@ -99,6 +101,20 @@ class StoredTable:
         written = [f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names()]
         return [f"{self.location}/{folder}" for folder in written if folder not in {*state.folders, *state.upserts}]
 
+    def reclaim(self, kept_states: int) -> None:
+        """Remove the folders that this object wrote and that none of the newest ``kept_states`` states uses.
+
+        Folders from other runs are left alone; ``unused_folders`` lists them.
+        """
+        if kept_states < 1:
+            raise ValueError("The current state must be kept")
+        state = self._latest()
+        self._note_use(state)
+        for folder, version in list(self._written.items()):
+            if version <= state.version - kept_states:
+                Folder(self.spark, self.location).remove(folder)
+                del self._written[folder]
+
     def create(
         self,
         schema: StructType | str,
@@ -198,8 +214,12 @@ class StoredTable:
         folder = f"data/{uuid.uuid4().hex}"
         typed = _conform(rows, StructType.fromJson(state.schema), columns)
         typed.write.parquet(f"{self.location}/{folder}", partitionBy=list(state.partition_by) or None)
+        self._written[folder] = state.version
         return folder
 
+    def _note_use(self, state: TableState) -> None:
+        self._written |= dict.fromkeys(self._written.keys() & {*state.folders, *state.upserts}, state.version)
+
     def _scan(self, state: TableState, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         reader = self.spark.read.schema(schema)
@@ -227,6 +247,7 @@ class StoredTable:
     def _publish(self, state: TableState, properties: Mapping[str, Any] | None = None) -> StoredTable:
         state = replace(state, version=state.version + 1, properties={**state.properties, **(properties or {})})
         self._versions.publish_text(_version_file(state.version), json.dumps(asdict(state)))
+        self._note_use(self._last_seen)
         self._last_seen = state
         return self
 
@@ -247,6 +268,8 @@ class StoredTable:
         if version != self._last_seen.version:
             stored = json.loads(self._versions.read_text(_version_file(version)))
             self._last_seen = TableState(**{**stored, "constraints": Constraints(**stored["constraints"])})
+            # Another object has written, and the states in between may have used any folder.
+            self._written = dict.fromkeys(self._written, version - 1)
         return self._last_seen
 
 

@@ -35,11 +35,14 @@ class Sink:
             takes all files that have arrived and then ends, which suits a scheduler.
         partitions: the stream's shuffle partitions instead of the session's. Spark does not adapt them
             in a stream, and keeps those of the first start for good if the stream has state.
+        kept_states: how many of the table's newest states stay readable. The stream removes the older ones that
+            it wrote since it was started, so a reader has to finish within that many batches.
     """
 
     location: str
     every: str | None = None
     partitions: int | None = None
+    kept_states: int = 60
 
     def open_table(
         self, spark: SparkSession, schema: StructType | str, key: list[str], rows: DataFrame | None = None
@@ -62,6 +65,7 @@ class Sink:
         def write_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id > table.properties["last_batch"]:
                 write(batch, properties={"last_batch": batch_id})
+                table.reclaim(self.kept_states)
             else:
                 # The table has this batch already, but the stream's own state still has to pass through it.
                 batch.write.format("noop").mode("append").save()

@@ -147,3 +147,11 @@ def test_a_stream_with_an_interval_keeps_running(site):
     finally:
         stream.stop()
     assert_same_rows(site.finish(stream).select("order_id"), [first[:1], second[:1]])
+
+
+def test_a_stream_that_rewrites_its_table_leaves_no_pile_of_copies(site):
+    for day in (1, 2, 3):
+        site.deliver("stocks", [("A", date(2013, 1, day), 10 * day, None, datetime(2013, 1, day))])
+    latest = site.finish(maintain_latest_trends(site.feed("stocks"), replace(site.sink, kept_states=1)))
+    assert_same_rows(latest.select("price", "previous_price"), [(30, 20)])
+    assert StoredTable(site.spark, site.sink.location).unused_folders() == []

@@ -105,3 +105,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_reclaiming_spares_the_newest_states_and_the_folders_of_other_runs(table):
+    first, writer, states = table.read(), reopened(table), []
+    for _ in range(4):
+        states.append(writer.overwrite(writer.read().withColumn("id", F.col("id") + 10)).read())
+    writer.reclaim(kept_states=2)
+    assert len(list(Path(table.location, "data").iterdir())) == 3
+    assert [rows.agg(F.min("id")).first()[0] for rows in (first, *states[-2:])] == [1, 31, 41]
+    with pytest.raises(ValueError, match="must be kept"):
+        writer.reclaim(kept_states=0)
+
+
+def test_reclaiming_spares_a_folder_that_the_states_of_a_later_writer_use(table):
+    appended = reopened(table).insert_values([(3, "c")]).read()
+    reopened(table).truncate()
+    table.reclaim(kept_states=2)
+    assert_same_rows(appended, [*FIRST_ROWS, (3, "c")])
+    table.reclaim(kept_states=1)
+    assert len(table.unused_folders()) == 1
