@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 from functools import reduce
 
@@ -13,9 +14,10 @@ from rowfold.operators.constraints import Constraints
 from rowfold.operators.ranking import IdSequence, with_sequence_ids
 from rowfold.operators.series import Series
 from rowfold.operators.trends import SIGNS
+from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import output_location
 from rowfold.sources.datasets import read_once, read_table
-from rowfold.sources.layout import AccessPaths, store_clustered
+from rowfold.sources.layout import AccessPaths, register_bucketed, store_clustered
 from rowfold.sources.tables import StoredTable, store
 
 ORDER_MART_SCHEMA = "order_id BIGINT, receive_date DATE"
@@ -116,6 +118,33 @@ ORDER_ACCESS_PATHS_SQL = """
 """
 
 
+def order_delivery_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the orders and their first and last deliveries in matching buckets, and join the two without a shuffle.
+
+    Both tables have one row per order, so the buckets are even however many lines an order has. An order without
+    lines has null dates. There is a bucket for each shuffle partition unless ``buckets`` is given. Spark keeps the
+    bucketing in its catalog, where each run enters its two tables under new names.
+    """
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def bucketed(rows: DataFrame, name: str) -> DataFrame:
+        location = output_location(spark, out_dir, name)
+        return register_bucketed(rows, f"{name}_{uuid.uuid4().hex}", location, ["order_id"], count)
+
+    orders = bucketed(read_once(spark, data_dir, "order_heads", "shop_id", "receive_date"), "orders_by_id")
+    ends = F.min("delivery_date").alias("first_delivery"), F.max("delivery_date").alias("last_delivery")
+    windows = bucketed(read_table(spark, data_dir, "order_receipts").groupBy("order_id").agg(*ends), "deliveries_by_id")
+    return orders.join(joined_by_shuffle(windows), "order_id", "left")
+
+
+ORDER_DELIVERY_WINDOWS_SQL = """
+    SELECT order_id, shop_id, receive_date, min(delivery_date) AS first_delivery, max(delivery_date) AS last_delivery
+    FROM order_heads LEFT JOIN order_receipts USING (order_id) GROUP BY ALL
+"""
+
+
 def sequence_id_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the order lines with ids drawn, in key order, from a sequence that starts again after 100,000."""
     key, details = ["order_id", "order_receipt_id"], ["item_group", "delivery_date"]

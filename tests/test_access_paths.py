@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from rowfold.jobs.order_tables import order_delivery_windows
 from rowfold.plans.explain import plan_text
 from rowfold.session import temporary_settings
 from rowfold.sources.layout import AccessPaths
@@ -39,3 +40,9 @@ def test_a_read_through_a_path_can_skip_most_files(spark, tmp_path):
     ranges = [file.row_group(0).column(0).statistics for file in files]
     assert len(ranges) == 8 and sum(held.min <= 3 <= held.max for held in ranges) <= 2
     assert "EqualTo(last_digit,3)" in plan_text(paths.read("digit").where("last_digit = 3"), "formatted")
+
+
+def test_bucketed_orders_join_without_a_shuffle_and_a_lookup_reads_one_bucket_of_each(spark, small_data):
+    windows = order_delivery_windows(spark, small_data, buckets=4)
+    assert "Exchange" not in plan_text(windows)
+    assert plan_text(windows.where("order_id = 7")).count("SelectedBucketsCount: 1 out of 4") == 2
