@@ -32,6 +32,8 @@ PRIOR_TEXTS = 2.0
 STEPS, BATCH_TEXTS = 400, 32
 LEARNING_RATE, EMBEDDING_RATE, WEIGHT_DECAY = 0.02, 0.3, 1e-3
 MOMENTUM, VARIANCE_MOMENTUM = 0.9, 0.99
+# BLAS shares a larger product among threads, which on a busy machine spend their time waiting for each other.
+WINDOWS_PER_PRODUCT = 384
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,20 @@ class TextCnn:
         _, windows, bounds = windows_of(vectors.take(words.codes, axis=0), words.lengths)
         return self.classify(self.pool(windows, bounds)[0])
 
+    def respond(self, windows: np.ndarray) -> np.ndarray:
+        """Every filter's response to every window."""
+        responses = np.empty((len(self.filters), len(windows)), windows.dtype)
+        for start in range(0, len(windows), WINDOWS_PER_PRODUCT):
+            part = slice(start, start + WINDOWS_PER_PRODUCT)
+            np.matmul(self.filters, windows[part].T, out=responses[:, part])
+        return responses
+
     def pool(self, windows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By text, rank and filter: the greatest responses, rectified, and the windows that gave them."""
-        responses, each_filter = self.filters @ windows.T, np.arange(len(self.filters))
+        each_filter = np.arange(len(self.filters))
         pooled, best = (np.empty((len(bounds), POOLED, len(self.filters)), kind) for kind in (float, int))
         for text, (start, end) in enumerate(bounds):
-            own = np.ascontiguousarray(responses[:, start:end])
+            own = self.respond(windows[start:end])
             for rank in range(POOLED):
                 found = own.argmax(axis=1)
                 pooled[text, rank], best[text, rank] = own[each_filter, found], start + found
@@ -94,7 +104,7 @@ def fit_text_cnn(texts: Sequence[str], labels: Sequence[int], positive_share: fl
         pace = 1 - step / STEPS
         optimizer.step([to_filters * in_width, *to_others], LEARNING_RATE * pace)
         moved = np.flatnonzero(to_vectors[:, 0])
-        np.subtract.at(embeddings, rows[moved], EMBEDDING_RATE * pace * to_vectors[moved, None])
+        _add_to_rows(embeddings, rows[moved], -EMBEDDING_RATE * pace * to_vectors[moved, None])
         embeddings[0] = 0
 
     embeddings[:, :STATIC_CHANNELS] = 0
@@ -115,7 +125,7 @@ def gradients(
     to_features = np.multiply.outer(to_logits, model.output) * (features > 0)
     to_padded = np.zeros((len(windows) + WINDOW, CHANNELS))
     to_windows = to_features[..., None, None] * model.filters.reshape(-1, WINDOW, CHANNELS)
-    np.add.at(to_padded, best[..., None] + np.arange(WINDOW), to_windows)
+    _add_to_rows(to_padded, best[..., None] + np.arange(WINDOW), to_windows)
     return to_padded[places], [
         np.einsum("trf,trfc->fc", to_features, windows[best]) + WEIGHT_DECAY * model.filters,
         to_features.sum(axis=(0, 1)),
@@ -161,6 +171,12 @@ def _embed(embeddings: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sum(embeddings.take(column, axis=0) for column in rows.T)
 
 
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add in place to rows that may repeat. NumPy does this quickly only for flat arrays of one type."""
+    cells = rows[..., None] * CHANNELS + np.arange(CHANNELS)
+    np.add.at(table.reshape(-1), cells.ravel(), np.broadcast_to(values.astype(table.dtype), cells.shape).ravel())
+
+
 def _rows_of(wanted: np.ndarray, hashes: pd.Index) -> np.ndarray:
     return hashes.get_indexer(wanted.ravel()).reshape(wanted.shape) + 1
 
