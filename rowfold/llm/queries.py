@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from rowfold.llm.context_tree import score_documents
 from rowfold.llm.corpus import in_fold, read_documents, read_labels
 from rowfold.llm.exact_dedup import find_exact_duplicates
+from rowfold.llm.infilling import Infilling, fill_in_middle
 from rowfold.llm.language_id import identify_languages
+from rowfold.llm.manifest import build_manifest
 from rowfold.llm.mixing import Recipe, mix_sources
 from rowfold.llm.near_dedup import Likeness, find_near_duplicates
 from rowfold.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
 from rowfold.llm.quality import assess_quality
+from rowfold.llm.sentence_pieces import encode_documents
 from rowfold.llm.sharding import ShardTree, assign_shards
 from rowfold.llm.token_counts import count_tokens
-from rowfold.llm.tokenizer import tokenizer_path
+from rowfold.llm.tokenizer import ID_BYTES, tokenizer_path
 from rowfold.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
 
 STANDARD_RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -122,3 +125,49 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> Da
     sharded = assign_shards(read_documents(spark, data_dir).select("doc_id", size, checksum), tree, ["text_crc32"])
     grown = tree.grown().shard_of(F.col("doc_id")).alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
+
+
+def sentence_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    model_file = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
+    return encode_documents(read_documents(spark, data_dir), model_file, decode=True).select(
+        "doc_id",
+        F.expr(f"octet_length(ids) div {ID_BYTES}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut to fill in its middle, with digests of the result and of the text rebuilt from it."""
+    infilling = Infilling(unit="character", percent=90, suffix_first_percent=20, seed=1)
+    restored = infilling.restored(F.col("text"), F.col("form"))
+    digests = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(restored, 256)}
+    return fill_in_middle(read_documents(spark, data_dir), infilling).withColumns(digests).drop("text")
+
+
+INFILLING_DIGESTS_SQL = """
+    WITH drawn AS (
+        SELECT doc_id, ifnull(text, '') AS whole, length(whole) AS n,
+               [('0x' || sha256(concat('1:', doc_id))[8 * k + 1:8 * k + 8])::BIGINT FOR k IN range(4)] AS h
+        FROM documents),
+    cut AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+               left(whole, a) AS head, substring(whole, a + 1, b - a) AS middle, substring(whole, b + 1) AS tail,
+               CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                    WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn)
+    SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+           sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                            WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                            ELSE whole END) AS output_sha256,
+           sha256(whole) AS restored_sha256
+    FROM cut
+"""
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Check each row of a ``copy`` of ``docs`` against their manifest. A digest stands for each proof."""
+    audit = build_manifest(docs).verify(copy)
+    proof = F.sha2(F.array_join("proof.sibling", ""), 256).alias("proof_sha256")
+    return audit.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
