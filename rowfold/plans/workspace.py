@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfold.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FOLDERS_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +41,16 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     value of ``partition_by`` reads only that value's folder.
     """
     spark = rows.sparkSession
-    location = Folder(spark, shared_folder(spark)).new_temporary_child(label) + "/rows"
-    rows.write.parquet(location, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = Folder(spark, shared_folder(spark)).new_temporary_child(label)
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS_MADE[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Anything else is an error."""
+    for table in tables:
+        if table not in _FOLDERS_MADE:
+            raise ValueError("Only a table that materialize has returned can be released, and only once")
+        Folder(table.sparkSession, _FOLDERS_MADE.pop(table)).remove("rows")
