@@ -2,11 +2,12 @@
 
 The model is fitted by stochastic gradient descent on short stretches of a bounded sample, so that it also knows
 short texts. Its probabilities are scaled on held-back texts, and the score below which a prediction is rejected is
-calibrated on every labelled row.
+calibrated on every labelled text that the descent has not seen.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -32,26 +33,38 @@ STEPS_PER_TEXT, STEP_RANGE = 100, (4000, 40_000)
 EMBEDDING_RATE, OUTPUT_RATE = 8.0, 0.02
 HELD_BACK_EVERY = 8
 SCORE_BINS = 100
-PREDICTION_SCHEMA = "lang_pred STRING, score DOUBLE, familiarity DOUBLE"
+# So many wrong predictions too many may be wrong labels, and justify no threshold yet.
+FORGIVEN_ERRORS = 2
+PREDICTION_SCHEMA = "lang_pred STRING, score DOUBLE, familiarity DOUBLE, has_letter BOOLEAN"
+
+
+class NothingLearned(UserWarning):
+    """There are texts to judge, but no labelled text. A warnings filter can make this an error."""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A text's logits are its mean embedding times ``output``, plus ``bias``. Unseen buckets embed as zero."""
+    """A text's logits are its mean embedding times ``output``, plus ``bias``. Unseen buckets embed as zero.
+
+    Attributes:
+        fitted: the hashes of the texts that the weights were learned from.
+    """
 
     languages: Sequence[str]
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    fitted: Sequence[int] = ()
 
     def predict(self, texts: pa.Array) -> Columns:
         """The likeliest language, its probability, and the share of the text's subwords that training has seen."""
         means, familiarity, has_letter = self.embed(texts)
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "familiarity": familiarity}
-        chances = _softmax(np.einsum("td,dl->tl", means, self.output) + self.bias)
-        names = np.where(has_letter, np.array(self.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
-        return {"lang_pred": names, "score": chances.max(axis=1) * has_letter, "familiarity": familiarity}
+        names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        if self.languages:
+            chances = _softmax(np.einsum("td,dl->tl", means, self.output) + self.bias)
+            names = np.where(has_letter, np.array(self.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
+            scores = chances.max(axis=1) * has_letter
+        return {"lang_pred": names, "score": scores, "familiarity": familiarity, "has_letter": has_letter}
 
     def embed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's mean over all its subwords, the share of them that is known, and whether it has a letter."""
@@ -74,6 +87,7 @@ class LanguageModel:
 def identify_languages(
     docs: DataFrame,
     learn_from: Column | None = None,
+    examples: DataFrame | None = None,
     limit: SampleLimit = SampleLimit(),
     min_precision: float = 0.5,
     min_familiarity: float = 0.5,
@@ -81,22 +95,38 @@ def identify_languages(
     """Each row's doc_id, lang_pred, score, familiarity, rejected and text_hash. Only the text decides.
 
     The model learns from the rows with a ``lang`` for which ``learn_from`` is true; by default, from all with one.
-    A text without a letter, such as a null or empty one, is "und" with score 0, and is rejected; so is every text if
-    there is nothing to learn from. Long texts count whole, equal texts get equal results, and tied languages go by
-    name. Other columns are ignored, and an empty table gives an empty result.
+    A text without a letter, such as a null or empty one, is "und" with score 0, and is rejected. If there is nothing
+    to learn from, the other texts are "und" too, but none of them is rejected, and ``NothingLearned`` is warned of.
+    Long texts count whole, equal texts get equal results, and tied languages go by name. A language is learned however
+    often its texts repeat. Other columns are ignored, and an empty table gives an empty result.
 
     Args:
+        examples: a table of ``text`` and ``lang`` to learn from instead of ``docs``, which then need no ``lang``.
         limit: the bound on the sample that the model is fitted on.
-        min_precision: reject the scores at which predictions on the labelled rows are right less often than this.
+        min_precision: reject the scores at which predictions on unseen labelled texts are right less often than this.
         min_familiarity: reject texts with a smaller share of known subwords, as those in an unknown script have.
     """
+    spark, training = docs.sparkSession, docs if examples is None else examples
     label = F.when(F.lit(True) if learn_from is None else learn_from, F.col("lang").cast("string")).alias("label")
-    model = fit_language_model(collect_sample(docs.select(label, "text"), limit))
-    shared, rows = docs.sparkSession.sparkContext.broadcast(model), docs.select(doc_id(), text_hash(), label, "text")
-    scored = materialize(measure_texts(rows, lambda texts: shared.value.predict(texts), PREDICTION_SCHEMA), "languages")
-    too_low = (F.col("score") == 0) | (F.col("score") < rejection_threshold(scored, min_precision))
-    rejected = (too_low | (F.col("familiarity") < min_familiarity)).alias("rejected")
-    return scored.select("doc_id", "lang_pred", "score", "familiarity", rejected, "text_hash")
+    model = fit_language_model(collect_sample(training.select(label, "text"), limit))
+    shared = spark.sparkContext.broadcast(model)
+
+    def predicted(rows: DataFrame, *carried: Column) -> DataFrame:
+        texts = rows.select(*carried, text_hash(), "text")
+        return materialize(measure_texts(texts, lambda own: shared.value.predict(own), PREDICTION_SCHEMA), "languages")
+
+    if examples is None:
+        scored = labelled = predicted(docs, doc_id(), label)
+    else:
+        scored, labelled = predicted(docs, doc_id()), predicted(examples, label)
+    rejected = ~F.col("has_letter")
+    if model.languages:
+        fitted = spark.createDataFrame(pa.table({"text_hash": model.fitted}))
+        threshold = rejection_threshold(labelled.join(F.broadcast(fitted), "text_hash", "left_anti"), min_precision)
+        rejected |= (F.col("score") < threshold) | (F.col("familiarity") < min_familiarity)
+    elif not scored.where("has_letter").isEmpty():
+        warnings.warn("No text has a language to learn from, so none is judged; pass examples", NothingLearned, 2)
+    return scored.select("doc_id", "lang_pred", "score", "familiarity", rejected.alias("rejected"), "text_hash")
 
 
 def drop_unidentified(docs: DataFrame, **options) -> DataFrame:
@@ -111,7 +141,7 @@ def rejection_threshold(scored: DataFrame, min_precision: float) -> float:
     """
     surplus = F.sum((F.col("lang_pred") == F.col("label")).cast("int")) - min_precision * F.count("*")
     judged = scored.where("label IS NOT NULL AND score > 0").drop("doc_id", "familiarity").distinct()
-    threshold = total = lowest = 0.0
+    threshold, total, lowest = 0.0, 0.0, -FORGIVEN_ERRORS
     for number, bin_surplus in sorted(judged.groupBy(F.floor(F.col("score") * SCORE_BINS)).agg(surplus).collect()):
         total += bin_surplus
         if total < lowest:
@@ -122,17 +152,23 @@ def rejection_threshold(scored: DataFrame, min_precision: float) -> float:
 def fit_language_model(sample: Sample, seed: int = 0) -> LanguageModel:
     """Fit on equally many stretches of each language, and then let the bias restore how common each one is."""
     random, languages = np.random.default_rng(seed), sorted(set(sample.labels))
-    texts = [[text for text, label in zip(sample.texts, sample.labels) if label == name] for name in languages]
+
+    def by_language(values: Sequence) -> list[list]:
+        return [[value for value, label in zip(values, sample.labels) if label == name] for name in languages]
+
+    def for_descent(values: Sequence) -> list:
+        return [value for place, value in enumerate(values, 1) if place % HELD_BACK_EVERY]
+
+    texts, seen = by_language(sample.texts), [key for own in by_language(sample.hashes) for key in for_descent(own)]
     width = int(np.clip(len(languages), *DIMENSIONS))
     embeddings = np.zeros(((1 << BUCKET_BITS) + 1, width), np.float32)
     output = np.linalg.qr(random.normal(size=(max(width, len(languages)),) * 2))[0][:width, : len(languages)].copy()
-    model = LanguageModel(languages, embeddings, output, np.log([sample.population[name] for name in languages]))
+    model = LanguageModel(languages, embeddings, output, np.log([sample.population[name] for name in languages]), seen)
     if not languages:
         return model
 
     steps = int(np.clip(STEPS_PER_TEXT * len(sample.texts), *STEP_RANGE))
-    fitted = [[text for place, text in enumerate(own, 1) if place % HELD_BACK_EVERY] for own in texts]
-    stretches, targets = _stretches(fitted, steps, random)
+    stretches, targets = _stretches(list(map(for_descent, texts)), steps, random)
     buckets, offsets, _ = _subwords(stretches)
     for step, target in enumerate(targets):
         rows = buckets[:, offsets[step] : offsets[step + 1]]

@@ -5,11 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowfold.llm.corpus import WORD, text_hash
 from rowfold.llm.offsets import uniform
 
+# A draw is so much larger than its quota that neither chance nor the estimate of its base leaves it short.
+DRAW_FACTOR, SPARE_ROWS, ESTIMATE_ERROR = 1.3, 64, 0.05
+MAX_CHARACTER_BYTES = 4
+
 
 @dataclass(frozen=True)
 class SampleLimit:
@@ -20,35 +25,48 @@ class SampleLimit:
 
 
 class Sample(NamedTuple):
-    """Different texts with their labels, and how many rows each label has in the whole table."""
+    """Different texts with their labels and hashes, and how many rows each label has in the whole table."""
 
     texts: list[str]
     labels: list
+    hashes: list[int]
     population: dict
 
 
-def thin_out(labelled: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, dict]:
-    """At most ``max_rows`` rows, picked by the hash of ``key``, and the number of rows of each ``label``.
+def thin_out(labelled: DataFrame, key: Column, max_rows: int) -> tuple[DataFrame, dict]:
+    """The different rows of each ``label`` whose ``key`` hashes lowest, and the number of all rows of each label.
 
-    Rows are discarded where they are read, so only about the sample is shuffled.
+    Labels share ``max_rows`` equally, however many copies they have. A row with a null key is counted but not picked.
+    Rows are discarded where they are read, so little more than the sample is shuffled.
     """
-    population = dict(labelled.groupBy("label").count().take(max_rows + 1))
-    if len(population) > max_rows:
+    different = F.approx_count_distinct(key, ESTIMATE_ERROR)
+    sizes = labelled.groupBy("label").agg(F.count("*"), different).take(max_rows + 1)
+    if len(sizes) > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot hold every label")
-    if not population:
-        return labelled, population
-    quota = max_rows // len(population)
-    rates = F.create_map(*[F.lit(value) for label, count in population.items() for value in (label, quota / count)])
-    drawn = labelled.where(uniform(key) < rates[F.col("label")]).distinct()
+    if not sizes:
+        return labelled, {}
+    quota = max_rows // len(sizes)
+    rates = {label: (DRAW_FACTOR * quota + SPARE_ROWS) / max(keys, 1) for label, _, keys in sizes}
+    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("label")]
+    drawn = labelled.where(key.isNotNull() & (uniform(key) < rate)).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(uniform(key)))
-    return drawn.withColumn("place", place).where(F.col("place") <= quota).drop("place"), population
+    picked = drawn.withColumn("place", place).where(F.col("place") <= quota).drop("place")
+    return picked, {label: rows for label, rows, _ in sizes}
 
 
 def collect_sample(labelled: DataFrame, limit: SampleLimit) -> Sample:
-    """Sample the rows of ``label`` and ``text`` that have a label. Texts are taken whole or not at all."""
-    picked, population = thin_out(labelled.where(F.col("label").isNotNull()), "text", limit.rows)
+    """Sample the rows of ``label`` and ``text`` that have a label. Every label that has a word gets a text.
+
+    Texts are taken whole. Only one that exceeds its label's whole share of bytes is cut to fit, and it comes last.
+    """
+    with_words = F.when(F.col("text").rlike(WORD), F.col("text"))
+    picked, population = thin_out(labelled.where(F.isnotnull("label")), with_words, limit.rows)
     share, size = limit.text_bytes // max(len(population), 1), F.octet_length("text")
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(uniform("text")))
-    fitting = picked.where(size.between(1, share)).withColumn("so_far", so_far).where(F.col("so_far") <= share)
-    table = fitting.toArrow().sort_by([("label", "ascending"), ("so_far", "ascending")])
-    return Sample(table["text"].to_pylist(), table["label"].to_pylist(), population)
+    if share < MAX_CHARACTER_BYTES:
+        raise ValueError(f"A sample of {limit.text_bytes} bytes cannot hold every label")
+    fitting = F.when(size > share, F.substring("text", 1, share // MAX_CHARACTER_BYTES)).otherwise(F.col("text"))
+    cut = picked.select("label", text_hash(), (size > share).alias("is_cut"), fitting.alias("text"))
+    so_far = F.sum(size).over(Window.partitionBy("label").orderBy("is_cut", uniform("text"), "text_hash"))
+    table = cut.withColumn("so_far", so_far).where(F.col("so_far") <= share).toArrow()
+    table = table.sort_by([("label", "ascending"), ("so_far", "ascending")])
+    return Sample(*(table[name].to_pylist() for name in ("text", "label", "text_hash")), population)

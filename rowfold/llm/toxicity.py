@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.llm.corpus import doc_id, drop_documents, text_hash
-from rowfold.llm.sampling import SampleLimit, collect_sample, thin_out
-from rowfold.llm.tasks import Columns, measure_texts
+from rowfold.llm.sampling import Sample, SampleLimit, collect_sample, thin_out
+from rowfold.llm.tasks import Columns, map_batches, measure_texts
 from rowfold.llm.text_cnn import fit_text_cnn
 from rowfold.operators.joins import attach, where_exists
+from rowfold.plans.concurrency import run_together
 from rowfold.plans.sizing import broadcast_if_small
 from rowfold.plans.workspace import materialize
 
 SCORE_BINS = 100
 DEFAULT_THRESHOLD = 0.3
+FOLDS = 3
 
 
 def score_toxicity(
@@ -31,26 +37,26 @@ def score_toxicity(
     Args:
         labels: ``doc_id`` and ``toxic`` (0 or 1) of the rows to learn from. Nulls and unknown ids are ignored, and an
             id with both labels is toxic.
-        limit: the bound on the sample that the classifier is fitted on. Thresholds come from all labelled rows.
+        limit: the bound on the sample that the classifier is fitted on. Thresholds come from all labelled rows, each
+            scored by a classifier that has not seen its text.
         min_examples: a language with fewer rows of either label takes the threshold of all languages together.
     """
+    spark = docs.sparkSession
     given = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     given = where_exists(given.groupBy("doc_id").agg(F.max("label").alias("label")), docs.select(doc_id()), ["doc_id"])
     known = materialize(given, "labels")
-    picked, population = thin_out(known, "doc_id", limit.rows)
+    picked, population = thin_out(known, F.col("doc_id"), limit.rows)
     sampled = docs.select(doc_id(), "text").join(F.broadcast(materialize(picked, "sample")), "doc_id")
-    sample = collect_sample(sampled.select("label", "text"), limit)
-    model, only_label = None, float(max(sample.labels, default=0))
-    if len(set(sample.labels)) == 2:
-        model = fit_text_cnn(sample.texts, sample.labels, population[1] / sum(population.values()))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> Columns:
-        return {"score": shared.value.probabilities(texts) if shared.value else np.full(len(texts), only_label)}
+    sample = collect_sample(sampled.select("label", "text"), limit)._replace(population=population)
+    fits = [partial(_fit, sample.texts, sample.labels, population), partial(_scores_when_unseen, spark, sample)]
+    scorer, unseen = run_together(spark, fits)
+    shared = spark.sparkContext.broadcast(scorer)
 
     rows = docs.select(doc_id(), text_hash(), F.col("lang").cast("string"), "text")
-    scored = materialize(measure_texts(rows, score, "score DOUBLE"), "toxicity")
-    by_language, overall = calibrate_thresholds(scored.join(known, "doc_id"), min_examples)
+    scored = materialize(measure_texts(rows, lambda texts: {"score": shared.value(texts)}, "score DOUBLE"), "toxicity")
+    labelled = scored.join(known, "doc_id").join(F.broadcast(unseen), "text_hash", "left")
+    labelled = labelled.withColumn("score", F.coalesce("unseen_score", "score"))
+    by_language, overall = calibrate_thresholds(labelled, min_examples)
     threshold = F.coalesce("threshold", F.lit(overall))
     verdict = threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
     return attach(scored, broadcast_if_small(by_language), ["lang"]).select("doc_id", "score", *verdict, "text_hash")
@@ -73,6 +79,29 @@ def calibrate_thresholds(labelled: DataFrame, min_examples: int) -> tuple[DataFr
     return by_language, overall["threshold"] if overall else DEFAULT_THRESHOLD
 
 
+def _fit(texts: Sequence[str], labels: Sequence[int], population: dict) -> Callable[[pa.Array], np.ndarray]:
+    if len(set(labels)) < 2:
+        return partial(np.full_like, fill_value=max(labels, default=0), dtype=float)
+    return fit_text_cnn(texts, labels, population[1] / sum(population.values())).probabilities
+
+
+def _scores_when_unseen(spark: SparkSession, sample: Sample) -> DataFrame:
+    """Score each fold of the sample with a classifier that a task fits on the other folds."""
+    shared = spark.sparkContext.broadcast(sample)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        texts, labels, hashes, population = shared.value
+        hashes = np.array(hashes, np.int64)
+        for fold in (number for batch in batches for number in batch["id"].to_pylist()):
+            if (own := hashes % FOLDS == fold).any():
+                scorer = _fit(list(compress(texts, ~own)), list(compress(labels, ~own)), population)
+                scores = [scorer(pa.array([text]))[0] for text in compress(texts, own)]
+                yield {"text_hash": hashes[own], "unseen_score": scores}
+
+    scores = map_batches(spark.range(FOLDS, numPartitions=FOLDS), score, "text_hash BIGINT, unseen_score DOUBLE")
+    return materialize(scores, "unseen-scores").distinct()
+
+
 def _best_thresholds(histogram: DataFrame, min_examples: int) -> DataFrame:
     def rows(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -1,15 +1,50 @@
 """Language identification on held-out rows, its rejections, and the bounds of its sample."""
 
+import unicodedata
+
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from rowfold.llm import language_id
 from rowfold.llm.corpus import read_documents
-from rowfold.llm.language_id import drop_unidentified, identify_languages, rejection_threshold
+from rowfold.llm.language_id import NothingLearned, drop_unidentified, identify_languages, rejection_threshold
 from rowfold.llm.queries import document_languages
-from rowfold.llm.sampling import SampleLimit, collect_sample
-from tests.llm.support import SYLLABLES, documents, odd_rows, prose
+from rowfold.llm.sampling import Sample, SampleLimit, collect_sample
+from rowfold.llm.terms import GOLDEN
+from tests.llm.support import SYLLABLES, documents, odd_rows, prose, words
 from tests.support import assert_same_rows
 
 
+def plain_buckets(text):
+    """The bucket of every run of up to four letters or marks, which a boundary may begin and end."""
+    for word in words(text):
+        spelled = "".join(c if unicodedata.category(c)[0] in "LM" else "\0" for c in f" {word.lower()} ")
+        runs = (spelled[at : at + size] for size in (1, 2, 3, 4) for at in range(len(spelled) - size + 1))
+        for run in (run for run in runs if run.strip("\0") and "\0" not in run[1:-1]):
+            state = int(GOLDEN)
+            for character in run:
+                state = (state + ord(character)) % 2**64
+                state = (state ^ state >> 32) * int(GOLDEN) % 2**64
+                state ^= state >> 29
+            yield (state >> 64 - language_id.BUCKET_BITS) + 1
+
+
+def test_predictions_equal_a_plain_mean_of_subwords_under_a_softmax():
+    labels = [*SYLLABLES] * 9
+    sample = Sample([prose(n, 40, lang) for n, lang in enumerate(labels)], labels, range(27), dict.fromkeys(labels, 9))
+    model = language_id.fit_language_model(sample)
+    texts = ["Ka", "eau-ber 7ka", "e\u0301 漢字, tu\u00a0ei", "ö\tö\nç", prose("new", 30, "bb")]
+    found = model.predict(pa.array(texts))
+    for place, text in enumerate(texts):
+        vectors = model.embeddings[list(plain_buckets(text))].astype(float)
+        odds = np.exp(vectors.mean(axis=0) @ model.output + model.bias)
+        assert found["lang_pred"][place] == model.languages[odds.argmax()]
+        assert found["score"][place] == pytest.approx(odds.max() / odds.sum(), rel=1e-5)
+        assert found["familiarity"][place] == pytest.approx(vectors.any(axis=1).mean())
+
+
 def test_held_out_documents_get_their_language(spark, medium_data):
     judged = document_languages(spark, medium_data).where("held_out").join(read_documents(spark, medium_data), "doc_id")
     right, score, rejected = judged.selectExpr("avg(int(lang_pred = lang))", "avg(score)", "avg(int(rejected))").first()
@@ -41,7 +76,7 @@ def test_the_sample_is_bounded_repeatable_and_has_rare_labels(spark):
     label, text = "if(id < 3, 'rare', 'hot') AS label", "if(id % 3 > 0, 'text ' || id, 'copy') AS text"
     rows = spark.range(9000).selectExpr(label, text)
     by_rows = collect_sample(rows, SampleLimit(rows=100))
-    assert by_rows.labels.count("rare") == 3 and 20 < by_rows.labels.count("hot") <= 50
+    assert by_rows.labels.count("rare") == 3 and by_rows.labels.count("hot") == 50
     assert by_rows == collect_sample(rows.repartition(7), SampleLimit(rows=100))
     assert by_rows.population == {"rare": 3, "hot": 8997}
     assert 90 < sum(map(len, collect_sample(rows, SampleLimit(text_bytes=200)).texts)) <= 200
@@ -57,6 +92,36 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert kept.dtypes == odd_docs.dtypes and identify_languages(no_docs).isEmpty()
 
 
-def test_without_labels_no_language_is_named(odd_docs):
-    found = identify_languages(odd_docs, F.lit(False))
+def test_without_labels_no_language_is_named_and_no_prose_is_lost(odd_docs):
+    with pytest.warns(NothingLearned):
+        found = identify_languages(odd_docs, F.lit(False))
     assert_same_rows(found.select("lang_pred", "score").distinct(), [("und", 0)])
+    assert_same_rows(found.where("rejected").select("doc_id"), zip([None, 3, 4, 5, 6]))
+
+
+def test_a_language_of_five_much_copied_texts_is_learned_and_kept(spark):
+    varied = documents(spark, [(-n, prose(n, 40, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20, 1)])
+    text = F.lit([prose(n, 40, "cc") for n in range(5)])[(F.col("id") % 5).cast("int")]
+    copies = spark.range(60_000).select("id", text, F.lit("cc"))
+    found = identify_languages(varied.select("doc_id", "text", "lang").union(copies))
+    counts = found.groupBy("lang_pred", "rejected").count()
+    assert_same_rows(counts, [("aa", False, 20), ("bb", False, 20), ("cc", False, 60_000)])
+
+
+def test_a_label_gets_a_text_even_if_its_others_are_blank_or_too_long(spark):
+    rows = [*(("blank", " " * n) for n in range(300)), ("blank", "word"), ("long", "é" * 500), ("none", None)]
+    sample = collect_sample(spark.createDataFrame(rows, "label STRING, text STRING"), SampleLimit(6, 120))
+    assert (sample.labels, sample.texts) == (["blank", "long"], ["word", "é" * 10])
+
+
+def test_the_threshold_comes_from_texts_that_were_not_fitted(spark, monkeypatch):
+    judged = []
+    monkeypatch.setattr(language_id, "rejection_threshold", lambda scored, _: judged.append(scored.count()) or 0)
+    docs = documents(spark, [(n, prose(n, 30, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20)])
+    identify_languages(docs, limit=SampleLimit(rows=32))
+    assert judged == [40 - 32 + 32 // language_id.HELD_BACK_EVERY]
+
+
+def test_one_wrong_label_sets_no_threshold(spark):
+    scored = spark.sql("SELECT 1 AS text_hash, 'aa' AS lang_pred, 'bb' AS label, 0.99D AS score")
+    assert rejection_threshold(scored, 0.5) == 0

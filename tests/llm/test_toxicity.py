@@ -1,12 +1,15 @@
 """The toxicity classifier on held-out rows. The insults are nonsense words, made up for the tests."""
 
+import math
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from rowfold.llm import text_cnn
+from rowfold.llm import text_cnn, toxicity
 from rowfold.llm.corpus import read_labels
 from rowfold.llm.queries import toxicity_scores
 from rowfold.llm.toxicity import calibrate_thresholds, drop_toxic, score_toxicity
@@ -46,6 +49,46 @@ def test_wide_filters_learn_the_order_of_words():
     assert np.mean((model.probabilities(pa.array(texts[300:])) > 0.5) == np.arange(100) % 2) > 0.95
 
 
+def plain_probability(model, text):
+    """The forward pass, one word, window and filter at a time."""
+    rows, channels = dict(zip(model.hashes, model.embeddings[1:])), text_cnn.CHANNELS
+    vectors = []
+    for word in (word.lower().strip(string.punctuation) for word in text.split()):
+        hashes = [(xxh3_64_intdigest(word[: size or None].encode()) + size) % 2**64 for size in (0, 4, 6)]
+        vectors.append(sum(rows.get(key, np.zeros(channels)) for key in hashes))
+    logit = model.bias[0]
+    for width, weights, bias, output in zip(text_cnn.FILTER_WIDTHS, model.filters, model.filter_bias, model.output.T):
+        steps = weights.reshape(-1, channels)[:width]
+        responses = [sum(map(np.dot, steps, vectors[at:])) for at in range(max(len(vectors), 1))]
+        logit += sum(weight * max(best + bias, 0) for weight, best in zip(output, sorted(responses, reverse=True)))
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_equal_a_plain_forward_pass():
+    training = [with_phrases(n, INSULTS[: n % 2]) for n in range(40)]
+    model = text_cnn.fit_text_cnn(training, [n % 2 for n in range(40)], 0.2)
+    texts = ["", "Zorgle!", "zorgling unknown", prose("long", 900), *(with_phrases(n, INSULTS[:n]) for n in range(4))]
+    expected = [plain_probability(model, text) for text in texts]
+    assert model.probabilities(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_thresholds_come_from_scores_of_unseen_texts(spark, monkeypatch):
+    calibrated_on, rng = [], random.Random(3)
+
+    def recording(labelled, min_examples):
+        calibrated_on.extend(labelled.collect())
+        return calibrate_thresholds(labelled, min_examples)
+
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", recording)
+    rows = [(n, with_phrases(n, [f"only{n}"] * 3 + INSULTS[: n % 2] * (rng.random() < 0.5))) for n in range(120)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(120)], LABELS)
+    fitted = {row.doc_id: row.score for row in score_toxicity(documents(spark, rows), labels).collect()}
+    assert sorted(row.doc_id for row in calibrated_on) == list(range(120))
+    # Toxic texts without an insult can be known only by heart.
+    subtle = [row for row in calibrated_on if row.label and INSULTS[0] not in rows[row.doc_id][1]]
+    assert np.mean([row.score for row in subtle]) < min(0.5, np.mean([fitted[row.doc_id] for row in subtle]))
+
+
 def test_gradients_equal_finite_differences():
     rng, filters = np.random.default_rng(1), len(text_cnn.FILTER_WIDTHS)
     shapes = (filters, text_cnn.WINDOW * text_cnn.CHANNELS), filters, (text_cnn.POOLED, filters), 1
