@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfold.operators.joins import attach
-from rowfold.plans.workspace import materialize
+from rowfold.plans.workspace import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("grandparent", "root")
         moved = joined.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-        links = materialize(moved.where("node != root").distinct(), "links")
+        earlier, links = links, materialize(moved.where("node != root").distinct(), "links")
+        release(earlier)
     return links
 
 

@@ -2,11 +2,13 @@
 
 1. Documents with the same set of shingles become one node.
 2. Each node is posted under every pair of a coordinate and its value there. Two nodes that collide in ``T`` lists
-   still meet if each skips its ``T - 1`` longest ones, so only this prefix of its rarest lists is merged, and shared
-   boilerplate is skipped (the DivideSkip merge of Li, Lu and Lu). Most nodes are alone in all of their prefix.
-3. Within a list, collisions are counted on the signatures, and pairs with ``T`` or more are retained, as far as they
+   still meet if each skips its ``T - 1`` longest ones, so only this prefix of its rarest lists is merged (the
+   DivideSkip merge of Li, Lu and Lu). Most nodes are alone in all of their prefix.
+3. A template that fills most of a page makes more long lists than can be skipped. Their members' shingles are counted,
+   and a member leaves unless common shingles alone could make it a match. Sharers of rare ones meet in short lists.
+4. Within a list, collisions are counted on the signatures, and pairs with ``T`` or more are retained, as far as they
    connect anything new. They join the nodes into neighbourhoods.
-4. Each text is sent to its neighbourhood, where the retained pairs are confirmed on the full sets. A large
+5. Each text is sent to its neighbourhood, where the retained pairs are confirmed on the full sets. A large
    neighbourhood first sheds the members that have too many shingles of their own to match any other.
 """
 
@@ -30,11 +32,12 @@ from xxhash import xxh3_128_digest
 from rowfold.llm.components import connected_components
 from rowfold.llm.corpus import doc_id, keep_once, store_numbered, text_hash
 from rowfold.llm.linking import BLOCK_LOADS, link_within_groups
+from rowfold.llm.offsets import sum_before
 from rowfold.llm.tasks import Columns, measure_texts
 from rowfold.llm.terms import Terms, concatenated, hash_strings, hash_windows, offsets_of, ranges, split_words
 from rowfold.operators.joins import attach
 from rowfold.plans.sizing import broadcast_if_small, joined_by_shuffle
-from rowfold.plans.workspace import materialize
+from rowfold.plans.workspace import materialize, release
 
 Count = TypeVar("Count", Column, np.ndarray)
 SHINGLES_PER_STEP = 1024
@@ -83,6 +86,11 @@ class Likeness:
         share, whole = self._ratio
         return whole * common >= share * (size + other_size - common)
 
+    def largest_match(self, common: Column, size: Column) -> Column:
+        """The size of the largest set that is alike enough to one of ``size`` with ``common`` shingles."""
+        share, whole = self._ratio
+        return F.call_function("div", (whole + share) * common, F.lit(share)) - size
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's different shingles as sorted 64-bit hashes. Fewer words than a shingle has make one shingle."""
         words = split_words(pc.ascii_lower(texts))
@@ -159,9 +167,10 @@ def find_near_duplicates(
     sketches = store_numbered(sketched, "sketches")
     nodes = materialize(_different_sets(sketches), "different-sets")
     probes = materialize(_prefixes(nodes, likeness.match_threshold), "prefixes")
-    listed = probes.select(F.explode("prefix").alias("group"), "node", "centrality", "signature")
+    listed = merged_lists(probes, docs, likeness, long_list=block_loads[0])
     retained = link_within_groups(listed.withColumn("load", F.lit(1)), likeness.by_collisions, block_loads)
-    neighbours = materialize(_with_texts(connected_components(retained), probes, docs), "neighbourhoods")
+    neighbours = materialize(_with_texts(_members(connected_components(retained), probes), docs), "neighbourhoods")
+    release(probes)
     neighbours = without_outliers(neighbours, likeness, block_loads[1])
     components = connected_components(link_within_groups(neighbours, likeness.by_full_sets, block_loads))
 
@@ -178,6 +187,41 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return keep_once(docs, find_near_duplicates(docs, likeness))
 
 
+def merged_lists(probes: DataFrame, docs: DataFrame, likeness: Likeness, long_list: int) -> DataFrame:
+    """A row for each list, as ``group``, in which a node is compared. No match is lost by thinning out the long ones.
+
+    A shingle is rare if no more members of long lists hold it than a short list has. Two members that match either
+    share a rare shingle, and meet in a list of its holders, or share common ones only, and have enough of them to stay.
+    """
+    carried = "node", "centrality", "signature"
+    listed = probes.select(F.inline("prefix"), *carried).withColumnRenamed("posting", "group")
+    crowded = probes.where(F.array_max("prefix.count") > long_list)
+    if crowded.isEmpty():
+        return listed.drop("count")
+    texts = _with_texts(crowded.select("node", "n_shingles", "identity.doc_id", "identity.text_hash"), docs)
+    sets = materialize(_with_shingles(texts, likeness), "crowded-sets")
+    circles = materialize(_circles(sets, long_list), "circles")
+
+    # A match shares so many shingles that the first of them, in order of rarity, must come early in both sets.
+    remaining = F.col("size") - sum_before("shingles", ["node"], ["holders", "group"])
+    is_early = likeness.is_met(F.col("remaining"), F.col("size"), F.col("remaining"))
+    early = circles.withColumn("remaining", remaining).where(is_early & (F.col("holders") > 1))
+    rare = circles.groupBy("node").agg(F.sum("shingles").alias("rare"))
+    members = crowded.join(rare, "node", "left").select(
+        F.inline("prefix"),
+        *carried,
+        F.col("n_shingles").alias("size"),
+        likeness.largest_match(F.col("n_shingles") - F.zeroifnull("rare"), F.col("n_shingles")).alias("reach"),
+    )
+    members = members.withColumnRenamed("posting", "group").where(F.col("count") > long_list)
+    extremes = members.groupBy("group").agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    staying = attach(members, extremes, ["group"]).where("reach >= least_size AND size <= most_reach")
+    thinned = staying.select("group", *carried).union(early.join(crowded, "node").select("group", *carried))
+    thinned = materialize(thinned, "thinned-lists")
+    release(sets, circles)
+    return listed.where(F.col("count") <= long_list).drop("count").union(thinned)
+
+
 def without_outliers(members: DataFrame, likeness: Likeness, large_load: int) -> DataFrame:
     """Drop the members of large neighbourhoods that cannot match, before each would have to meet all the others.
 
@@ -188,11 +232,7 @@ def without_outliers(members: DataFrame, likeness: Likeness, large_load: int) ->
     if large.isEmpty():
         return members
     crowded = attach(members, large, ["group"], "left_semi")
-    sets = measure_texts(
-        crowded.select("group", "node", "text"),
-        lambda texts: {"shingles": [shingles.view(np.int64) for shingles in likeness.shingle_sets(texts)]},
-        "shingles ARRAY<BIGINT>",
-    )
+    sets = _with_shingles(crowded.select("group", "node", "text"), likeness)
     holders = sets.select("group", "node", F.explode("shingles").alias("shingle")).groupBy("group", "shingle")
     own = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1").groupBy("node")
     shared = (F.col("n_shingles") - F.zeroifnull("count")).alias("shared")
@@ -232,7 +272,7 @@ def _prefixes(nodes: DataFrame, match_threshold: int) -> DataFrame:
     lengths = postings.groupBy("posting").count().where("count > 1")
     shortest_first = F.sort_array(F.collect_list(F.struct("count", "posting"))).alias("lists")
     shared = attach(postings, joined_by_shuffle(lengths), ["posting"], "inner").groupBy("node")
-    prefix = F.slice("lists.posting", 1, F.size("lists") - (match_threshold - 1)).alias("prefix")
+    prefix = F.slice("lists", 1, F.size("lists") - (match_threshold - 1)).alias("prefix")
     prefixes = (
         shared.agg(shortest_first, F.sum(F.log("count")).alias("centrality"))
         .where(F.size("lists") >= match_threshold)
@@ -241,11 +281,31 @@ def _prefixes(nodes: DataFrame, match_threshold: int) -> DataFrame:
     return prefixes.join(joined_by_shuffle(nodes.select("node", "identity", "n_shingles", "signature")), "node")
 
 
-def _with_texts(neighbourhoods: DataFrame, probes: DataFrame, docs: DataFrame) -> DataFrame:
+def _circles(sets: DataFrame, most_holders: int) -> DataFrame:
+    """For each node, its ``size`` and how many rare ``shingles`` it shares with each ``group`` of ``holders``."""
+    postings = sets.selectExpr("node", "n_shingles AS size", "explode(shingles) AS shingle")
+    circle = F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("group")
+    rare = postings.groupBy("shingle").agg(*circle).where(F.col("holders") <= most_holders)
+    shared = attach(postings, joined_by_shuffle(rare), ["shingle"], "inner").groupBy("node", "size", "holders", "group")
+    return shared.agg(F.count("*").alias("shingles"))
+
+
+def _with_shingles(rows: DataFrame, likeness: Likeness) -> DataFrame:
+    def shingles(texts: pa.Array) -> Columns:
+        return {"shingles": [own.view(np.int64) for own in likeness.shingle_sets(texts)]}
+
+    return measure_texts(rows, shingles, "shingles ARRAY<BIGINT>")
+
+
+def _members(neighbourhoods: DataFrame, probes: DataFrame) -> DataFrame:
     members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).withColumnRenamed("root", "group")
     load = F.ceil(F.col("n_shingles") / SHINGLES_PER_LOAD).alias("load")
     details = "identity.doc_id", "identity.text_hash", "n_shingles", "centrality", load
-    wanted = members.join(probes.select("node", *details), "node")
+    return members.join(probes.select("node", *details), "node")
+
+
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace each node's doc_id and text_hash with its ``text``."""
     texts = docs.select(doc_id(), text_hash(), F.col("text").cast("string"))
-    found = attach(texts, broadcast_if_small(materialize(wanted, "neighbours")), ["doc_id", "text_hash"], "inner")
+    found = attach(texts, broadcast_if_small(materialize(nodes, "wanted-texts")), ["doc_id", "text_hash"], "inner")
     return found.drop("doc_id", "text_hash").dropDuplicates(["node"])

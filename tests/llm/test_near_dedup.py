@@ -1,12 +1,14 @@
 """The signature join against a comparison of all pairs."""
 
 import random
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 
 from rowfold.llm.components import connected_components
 from rowfold.llm.linking import link_within_groups
@@ -93,6 +95,38 @@ def test_a_huge_group_that_matches_its_pivot_takes_linear_work(spark):
     assert links.where("root = 0").count() == 29_999 == compared.value
 
 
+def test_pages_that_share_a_template_take_linear_work_and_their_copies_are_found(spark):
+    @dataclass(frozen=True)
+    class Counting(Likeness):
+        compared: Accumulator = None
+
+        def _collide(self, signatures, left, right):
+            self.compared.add(len(left))
+            return super()._collide(signatures, left, right)
+
+    def page(number):
+        """Every odd page is the one before it with another last word."""
+        own = [f"{number // 2}/{at}" for at in range(69)]
+        return " ".join([*(f"menu{at}" for at in range(130)), *own, str(number)])
+
+    work = []
+    for pages in (1000, 4000):
+        likeness = Counting(3, 0.85, compared=spark.sparkContext.accumulator(0))
+        found = find_near_duplicates(documents(spark, [(n, page(n)) for n in range(pages)]), likeness)
+        assert_same_rows(found.select("doc_id", "component_id"), [(n, n - n % 2) for n in range(pages)])
+        work.append(likeness.compared.value)
+    assert work[1] < 4.5 * work[0] and work[1] < 20 * 4000
+
+
+def test_copies_that_meet_only_in_long_lists_are_found_through_their_rare_shingles(spark):
+    template = [f"menu{at}" for at in range(400)]
+    rows = [(n, " ".join([*template, *(f"{n // 2}/{at}" for at in range(8))])) for n in range(120)]
+    rows = [(n, " ".join([text, *(f"{n}:{at}" for at in range(32 + n // 2 % 8))])) for n, text in rows]
+    found, expected = find_near_duplicates(documents(spark, rows), STRICT, (16, 16)), list(by_all_pairs(rows, STRICT))
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+    assert 60 < len({row[2] for row in expected}) < 120
+
+
 def test_a_large_neighbourhood_sheds_the_members_that_cannot_match(spark):
     def text(number):
         return " ".join(f"{number}/{at}" if at % 10 == 5 and at < number % 8 * 10 else str(at) for at in range(152))
