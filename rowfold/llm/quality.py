@@ -4,6 +4,9 @@ Every language has two reference histograms, counted over the whole corpus: one
 its commonest words with a last bin for all others. A text is measured against the nearest language by the
 Jensen-Shannon distance. A short text lies far from any reference by chance alone, so each limit is widened by the
 distance that sampling explains, and a histogram with too few entries is not judged at all.
+
+Whatever resembles a reference passes, so junk must never become one. Only prose is counted, and a label counts as a
+language only if it has many different texts, in which some words are common.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rowfold.llm.corpus import doc_id, drop_documents, text_hash
@@ -29,6 +32,10 @@ SENTENCE_MARKS = ".,;:。、"
 LOWER, UPPER, DIGIT, SENTENCE_MARK, SYMBOL, OTHER, WORD_GAP = CLASSES = range(7)
 REPEAT_WINDOW = 8
 MAX_LANGUAGES = 10_000
+# Empty text, and the ISO 639 codes for an undetermined language, for several, and for content without one.
+NO_LANGUAGE = ("", "und", "mul", "zxx")
+# With fewer gaps than this among its characters, a language does not set its words apart.
+UNSPACED_GAP_SHARE = 0.05
 MEASURE_SCHEMA = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, "
     "reference_lang STRING, char_distance DOUBLE, word_distance DOUBLE, diverges BOOLEAN"
@@ -46,8 +53,10 @@ class QualityRules:
         noise_allowance: how many times the divergence expected from sampling is forgiven.
         min_entries_per_bin: a histogram with fewer entries than this, on average, is not judged.
         common_words: how many words of a language have a bin of their own.
-        min_reference_words: a language with fewer words has no reference.
-        max_reference_symbols: a text with more symbols per word is no model of its language, and is not counted.
+        min_reference_words, min_reference_texts: a language with fewer words or different texts has no reference.
+        min_common_share: nor has one whose common words make up less of it, unless it is written without spaces.
+        max_reference_symbols, min_reference_letters: a text with more symbols per word, or a smaller share of letters
+            that are not capitals, is no model of its language, and is not counted.
     """
 
     min_words: int = 20
@@ -58,7 +67,10 @@ class QualityRules:
     min_entries_per_bin: float = 1.0
     common_words: int = 30
     min_reference_words: int = 1000
+    min_reference_texts: int = 10
+    min_common_share: float = 0.1
     max_reference_symbols: float = 0.1
+    min_reference_letters: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -76,7 +88,7 @@ def assess_quality(
 ) -> DataFrame:
     """Each row's doc_id, text_hash, the columns of MEASURE_SCHEMA, base_failed and kept.
 
-    References are counted from ``docs`` by ``lang`` unless they are given; a null ``lang`` is a language of its own.
+    References are counted from ``docs`` by ``language_references`` unless they are given; ``lang`` may be null.
     Without any, distances are null and the base rules alone decide. Null and empty texts have no words and fail; long
     ones are measured whole. Equal texts get equal verdicts, and tied languages go by name. Other columns are ignored,
     and an empty table gives an empty result.
@@ -96,25 +108,36 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """Count the histograms of every ``lang`` over the whole table. Only the common words leave the cluster."""
-    rows = docs.select(F.col("lang").cast("string"), "text")
+    """Count the histograms of every ``lang`` over the whole table. Only the common words leave the cluster.
+
+    Texts whose ``lang`` is null or names no language make a reference, without a name, only if no language has one.
+    """
+    label = F.col("lang").cast("string")
+    rows = docs.select(F.when(~F.lower(F.trim(label)).isin(*NO_LANGUAGE), label).alias("lang"), "text")
     counts = count_in_corpus(rows, partial(_tally, rules=rules), "lang STRING, word STRING, class INT")
     # The classes come first. Each task passes on only its own best rows of a language.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.asc_nulls_last("class"), F.desc("count"), "word"))
     bins = counts.withColumn("place", place).where(F.col("place") <= len(CLASSES) + rules.common_words)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word", "count")))
-    languages = bins.groupBy("lang").agg(in_order).take(MAX_LANGUAGES + 1)
+    languages = dict(bins.groupBy("lang").agg(in_order).take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it does not hold languages")
-    references = []
-    for lang, own in sorted(languages, key=lambda row: (row[0] is None, row[0])):
-        words, classes = own[len(CLASSES) :], np.array([row["count"] for row in own[: len(CLASSES)]])
-        if classes[WORD_GAP] >= max(rules.min_reference_words, 1):
-            common = [row["count"] for row in words]
-            word_shares = np.r_[common, classes[WORD_GAP] - sum(common)] / classes[WORD_GAP]
-            names = pa.array([row["word"] for row in words])
-            references.append(Reference(lang, classes / classes.sum(), names, word_shares))
-    return references
+    texts = dict(rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
+    varied = [lang for lang in languages if texts[lang] >= rules.min_reference_texts]
+    found = (_reference(lang, languages[lang], rules) for lang in varied)
+    references = {reference.lang: reference for reference in found if reference}
+    return [references[lang] for lang in sorted(references.keys() - {None}) or references]
+
+
+def _reference(lang: str | None, bins: Sequence[Row], rules: QualityRules) -> Reference | None:
+    words, classes = bins[len(CLASSES) :], np.array([row["count"] for row in bins[: len(CLASSES)]])
+    common, word_count = [row["count"] for row in words], classes[WORD_GAP]
+    if word_count < max(rules.min_reference_words, 1):
+        return None
+    if sum(common) < rules.min_common_share * word_count and word_count >= UNSPACED_GAP_SHARE * classes.sum():
+        return None
+    word_shares = np.r_[common, word_count - sum(common)] / word_count
+    return Reference(lang, classes / classes.sum(), pa.array([row["word"] for row in words]), word_shares)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -130,7 +153,8 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 def _tally(chunk: pa.RecordBatch, rules: QualityRules) -> Iterator[Columns]:
     words, languages = split_words(chunk["text"]), chunk["lang"].dictionary_encode(null_encoding="encode")
     bare_words, classes = bare(words.vocabulary), _class_counts(words.vocabulary)
-    is_prose = words.sums(classes[:, SYMBOL]) <= rules.max_reference_symbols * words.lengths
+    letter_surplus = words.sums(classes[:, LOWER] - rules.min_reference_letters * classes[:, :WORD_GAP].sum(axis=1))
+    is_prose = (words.sums(classes[:, SYMBOL]) <= rules.max_reference_symbols * words.lengths) & (letter_surplus >= 0)
     for number, lang in enumerate(languages.dictionary):
         counts = words.counts(is_prose & (languages.indices.to_numpy() == number))
         found = np.flatnonzero(counts)

@@ -43,7 +43,8 @@ def test_references_count_every_document_of_prose(spark):
     rows = [(n, prose(n, 50, lang or "cc"), lang) for n, lang in enumerate(["aa", None] * 30 + ["bb"])]
     docs = documents(spark, [*rows, (99, "| menu " * 900)])
     references = language_references(docs, QualityRules(common_words=6))
-    assert [reference.lang for reference in references] == ["aa", None]
+    assert [reference.lang for reference in references] == ["aa"]
+    assert [reference.lang for reference in language_references(docs.where("lang IS NULL"))] == [None]
     counts = Counter(word.lower().strip(".") for _, text, lang in rows if lang == "aa" for word in words(text))
     shares = dict(zip(references[0].words.to_pylist(), references[0].word_shares))
     assert shares == pytest.approx({word: count / 1500 for word, count in counts.most_common(6)})
@@ -64,6 +65,53 @@ def test_divergent_texts_go_and_short_clean_ones_stay(spark):
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in [*clean, mislabelled]])
 
 
+def test_junk_makes_no_reference_whatever_it_is_labelled(spark):
+    rng = random.Random(4)
+    kinds = {
+        "numbers": lambda: " ".join(str(rng.getrandbits(20)) for _ in range(250)),
+        "letters": lambda: " ".join("".join(rng.choices("qwxzjv", k=5)) for _ in range(250)),
+    }
+    junk = [(make(), lang) for own, make in kinds.items() for lang in (None, "und", "aa", own) for _ in range(12)]
+    junk += [(" ".join(rng.choices(["q", "xx", "zj"], k=250)), "copies")] * 60
+    clean = [(n, prose(n, 300, lang), lang) for n, lang in enumerate(["aa", "bb"] * 150)]
+    kept = drop_low_quality(documents(spark, [*clean, *[(-n, *row) for n, row in enumerate(junk, 1)]]))
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in clean])
+
+
+def test_distances_and_verdicts_equal_their_definitions(spark):
+    def classes(texts):
+        tests = str.islower, str.isupper, str.isdigit, ".".__eq__, "#".__eq__, "!".__eq__, " ".__eq__
+        return [sum(test(c) for text in texts for word in words(text) for c in f"{word} ") for test in tests]
+
+    def bare_words(texts):
+        return Counter(word.lower().strip(".!") for text in texts for word in words(text))
+
+    def distance(one, other):
+        shares = [(a / sum(one), b / sum(other)) for a, b in zip(one, other)]
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in shares for p in pair if p) / 2)
+
+    def judged(text, lang):
+        corpus = [row[1] for row in clean if row[2] == lang]
+        counts = bare_words(corpus)
+        common = sorted(counts, key=lambda word: (-counts[word], word))[:30]
+        bins = [[own.pop(word, 0) for word in common] + [own.total()] for own in (bare_words([text]), counts)]
+        distances, excess = [distance(classes([text]), classes(corpus)), distance(*bins)], 0
+        for found, limit, own in zip(distances, (0.35, 0.3), (classes([text]), bins[0])):
+            noise = 1.5 * (len(own) - 1) / (8 * math.log(2) * sum(own))
+            excess += found**2 / (limit**2 + noise) * (sum(own) >= len(own))
+        return sum(distances), lang, *distances, excess <= 1
+
+    clean = [(n, prose(n, 100, lang), lang) for n, lang in enumerate(["aa", "bb"] * 10)]
+    noises = [" ".join(f"X{at}#!" for at in range(count)) for count in (0, 5, 20, 60)]
+    texts = [f"{prose(size, size, lang)} {noise}" for lang in ("aa", "bb") for size in (22, 150) for noise in noises]
+    references = language_references(documents(spark, clean))
+    found = assess_quality(documents(spark, list(enumerate(texts))), references=references).collect()
+    for row in found:
+        expected = min(judged(texts[row.doc_id], lang) for lang in ("aa", "bb"))[1:]
+        assert (row.reference_lang, row.char_distance, row.word_distance, row.kept) == pytest.approx(expected)
+    assert {row.kept for row in found} == {True, False}
+
+
 def test_verdicts_agree_with_the_quality_labels(spark, medium_data):
     verdicts = quality_verdicts(spark, medium_data).where("NOT base_failed")
     judged = verdicts.join(read_labels(spark, medium_data), "doc_id")
