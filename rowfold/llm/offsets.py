@@ -29,17 +29,26 @@ def with_offsets(
     depend on the number of buckets.
     """
     buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    placed = rows.withColumns({"__size": size.cast("long"), "__place": place, "__bucket": F.floor(place * buckets)})
-    totals = placed.groupBy(*keys, "__bucket").agg(F.sum("__size").alias("__size"))
-    carries = totals.withColumn("__size", sum_before("__size", keys, ["__bucket"]))
+    amount, position, bucket = (unused_name(rows, own) for own in ("__size", "__place", "__bucket"))
+    placed = rows.withColumns({amount: size.cast("long"), position: place, bucket: F.floor(place * buckets)})
+    totals = placed.groupBy(*keys, bucket).agg(F.sum(amount).alias(amount))
+    carries = totals.withColumn(amount, sum_before(amount, keys, [bucket]))
     return (
         placed.unionByName(carries, allowMissingColumns=True)
-        .withColumn(name, sum_before("__size", [*keys, "__bucket"], [F.asc_nulls_first("__place"), *ties]))
-        .where(F.col("__place").isNotNull())
-        .drop("__size", "__place", "__bucket")
+        .withColumn(name, sum_before(amount, [*keys, bucket], [F.asc_nulls_first(position), *ties]))
+        .where(F.isnotnull(position))
+        .drop(amount, position, bucket)
     )
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that hides none of the table's own."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def sum_before(column: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """The sum over the earlier rows of a group that is known to fit in one task."""
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

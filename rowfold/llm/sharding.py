@@ -3,11 +3,17 @@
 At each level, every child draws a number from the hash of the document's id and the child's own name, scaled by
 its weight, and the highest draw wins (the "straw" selection of Weil and others). A child's draw does not depend on
 its siblings, so a document changes its way only into or out of a subtree whose weight has changed.
+
+A heavier rack draws documents to all its shards, old ones included. So racks and regions weigh as if they were full,
+and have vacant places. A subtree whose best draw belongs to a vacancy falls back by the lead that the vacancy has over
+the best shard in use. The draws are exponential, so this is the same as if the vacancy had never drawn, and a shard
+that fills it takes documents only into itself.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -17,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rowfold.llm.offsets import uniform, with_offsets
 
-LEVEL_TYPE = "array<array<struct<node: int, name: string, weight: double>>>"
+LEVEL_TYPE = "array<array<struct<node: int, name: string, weight: double, has_vacancy: boolean>>>"
 
 
 @dataclass(frozen=True)
@@ -35,52 +41,74 @@ class ShardTree:
     Attributes:
         pinned: other weights for a ``(region,)`` or a ``(region, rack)``. Whatever changes below a pinned
             subtree, no document enters or leaves it.
+        vacant: the numbers of the shards that are planned or out of use. They keep their weight, and get no documents.
     """
 
     shards: Sequence[Shard]
     pinned: Mapping[tuple[int, ...], float] = field(default_factory=dict)
+    vacant: frozenset[int] = frozenset()
 
     def __post_init__(self):
         weights = [*(shard.weight for shard in self.shards), *self.pinned.values()]
         if not self.shards or min(weights) <= 0 or len({shard.number for shard in self.shards}) < len(self.shards):
             raise ValueError("A tree needs shards with different numbers, and all weights must be positive")
+        if not self.vacant < {shard.number for shard in self.shards}:
+            raise ValueError("Only shards of the tree can be vacant, and not all of them")
 
     @classmethod
     def regular(cls, count: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> ShardTree:
-        """Equal shards 0 to ``count`` - 1, filling one rack and one region after another."""
-        return cls([Shard(*divmod(number // shards_per_rack, racks_per_region), number) for number in range(count)])
+        """Equal shards 0 to ``count`` - 1, filling one rack and one region after another. The rest is vacant."""
+        places = count + -count % (shards_per_rack * racks_per_region)
+        shards = [Shard(*divmod(number // shards_per_rack, racks_per_region), number) for number in range(places)]
+        return cls(shards, vacant=frozenset(range(count, places)))
 
-    def grown(self, weight: float = 1.0) -> ShardTree:
-        """One more shard, in a region of its own. No other weight changes, so documents move only into that shard.
+    def grown(self) -> ShardTree:
+        """One more shard, which takes documents only into itself: ``regular(n).grown()`` is ``regular(n + 1)``.
 
-        A shard that joins an existing rack would also draw documents to its neighbours, unless the rack is pinned.
+        It fills the first vacancy. If there is none, it opens a region that is built like the last one.
         """
-        region, number = max(shard.region for shard in self.shards), max(shard.number for shard in self.shards)
-        return replace(self, shards=[*self.shards, Shard(region + 1, 0, number + 1, weight)])
+        if self.vacant:
+            return replace(self, vacant=self.vacant - {min(self.vacant)})
+        region, first = max(shard.region for shard in self.shards), max(shard.number for shard in self.shards) + 1
+        models = [shard for shard in self.shards if shard.region == region]
+        added = [replace(shard, region=region + 1, number=number) for number, shard in enumerate(models, first)]
+        return replace(self, shards=[*self.shards, *added], vacant=frozenset(shard.number for shard in added[1:]))
 
     def shard_of(self, doc_id: Column) -> Column:
-        """The number of the shard that an id belongs to. Only the children along its way draw."""
+        """The number of the shard that an id belongs to. Only the children along its way, or above a vacancy, draw."""
+        levels = [F.from_json(F.lit(json.dumps(children)), LEVEL_TYPE) for children in self._levels()]
+
+        def straw(child: Column) -> Column:
+            return F.log(uniform(doc_id.cast("long"), child["name"])) / child["weight"]
+
+        def usable_straw(child: Column, below: Sequence[Column]) -> Column:
+            loss = F.lit(math.inf)
+            if below:
+                children = F.get(below[0], child["node"])
+                usable = F.transform(children, lambda own: usable_straw(own, below[1:]))
+                loss = F.array_max(F.transform(children, straw)) - F.array_max(usable)
+            return straw(child) - F.when(child["has_vacancy"], loss).otherwise(0.0)
 
-        def draw(child: Column) -> Column:
-            straw = F.log(uniform(doc_id.cast("long"), child["name"])) / child["weight"]
-            return F.struct(straw.alias("straw"), child["node"].alias("node"))
+        def winner(children: Column, below: Sequence[Column]) -> Column:
+            draws = F.transform(children, lambda own: F.struct(usable_straw(own, below), own["node"].alias("node")))
+            return F.array_max(draws)["node"]
 
         node = F.lit(0)
-        for children in self._levels():
-            level = F.from_json(F.lit(json.dumps(children)), LEVEL_TYPE)
-            node = F.array_max(F.transform(F.get(level, node), draw))["node"]
+        for depth, level in enumerate(levels, 1):
+            node = winner(F.get(level, node), levels[depth:])
         return node
 
     def _levels(self) -> list[list[list[dict]]]:
         """From the root down, the children of each node. Inner nodes go by position, and shards by number."""
         weights = {(shard.region, shard.rack, shard.number): shard.weight for shard in self.shards}
         nodes = {path: path[-1] for path in weights}
+        with_vacancy = {path[:depth] for path in weights if path[-1] in self.vacant for depth in range(len(path) + 1)}
         levels = []
         while () not in weights:
             children, sums = {}, Counter()
             for path, weight in weights.items():
                 child = {"node": nodes[path], "name": "/".join(map(str, path)), "weight": weight}
-                children.setdefault(path[:-1], []).append(child)
+                children.setdefault(path[:-1], []).append({**child, "has_vacancy": path in with_vacancy})
                 sums[path[:-1]] += weight
             levels.insert(0, list(children.values()))
             weights = {path: self.pinned.get(path, sums[path]) for path in children}

@@ -12,7 +12,8 @@ SYLLABLES = {"aa": "ka lo mi tu ra ne", "bb": "sch ung ei ber ö pf", "cc": "eau
 # Names that the operators use for results and for work in progress.
 CLASHING = (
     "size score label count kept key node group length ids row rejected text_hash first block doc parts threshold "
-    "listed_id learned n_tokens token gram word class offset sequence_id shard slot pool __row __place"
+    "listed_id learned n_tokens token gram word class offset sequence_id shard slot pool __row __place __size "
+    "__bucket epoch first_word n_words place"
 ).split()
 
 

@@ -1,10 +1,16 @@
 """Shares, slots and movement in the hash tree."""
 
+import math
+import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
+from xxhash import xxh64_intdigest
 
+from rowfold.llm.corpus import read_documents
+from rowfold.llm.queries import shard_assignment
 from rowfold.llm.sharding import Shard, ShardTree, assign_shards, write_shards
 from rowfold.session import temporary_settings
 from tests.support import assert_same_rows
@@ -19,6 +25,34 @@ def moves(spark, before, after):
     return Counter({(old, new): count for old, new, count in pairs if old != new})
 
 
+def plain_shard(tree, doc_id):
+    """Run the race of all children at every level. The shard in use that arrives first takes the document."""
+
+    def arrivals(path, start, shards):
+        if len(path) == 3:
+            return [] if path[-1] in tree.vacant else [(start, path[-1])]
+        children, times = {}, {}
+        for shard in shards:
+            children.setdefault((shard.region, shard.rack, shard.number)[: len(path) + 1], []).append(shard)
+        for child, own in children.items():
+            seed = xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+            draw = ((xxh64_intdigest("/".join(map(str, child)).encode(), seed) >> 12) + 0.5) / 2**52
+            times[child] = -math.log(draw) / sum(shard.weight for shard in own)
+        delays = {child: time - min(times.values()) for child, time in times.items()}
+        return [found for child, own in children.items() for found in arrivals(child, start + delays[child], own)]
+
+    return min(arrivals((), 0, tree.shards))[1]
+
+
+@pytest.mark.parametrize("count", [12, 16, 21])
+def test_the_report_equals_a_plain_descent(spark, small_data, count):
+    expected = []
+    for row in read_documents(spark, small_data).collect():
+        content, shards = row.text.encode(), [plain_shard(ShardTree.regular(n), row.doc_id) for n in (count, count + 1)]
+        expected.append((row.doc_id, len(content) + 1, zlib.crc32(content), "key", *shards))
+    assert_same_rows(shard_assignment(spark, small_data, count).drop("slot"), expected)
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     tree = ShardTree([Shard(0, 0, 7, 1), Shard(0, 0, 3, 2), Shard(0, 5, 4, 3), Shard(9, 0, 0, 4)])
     ids = spark.range(ROWS)
@@ -32,6 +66,21 @@ def test_one_more_shard_takes_its_share_only_into_itself(spark, count):
     assert {new for _, new in moved} == {count} and moved.total() == pytest.approx(ROWS / (count + 1), rel=0.06)
 
 
+def test_every_count_follows_from_the_one_before_and_has_equal_shards(spark):
+    trees, ids = [ShardTree.regular(count) for count in range(1, 42)], spark.range(8000)
+    assert [tree.grown() for tree in trees[:-1]] == trees[1:]
+    shards = list(zip(*ids.select(*[tree.shard_of(ids.id).alias("shard") for tree in trees]).collect()))
+    for count, (before, after) in enumerate(pairwise(shards), 1):
+        assert {new for old, new in zip(before, after) if old != new} == {count}
+        share = len(before) / count
+        assert Counter(before) == pytest.approx(dict.fromkeys(range(count), share), abs=4 * math.sqrt(share))
+
+
+def test_a_shard_that_falls_vacant_hands_its_documents_evenly_to_all_others(spark):
+    moved = moves(spark, TREE, replace(TREE, vacant=frozenset({5})))
+    assert moved == pytest.approx({(5, new): ROWS / 16 / 15 for new in range(16) if new != 5}, rel=0.3)
+
+
 def test_movement_stays_within_the_subtrees_whose_weights_change(spark):
     heavier = [replace(shard, weight=3) if shard.number == 5 else shard for shard in TREE.shards]
     for old, new in moves(spark, TREE, ShardTree(heavier)):
@@ -52,7 +101,7 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark):
 def test_odd_rows_survive_writing_and_an_empty_table_stays_empty(spark, odd_docs, no_docs, tmp_path):
     write_shards(assign_shards(odd_docs, TREE, ties=["text"]), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
-    assert_same_rows(stored.select("doc_id", "text", "size"), odd_docs.select("doc_id", "text", "size"))
+    assert_same_rows(stored.drop("shard", "slot"), odd_docs.drop("shard", "slot"))
     assert stored.select("shard", "slot").distinct().count() == odd_docs.count()
     assert stored.select("doc_id", "shard").distinct().count() == odd_docs.select("doc_id").distinct().count()
     assert assign_shards(no_docs, TREE).isEmpty()
