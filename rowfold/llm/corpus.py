@@ -37,9 +37,9 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
-def store_numbered(rows: DataFrame, label: str) -> DataFrame:
-    """Store ``rows`` with a unique ``__row`` each. Storing fixes the numbers, whatever tasks are retried later."""
-    return materialize(rows.withColumn("__row", F.monotonically_increasing_id()), label)
+def store_numbered(rows: DataFrame, label: str, name: str = "__row") -> DataFrame:
+    """Store ``rows`` with a unique number each. Storing fixes the numbers, whatever tasks are retried later."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), label)
 
 
 def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -48,13 +48,18 @@ def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose verdict is ``kept``. Of rows with the same id and text, one stays."""
+    """The rows of ``docs`` whose verdict is ``kept``. Of rows with the same id and text, the least stays.
+
+    They are compared by their other columns, written as JSON, so that any types will do and reruns agree.
+    """
     judged = verdicts.groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
     changed = materialize(judged.where("NOT kept OR copies > 1"), "changed")
     untouched, repeated = _match(docs, changed, "left_anti"), changed.where("kept")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(_match(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    ties = _match(docs, repeated, "left_semi").select(F.struct("*").alias("doc"))
+    least = F.min_by("doc", F.to_json(F.col("doc").dropFields("text"), {"ignoreNullFields": "false"})).alias("doc")
+    return untouched.union(ties.groupBy("doc.doc_id", "doc.text").agg(least).select("doc.*"))
 
 
 def _match(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

@@ -28,6 +28,7 @@ from rowfold.plans.workspace import materialize
 PERMUTATION_ROUNDS = 24
 TICKETS_PER_ROW = 16384
 IDENTITY = ("doc_id", "source", "text_hash")
+ORIGIN = ("epoch", "first_word", "n_words")
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,12 @@ class Mix:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Every input row with its source's target and ``taken``, the words that the mix takes, repeats counted."""
-        taken = self.spans.groupBy("__row").agg(F.sum("length").alias("taken"))
+        """Every input row with its source's target, the words ``taken`` (repeats counted) and their ``shards``."""
+        shards = F.sort_array(F.collect_set("shard")).alias("shards")
+        taken = self.spans.groupBy("__row").agg(F.sum("length").alias("taken"), shards)
         rows = attach(self.sizes.join(taken, "__row", "left"), self.targets, ["source"]).fillna(0, ["taken"])
-        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
+        shards = F.coalesce("shards", F.array()).alias("shards")
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
@@ -96,18 +99,22 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, once for each pass that takes words of them.
+    """The rows of ``docs``, once for each unbroken stretch of their words that a pass takes.
 
-    A document that a pass takes in part holds only those words, and its ``n_chars``, if it has one, is corrected.
-    Rows with the same id, source and text stand in for each other.
+    The columns of ORIGIN, which replace any of those names, tell the pass and the stretch, counted from 0. A whole
+    document keeps its text. A part reaches from its first word to its last, and its ``n_chars``, if it has one, is
+    corrected. Of rows with the same id, source and text, the one whose other columns hash lowest stands for all.
     """
-    passes = mix.spans.groupBy("__row", "epoch", *IDENTITY, "size").agg(
-        F.sum("length").alias("taken"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("parts")
-    )
-    cuts = passes.select(*IDENTITY, F.when(F.col("taken") < F.col("size"), F.col("parts")).alias("parts"))
-    cut_text = F.array_join(_excerpts(F.col("doc.text"), F.col("parts")), " ")
-    text = F.when(F.col("parts").isNull(), F.col("doc.text")).otherwise(cut_text)
-    mixed = _with_documents(cuts, docs).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    parts = F.sort_array(F.collect_list(F.struct("start", "length")))
+    passes = mix.spans.groupBy("__row", "epoch", *IDENTITY, "size").agg(parts.alias("parts"))
+    uses = _with_documents(passes.withColumn("parts", _unbroken(F.col("parts"))), docs)
+    whole, text = F.col("parts")[0]["length"] == F.col("size"), F.col("doc.text")
+    texts = F.when(whole, F.array(text)).otherwise(_excerpts(text, F.col("parts"))).alias("text")
+    row = F.col("doc").withField("text", F.col("text"))
+    for name, value in zip(ORIGIN, ("epoch", "parts.start", "parts.length")):
+        row = row.withField(name, F.col(value))
+    stretches = uses.select("doc", "epoch", F.inline(F.arrays_zip("parts", texts)))
+    mixed = stretches.select(row.alias("doc")).select("doc.*")
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
@@ -230,7 +237,22 @@ def _with_documents(uses: DataFrame, docs: DataFrame) -> DataFrame:
     never_null = {"id_key": F.zeroifnull("doc_id"), "source_key": F.xxhash64(F.isnull("doc_id"), "source")}
     key = ["text_hash", *never_null]
     keyed = docs.select(*_identity(), F.struct("*").alias("doc")).withColumns(never_null).select(*key, "doc")
-    return uses.withColumns(never_null).join(joined_by_shuffle(keyed.dropDuplicates(key)), key)
+    tie = F.xxhash64(F.to_json(F.col("doc").dropFields("text")))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(tie))
+    once = keyed.withColumn("place", place).where("place = 1").drop("place")
+    return uses.withColumns(never_null).join(joined_by_shuffle(once), key)
+
+
+def _unbroken(parts: Column) -> Column:
+    """Join the parts, which are in order, wherever one begins at the end of another."""
+
+    def extended(stretches: Column, part: Column) -> Column:
+        last, others = F.element_at(stretches, -1), F.slice(stretches, 1, F.size(stretches) - 1)
+        longer = F.array_append(others, last.withField("length", last["length"] + part["length"]))
+        adjoins = last["start"] + last["length"] == part["start"]
+        return F.when(adjoins, longer).otherwise(F.array_append(stretches, part))
+
+    return F.aggregate(F.slice(parts, 2, F.size(parts)), F.slice(parts, 1, 1), extended)
 
 
 def _excerpts(text: Column, parts: Column) -> Column:

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowfold.llm.corpus import doc_id, store_numbered
+from rowfold.llm.offsets import unused_name
 from rowfold.llm.tasks import Columns, map_batches, map_texts
 from rowfold.llm.tokenizer import ID_BYTES, Encoder, load_tokenizer, share_tokenizer
 from rowfold.plans.sizing import joined_by_shuffle
@@ -27,12 +29,14 @@ SEQUENCE_TOKENS = 2048
 PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each text's ids and then ``end_id``, cut only where they exceed ``capacity``.
 
-    Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit). A null or empty text is the end id
-    alone. Repeated rows and rows without an id each give their own pieces. Other columns are ignored, and an empty
-    table gives no pieces.
+    Returns doc_id, piece, start, length, ids (little-endian unsigned 32-bit) and the columns named in ``carry``. A null
+    or empty text is the end id alone. Repeated rows and rows without an id each give their own pieces. Other columns
+    are ignored, and an empty table gives no pieces.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
     end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
@@ -41,14 +45,17 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
         encoder = Encoder(load_tokenizer(definition.value))
         for chunk in chunks:
             pieces = []
-            for owner, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
+            for owner, text in enumerate(chunk["text"].to_pylist()):
                 ids = encoder.encode(text) + end
                 for number, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     pieces.append((owner, number, number * capacity, len(part) // ID_BYTES, part))
-            yield dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*pieces)))
+            owners, *columns = zip(*pieces)
+            carried = {name: chunk[name].take(pa.array(owners)) for name in ("doc_id", *carry)}
+            yield carried | dict(zip(("piece", "start", "length", "ids"), columns))
 
-    return map_texts(docs.select(doc_id(), "text"), cut, PIECE_SCHEMA)
+    schema = StructType([*StructType.fromDDL(PIECE_SCHEMA), *docs.select(*carry).schema.toNullable()])
+    return map_texts(docs.select(doc_id(), *carry, "text"), cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = 100_000) -> DataFrame:
@@ -60,15 +67,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
     Args:
         pool_pieces: about the most lengths that one task packs.
     """
-    stored = store_numbered(pieces.drop("sequence_id", "offset"), "pieces")
+    row = unused_name(pieces, "__row")
+    stored = store_numbered(pieces.drop("sequence_id", "offset"), "pieces", row)
     pools = max(-(-stored.count() // pool_pieces), 1)
-    dealt = stored.select("__row", "length", F.pmod(F.xxhash64("__row"), F.lit(pools)).cast("int").alias("pool"))
+    pool = F.pmod(F.xxhash64(row), F.lit(pools)).cast("int").alias("pool")
     places = map_batches(
-        dealt.repartitionById(pools, "pool"),
+        stored.select(F.col(row).alias("row"), "length", pool).repartitionById(pools, "pool"),
         partial(_pack_pool, capacity=capacity, pools=pools),
-        "__row BIGINT, sequence_id BIGINT, offset BIGINT",
+        "row BIGINT, sequence_id BIGINT, offset BIGINT",
     )
-    return stored.join(joined_by_shuffle(places), "__row").drop("__row")
+    return stored.join(joined_by_shuffle(places.withColumnRenamed("row", row)), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def _pack_pool(batches: Iterator[pa.RecordBatch], capacity: int, pools: int) ->
     waiting, pool = {}, 0
     for batch in batches:
         pool = batch["pool"][0].as_py()
-        for row, length in zip(batch["__row"].to_pylist(), batch["length"].to_pylist()):
+        for row, length in zip(batch["row"].to_pylist(), batch["length"].to_pylist()):
             waiting.setdefault(length, []).append(row)
     for length, rows in waiting.items():
         if length is None or not 1 <= length <= capacity:
@@ -141,4 +149,4 @@ def _pack_pool(batches: Iterator[pa.RecordBatch], capacity: int, pools: int) ->
         for length in contents:
             places.append((waiting[length].pop(), number * pools + pool, offset))
             offset += length
-    yield dict(zip(("__row", "sequence_id", "offset"), np.array(places, np.int64).reshape(-1, 3).T))
+    yield dict(zip(("row", "sequence_id", "offset"), np.array(places, np.int64).reshape(-1, 3).T))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,10 +108,11 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_manifest(read_documents(spark, data_dir), tokenizer_path(folder=tokenizer_dir))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of the ids."""
-    pieces = cut_pieces(docs, tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_manifest(docs: DataFrame, tokenizer_file: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The packed pieces of ``docs``, with a checksum in place of the ids, and then the columns named in ``carry``."""
+    pieces = cut_pieces(docs, tokenizer_file, carry=carry)
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select(*packed.drop(*carry).columns, *carry)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle
+from itertools import cycle, pairwise
+from statistics import mean, variance
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowfold.llm.mixing import Recipe, mix_sources, mixed_blocks, mixed_documents, permuted
+from rowfold.llm.mixing import ORIGIN, Recipe, mix_sources, mixed_blocks, mixed_documents, permuted
 from rowfold.plans.explain import plan_text
 from rowfold.session import temporary_settings
 from tests.llm.support import documents, odd_rows, words
@@ -75,6 +76,23 @@ def test_shards_are_full_of_full_blocks_from_several_sources(mixed):
     assert all(row.n_chars == len(row.text) for row in repeated)
 
 
+def test_each_row_is_one_unbroken_stretch_that_its_origin_names(mixed):
+    stretches = sorted(mixed_documents(*mixed).select("doc_id", *ORIGIN, "text").collect())
+    for number, _, first, count, text in stretches:
+        assert text == "\n".join(f"{number}/{at}" for at in range(first, first + count))
+    in_one_pass = [(one, other) for one, other in pairwise(stretches) if one[:2] == other[:2]]
+    assert in_one_pass and all(one.first_word + one.n_words < other.first_word for one, other in in_one_pass)
+
+
+def test_the_counts_of_a_shard_vary_as_multinomial_draws_do(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'word' AS text", "string(id % 2) AS source")
+    usage = mix_sources(docs, Recipe({"0": 3, "1": 1}, block_words=1, shard_blocks=50)).usage().collect()
+    assert all(min(row.taken, 1) <= len(row.shards) <= row.taken for row in usage)
+    drawn = Counter(shard for row in usage if row.source == "1" for shard in row.shards)
+    counts = [drawn[shard] for shard in range(400)]
+    assert mean(counts) == 50 / 4 and variance(counts) == pytest.approx(50 * 1 / 4 * 3 / 4, rel=0.25)
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_partitions(spark, mixed):
     def spans(mix):
         return set(mix.spans.select("shard", "slot", "doc_id", "start", "length").collect())
@@ -100,6 +118,6 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     mix = mix_sources(odd_docs, RECIPE)
     usage, repeated = mix.usage().collect(), mixed_documents(odd_docs, mix)
     assert_meets_targets(usage, odd_rows())
-    assert repeated.dtypes == odd_docs.dtypes
+    assert repeated.drop(*ORIGIN).dtypes == odd_docs.drop(*ORIGIN).dtypes
     assert sum(len(words(row.text)) for row in repeated.collect()) == sum(row.taken for row in usage)
     assert mix_sources(no_docs, RECIPE).usage().isEmpty()
