@@ -3,45 +3,75 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder and read
 back as the next stage's ``docs``, so a lost executor costs at most part of one stage. All stages but the last return
 the columns that they were given, whatever their names, and every stage turns an empty table into an empty one.
+
+``run`` returns the plan of the sequences, from which they can be rebuilt with the documents alone, and
+``store_sequences`` stores their token ids.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfold.llm.corpus import read_documents
 from rowfold.llm.exact_dedup import drop_exact_duplicates
 from rowfold.llm.language_id import drop_unidentified
-from rowfold.llm.mixing import mix_sources, mixed_documents
+from rowfold.llm.mixing import ORIGIN, mix_sources, mixed_documents
 from rowfold.llm.near_dedup import drop_near_duplicates
+from rowfold.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from rowfold.llm.queries import STANDARD_RECIPE, packing_manifest
 from rowfold.llm.tokenizer import tokenizer_path
-from rowfold.plans.workspace import materialize
+from rowfold.plans.workspace import materialize, release
+from rowfold.sources.files import Folder
+from rowfold.sources.tables import store
+
+LANGUAGE_EXAMPLES = "language_examples.parquet"
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told, null and empty ones among them. A null ``lang`` may stay."""
-    return drop_unidentified(docs)
+    """Drop the documents whose language cannot be told, null and empty ones among them. A null ``lang`` may stay.
+
+    Languages are learned from the ``text`` and ``lang`` of LANGUAGE_EXAMPLES if the data folder has that table, or else
+    from ``docs``. Without any label, the stage warns and drops only texts without a letter. Long texts are judged
+    whole, and repeated rows stay or go together.
+    """
+    has_examples = sf_dir and Folder(spark, sf_dir).has(LANGUAGE_EXAMPLES)
+    examples = spark.read.parquet(f"{sf_dir}/{LANGUAGE_EXAMPLES}") if has_examples else None
+    return drop_unidentified(docs, examples=examples)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for white space: the longest, then the one with the smallest id."""
+    """Keep one row of the texts that are equal but for white space: the longest, then the one with the smallest id.
+
+    Null counts as empty, and long texts are compared whole. The other columns decide between rows that still tie.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles. Texts without words stay."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles. Texts without words stay.
+
+    All shingles of a long text count. Of rows with the same id and text, the other columns decide which one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every pass that takes it, cut to the words taken. Texts without words go."""
+    """Give each document once for every unbroken stretch that a pass takes of it. Null texts and blank ones go.
+
+    A long text may give several stretches in one pass. The added epoch, first_word and n_words tell each row's origin,
+    in place of any columns of those names. A null source is one like any other, and repeated rows each count.
+    """
     return mixed_documents(docs, mix_sources(docs, STANDARD_RECIPE))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of 2048. A null text is the end token alone."""
-    return packing_manifest(docs, tokenizer_path())
+    """Place the tokens of every row, repeats included, in sequences of 2048. A null text is the end token alone.
+
+    A long text is cut into pieces. Each piece keeps its row's origin, so doc_id, epoch, first_word and piece name it.
+    """
+    return packing_manifest(docs, tokenizer_path(), carry=[name for name in ORIGIN if name in docs.columns])
 
 
 STAGES = [
@@ -55,7 +85,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    return _apply(spark, sf_dir, STAGES)
+
+
+def store_sequences(spark: SparkSession, sf_dir: str, location: str) -> DataFrame:
+    """Like ``run``, but store each sequence with its ids in the table at ``location``, and return them as stored."""
+    mixed = _apply(spark, sf_dir, STAGES[:-1])
+    return store(assemble_sequences(pack_pieces(cut_pieces(mixed, tokenizer_path()))), location)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    docs, earlier = read_documents(spark, sf_dir), []
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        release(*earlier)
+        earlier = [docs]
     return docs
