@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowfold.operators.constraints import Constraints
+from rowfold.operators.constraints import Constraints, loose_key_violations, require_none
 from rowfold.operators.joins import where_exists
 from rowfold.operators.multiway import join_all
 from rowfold.operators.mutations import delete_where, update_where
+from rowfold.operators.reconciliation import reconcile
 from rowfold.operators.screening import screen_inserts
 from rowfold.operators.sets import in_both, only_in_first
 from rowfold.plans.workspace import materialize, output_location
@@ -96,6 +97,19 @@ THREE_WAY_NAME_JOIN_SQL = f"""
 """
 
 
+def address_books_reconcile(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Check each entry's name as a key of its book, and compare the entry with its namesakes in the other book.
+
+    Names and addresses count as the same regardless of case, accents, width, kana type and trailing spaces. With
+    ``strict``, a book whose names are missing or repeat raises ``ConstraintViolation``, which stops a later write.
+    """
+    if strict:
+        for number, book in enumerate(read_books(spark, data_dir), 1):
+            require_none(loose_key_violations(book, ["name"]), f"The names of address book {number} are no key")
+    entries = read_table(spark, data_dir, "addresses").where(F.col("book").isin(1, 2)).select("book", "name", "address")
+    return reconcile(entries, F.col("book") == 1, "name", compared=["address"])
+
+
 def address_insert_checked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the second address book to the first, and return the stored result.
 

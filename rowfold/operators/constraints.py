@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from rowfold.functions.branching import first_true
 from rowfold.functions.predicates import all_present, any_of
+from rowfold.operators.collated import compared_keys
 from rowfold.operators.joins import where_exists
 
+MISSING_KEY = "missing_key"
 MISSING_VALUE = "missing_value"
 TOO_LONG = "too_long"
 BROKEN_RULE = "broken_rule"
@@ -36,12 +38,18 @@ class Constraints:
         required: other columns that are never null.
         max_lengths: the most code points that each text column may hold.
         rules: SQL conditions that must not be false; unknown passes.
+        loose_key: whether texts in the key that differ only in case, accents or trailing spaces count as repeats.
     """
 
     key: Sequence[str] = ()
     required: Sequence[str] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     rules: Sequence[str] = ()
+    loose_key: bool = False
+
+    def key_of(self, rows: DataFrame) -> list[Column]:
+        """The key columns of ``rows``, in the form in which they are compared."""
+        return compared_keys(rows, self.key, self.loose_key)
 
     def row_fault(self) -> Column:
         """The first thing that is wrong with a row taken by itself, or null."""
@@ -61,9 +69,9 @@ class Constraints:
         shown = F.to_json(F.struct(*(self.key or rows.columns))).alias("row")
         faults = rows.select(self.row_fault().alias("fault"), shown).where(F.isnotnull("fault"))
         if self.key:
-            keys = rows.select(*self.key).where(all_present(self.key))
+            keys = rows.select(*self.key_of(rows)).where(all_present(self.key))
             if stored is not None:
-                keys = keys.union(where_exists(stored.select(*self.key), keys, self.key))
+                keys = keys.union(where_exists(stored.select(*self.key_of(stored)), keys, self.key))
             repeated = key_violations(keys, self.key, count_as="__rows")
             faults = faults.union(repeated.select(F.lit(REPEATED_KEY), shown))
         require_none(faults, "Rows break the table's constraints")
@@ -82,6 +90,17 @@ def key_violations(rows: DataFrame, key: Sequence[str], count_as: str = "row_cou
     return counts.where((F.col(count_as) > 1) | ~all_present(key))
 
 
+def loose_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that contain null or repeat in any spelling, as their least spelling with its two counts.
+
+    Exact spellings are counted first, so the costly Unicode comparison sees each of them once.
+    """
+    spellings = rows.groupBy(*key).agg(F.count("*").alias("__rows"))
+    counts = F.sum("__rows").alias("row_count"), F.count("*").alias("spelling_count")
+    alike = spellings.groupBy(*compared_keys(rows, key)).agg(F.min(F.struct(*key)).alias("__least"), *counts)
+    return alike.select("__least.*", "row_count", "spelling_count").where((F.col("row_count") > 1) | ~all_present(key))
+
+
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows with a null in a required column; ``missing_columns`` lists which, separated by commas."""
     missing = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in required])

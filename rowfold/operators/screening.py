@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowfold.operators.collated import join_on
 from rowfold.operators.constraints import REPEATED_KEY, Constraints
-from rowfold.operators.joins import attach
 from rowfold.plans.sizing import broadcast_if_small
 from rowfold.plans.workspace import materialize
 
@@ -23,9 +23,10 @@ def screen_load(offered: DataFrame, constraints: Constraints) -> tuple[DataFrame
     """
     key, fault = list(constraints.key), constraints.row_fault()
     valid, least = offered.where(fault.isNull()), F.min(F.struct(*offered.columns)).alias("__row")
-    per_key = materialize(valid.groupBy(*key).agg(least, F.count("*").alias("__claims")).drop(*key), "claims")
+    claims = valid.groupBy(*constraints.key_of(valid)).agg(least, F.count("*").alias("__claims"))
+    per_key = materialize(claims.drop(*key), "claims")
     winners = per_key.where("__claims > 1").select("__row.*")
-    rivals = attach(valid, broadcast_if_small(winners.select(*key)), key, "left_semi")
+    rivals = join_on(valid, broadcast_if_small(winners.select(*key)), key, "left_semi", constraints.loose_key)
     suspects = offered.where(fault.isNotNull()).union(rivals)
     balance = suspects.withColumn("copies", F.lit(1)).union(winners.withColumn("copies", F.lit(-1)))
     refused = balance.groupBy(*offered.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
@@ -42,9 +43,9 @@ def screen_inserts(offered: DataFrame, target: DataFrame, constraints: Constrain
     claims = different.select(*key, F.lit(False).alias("__stored")).union(target.select(*key, F.lit(True)))
     conflict = F.when(F.bool_or("__stored"), EXISTING_KEY).otherwise(REPEATED_KEY)
     contested = (
-        claims.groupBy(*key)
+        claims.groupBy(*constraints.key_of(claims))
         .agg(conflict.alias("__conflict"), F.expr("count(*) > 1 AND bool_or(NOT __stored) AS __contested"))
         .where("__contested")
     )
     reason = F.coalesce(constraints.row_fault(), "__conflict").alias("reason")
-    return attach(different, contested, key).select(*different.columns, reason)
+    return join_on(different, contested, key, "left", constraints.loose_key).select(*different.columns, reason)
