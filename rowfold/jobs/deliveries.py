@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from rowfold.functions.dates import parse_typed_date
 from rowfold.operators.grids import with_each_category
+from rowfold.operators.inequalities import Inequality, with_match_totals
 from rowfold.operators.joins import attach
+from rowfold.operators.range_frames import RangeFrame, with_range_totals
 from rowfold.operators.ranking import Ranking, with_ranks
+from rowfold.operators.totals import count_of, max_of, min_of, sum_of
 from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import materialize
 from rowfold.sources.datasets import read_once, read_table
@@ -30,6 +33,12 @@ ORDERS_AND_LINES_SQL = """
         FROM order_heads),
     lines AS (SELECT DISTINCT * FROM order_receipts)
 """
+LINE_COUNTS_SQL = f"""
+    {ORDERS_AND_LINES_SQL},
+    counted AS (
+        SELECT order_id, shop_id, receive_date, count(order_receipt_id) AS line_count
+        FROM heads LEFT JOIN lines USING (order_id) GROUP BY ALL)
+"""
 
 
 def read_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -103,6 +112,59 @@ ORDER_ITEM_COUNTS_SQL = f"""
 """
 
 
+def order_lines_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put on each order the lines ordered up to and including its day, at its shop and at all shops together."""
+    at_shop = RangeFrame("receive_date", {"shop_lines_to_date": sum_of("line_count")}, keys=["shop_id"])
+    overall = RangeFrame("receive_date", {"all_lines_to_date": sum_of("line_count")})
+    return with_range_totals(_with_line_counts(spark, data_dir), at_shop, overall)
+
+
+ORDER_LINES_TO_DATE_SQL = f"""
+    {LINE_COUNTS_SQL}
+    SELECT *, sum(line_count) OVER (PARTITION BY shop_id ORDER BY receive_date)::BIGINT AS shop_lines_to_date,
+           sum(line_count) OVER (ORDER BY receive_date)::BIGINT AS all_lines_to_date
+    FROM counted
+"""
+
+
+def order_recent_workload(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Put on each order what its shop has received in the ``days`` up to its own: orders, lines, the largest order."""
+    totals = {"recent_orders": count_of(), "recent_lines": sum_of("line_count"), "most_lines": max_of("line_count")}
+    recently = RangeFrame("receive_date", totals, keys=["shop_id"], reach=(days - 1, 0))
+    return with_range_totals(_with_line_counts(spark, data_dir), recently)
+
+
+ORDER_RECENT_WORKLOAD_SQL = f"""
+    {LINE_COUNTS_SQL}
+    SELECT *, count(*) OVER week AS recent_orders, (sum(line_count) OVER week)::BIGINT AS recent_lines,
+           max(line_count) OVER week AS most_lines
+    FROM counted WINDOW week AS (PARTITION BY shop_id ORDER BY receive_date RANGE INTERVAL 6 DAYS PRECEDING)
+"""
+
+
+def overtaken_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that later ones of the same shop overtake, with their number and the first one's completion.
+
+    An order is complete with its last delivery. The orders that overtake it were received later and complete earlier.
+    """
+    orders = materialize(_with_last_delivery(spark, data_dir, "shop_id", "receive_date").drop("ordered_on"), "orders")
+    overtakes = [Inequality("receive_date", ">", "receive_date"), Inequality("delivery_date", "<", "delivery_date")]
+    totals = {"overtaken_by": count_of(), "first_overtaken_on": min_of("delivery_date")}
+    return with_match_totals(orders, orders, overtakes, totals, on=["shop_id"]).where("overtaken_by > 0")
+
+
+OVERTAKEN_ORDERS_SQL = """
+    WITH completed AS (
+        SELECT order_id, shop_id, receive_date, max(delivery_date) AS delivery_date
+        FROM order_heads JOIN order_receipts USING (order_id) GROUP BY ALL)
+    SELECT own.*, count(*) AS overtaken_by, min(other.delivery_date) AS first_overtaken_on
+    FROM completed AS own JOIN completed AS other
+      ON other.shop_id = own.shop_id AND other.receive_date > own.receive_date
+     AND other.delivery_date < own.delivery_date
+    GROUP BY ALL
+"""
+
+
 def shop_item_group_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the order lines of every shop in every item group, with a 0 where a shop has sold none."""
     lines = read_once(spark, data_dir, "order_receipts", "item_group")
@@ -164,6 +226,13 @@ def _heads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return heads.select("order_id", parse_typed_date("order_date").alias("ordered_on"), *columns)
 
 
+def _with_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its shop, day and ``line_count``. The rows are stored, since every frame reads them again."""
+    counts = read_once(spark, data_dir, "order_receipts").groupBy("order_id").agg(F.count("*").alias("line_count"))
+    orders = read_orders(spark, data_dir, "shop_id", "receive_date").drop("ordered_on")
+    return materialize(orders.join(joined_by_shuffle(counts), "order_id", "left").fillna(0, ["line_count"]), "orders")
+
+
 def _with_last_delivery(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     lines = read_table(spark, data_dir, "order_receipts")
     last_deliveries = lines.groupBy("order_id").agg(F.max("delivery_date").alias("delivery_date"))

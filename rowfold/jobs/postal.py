@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from rowfold.functions.text import prefix_distance
 from rowfold.operators.hierarchy import Links, chain_faults, chain_levels, chain_starts, deepest_rows
+from rowfold.operators.inequalities import Inequality, with_match_totals
 from rowfold.operators.joins import look_up
 from rowfold.operators.prefixes import match_longest_prefix, nearest_codes
+from rowfold.operators.totals import count_of, max_of, min_of
+from rowfold.plans.workspace import materialize
 from rowfold.sources.datasets import read_table
 
 WANTED_CODE = "4130033"
@@ -74,6 +77,25 @@ NEAREST_POSTAL_CODE_BULK_SQL = """
 """
 
 
+def postal_code_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each recorded postal code among the listed ones: how many sort before it, and the next on either side."""
+    listed = read_table(spark, data_dir, "postal_codes")
+    codes = materialize(read_table(spark, data_dir, "postal_history").select("pcode").distinct(), "recorded-codes")
+    before = {"codes_before": count_of(), "previous_pcode": max_of("pcode")}
+    codes = with_match_totals(codes, listed, [Inequality("pcode", "<", "pcode")], before)
+    return with_match_totals(codes, listed, [Inequality("pcode", ">", "pcode")], {"next_pcode": min_of("pcode")})
+
+
+POSTAL_CODE_NEIGHBOURS_SQL = """
+    WITH listed AS (SELECT pcode, row_number() OVER (ORDER BY pcode) AS place FROM postal_codes)
+    SELECT own.pcode, ifnull(earlier.place, 0) AS codes_before, earlier.pcode AS previous_pcode,
+           later.pcode AS next_pcode
+    FROM (SELECT DISTINCT pcode FROM postal_history) AS own
+    ASOF LEFT JOIN listed AS earlier ON own.pcode > earlier.pcode
+    ASOF LEFT JOIN listed AS later ON own.pcode < later.pcode
+"""
+
+
 def postal_prefix_series(spark: SparkSession, data_dir: str, digits: int = ZONE_DIGITS) -> DataFrame:
     """Count the recorded addresses under every possible numeric prefix, so that unused prefixes show as 0."""
     counts = (

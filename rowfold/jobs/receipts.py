@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.operators.extremes import first_minus_last, first_per_group, rows_at_extreme, top_rows
+from rowfold.operators.inequalities import Inequality, with_match_totals
 from rowfold.operators.median import FREQUENCY, exact_median, median_of_series
 from rowfold.operators.ranking import Ranking, with_ranks
 from rowfold.operators.series import Series
+from rowfold.operators.totals import count_of
 from rowfold.sources.datasets import read_table
 
 BONUS_RAISE = Decimal("1.1")
@@ -122,3 +124,20 @@ CUSTOMER_RECEIPT_SUMMARY_SQL = """
            max(price) AS max_price, median(price::DOUBLE) AS median_price
     FROM receipts GROUP BY ALL
 """
+
+
+def receipt_earlier_dearer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each receipt those of any customer that have both a lower purchase number and a higher price."""
+    receipts = read_table(spark, data_dir, "receipts").select("cust_id", "seq", "price")
+    conditions = [Inequality("seq", "<", "seq"), Inequality("price", ">", "price")]
+    return with_match_totals(receipts, receipts, conditions, {"earlier_dearer": count_of()})
+
+
+RECEIPT_EARLIER_DEARER_COUNTS_SQL = """
+    WITH alike AS (SELECT seq, price, count(*) AS n FROM receipts GROUP BY ALL),
+    counted AS (
+        SELECT own.seq, own.price, sum(other.n) AS n
+        FROM alike AS own JOIN alike AS other ON other.seq < own.seq AND other.price > own.price GROUP BY ALL)
+    SELECT cust_id, seq, price, ifnull(n, 0)::BIGINT AS earlier_dearer
+    FROM receipts LEFT JOIN counted USING (seq, price)
+"""

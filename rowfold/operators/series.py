@@ -99,6 +99,17 @@ class Series:
             rows = joined.withColumns(exact).drop(*map(_carried, measures))
         return replace(self, sliced=rows)
 
+    def backwards(self, measure: Measure) -> Measure:
+        """A running sum, least or greatest value that starts from the end of the series.
+
+        The window is sorted in reverse, since Spark takes quadratic time for a frame that reaches to the end.
+        """
+        return replace(
+            measure,
+            local=lambda window: measure.local(window.orderBy(*map(F.desc, self.order))),
+            carry=lambda summary, slices: measure.carry(summary, slices.orderBy(F.desc(SLICE))),
+        )
+
     def per(self, *columns: str) -> Series:
         """Restart the sequence whenever the leading order ``columns`` change, keeping the same shuffle."""
         if self.order[: len(columns)] != columns or len(columns) == len(self.order):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,6 +25,7 @@ MAX_SLICES = 65536
 LONG_SERIES_SLICES = 4
 # With MAX_SLICES, this bounds the sample that is collected, whatever the size of the table.
 SAMPLES_PER_SLICE = 4
+SAMPLES_PER_EVEN_SLICE = 16
 MIN_SAMPLE = 1024
 SAMPLE_SEED = 1
 FULL_PRECISION = {
@@ -61,6 +62,11 @@ class CutPoints:
             rows = rows.withColumn(name, F.when(F.get(midpoints, node) <= position, upper_half).otherwise(lower_half))
         return rows.withColumn(name, F.explode(F.array(node)))
 
+    def slice_of(self, *values: Column) -> Column:
+        """The slice of a single position, as one expression. It tries every point, so it suits few values or points."""
+        position = F.struct(*[value.cast(own.dataType).alias(own.name) for value, own in zip(values, self.schema)])
+        return F.size(F.filter(self._literal(self.points, self.schema.names), lambda point: point <= position))
+
     def is_cut(self, keys: Sequence[str], slice_number: Column) -> Column:
         """Whether a row's series is cut: a point at either end of its slice has the same leading columns ``keys``."""
         of_points, own = self._literal([_pick(point, keys) for point in self.points], keys), F.struct(*keys)
@@ -80,7 +86,7 @@ def find_cut_points(
         row_count = positions.count()
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     most_slices = min(partitions * MAX_SLICES_PER_PARTITION, MAX_SLICES)
-    slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count / most_slices)
+    slice_rows = max(least_slice_rows(rows.sparkSession), row_count / most_slices)
     long_series_rows = max(LONG_SERIES_SLICES * slice_rows, row_count / partitions)
     if row_count <= long_series_rows:
         return CutPoints(positions.schema)
@@ -95,6 +101,19 @@ def find_cut_points(
     return CutPoints(positions.schema, points, bool(hot_keys))
 
 
+def even_cut_points(positions: DataFrame, row_count: int, slices: int) -> CutPoints:
+    """The points that divide a whole table into so many equal ``slices``. A common value comes several times."""
+    if slices < 2 or not row_count:
+        return CutPoints(positions.schema)
+    sample_rows = min(max(SAMPLES_PER_EVEN_SLICE * slices, MIN_SAMPLE), SAMPLES_PER_SLICE * MAX_SLICES)
+    sample = _sorted_sample(positions, min(1.0, sample_rows / row_count))
+    return CutPoints(positions.schema, [sample[len(sample) * number // slices] for number in range(1, slices)])
+
+
+def least_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def _pick(point: dict, columns: Sequence[str]) -> dict:
     return {name: point.get(name) for name in columns}
 

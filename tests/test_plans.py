@@ -142,7 +142,10 @@ def test_only_the_needed_columns_are_read(spark, small_data):
     [
         "double_booked_rooms",
         "nearest_postal_code",
+        "order_lines_to_date",
+        "postal_code_neighbours",
         "postal_prefix_series",
+        "receipt_earlier_dearer_counts",
         "receipt_running_totals",
         "shop_item_group_grid",
     ],
