@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from functools import reduce
 
@@ -15,9 +14,11 @@ from rowfold.operators.ranking import IdSequence, with_sequence_ids
 from rowfold.operators.series import Series
 from rowfold.operators.trends import SIGNS
 from rowfold.plans.sizing import joined_by_shuffle
-from rowfold.plans.workspace import output_location
+from rowfold.plans.workspace import materialize, output_location, release
+from rowfold.sources.arrangement import Arrangement
 from rowfold.sources.datasets import read_once, read_table
-from rowfold.sources.layout import AccessPaths, register_bucketed, store_clustered
+from rowfold.sources.layout import AccessPaths, store_arranged
+from rowfold.sources.named_tables import NamedTables
 from rowfold.sources.tables import StoredTable, store
 
 ORDER_MART_SCHEMA = "order_id BIGINT, receive_date DATE"
@@ -53,12 +54,11 @@ def order_layout_rewrite(spark: SparkSession, data_dir: str, out_dir: str | None
     Stage and year are folders. Within them rows are sorted by month and then by shop, so a file or
     row group covers few days and few shops. ``at_stage`` and ``received_between`` use the folders.
     """
-    folders = {"stage": F.col("process_flg"), "receive_year": F.year("receive_date")}
-    arranged = store_clustered(
-        read_table(spark, data_dir, "order_heads").distinct().withColumns(folders),
+    folders = {"stage": "process_flg", "receive_year": "year(receive_date)"}
+    arranged = store_arranged(
+        read_table(spark, data_dir, "order_heads").distinct(),
         output_location(spark, out_dir, "orders_arranged"),
-        partition_by=list(folders),
-        cluster_by=[F.month("receive_date"), "shop_id", "order_id"],
+        Arrangement(list(folders), sort_by=["month(receive_date)", "shop_id", "order_id"], derived=folders),
     )
     return arranged.read().where(at_stage(stage)).select("order_id", "receive_date")
 
@@ -91,13 +91,15 @@ def order_access_paths(
 
     A search for part of a name cannot use the order, but it reads three columns and skips row groups by dictionary.
     """
-    orders, shown = read_table(spark, data_dir, "order_heads").distinct(), ["order_id", "receive_date"]
+    orders = materialize(read_table(spark, data_dir, "order_heads").distinct(), "orders")
+    shown = ["order_id", "receive_date"]
     is_early = F.col("logged_at") < F.lit(appended_from).cast("timestamp_ntz")
     table = StoredTable(spark, output_location(spark, out_dir, "orders"))
     paths = AccessPaths(table.create(orders.schema, rows=orders.where(is_early)))
     for name, columns in ORDER_PATHS.items():
         paths.add(name, by=columns, covering=shown)
     paths.append(orders.where(~is_early))
+    release(orders)
     searches = {
         **{f"slot_{n}": (F.col(f"date_{n}") == confirmed_for) & (F.col(f"flg_{n}") == "T") for n in (1, 2, 3)},
         "stage": F.col("process_flg") == stage,
@@ -124,19 +126,18 @@ def order_delivery_windows(
     """Store the orders and their first and last deliveries in matching buckets, and join the two without a shuffle.
 
     Both tables have one row per order, so the buckets are even however many lines an order has. An order without
-    lines has null dates. There is a bucket for each shuffle partition unless ``buckets`` is given. Spark keeps the
-    bucketing in its catalog, where each run enters its two tables under new names.
+    lines has null dates. There is a bucket for each shuffle partition unless ``buckets`` is given. Later runs find
+    the tables by name in the ``NamedTables`` at ``delivery_windows``.
     """
-    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def bucketed(rows: DataFrame, name: str) -> DataFrame:
-        location = output_location(spark, out_dir, name)
-        return register_bucketed(rows, f"{name}_{uuid.uuid4().hex}", location, ["order_id"], count)
-
-    orders = bucketed(read_once(spark, data_dir, "order_heads", "shop_id", "receive_date"), "orders_by_id")
+    tables = NamedTables(spark, output_location(spark, out_dir, "delivery_windows"))
     ends = F.min("delivery_date").alias("first_delivery"), F.max("delivery_date").alias("last_delivery")
-    windows = bucketed(read_table(spark, data_dir, "order_receipts").groupBy("order_id").agg(*ends), "deliveries_by_id")
-    return orders.join(joined_by_shuffle(windows), "order_id", "left")
+    contents = {
+        "orders": read_once(spark, data_dir, "order_heads", "shop_id", "receive_date"),
+        "deliveries": read_table(spark, data_dir, "order_receipts").groupBy("order_id").agg(*ends),
+    }
+    for name, rows in contents.items():
+        tables.create(name, rows.schema, rows=rows, bucket_by=["order_id"], buckets=buckets)
+    return tables.read("orders").join(joined_by_shuffle(tables.read("deliveries")), "order_id", "left")
 
 
 ORDER_DELIVERY_WINDOWS_SQL = """

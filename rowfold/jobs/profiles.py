@@ -15,8 +15,10 @@ from rowfold.operators.statistics import (
     frequent_values,
     selectivities,
 )
+from rowfold.plans.estimates import cost_based_session, estimated_rows
 from rowfold.plans.workspace import output_location
 from rowfold.sources.datasets import read_once, read_table
+from rowfold.sources.named_tables import NamedTables
 from rowfold.sources.tables import store
 
 
@@ -39,6 +41,33 @@ TABLE_STATISTICS_SQL = " UNION ALL ".join(
 )
 
 
+def query_size_estimates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shop_id: str = "00050", area: str = "東京都"
+) -> DataFrame:
+    """Store the shops and reservations with statistics for the planner, and set its expectations beside the facts.
+
+    The statistics stay with the ``NamedTables`` at ``bookings``, for any later query of a ``cost_based_session``.
+    """
+    session = cost_based_session(spark)
+    tables = NamedTables(session, output_location(spark, out_dir, "bookings"))
+    for name in ("shops", "reservations"):
+        rows = read_table(session, data_dir, name)
+        tables.create(name, rows.schema, rows=rows)
+        tables.analyze(name)
+    shops, reservations = tables.read("shops"), tables.read("reservations")
+    queries = {
+        "shops": shops,
+        "reservations": reservations,
+        "lookup": shops.where(F.col("shop_id") == shop_id),
+        "join": reservations.join(shops, "shop_id"),
+        "area_join": reservations.join(shops.where(F.col("area") == area), "shop_id"),
+    }
+    sizes = [
+        rows.agg(F.lit(name), F.count("*"), F.lit(estimated_rows(rows)).cast("long")) for name, rows in queries.items()
+    ]
+    return reduce(DataFrame.union, sizes).toDF("query_name", "actual_rows", "estimated_rows")
+
+
 def order_filter_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of orders that each stage, shop and day selects: what a layout could let readers skip."""
     columns = ["process_flg", "shop_id", "receive_date"]

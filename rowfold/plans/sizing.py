@@ -39,11 +39,16 @@ def broadcast_if_small(rows: DataFrame, size: Size | None = None) -> DataFrame:
     The table is measured unless its ``size`` is known. A session that has turned broadcast joins off
     is respected.
     """
+    return F.broadcast(rows) if fits_broadcast(rows, size) else rows
+
+
+def fits_broadcast(rows: DataFrame, size: Size | None = None) -> bool:
+    """Whether ``broadcast_if_small`` would mark ``rows``."""
     settings = rows.sparkSession.conf
     if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return rows
+        return False
     limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if (size or size_of(rows)).byte_count <= limit else rows
+    return (size or size_of(rows)).byte_count <= limit
 
 
 def joined_by_shuffle(rows: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,6 +28,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session of the same application, with the settings of ``spark`` but temporary views of its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Joining a running session can leave it with settings of the application, which no session may set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in (settings or {}).items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def address(self) -> str:
+        """The location in full, with its scheme, so that it means the same from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
+    def byte_count(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self._root, name))
         try:
@@ -54,10 +64,34 @@ class Folder:
         """Delete an entry that the caller has made itself, with all that it holds."""
         self._files.delete(self._path(self._root, name), True)
 
+    def new_child(self, label: str) -> str:
+        """Create an empty subfolder, and return its new name."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(self._root, name))
+        return name
+
     def new_temporary_child(self, label: str) -> str:
         """Create a subfolder with a new name, to be removed when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        child = self._path(self._root, name)
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
+        name = self.new_child(label)
+        self._files.deleteOnExit(self._path(self._root, name))
         return f"{self.location}/{name}"
+
+
+class Definitions:
+    """Named definitions that outlive a run. Every change publishes all of them as a new numbered file."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
+        versions = [name for name in self._folder.names() if name.endswith(".json")]
+        self._version = len(versions)
+        self.definitions: dict[str, Any] = json.loads(self._folder.read_text(versions[-1])) if versions else {}
+
+    def define(self, name: str, definition: Any) -> None:
+        self._publish({**self.definitions, name: definition})
+
+    def drop(self, name: str) -> None:
+        self._publish({other: own for other, own in self.definitions.items() if other != name})
+
+    def _publish(self, definitions: dict[str, Any]) -> None:
+        self._folder.publish_text(f"{self._version + 1:012d}.json", json.dumps(definitions))
+        self._version, self.definitions = self._version + 1, definitions

@@ -1,50 +1,30 @@
-"""Physical layouts that do the work of indexes: selective reads skip most data, and joins skip their shuffle."""
+"""Sorted layouts that do the work of indexes: selective reads skip most data."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rowfold.plans.concurrency import run_together
+from rowfold.sources.arrangement import Arrangement
 from rowfold.sources.files import Folder
 from rowfold.sources.tables import StoredTable
 
 
-def store_clustered(
-    rows: DataFrame, location: str, partition_by: Sequence[str], cluster_by: Sequence[Column | str]
-) -> StoredTable:
-    """Store ``rows`` in a folder per value of ``partition_by``, sorted by ``cluster_by`` across its files.
-
-    A filter on a partition column skips folders. A filter on a leading cluster column skips files, row
-    groups and pages by their Parquet statistics. End ``cluster_by`` with a unique column: the rows are
-    divided among tasks by range, so a common value is then written by many of them. A folder name
-    cannot tell empty text from null, so partition by a copy of a text column that may be empty.
-    """
-    arranged = _sorted_across_files(rows, [*partition_by, *cluster_by])
-    return StoredTable(rows.sparkSession, location).create(rows.schema, rows=arranged, partition_by=partition_by)
-
-
-def register_bucketed(rows: DataFrame, name: str, location: str, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Save ``rows`` as the new catalog table ``name``, hashed into ``buckets`` sorted files by ``keys``.
-
-    A lookup by key reads one bucket, and tables bucketed alike join without a shuffle. All rows of a key
-    share a file, so this suits unique or evenly spread keys; use ``store_clustered`` for skewed ones.
-    """
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, format="parquet", path=f"{location}/{uuid.uuid4().hex}")
-    return rows.sparkSession.table(name)
+def store_arranged(rows: DataFrame, location: str, arrangement: Arrangement, **definition) -> StoredTable:
+    """Create the table at ``location`` from ``rows``, sorted across its files. See ``StoredTable.create``."""
+    table = StoredTable(rows.sparkSession, location)
+    return table.create(rows.schema, rows=arrangement.across_files(rows), arrangement=arrangement, **definition)
 
 
 class AccessPaths:
     """Sorted copies of a stored table's columns, side by side, each serving the reads that filter on its order.
 
     A path remembers which rows of the table it holds, and catches up before it is read. So it is never stale, even
-    if the table was changed directly or a job stopped halfway. Appended rows are sorted and added on their own; after
-    any other change the path is rebuilt.
+    if the table was changed directly or a job stopped halfway. Appended rows are sorted and added on their own,
+    however many appends there were; only after an update or a delete is the path rebuilt.
     """
 
     def __init__(self, table: StoredTable):
@@ -58,8 +38,8 @@ class AccessPaths:
         """Store a path sorted ``by`` some columns, which also holds those of ``covering``, or else all."""
         rows = self.table.read()
         rows = rows if covering is None else rows.select(*dict.fromkeys([*by, *covering]))
-        notes = {"by": list(by), "bookmark": self.table.bookmark()}
-        self._path(name).create(rows.schema, rows=_arranged(rows, by), properties=notes)
+        arrangement = Arrangement(sort_by=[f"`{column}`" for column in by])
+        store_arranged(rows, self._path(name).location, arrangement, properties={"bookmark": self.table.bookmark()})
 
     def drop_all(self) -> None:
         for name in self.names():
@@ -76,17 +56,8 @@ class AccessPaths:
         if path.properties["bookmark"] != bookmark:
             appended = self.table.appended_since(path.properties["bookmark"])
             rows, write = (self.table.read(), path.overwrite) if appended is None else (appended, path.insert)
-            write(_arranged(rows.select(*path.schema.names), path.properties["by"]), properties={"bookmark": bookmark})
+            write(path.arrangement.across_files(rows.select(*path.schema.names)), properties={"bookmark": bookmark})
         return path.read()
 
     def _path(self, name: str) -> StoredTable:
         return StoredTable(self.table.spark, f"{self._folder.location}/{name}")
-
-
-def _arranged(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The hash at the end lets several tasks share a very common value."""
-    return _sorted_across_files(rows, [*by, F.hash(*rows.columns)])
-
-
-def _sorted_across_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

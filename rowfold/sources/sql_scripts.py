@@ -2,7 +2,7 @@
 
 Queries and all expressions are Spark SQL. Spark gets them only in parentheses, where its grammar allows nothing
 that writes, so no statement can reach a file except through a ``StoredTable``. Changes are recognised by their
-keywords and become a query for the table's next state, which is checked and stored whole or not at all.
+keywords and become a query for the next state of the files that they touch, which is stored whole or not at all.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from rowfold.functions.dates import parse_typed_date
 from rowfold.functions.predicates import all_present
 from rowfold.operators.mutations import update_where
 from rowfold.operators.statistics import column_statistics
-from rowfold.sources.files import Folder
+from rowfold.session import sibling_session
+from rowfold.sources.changes import rewrite_files
+from rowfold.sources.files import Definitions, Folder
 from rowfold.sources.layout import AccessPaths
 from rowfold.sources.sql_definitions import COLUMNS, TABLE, table_definition
 from rowfold.sources.sql_text import identifier, match, split, statements
 from rowfold.sources.tables import StoredTable
-from rowfold.sources.views import StoredViews
 
 # Patterns for ``match``, to which the content of parentheses appears as underscores.
 WITH = r"(?P<ctes>WITH .*?)?"
@@ -66,12 +67,9 @@ class ScriptRunner:
     def __init__(self, spark: SparkSession, database_dir: str, parameters: Mapping[str, Any] | None = None):
         self.database_dir = database_dir
         self.parameters = dict(parameters or {})
-        self.session = spark.newSession()
-        for name, value in spark.conf.getAll.items() - self.session.conf.getAll.items():
-            # Joining a running session can leave it with settings of the application, which no session may set.
-            with suppress(AnalysisException):
-                self.session.conf.set(name, value)
-        self._views = StoredViews(spark, database_dir)
+        self.session = sibling_session(spark)
+        # For each view, what follows its name in CREATE VIEW: the column names, if any, AS and the query.
+        self._views = Definitions(spark, f"{database_dir}/view-definitions")
         self._unopened = {name: partial(self._open_table, name) for name in Folder(spark, database_dir).names()}
         self._unopened |= {name: partial(self._open_view, name) for name in self._views.definitions}
 
@@ -180,14 +178,32 @@ class ScriptRunner:
         types = {f"__new_{column}": kind for column, kind in self._column_types(name, list(values)).items()}
         computed = ", ".join(f"if({condition}, {value}, NULL) AS `__new_{column}`" for column, value in values.items())
         selected = f"{_last_name(alias or name)}.*, ({condition}) AS __matched, {computed}"
-        rows = self._query(f"{ctes} SELECT {selected} FROM `{name}` {alias} {join}")
         new_values = {column: F.col(f"__new_{column}") for column in values}
-        updated = update_where(_with_dates_parsed(rows, types), F.col("__matched"), new_values)
-        self._replace(name, updated.drop("__matched", *types))
+
+        def evaluated(rows: DataFrame) -> DataFrame:
+            return self._query(f"{ctes} SELECT {selected} FROM {_in_place_of(name, alias, rows)} {join}")
+
+        def updated(rows: DataFrame) -> DataFrame:
+            typed = _with_dates_parsed(evaluated(rows), types)
+            return update_where(typed, F.col("__matched"), new_values).drop("__matched", *types)
+
+        self._change(name, lambda rows: evaluated(rows).where("__matched"), updated, list(values))
 
     def _delete(self, name: str, ctes: str, alias: str, condition: str) -> None:
-        remaining = f"{ctes} SELECT * FROM `{name}` {alias} WHERE ({condition or 'true'}) IS NOT TRUE"
-        self._replace(name, self._query(remaining))
+        def rows_where(test: str) -> Callable[[DataFrame], DataFrame]:
+            return lambda rows: self._query(f"{ctes} SELECT * FROM {_in_place_of(name, alias, rows)} WHERE {test}")
+
+        if condition:
+            self._change(name, rows_where(f"({condition})"), rows_where(f"({condition}) IS NOT TRUE"))
+        else:
+            self._replace(name, rows_where("false")(self.session.table(f"`{name}`")))
+
+    def _change(self, name: str, affected: Callable, change: Callable, assigned: Sequence[str] = ()) -> None:
+        table = self._table(name)
+        if table.exists():
+            rewrite_files(table, affected(table.read_with_files()), change, assigned)
+        else:
+            self._replace(name, change(self.session.table(f"`{name}`")))
 
     def _merge(self, name: str, alias: str, source: str, on: str, assignments: str) -> None:
         """The source shrinks to one row per key before the join, in which a hot key of the target can be split."""
@@ -271,6 +287,12 @@ def _batches(script: Iterator[str]) -> Iterator[list[str]]:
     yield from filter(None, [batch])
 
 
+def _in_place_of(name: str, alias: str, rows: DataFrame) -> str:
+    """A relation of ``rows`` that goes by the table's name or alias. Subqueries still see the whole table."""
+    rows.createOrReplaceTempView("__changing")
+    return f"__changing {alias or f'`{name}`'}"
+
+
 def _last_name(relation: str) -> str:
     """The name that a table or subquery goes by, which is its alias if it has one."""
     return re.findall(r"\w+", relation.lower())[-1]

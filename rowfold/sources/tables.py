@@ -7,28 +7,59 @@ named in a small version file. A job that stops at any point leaves the old stat
     <location>/versions/000000000002.json    the schema and the folders of the current state
     <location>/data/<id>/part-*.parquet
 
+A change to some rows writes only the files that hold them anew. The next state lists the old files as retired, and
+Spark leaves them out when it plans a scan.
+
 Only ``reclaim`` deletes, so a DataFrame that was read earlier stays valid. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from rowfold.operators.collated import compared_keys, join_on
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.joins import attach
+from rowfold.sources.arrangement import Arrangement
 from rowfold.sources.files import Folder
 
 MAX_PENDING_UPSERTS = 8
 FOLDERS_PER_MERGE = 16
+FILE, FILE_BYTES, ADDED_IN, WRITE = "__file", "__file_bytes", "__added_in", "__write"
+HIDDEN = StructType().add(FILE, "string").add(FILE_BYTES, "long").add(ADDED_IN, "long").add(WRITE, "string")
+
+
+@dataclass(frozen=True)
+class Load:
+    """The rows that one write has put into a folder.
+
+    Attributes:
+        version: the version that added the newest of them.
+        byte_count: the size of the files that are not ``retired``.
+    """
+
+    folder: str
+    version: int
+    byte_count: int
+    retired: Sequence[str] = ()
+
+    def own(self, files: Iterable[str]) -> list[str]:
+        return sorted({file for file in files if file.startswith(f"{self.folder}/")} - set(self.retired))
+
+    def without(self, file_bytes: Mapping[str, int]) -> Load:
+        own = self.own(file_bytes)
+        return replace(self, byte_count=self.byte_count - sum(map(file_bytes.get, own)), retired=[*self.retired, *own])
 
 
 @dataclass(frozen=True)
@@ -37,23 +68,33 @@ class TableState:
 
     Attributes:
         schema: missing if the table was dropped or never created.
-        folders: where the rows are.
-        loads: how many writes have added to ``folders`` since the table was last empty.
-        upserts: folders of rows that replace those with the same ``upsert_key``, the newest last.
+        upserts: rows that replace those of ``loads`` with the same ``upsert_key``, the newest last.
+        changed_in: the last version that did more to the rows than add some.
     """
 
     version: int = 0
     schema: dict | None = None
     constraints: Constraints = field(default_factory=Constraints)
-    partition_by: Sequence[str] = ()
+    arrangement: Arrangement = field(default_factory=Arrangement)
     upsert_key: Sequence[str] = ()
-    folders: Sequence[str] = ()
-    loads: int = 0
-    upserts: Sequence[str] = ()
+    loads: Sequence[Load] = ()
+    upserts: Sequence[Load] = ()
+    changed_in: int = 0
     properties: Mapping[str, Any] = field(default_factory=dict)
 
-    def emptied(self) -> TableState:
-        return replace(self, folders=(), loads=0, upserts=())
+    @classmethod
+    def from_json(cls, text: str) -> TableState:
+        stored = json.loads(text)
+        stored |= {name: [Load(**load) for load in stored[name]] for name in ("loads", "upserts")}
+        rules, arrangement = Constraints(**stored.pop("constraints")), Arrangement(**stored.pop("arrangement"))
+        return cls(constraints=rules, arrangement=arrangement, **stored)
+
+    @property
+    def folders(self) -> set[str]:
+        return {load.folder for load in (*self.loads, *self.upserts)}
+
+    def changed_to(self, loads: Sequence[Load] = (), upserts: Sequence[Load] = ()) -> TableState:
+        return replace(self, loads=loads, upserts=upserts, changed_in=self.version + 1)
 
 
 class StoredTable:
@@ -74,6 +115,10 @@ class StoredTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
+    @property
+    def arrangement(self) -> Arrangement:
+        return self._current().arrangement
+
     @property
     def properties(self) -> Mapping[str, Any]:
         """Notes that change in the same step as the rows, such as the last batch applied."""
@@ -83,23 +128,39 @@ class StoredTable:
         """The current rows."""
         return self._rows_of(self._current())
 
-    def bookmark(self) -> list[str]:
-        """Names the current rows, for ``appended_since``."""
+    def read_with_files(self) -> DataFrame:
+        """The current rows, each with its FILE and that file's FILE_BYTES. Pending upserts are first folded in."""
+        if self._current().upserts:
+            self.compact()
         state = self._current()
-        return [*state.folders, *state.upserts]
+        return self._scan(state, state.loads, FILE, FILE_BYTES)
 
-    def appended_since(self, bookmark: Sequence[str]) -> DataFrame | None:
-        """The rows added since the bookmark was taken, or None if the table has been rewritten in any part."""
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the files that ``read_with_files`` names. No other file is opened."""
         state = self._current()
-        if state.upserts or list(state.folders[: len(bookmark)]) != list(bookmark):
+        rows = self._scan(state, [load for load in state.loads if load.own(files)], FILE)
+        return rows.where(F.col(FILE).isin(*files)).drop(FILE)
+
+    def bookmark(self) -> int:
+        """Names the current rows, for ``appended_since``. It stays valid when folders are merged."""
+        return self._current().version
+
+    def appended_since(self, bookmark: int) -> DataFrame | None:
+        """The rows added since the bookmark was taken, or None if any have been changed or removed."""
+        state = self._current()
+        if state.upserts or not state.changed_in <= bookmark <= state.version:
             return None
-        return self._scan(state, state.folders[len(bookmark) :])
+        newer = self._scan(state, [load for load in state.loads if load.version > bookmark], ADDED_IN)
+        return newer.where(F.col(ADDED_IN) > bookmark).drop(ADDED_IN)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier states and failed writes, which may be removed while nothing is writing."""
-        state = self._latest()
-        written = [f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names()]
-        return [f"{self.location}/{folder}" for folder in written if folder not in {*state.folders, *state.upserts}]
+        written = {f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names()}
+        return [f"{self.location}/{folder}" for folder in sorted(written - self._latest().folders)]
+
+    def unused_files(self) -> list[str]:
+        """The retired files in folders that are still in use. Only earlier states need them."""
+        return [f"{self.location}/{unquote(file)}" for load in self._latest().loads for file in load.retired]
 
     def reclaim(self, kept_states: int) -> None:
         """Remove the folders that this object wrote and that none of the newest ``kept_states`` states uses.
@@ -122,7 +183,7 @@ class StoredTable:
         *,
         rows: DataFrame | None = None,
         check_rows: bool = True,
-        partition_by: Sequence[str] = (),
+        arrangement: Arrangement = Arrangement(),
         upsert_key: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> StoredTable:
@@ -132,8 +193,11 @@ class StoredTable:
         Without ``check_rows``, ``rows`` are taken as they are and the constraints bind only later writes.
         """
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if arrangement.derived:
+            declared = arrangement.completed(_no_rows(self.spark, declared)).schema
         rules = constraints or Constraints()
-        state = TableState(self._latest().version, declared.jsonValue(), rules, partition_by, upsert_key or rules.key)
+        state = TableState(self._latest().version, declared.jsonValue(), rules, arrangement, upsert_key or rules.key)
+        state = state.changed_to()
         return self._publish(state if rows is None else self._with_rows(state, rows, check=check_rows), properties)
 
     def create_if_missing(self, schema: StructType | str, constraints: Constraints | None = None) -> StoredTable:
@@ -146,29 +210,29 @@ class StoredTable:
 
     def truncate(self) -> StoredTable:
         """Remove all rows and keep the definition."""
-        return self._publish(self._current().emptied())
+        return self._publish(self._current().changed_to())
 
     def overwrite(
         self, rows: DataFrame, properties: Mapping[str, Any] | None = None, columns: Sequence[str] | None = None
     ) -> StoredTable:
         """Make ``rows``, which may be computed from this table, its complete next state."""
-        return self._publish(self._with_rows(self._current().emptied(), rows, columns), properties)
+        return self._publish(self._with_rows(self._current().changed_to(), rows, columns), properties)
 
     def insert(
         self, rows: DataFrame, columns: Sequence[str] | None = None, properties: Mapping[str, Any] | None = None
     ) -> StoredTable:
         """Append ``rows``, matched by position to ``columns`` or to all columns. Others become null.
 
-        The folders of many inserts are merged into one, and many of those again, so that a table fed
-        for years has few folders while each row is rewritten only a few times.
+        Many folders of like size are merged into one, so that a table fed for years has few folders, each row is
+        rewritten only a few times, and small inserts never rewrite a large load.
         """
         return self._publish(self._merged(self._with_rows(self._current(), rows, columns)), properties)
 
     def insert_values(self, values: Iterable[Sequence[Any]], columns: Sequence[str] | None = None) -> StoredTable:
         """Append a few literal rows. They are checked first, so that a refused insert writes nothing."""
         state, schema = self._current(), self.schema
-        given = StructType([schema[name] for name in columns or schema.names])
-        rows = _conform(self.spark.createDataFrame(list(values), given).coalesce(1), schema, columns)
+        given = StructType([schema[name] for name in columns or schema.names if name not in state.arrangement.derived])
+        rows = _conform(self.spark.createDataFrame(list(values), given).coalesce(1), state, columns)
         self._check(state, rows)
         return self._publish(self._merged(self._with_rows(state, rows, check=False)))
 
@@ -181,68 +245,101 @@ class StoredTable:
         state = self._current()
         if not state.upsert_key:
             raise ValueError(f"The table at {self.location} has no key to upsert by")
-        folder = self._write(state, rows)
-        state.constraints.enforce(self._scan(state, [folder]))
-        if not state.folders:
-            return self._publish(replace(state, folders=[folder]), properties)
-        state = replace(state, upserts=[*state.upserts, folder])
-        if len(state.upserts) > MAX_PENDING_UPSERTS:
-            state = replace(state, folders=[self._write(state, self._rows_of(state))], upserts=())
-        return self._publish(state, properties)
+        load = self._write(state, _conform(rows, state))
+        state.constraints.enforce(self._scan(state, [load]))
+        state = state.changed_to(state.loads, [*state.upserts, load]) if state.loads else state.changed_to([load])
+        return self._publish(self._compacted(state) if len(state.upserts) > MAX_PENDING_UPSERTS else state, properties)
+
+    def replace_files(self, file_bytes: Mapping[str, int], rows: DataFrame, assigned: Collection[str]) -> StoredTable:
+        """Retire some files, given with their sizes, and add ``rows`` in the same step.
+
+        ``rows`` are those of the files, or fewer, with new values in the ``assigned`` columns. Only if these include
+        part of the key is the rest of the table read to check it.
+        """
+        state = self._current()
+        if state.upserts or sum(len(load.own(file_bytes)) for load in state.loads) != len(file_bytes):
+            raise RuntimeError(f"The table at {self.location} was changed after its files were read")
+        remaining = (load.without(file_bytes) for load in state.loads)
+        state = state.changed_to([load for load in remaining if load.byte_count])
+        load = self._write(state, _conform(rows, state))
+        rules, changed = state.constraints, {*assigned, *state.arrangement.derived}
+        if assigned:
+            rules = rules if changed.intersection(rules.key) else replace(rules, key=())
+            self._check(replace(state, constraints=rules), self._scan(state, [load]))
+        return self._publish(replace(state, loads=[*state.loads, load]))
+
+    def compact(self) -> StoredTable:
+        """Rewrite all rows into one folder, in the table's arrangement. Bookmarks stay valid."""
+        return self._publish(self._compacted(self._current()))
+
+    def _compacted(self, state: TableState) -> TableState:
+        rows = self._rows_of(state, ADDED_IN)
+        return replace(state, loads=[self._write(state, state.arrangement.across_files(rows))], upserts=())
 
     def _merged(self, state: TableState) -> TableState:
-        loads = state.loads
-        while loads % FOLDERS_PER_MERGE == 0:
-            merged = self._write(state, self._scan(state, state.folders[-FOLDERS_PER_MERGE:]))
-            state = replace(state, folders=[*state.folders[:-FOLDERS_PER_MERGE], merged])
-            loads //= FOLDERS_PER_MERGE
+        """Merge the smallest folders, if they are many and none of them makes up much of the result."""
+        loads = sorted(state.loads, key=lambda load: load.byte_count)
+        totals = list(accumulate(load.byte_count for load in loads))
+        for count in range(len(loads), FOLDERS_PER_MERGE - 1, -1):
+            if loads[count - 1].byte_count * math.sqrt(FOLDERS_PER_MERGE) <= totals[count - 1]:
+                rows = state.arrangement.across_files(self._scan(state, loads[:count], ADDED_IN))
+                return replace(state, loads=[*loads[count:], self._write(state, rows)])
         return state
 
     def _check(self, state: TableState, rows: DataFrame) -> None:
-        state.constraints.enforce(rows, self._rows_of(state) if state.constraints.key and state.folders else None)
+        state.constraints.enforce(rows, self._rows_of(state) if state.constraints.key and state.loads else None)
 
     def _with_rows(
         self, state: TableState, rows: DataFrame, columns: Sequence[str] | None = None, check: bool = True
     ) -> TableState:
         """Write ``rows`` and check them as written, which is cheaper than computing them twice."""
-        folder = self._write(state, rows, columns)
+        rows = _conform(rows, state, columns)
+        if state.changed_in <= state.version:
+            rows = rows.withColumn(ADDED_IN, F.lit(state.version + 1).cast("long"))
+        load = self._write(state, rows)
         if check:
-            self._check(state, self._scan(state, [folder]))
-        return replace(state, folders=[*state.folders, folder], loads=state.loads + 1)
+            self._check(state, self._scan(state, [load]))
+        return replace(state, loads=[*state.loads, load])
 
-    def _write(self, state: TableState, rows: DataFrame, columns: Sequence[str] | None = None) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        typed = _conform(rows, StructType.fromJson(state.schema), columns)
-        typed.write.parquet(f"{self.location}/{folder}", partitionBy=list(state.partition_by) or None)
+    def _write(self, state: TableState, rows: DataFrame) -> Load:
+        # Spark finds the partitions of several folders in one scan only if those folders are named like partitions.
+        folder = f"data/{WRITE}={uuid.uuid4().hex}" if state.arrangement.partition_by else f"data/{uuid.uuid4().hex}"
+        state.arrangement.write(rows, f"{self.location}/{folder}")
         self._written[folder] = state.version
-        return folder
+        return Load(folder, state.version + 1, Folder(self.spark, f"{self.location}/{folder}").byte_count())
 
     def _note_use(self, state: TableState) -> None:
-        self._written |= dict.fromkeys(self._written.keys() & {*state.folders, *state.upserts}, state.version)
+        self._written |= dict.fromkeys(self._written.keys() & state.folders, state.version)
 
-    def _scan(self, state: TableState, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.location}/{folder}" for folder in folders]
+    def _scan(self, state: TableState, loads: Sequence[Load], *hidden: str) -> DataFrame:
+        """One scan of ``loads``, with the table's columns and then some of HIDDEN."""
+        schema, partition_by = StructType.fromJson(state.schema), state.arrangement.partition_by
+        paths = [f"{self.location}/{load.folder}" for load in loads if load.byte_count]
+        retired = [file for load in loads for file in load.retired]
         if not paths:
-            return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
-        if state.partition_by:
-            # Spark finds partition folders under one root at a time, and puts their columns last.
-            return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
-        return reader.parquet(*paths)
-
-    def _rows_of(self, state: TableState) -> DataFrame:
-        rows = self._scan(state, state.folders)
+            return _no_rows(self.spark, StructType([*schema, *(HIDDEN[name] for name in hidden)]))
+        if not (hidden or retired or partition_by):
+            return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(StructType([*schema, HIDDEN[ADDED_IN], HIDDEN[WRITE]]))
+        if partition_by:
+            reader = reader.option("basePath", f"{self.location}/data")
+        file = F.substring_index("_metadata.file_path", "/", -len(partition_by) - 3)
+        rows = reader.parquet(*paths).withColumns({FILE: file, FILE_BYTES: F.col("_metadata.file_size")})
+        return (rows.where(~F.col(FILE).isin(retired)) if retired else rows).select(*schema.names, *hidden)
+
+    def _rows_of(self, state: TableState, *hidden: str) -> DataFrame:
+        rows = self._scan(state, state.loads, *hidden)
         if not state.upserts:
             return rows
-        key = state.upsert_key
-        layers = [self._scan(state, [folder]) for folder in state.upserts]
+        key, loosely = state.upsert_key, state.constraints.loose_key
+        layers = [self._scan(state, [load], *hidden) for load in state.upserts]
         changed = layers[0]
         if len(layers) > 1:
             stacked = reduce(DataFrame.union, [layer.withColumn("__layer", F.lit(n)) for n, layer in enumerate(layers)])
-            changed = stacked.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "__layer").alias("__newest"))
-            changed = changed.select("__newest.*")
-        return changed.unionByName(attach(rows, self._scan(state, state.upserts).select(*key), key, "left_anti"))
+            newest = F.max_by(F.struct(*rows.columns), "__layer").alias("__newest")
+            changed = stacked.groupBy(*compared_keys(rows, key, loosely)).agg(newest).select("__newest.*")
+        replaced = self._scan(state, state.upserts).select(*key)
+        return changed.unionByName(join_on(rows, replaced, key, "left_anti", loosely))
 
     def _publish(self, state: TableState, properties: Mapping[str, Any] | None = None) -> StoredTable:
         state = replace(state, version=state.version + 1, properties={**state.properties, **(properties or {})})
@@ -266,8 +363,7 @@ class StoredTable:
             else:
                 stride //= 2
         if version != self._last_seen.version:
-            stored = json.loads(self._versions.read_text(_version_file(version)))
-            self._last_seen = TableState(**{**stored, "constraints": Constraints(**stored["constraints"])})
+            self._last_seen = TableState.from_json(self._versions.read_text(_version_file(version)))
             # Another object has written, and the states in between may have used any folder.
             self._written = dict.fromkeys(self._written, version - 1)
         return self._last_seen
@@ -282,14 +378,19 @@ def _version_file(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _conform(rows: DataFrame, schema: StructType, columns: Sequence[str] | None) -> DataFrame:
-    """Give ``rows`` the names, order and types of ``schema``, as an INSERT does."""
-    columns = list(columns or schema.names)
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
+
+
+def _conform(rows: DataFrame, state: TableState, columns: Sequence[str] | None = None) -> DataFrame:
+    """Give ``rows`` the names, order and types of the table, as an INSERT does. Derived columns are computed anew."""
+    derived = state.arrangement.derived
+    schema = StructType([column for column in StructType.fromJson(state.schema) if column.name not in derived])
+    rows, columns = rows.drop(*derived), list(columns or schema.names)
     if len(columns) != len(rows.columns) or len(set(columns) & set(schema.names)) != len(columns):
         raise ValueError(f"Cannot put {rows.columns} into the columns {columns} of a table of {schema.names}")
-    if columns == schema.names and rows.schema.simpleString() == schema.simpleString():
-        return rows
-    values = [F.col(name) if name in columns else F.lit(None) for name in schema.names]
-    return rows.toDF(*columns).select(
-        *[value.cast(column.dataType).alias(column.name) for value, column in zip(values, schema)]
-    )
+    if columns != schema.names or rows.schema.simpleString() != schema.simpleString():
+        values = [F.col(name) if name in columns else F.lit(None) for name in schema.names]
+        typed = [value.cast(column.dataType).alias(column.name) for value, column in zip(values, schema)]
+        rows = rows.toDF(*columns).select(*typed)
+    return state.arrangement.completed(rows)

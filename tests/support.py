@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from rowfold.operators.hierarchy import BUCKET_ROWS_SETTING
@@ -46,6 +47,33 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result, expected.fetchall())
 
 
+def parquet_files(folder):
+    """Every Parquet file below a folder, with the time at which it was last written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def scanned(result, folder):
+    """Compute ``result``, and count the "files" that it opens below ``folder`` and the "rows" that it decodes."""
+    result.collect()
+    counts, waiting = Counter(), [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(step.plan())
+        elif kind == "FileSourceScanExec" and str(folder) in step.relation().location().rootPaths().toString():
+            metrics = step.metrics()
+            counts.update(files=metrics.apply("numFiles").value(), rows=metrics.apply("numOutputRows").value())
+        waiting += [step.children().apply(place) for place in range(step.children().size())]
+    return counts
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.12g}")

@@ -6,8 +6,9 @@ from rowfold.jobs.order_tables import order_delivery_windows
 from rowfold.plans.explain import plan_text
 from rowfold.session import temporary_settings
 from rowfold.sources.layout import AccessPaths
+from rowfold.sources.named_tables import NamedTables
 from rowfold.sources.tables import StoredTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, parquet_files, rows_in
 
 
 def numbers(spark, start, end):
@@ -31,6 +32,30 @@ def test_every_path_follows_appends_and_other_changes(spark, tmp_path):
     assert_same_rows(reopened.read("digit"), [(8, 88), (9, 89)])
 
 
+def test_forty_small_inserts_rewrite_neither_the_first_load_nor_a_path(spark, tmp_path):
+    rows = numbers(spark, 0, 20_000)
+    table = StoredTable(spark, str(tmp_path)).create(rows.schema, rows=rows)
+    paths = AccessPaths(table)
+    paths.add("often", ["last_digit"])
+    paths.add("seldom", ["negative"])
+    first_files = parquet_files(tmp_path)
+    for number in range(20_000, 20_040):
+        table.insert_values([(number, number % 10, -number)])
+        if number % 7 == 0:
+            paths.read("often")
+    for read in (table.read(), paths.read("often"), paths.read("seldom")):
+        assert_same_rows(read, numbers(spark, 0, 20_040))
+    assert rows_in(parquet_files(tmp_path).keys() - first_files.keys()) < 5 * 40
+    assert len(table.read().inputFiles()) < 20
+
+
+def test_a_bookmark_outlasts_compaction_but_not_a_change(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).create("id BIGINT", rows=spark.range(5)).insert(spark.range(5, 7))
+    bookmark = table.bookmark()
+    assert_same_rows(table.insert(spark.range(7, 9)).compact().appended_since(bookmark), [(7,), (8,)])
+    assert table.overwrite(table.read()).appended_since(bookmark) is None
+
+
 def test_a_read_through_a_path_can_skip_most_files(spark, tmp_path):
     rows = numbers(spark, 0, 4000)
     paths = AccessPaths(StoredTable(spark, str(tmp_path)).create(rows.schema, rows=rows))
@@ -46,3 +71,11 @@ def test_bucketed_orders_join_without_a_shuffle_and_a_lookup_reads_one_bucket_of
     windows = order_delivery_windows(spark, small_data, buckets=4)
     assert "Exchange" not in plan_text(windows)
     assert plan_text(windows.where("order_id = 7")).count("SelectedBucketsCount: 1 out of 4") == 2
+
+
+def test_a_rerun_replaces_the_bucketed_orders_and_a_later_run_finds_them(spark, small_data, tmp_path):
+    for _ in range(2):
+        windows = order_delivery_windows(spark, small_data, str(tmp_path), buckets=4)
+    tables = NamedTables(spark.newSession(), str(tmp_path / "delivery_windows"))
+    assert tables.names() == ["deliveries", "orders"] and tables.read("orders").count() == windows.count()
+    assert len(parquet_files(tmp_path)) == 2 * 4

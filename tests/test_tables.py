@@ -1,16 +1,18 @@
 """Stored tables: every change is whole or absent."""
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowfold.operators.constraints import Constraints, ConstraintViolation
-from rowfold.plans.workspace import materialize, shared_folder
+from rowfold.plans.workspace import materialize, release, shared_folder
 from rowfold.sources.files import Folder
 from rowfold.sources.tables import MAX_PENDING_UPSERTS, StoredTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, parquet_files, rows_in
 
 FIRST_ROWS = [(1, "a"), (2, "b")]
 
@@ -77,15 +79,25 @@ def test_upserts_write_only_changes_until_they_are_folded_in(spark, table):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
-def test_the_folders_of_many_inserts_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("rowfold.sources.tables.FOLDERS_PER_MERGE", 3)
+def test_the_folders_of_many_inserts_are_merged_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowfold.sources.tables.FOLDERS_PER_MERGE", 4)
     table = StoredTable(spark, str(tmp_path)).create("id BIGINT")
-    folder_counts = []
-    for number in range(10):
-        files = table.insert(spark.range(number, number + 1)).read().inputFiles()
+    folder_counts, bounds = [], [0, *range(50_000, 59_000, 1000)]
+    for start, end in pairwise(bounds):
+        files = table.insert(spark.range(start, end, numPartitions=1)).read().inputFiles()
         folder_counts.append(len({Path(file).parent for file in files}))
-    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert_same_rows(reopened(table).read(), spark.range(10))
+    assert folder_counts[:8] == [1, 2, 3, 4, 2, 3, 4, 5] and folder_counts[8] <= 3
+    assert rows_in(parquet_files(tmp_path)) <= 58_000 + 4000 + 8000
+    assert_same_rows(reopened(table).read(), spark.range(58_000))
+
+
+def test_a_released_intermediate_table_is_gone_and_no_other_can_be_released(spark, table):
+    numbers = materialize(spark.range(3), "numbers")
+    files = [Path(urlparse(file).path) for file in numbers.inputFiles()]
+    release(numbers)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(ValueError, match="materialize"):
+        release(table.read())
 
 
 def test_a_version_file_is_never_replaced(spark, tmp_path):
