@@ -5,13 +5,18 @@ from datetime import date, datetime
 import pytest
 
 from rowfold.jobs import address_books, deliveries, order_tables, people, postal, quality, scores, seeding, stocks
-from rowfold.jobs.receipt_series import receipt_successive_changes
+from rowfold.jobs.order_corrections import order_month_corrections, order_stage_delete
+from rowfold.jobs.order_database import order_tables_lifecycle
+from rowfold.jobs.order_search import order_enquiries
+from rowfold.jobs.receipt_series import receipt_successive_changes, unpaid_receipt_delete
+from rowfold.jobs.receipts import receipt_earlier_dearer_counts
+from rowfold.jobs.scripts import stored_view_reopen
 from rowfold.operators.constraints import Constraints
 from rowfold.sources.datasets import SCHEMAS
 from rowfold.sources.literal_rows import Insert, append_literal_rows
 from rowfold.sources.tables import StoredTable
 from tests.awkward_data import write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, parquet_files
 
 
 @pytest.fixture
@@ -166,3 +171,89 @@ def test_literal_rows_are_appended_or_refused_whole(spark, tmp_path):
     assert [refusal[:2] for refusal in refusals] == [(2, "repeated_key"), (3, "missing_value"), (4, "repeated_key")]
     assert_same_rows(table.read(), [*old.collect(), ("moss", 1, "by position"), ("ivy", 3, None), ("Moss", 4, None)])
     assert not table.unused_folders()
+
+
+def test_corrections_touch_only_their_months_and_a_repeat_writes_nothing(spark, data_of, tmp_path):
+    orders = [(1, 8, "4"), (2, 10, "4"), (3, 10, "1"), (4, 11, "1"), (5, 11, "4"), (6, 11, "2"), (7, 12, "1")]
+    due = [(1, 7), (4, 9), (4, 12), (5, 12), (7, 10), (9, 1)]
+    data = data_of(
+        order_heads=["order_id receive_date process_flg", *[(n, date(2013, m, 15), flag) for n, m, flag in orders * 2]],
+        order_receipts=["order_id delivery_date", *[(number, date(2013, month, 1)) for number, month in due]],
+    )
+    out = tmp_path / "out"
+    result = order_month_corrections(spark, data, str(out)).selectExpr("order_id", "month(receive_date)", "process_flg")
+    assert_same_rows(result, [(1, 8, "4"), (2, 10, "5"), (4, 9, "1"), (5, 11, "4"), (6, 11, "2"), (7, 12, "1")])
+    written = parquet_files(out)
+    assert sorted(int(file.parent.name[-2:]) for file in written) == [8, 9, 10, 10, 10, 11, 11, 12]
+    assert order_month_corrections(spark, data, str(out)).count() == 6 and parquet_files(out) == written
+    remaining = order_stage_delete(spark, data, str(out), month=date(2013, 9, 30))
+    assert_same_rows(remaining.select("order_id"), zip([1, 2, 5, 6, 7]))
+
+
+def test_a_line_counts_once_its_order_has_been_appended(spark, data_of, tmp_path):
+    early, late, old, new = datetime(2013, 10, 31, 23, 59), datetime(2013, 11, 1), date(2012, 12, 31), date(2013, 1, 1)
+    lines = [(1, 1, old, early), (1, 2, new, late), (2, 1, new, early), (2, 1, new, early), (9, 1, new, early)]
+    data = data_of(
+        order_heads=["order_id shop_id logged_at", (1, "a", early), (1, "a", early), (2, "a", late), (3, "b", late)],
+        order_receipts=["order_id order_receipt_id delivery_date logged_at", *lines],
+    )
+    later = {"appended": 3, "emptied": 0, "reloaded": 2}
+    expected = [row for run, count in later.items() for row in [(run, "a", 2, count), (run, "b", 1, 0)]]
+    assert_same_rows(order_tables_lifecycle(spark, data, str(tmp_path / "out")), [("loaded", "a", 1, 1), *expected])
+
+
+def test_a_later_run_answers_other_enquiries_from_the_same_copies(spark, data_of, tmp_path):
+    orders = [(50, "00050", date(2013, 11, 3)), (2, "x", date(2013, 11, 4)), (3, "y", date(2013, 10, 28))]
+    data = data_of(
+        shops=["shop_id co_cd", ("00050", "K"), ("x", "K"), ("y", "k")],
+        order_heads=["order_id shop_id receive_date", *orders * 2],
+        order_receipts=["order_id order_receipt_id", (50, 1), (50, 1), (2, 1), (2, 2), (9, 1)],
+    )
+    shown, out = ["enquiry", "order_id", "order_receipt_id"], str(tmp_path / "out")
+    of_company = [("company", 50, 1), ("company", 2, 1), ("company", 2, 2)]
+    expected = [("order", 50, 1), ("week", 50, 1), ("week", 3, None), *of_company]
+    assert_same_rows(order_enquiries(spark, data, out).select(*shown), expected)
+    stored, day = parquet_files(out), date(2013, 11, 4)
+    others = order_enquiries(spark, data, out, [3, 9], day, day, "unknown", store=False)
+    assert_same_rows(others.select(*shown), [("order", 3, None), ("week", 2, 1), ("week", 2, 2)])
+    assert parquet_files(out) == stored
+
+
+def test_only_strictly_earlier_and_strictly_dearer_receipts_count(spark, data_of):
+    counts = [("a", 1, 9, 0), ("b", 1, 9, 0), ("c", 1, 2, 0), ("a", 2, 9, 0), ("b", 2, 2, 2), ("a", 7, -1, 5)]
+    data = data_of(receipts=["cust_id seq price", *[row[:3] for row in counts]])
+    assert_same_rows(receipt_earlier_dearer_counts(spark, data), counts)
+
+
+def test_the_orders_of_one_day_share_their_lines_to_date(spark, data_of):
+    orders = [(1, "a", 1), (2, "a", 2), (3, "a", 2), (4, "b", 2), (5, "b", 9)]
+    data = data_of(
+        order_heads=["order_id shop_id receive_date", *[(n, shop, date(2013, 5, day)) for n, shop, day in orders * 2]],
+        order_receipts=["order_id order_receipt_id", (2, 1), (2, 1), (2, 2), (3, 1), (4, 1), (9, 1)],
+    )
+    expected = [(1, 0, 0, 0), (2, 2, 3, 4), (3, 1, 3, 4), (4, 1, 1, 4), (5, 0, 1, 4)]
+    assert_same_rows(deliveries.order_lines_to_date(spark, data).drop("shop_id", "receive_date"), expected)
+
+
+def test_each_access_path_finds_loaded_and_appended_orders(spark, data_of):
+    day, early, late = date(2013, 11, 1), datetime(2013, 10, 31), datetime(2013, 11, 1)
+    data = data_of(
+        order_heads=[
+            "order_id shop_id shop_name process_flg date_1 flg_1 date_3 flg_3 logged_at",
+            *[(1, "00050", "北佐世保店", "4", day, "T", day, "F", early)] * 2,
+            (2, "00050", "佐世", "5", day, "F", day, "T", late),
+        ]
+    )
+    expected = [("slot_1", 1), ("slot_3", 2), ("stage", 2), ("shop", 1), ("shop", 2), ("shop_name", 1)]
+    assert_same_rows(order_tables.order_access_paths(spark, data).drop("receive_date"), expected)
+
+
+def test_a_reopened_view_sees_the_appended_books_without_the_deleted_prefecture(spark, data_of):
+    entries = [("東京都", 1), ("東京都", 2), ("千葉県", 1), ("千葉県", 2), ("千葉県 ", 2), (None, 3)]
+    counts = stored_view_reopen(spark, data_of(addresses=["address book", *entries]))
+    assert_same_rows(counts, [("東京都", 2), ("千葉県 ", 1), (None, 1)])
+
+
+def test_receipts_without_a_positive_price_are_deleted(spark, data_of):
+    data = data_of(receipts=["cust_id seq price val", ("a", 1, 0, 5), ("a", 2, 1, None), ("b", 1, -3, 2)])
+    assert_same_rows(unpaid_receipt_delete(spark, data), [("a", 2, 1, None)])
