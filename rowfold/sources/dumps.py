@@ -8,6 +8,7 @@ and a second pass cuts out the statements. Only the few statements that straddle
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import groupby
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowfold.operators.constraints import Constraints
+from rowfold.operators.constraints import Constraints, require_none
 from rowfold.plans.concurrency import run_together
 from rowfold.plans.shipping import ship_package
 from rowfold.plans.workspace import materialize
@@ -33,8 +34,14 @@ OPENERS = ("", "'", '"', "`", "--", "/*")
 OPEN_AT_END = re.compile(rf"(?:{CLOSED};)*+{CLOSED}({'|'.join(map(re.escape, OPENERS[1:]))}|)")
 SUBJECT = r"(?i)\A(DROP|CREATE|INSERT)\s++(?:TABLE|INTO)\s++(?:IF\s++(?:NOT\s++)?EXISTS\s++)?`?((?U)\w++)"
 DEFINITION = rf"CREATE TABLE (?:IF NOT EXISTS )?{TABLE}\s*\((?P<definitions>_*)\).*"
+IF_NEW = r"(?i)\ACREATE\s++TABLE\s++IF\s"
 MAX_TABLES = 10_000
 TABLES_AT_ONCE = 8
+MAX_STATEMENT_BYTES = 256 * 1024 * 1024
+
+
+class TableLost(UserWarning):
+    """A dump has statements about a table, but no readable definition of it."""
 
 
 class Restored(NamedTuple):
@@ -48,14 +55,16 @@ def restore_dump(spark: SparkSession, path: str, database_dir: str, tables: Sequ
     """Create each table that the dump at ``path`` defines, or only the named ``tables``, and fill it.
 
     A table replaces an earlier one in one step, so a rerun doubles nothing; rows that break its constraints are an
-    error. A statement that cannot be read loads nothing and is stored in ``dump_quarantine``. A dump states each
-    table once, so the order of its statements and files does not matter.
+    error. A statement that cannot be read loads nothing and is stored in ``dump_quarantine``; if that loses a whole
+    table, ``TableLost`` is warned of. Statements and files are taken in no order, so a dump that creates or drops a
+    table twice is refused before anything is stored.
     """
     parts = {"verb": F.regexp_extract("statement", SUBJECT, 1), "subject": F.regexp_extract("statement", SUBJECT, 2)}
     found = read_statements(spark, path).withColumns({name: F.lower(part) for name, part in parts.items()})
     if tables is not None:
         found = found.where(F.col("subject").isin(["", *map(str.lower, tables)]))
     found = materialize(found, "dump-statements", partition_by="subject")
+    _require_stated_once(found)
     definitions = _definitions(found.where("verb = 'create'"))
     defined = [name.lower() for name in definitions]
     if missing := [name for name in tables or () if name.lower() not in defined]:
@@ -70,13 +79,19 @@ def restore_dump(spark: SparkSession, path: str, database_dir: str, tables: Sequ
 
     problem = F.when(F.col("verb") == "", "neither a definition nor an insert").otherwise("no readable definition")
     unused = found.where((F.col("verb") != "drop") & ~F.coalesce("subject", F.lit("")).isin(defined))
+    if lost := unused.where("verb != ''").select("subject").distinct().take(MAX_TABLES):
+        names = ", ".join(sorted(name for (name,) in lost))
+        warnings.warn(f"Not restored, for want of a readable definition: {names}", TableLost, stacklevel=2)
     unreadable = [unused.select("file", "statement", problem.alias("problem"))]
     unreadable += run_together(spark, [partial(load, name) for name in definitions], TABLES_AT_ONCE)
     return Restored(restored, store(reduce(DataFrame.union, unreadable), f"{database_dir}/dump_quarantine"))
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and the text of every ``statement`` in the UTF-8 files at ``path``, without comments."""
+    """The ``file`` and the text of every ``statement`` in the UTF-8 files at ``path``, without comments.
+
+    A statement of more than MAX_STATEMENT_BYTES is an error, as an unclosed quote makes one of the rest of its file.
+    """
     ship_package(spark)
     fragments = spark.read.text(path, lineSep=";").select("_metadata.file_path", "_metadata.file_block_start", "value")
     open_at_start, ends = {}, fragments.mapInArrow(_possible_ends, "file STRING, split BIGINT, ends ARRAY<STRING>")
@@ -88,16 +103,25 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
 
     cut = partial(_cut_statements, open_at_start=open_at_start)
     pieces = fragments.mapInArrow(cut, "file STRING, split BIGINT, text STRING, begins BOOLEAN, ends BOOLEAN")
-    pieces = materialize(pieces, "dump-pieces")
+    pieces = materialize(pieces.withColumn("byte_count", F.octet_length("text")), "dump-pieces")
     number = F.count_if("begins").over(Window.partitionBy("file").orderBy("split", "begins"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "text")))["text"]
     straddling = pieces.where("NOT (begins AND ends)").withColumn("number", number).groupBy("file", "number")
+    lengths = straddling.agg(F.min("split").alias("after_byte"), F.sum("byte_count").alias("byte_count")).drop("number")
+    require_none(lengths.where(F.col("byte_count") > MAX_STATEMENT_BYTES), "Statements are too long, or never end")
     whole = pieces.where("begins AND ends").select("file", "text")
     whole = whole.union(straddling.agg(F.array_join(in_order, ";")).drop("number"))
     bare = F.btrim(F.regexp_replace("text", f"({QUOTED})|{COMMENT}", "$1 "), F.lit(" \t\r\n\ufeff"))
     return whole.select("file", bare.alias("statement")).where(F.col("statement") != "")
 
 
+def _require_stated_once(found: DataFrame) -> None:
+    """Creating a table only if it does not exist may be repeated, since it discards no rows."""
+    restarts = found.where(F.col("verb").isin("drop", "create") & ~F.col("statement").rlike(IF_NEW))
+    repeated = restarts.groupBy("subject", "verb").count().where("count > 1")
+    require_none(repeated, "The dump starts a table more than once, so it is unclear which rows belong to it")
+
+
 def _definitions(creations: DataFrame) -> dict[str, tuple[StructType, Constraints]]:
     """The schema and constraints of each table whose definition can be read."""
     different = creations.select("statement").distinct().take(MAX_TABLES + 1)

@@ -8,7 +8,7 @@ import pytest
 from rowfold.cli import main
 from rowfold.operators.constraints import ConstraintViolation
 from rowfold.session import temporary_settings
-from rowfold.sources.dumps import read_statements, restore_dump
+from rowfold.sources.dumps import TableLost, read_statements, restore_dump
 from rowfold.sources.sql_scripts import ScriptRunner
 from tests.support import assert_same_rows
 
@@ -44,7 +44,7 @@ def dump_file(folder, text):
 
 @pytest.mark.parametrize("split_bytes", ["1m", "40"])
 def test_a_mixed_dump_is_restored_however_it_is_split(spark, tmp_path, split_bytes):
-    with temporary_settings(spark, {SPLIT_BYTES: split_bytes}):
+    with temporary_settings(spark, {SPLIT_BYTES: split_bytes}), pytest.warns(TableLost, match=": sheds$"):
         restored = restore_dump(spark, dump_file(tmp_path, DUMP), str(tmp_path / "database"))
     assert restored.tables.keys() == {"Plants", "Beds"}
     assert_same_rows(restored.tables["Plants"].read(), PLANTS)
@@ -82,3 +82,20 @@ def test_statements_are_found_whatever_their_texts_hold(spark, tmp_path):
     with temporary_settings(spark, {SPLIT_BYTES: "90"}):
         found = read_statements(spark, dump_file(tmp_path, text))
     assert_same_rows(found.select("statement"), zip([*expected, "S 'cut; off"]))
+
+
+def test_a_table_that_is_started_twice_is_refused_before_anything_is_stored(spark, tmp_path):
+    once = "DROP TABLE IF EXISTS Beds; CREATE TABLE Beds (bed INTEGER); INSERT INTO Beds VALUES (1);\n"
+    with pytest.raises(ValueError, match="more than once.*beds"):
+        restore_dump(spark, dump_file(tmp_path, once * 2), str(tmp_path / "database"))
+    assert not (tmp_path / "database").exists()
+    adding = "CREATE TABLE IF NOT EXISTS Beds (bed INTEGER); INSERT INTO Beds VALUES (1);\n"
+    restored = restore_dump(spark, dump_file(tmp_path, adding * 2), str(tmp_path / "database"))
+    assert_same_rows(restored.tables["Beds"].read(), [(1,), (1,)])
+
+
+def test_an_unclosed_quote_does_not_gather_the_rest_of_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowfold.sources.dumps.MAX_STATEMENT_BYTES", 1000)
+    text = "INSERT INTO Beds VALUES ('open);" + "INSERT INTO Beds VALUES (1);" * 100
+    with temporary_settings(spark, {SPLIT_BYTES: "500"}), pytest.raises(ValueError, match="never end.*dump.sql"):
+        read_statements(spark, dump_file(tmp_path, text))
