@@ -33,7 +33,8 @@ from rowfold.llm.terms import Terms, concatenated, offsets_of
 # Models spell the space like this, and cannot tell the two apart.
 SPACE_MARK = "▁"
 Kind = ModelProto.SentencePiece
-REMEMBERED_WORDS, REMEMBERED_PAIRS, LONGEST_REMEMBERED_WORD = 400_000, 400_000, 64
+REMEMBERED_WORD_BYTES, REMEMBERED_PAIRS = 20 * 1024 * 1024, 170_000
+WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -53,13 +54,15 @@ def encode_documents(docs: DataFrame, model_file: str, *, ends: bool = True, dec
     def encode(texts: pa.Array) -> Columns:
         model = load_model(shared.value)
         ids = model.encode(texts, ends)
+        pa.default_memory_pool().release_unused()
         return {"ids": ids, "decoded": list(map(model.decode, ids.to_pylist()))} if decode else {"ids": ids}
 
-    return measure_texts(docs.select(doc_id(), "text"), encode, "ids BINARY, decoded STRING" if decode else "ids BINARY")
+    schema = "ids BINARY, decoded STRING" if decode else "ids BINARY"
+    return measure_texts(docs.select(doc_id(), "text"), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """The doc_id and ``text`` of each row of ``ids``. Null ids give an empty text; an id beyond the model is an error."""
+    """The doc_id and ``text`` of each row of ``ids``. Null ids give an empty text; an unknown id is an error."""
     shared = _share_model(encoded.sparkSession, model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -77,38 +80,36 @@ class Backtracker:
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
         self._are_compatible = lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
+        self._next_shorter = {}
         # An automaton reports the matches that end at a position, so one that reads backwards finds those that start.
-        self._backwards = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for piece in scores:
-            if len(piece) > 1:
-                self._backwards.add_word(piece[::-1])
+        self._backwards = ahocorasick.Automaton()
+        for piece in (piece for piece in scores if len(piece) > 1):
+            self._backwards.add_word(piece[::-1], piece)
+            beginnings = (piece[:end] for end in range(len(piece) - 1, 1, -1))
+            self._next_shorter[piece] = next(filter(scores.__contains__, beginnings), piece[0])
         self._backwards.make_automaton()
 
     def pieces(self, word: str) -> list[str]:
         longest, failed = self._longest_matches(word), bytearray(len(word) // 8 + 1)
-        taken, start, end = [""], 0, longest[0]
+        taken, start, piece = [""], 0, longest[0]
         while start < len(word):
-            piece = word[start:end]
+            end = start + len(piece)
             if not piece:
                 failed[start >> 3] |= 1 << (start & 7)
-                start, end = start - len(taken.pop()), start - 1
-            elif (
-                (piece in self._scores or len(piece) == 1)
-                and not failed[end >> 3] >> (end & 7) & 1
-                and self._are_compatible(taken[-1], piece)
-            ):
+                start, piece = start - len(taken[-1]), self._next_shorter.get(taken.pop(), "")
+            elif not failed[end >> 3] >> (end & 7) & 1 and self._are_compatible(taken[-1], piece):
                 taken.append(piece)
-                start, end = end, end + longest[end]
+                start, piece = end, longest[end]
             else:
-                end -= 1
+                piece = self._next_shorter.get(piece, "")
         return taken[1:]
 
-    def _longest_matches(self, word: str) -> list[int]:
-        """The length of the longest piece that starts at each position."""
-        longest, last = [1] * (len(word) + 1), len(word) - 1
-        for from_end, length in self._backwards.iter(word[::-1]) if self._backwards else ():
-            if length > longest[last - from_end]:
-                longest[last - from_end] = length
+    def _longest_matches(self, word: str) -> list[str]:
+        """The longest piece that starts at each position, which is the first that the automaton reports there."""
+        longest, reported = [*word, ""], None
+        for from_end, piece in self._backwards.iter(word[::-1]) if self._next_shorter else ():
+            if from_end != reported:
+                longest[-2 - from_end], reported = piece, from_end
         return longest
 
     def _survive_merging(self, left: str, right: str) -> bool:
@@ -141,15 +142,11 @@ class PieceModel:
         self._piece_ids = {spelled[number]: _packed(number) for number in normal}
         self._byte_ids = {self._surfaces[number][0]: _packed(number) for number in single_bytes}
         self._begin, self._end = _packed(settings.bos_id), _packed(settings.eos_id)
-        self._remembered_ids = lru_cache(REMEMBERED_WORDS)(self._word_ids)
+        self._remembered = pa.record_batch([[], []], WORD_IDS)
 
     def encode(self, texts: pa.Array, ends: bool = True) -> pa.Array:
         words = self._words(texts)
-        word_ids = [
-            self._remembered_ids(word) if len(word) <= LONGEST_REMEMBERED_WORD else self._word_ids(word)
-            for word in words.vocabulary.to_numpy(zero_copy_only=False)
-        ]
-        in_order = pa.LargeListArray.from_arrays(words.offsets, pa.array(word_ids, pa.binary()).take(words.codes))
+        in_order = pa.LargeListArray.from_arrays(words.offsets, self._ids_of(words.vocabulary).take(words.codes))
         ids = pc.binary_join(in_order, b"")
         return pc.binary_join_element_wise(self._begin, ids, self._end, b"") if ends else ids
 
@@ -173,6 +170,18 @@ class PieceModel:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         return Terms.of(words, np.searchsorted(cuts, offsets))
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Only new words are cut. The latest are remembered in arrays, which take a tenth of what objects would."""
+        is_wanted = pc.is_in(self._remembered["word"], words)
+        known = self._remembered.filter(is_wanted)
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new_ids = pa.array(map(self._word_ids, new.to_numpy(zero_copy_only=False)), pa.binary())
+        used = pa.concat_batches([known, pa.record_batch([new, new_ids], WORD_IDS)])
+        kept = len(is_wanted) * REMEMBERED_WORD_BYTES // max(self._remembered.nbytes, REMEMBERED_WORD_BYTES)
+        self._remembered = self._remembered[:kept].filter(pc.invert(is_wanted[:kept]))
+        self._remembered = pa.concat_batches([used, self._remembered])
+        return used["ids"].take(pc.index_in(words, used["word"]))
+
     def _word_ids(self, word: str) -> bytes:
         known, pieces = self._piece_ids, self._backtracker.pieces(word)
         return b"".join([known.get(piece) or b"".join(map(self._byte_ids.get, piece.encode())) for piece in pieces])

@@ -46,7 +46,7 @@ def assert_encoded_alike(model, library, texts):
 
 def test_runs_of_one_character_break_their_ties_as_the_library_does(model, library):
     runs = [character * length for character in " ▁=-a0.\n" for length in range(70)]
-    assert_encoded_alike(model, library, [f"{before}{run}{after}" for run in runs for before, after in ["xy", ("", "")]])
+    assert_encoded_alike(model, library, [*runs, *(f"x{run}y" for run in runs)])
 
 
 def test_random_rows_of_pieces_are_cut_anew_as_the_library_cuts_them(model, library):
@@ -55,6 +55,14 @@ def test_random_rows_of_pieces_are_cut_anew_as_the_library_cuts_them(model, libr
     assert_encoded_alike(model, library, [*texts, *pieces])
 
 
+def test_a_worker_remembers_only_so_many_words_and_forgetting_changes_nothing(model_file, library, monkeypatch):
+    monkeypatch.setattr("rowfold.llm.sentence_pieces.REMEMBERED_WORD_BYTES", 5000)
+    model = PieceModel(Path(model_file).read_bytes())
+    for chunk in [*range(30), 0]:
+        assert_encoded_alike(model, library, [f"the word{chunk}x{number} again" for number in range(50)])
+    assert 5000 < model._remembered.get_total_buffer_size() < 10_000
+
+
 def test_a_very_long_word_is_encoded_whole(model, library):
     assert_encoded_alike(model, library, ["".join(random.Random(2).choices("etaoin漢", k=200_000)), " " * 100_000])
 
@@ -72,7 +80,7 @@ def test_any_ids_are_decoded_as_the_library_does(model, library, ids):
 
 
 @settings(max_examples=300, deadline=None)
-@given(scores=st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 3)), word=st.text("ab", max_size=14))
+@given(st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 3)), st.text("ab", max_size=14))
 def test_backtracking_equals_merging_under_any_scores(scores, word):
     parts = list(word)
     while places := [at for at in range(len(parts) - 1) if parts[at] + parts[at + 1] in scores]:
@@ -100,7 +108,8 @@ def test_null_ids_are_an_empty_text_and_an_unknown_id_is_an_error(spark, model_f
 def test_a_model_without_the_leading_space_is_followed_and_other_kinds_are_refused(model_file):
     changed = ModelProto.FromString(Path(model_file).read_bytes())
     changed.normalizer_spec.add_dummy_prefix = False
-    model, library = PieceModel(changed.SerializeToString()), SentencePieceProcessor(model_proto=changed.SerializeToString())
+    content = changed.SerializeToString()
+    model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
     assert_encoded_alike(model, library, ["one two", " one", ""])
     assert model.decode(packed(library.encode(" one"))) == " one"
     changed.trainer_spec.model_type = changed.trainer_spec.UNIGRAM
