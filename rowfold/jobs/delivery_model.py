@@ -38,7 +38,11 @@ log = logging.getLogger(__name__)
 
 
 def late_delivery_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, scored_from: date = date(2014, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scored_from: date = date(2014, 1, 1),
+    max_feature_values: int = MAX_FEATURE_VALUES,
 ) -> DataFrame:
     """Learn from the lines ordered before a day, and give each later line its probability of being late.
 
@@ -47,17 +51,18 @@ def late_delivery_model(
     """
     location = output_location(spark, out_dir, "late_delivery_model")
     examples = materialize(_examples(spark, data_dir), "delivery-examples")
-    model = store(train_model(examples.where(F.col("ordered_on") < scored_from)), location)
+    model = store(train_model(examples.where(F.col("ordered_on") < scored_from), max_feature_values), location)
     scored = score_lines(examples.where(F.col("ordered_on") >= scored_from), model)
     errors = store(model_errors(scored), f"{location}_errors")
     log.info("Late delivery model at %s: %s", location, errors.first().asDict())
     return scored.select("order_id", "order_receipt_id", "is_late", "late_probability")
 
 
-def train_model(examples: DataFrame) -> DataFrame:
+def train_model(examples: DataFrame, max_feature_values: int = MAX_FEATURE_VALUES) -> DataFrame:
     """Fit the model to rows with ``order_id``, ``item_group``, ``weekday``, ``rating`` and ``is_late``.
 
-    The lines of an order tend to be late together, so in the regression each order counts once per item group.
+    The lines of an order tend to be late together, so in the regression each order counts once per item group. Only
+    the commonest ``max_feature_values`` of a feature get a shift, which bounds the fit; a warning tells of any others.
     """
     per_order = examples.groupBy("order_id", "item_group", *SHIFT_FEATURES).agg(
         F.count("*").alias("lines"), F.count_if("is_late").alias("late")
@@ -72,7 +77,8 @@ def train_model(examples: DataFrame) -> DataFrame:
     cells = materialize(counts, "delivery-cells")
     share = F.coalesce(F.sum("late") / F.sum("lines"), F.lit(SHARE_WITHOUT_EXAMPLES)).alias("weight")
     shares = cells.groupBy("item_group").agg(share).select(F.lit("item_group"), "item_group", "weight")
-    regression = examples.sparkSession.createDataFrame(_regress(_bounded_counts(cells)), MODEL_SCHEMA)
+    weights = _regress(_bounded_counts(cells, max_feature_values))
+    regression = examples.sparkSession.createDataFrame(weights, MODEL_SCHEMA)
     return regression.union(shares).union(cells.agg(share).selectExpr("'overall'", "NULL", "weight"))
 
 
@@ -115,7 +121,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _bounded_counts(cells: DataFrame) -> pd.DataFrame:
+def _bounded_counts(cells: DataFrame, max_feature_values: int) -> pd.DataFrame:
     """The orders and late orders by fold, feature values and ``offset``, the log-odds of their item group."""
     odds = (F.sum("late_orders") + 0.5) / (F.sum("orders") - F.sum("late_orders") + 0.5)
     log_odds = F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), F.log(odds)))
@@ -123,7 +129,9 @@ def _bounded_counts(cells: DataFrame) -> pd.DataFrame:
     values = []
     for feature in SHIFT_FEATURES:
         by_orders = cells.groupBy(feature).agg(F.sum("orders").alias("orders")).orderBy(F.desc("orders"), feature)
-        commonest = [row[0] for row in by_orders.take(MAX_FEATURE_VALUES)]
+        commonest = [row[0] for row in by_orders.take(max_feature_values + 1)]
+        if len(commonest) > max_feature_values:
+            log.warning("The %s %s and all rarer ones get no shift", feature, commonest.pop())
         values.append(F.when(F.col(feature).isin(commonest), F.col(feature).cast("string")).alias(feature))
     counts = attach(cells, offsets, ["item_group"]).groupBy("fold", "offset", *values)
     return counts.agg(F.sum("orders").alias("orders"), F.sum("late_orders").alias("late")).toArrow().to_pandas()
