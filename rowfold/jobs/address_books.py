@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rowfold.operators.constraints import Constraints, loose_key_violations, require_none
 from rowfold.operators.joins import where_exists
 from rowfold.operators.multiway import join_all
-from rowfold.operators.mutations import delete_where, update_where
 from rowfold.operators.reconciliation import reconcile
 from rowfold.operators.screening import screen_inserts
 from rowfold.operators.sets import in_both, only_in_first
@@ -137,7 +136,7 @@ ADDRESS_INSERT_CHECKED_SQL = f"""
 def address_update_where(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Erase the phone numbers of minors and make them a year older in one step; store and return the table."""
     addresses, age = WorkingCopy(spark, data_dir, out_dir, "addresses"), F.col("age")
-    return addresses.replace(update_where(addresses.read(), age < 20, {"phone_nbr": None, "age": age + 1}))
+    return addresses.update(age < 20, {"phone_nbr": None, "age": age + 1})
 
 
 ADDRESS_UPDATE_WHERE_SQL = """
@@ -149,8 +148,7 @@ def address_delete_where(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefecture: str = "千葉県"
 ) -> DataFrame:
     """Delete the people of one prefecture, keeping those whose address is unknown; store and return the table."""
-    addresses = WorkingCopy(spark, data_dir, out_dir, "addresses")
-    return addresses.replace(delete_where(addresses.read(), F.col("address") == prefecture))
+    return WorkingCopy(spark, data_dir, out_dir, "addresses").delete(F.col("address") == prefecture)
 
 
 ADDRESS_DELETE_WHERE_SQL = "FROM addresses WHERE address IS DISTINCT FROM '千葉県'"

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rowfold.operators.frames import with_nearby
 from rowfold.operators.measures import following, previous, row_number, running_min, running_sum, series_size
-from rowfold.operators.mutations import delete_where
 from rowfold.operators.runs import islands
 from rowfold.operators.series import Series
 from rowfold.operators.trends import fill_forward, fill_from_first, suppress_repeats
@@ -143,8 +142,7 @@ REPEATED_VALUE_SUPPRESS_SQL = f"""
 
 def unpaid_receipt_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the receipts with a price of 0 or less; store and return the others."""
-    receipts = WorkingCopy(spark, data_dir, out_dir, "receipts")
-    return receipts.replace(delete_where(receipts.read(), F.col("price") <= 0))
+    return WorkingCopy(spark, data_dir, out_dir, "receipts").delete(F.col("price") <= 0)
 
 
 UNPAID_RECEIPT_DELETE_SQL = "FROM receipts WHERE price > 0"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.mutations import Spread, merge_into_wide, refresh_long, refresh_wide
+from rowfold.operators.mutations import Spread, refresh_long, refresh_wide
 from rowfold.operators.ranking import with_row_numbers
 from rowfold.operators.reshape import label_by_size
 from rowfold.sources.datasets import read_table
@@ -41,7 +41,7 @@ SCORE_COLS_REFRESH_SQL = f"""
 def score_cols_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the score columns of only those students who sat an exam; a subject that they missed gives 0."""
     wide, long = _wide_and_long(spark, data_dir, out_dir)
-    return wide.replace(merge_into_wide(wide.read(), long.read(), SUBJECTS, default=0))
+    return wide.merge(SUBJECTS.widen(long.read(), default=0), SUBJECTS.keys)
 
 
 SCORE_COLS_MERGE_SQL = f"""

@@ -1,6 +1,7 @@
 """UPDATE, DELETE and MERGE as functions from a table to its complete next state.
 
-Every condition and every assigned value sees the old state. ``StoredTable.overwrite`` stores the result.
+Every condition and every assigned value sees the old state. ``StoredTable.overwrite`` stores the result;
+``rowfold.sources.changes`` applies these functions to only the files that need it.
 """
 
 from __future__ import annotations
@@ -58,10 +59,11 @@ class Spread:
     value: str
     columns: Mapping[Any, str]
 
-    def widen(self, long: DataFrame) -> DataFrame:
-        """One wide row for each key of ``long``, even if all its rows are of other categories."""
+    def widen(self, long: DataFrame, default: Any = None) -> DataFrame:
+        """One wide row for each key of ``long``, even if all its rows are of other categories. ``default`` fills it."""
         sources = {column: (category, self.value) for category, column in self.columns.items()}
-        return collapse_rows(long, self.keys, self.category, sources)
+        wide = collapse_rows(long, self.keys, self.category, sources)
+        return wide.withColumns({column: F.coalesce(column, F.lit(default)) for column in sources})
 
 
 def refresh_wide(wide: DataFrame, long: DataFrame, spread: Spread) -> DataFrame:
@@ -72,8 +74,7 @@ def refresh_wide(wide: DataFrame, long: DataFrame, spread: Spread) -> DataFrame:
 
 def merge_into_wide(wide: DataFrame, long: DataFrame, spread: Spread, default: Any) -> DataFrame:
     """Overwrite only the wide rows whose key occurs in ``long``, with ``default`` for a missing value."""
-    filled = {column: F.coalesce(column, F.lit(default)) for column in spread.columns.values()}
-    return merge_matched(wide, spread.widen(long).withColumns(filled), spread.keys)
+    return merge_matched(wide, spread.widen(long, default), spread.keys)
 
 
 def refresh_long(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StringType
 
 from rowfold.functions.predicates import all_of, all_present
 from rowfold.operators.joins import attach
@@ -19,6 +20,8 @@ from rowfold.plans.workspace import materialize
 
 # A column with more different values than about this many is described by its range.
 MOST_LISTED_VALUES = 256
+# The types whose values are sure to come back from Python unchanged. A timestamp may not, around a change of clocks.
+LITERAL_TYPES = (IntegralType, DecimalType, StringType, DateType, BooleanType)
 
 
 def where_selected(
@@ -39,12 +42,15 @@ def where_selected(
     return joined.select(*stored.columns)
 
 
-def near_values_of(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A condition of literals, which a Parquet scan can use. It passes every non-null value that ``rows`` has."""
+def near_values_of(rows: DataFrame, columns: Sequence[str], with_nulls: bool = False) -> Column:
+    """A condition of literals, which a Parquet scan can use. It passes all values of ``rows``, and null if wanted."""
+    columns = [name for name in columns if isinstance(rows.schema[name].dataType, LITERAL_TYPES)]
+    if not columns:
+        return F.lit(True)
     summaries = [F.struct(F.min(name), F.max(name), F.approx_count_distinct(name)) for name in columns]
     ranges = dict(zip(columns, rows.agg(*summaries).first()))
     conditions = {name: F.col(name).between(least, greatest) for name, (least, greatest, _) in ranges.items()}
     if few := [name for name, (*_, count) in ranges.items() if 0 < count <= MOST_LISTED_VALUES]:
         lists = rows.agg(*map(F.collect_set, few)).first()
         conditions |= {name: F.col(name).isin(values) for name, values in zip(few, lists)}
-    return all_of(conditions.values())
+    return all_of(near | F.isnull(name) if with_nulls else near for name, near in conditions.items())

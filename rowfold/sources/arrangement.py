@@ -35,7 +35,7 @@ class Arrangement:
     def across_files(self, rows: DataFrame) -> DataFrame:
         """Divide ``rows`` among tasks by range. A hash ends the order, so that several tasks share a common value."""
         if not self._order:
-            return rows.hint("rebalance")
+            return rows
         plain = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
         return self.completed(rows).repartitionByRange(*self._order, F.hash(*plain, F.lit(0)))
 

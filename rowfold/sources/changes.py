@@ -20,7 +20,7 @@ from rowfold.functions.predicates import any_of
 from rowfold.operators.joins import attach, look_up
 from rowfold.operators.mutations import delete_where, update_where
 from rowfold.operators.pruning import near_values_of
-from rowfold.plans.sizing import broadcast_if_small
+from rowfold.plans.sizing import fits_broadcast
 from rowfold.plans.workspace import materialize, release
 from rowfold.sources.tables import FILE, FILE_BYTES, StoredTable
 
@@ -79,37 +79,52 @@ def merge_rows(
     matched = look_up(candidates, offers, {name: name for name in on}, {SOURCE: SOURCE})
     altered = matched.where(_alters(table.schema, applies, assignments))
     affected = materialize(altered.select(*on, SOURCE, FILE, FILE_BYTES), "merged-rows")
+    taken = affected.select(*on, SOURCE).dropDuplicates(list(on))
 
     def merged(rows: DataFrame) -> DataFrame:
-        taken = broadcast_if_small(affected.select(*on, SOURCE).dropDuplicates(list(on)))
-        return update_where(attach(rows, taken, on), applies, assignments).drop(SOURCE)
+        is_small = fits_broadcast(affected.select(*on, SOURCE))
+        changed = update_where(attach(rows, F.broadcast(taken) if is_small else taken, on), applies, assignments)
+        return changed.drop(SOURCE) if is_small else table.arrangement.across_files(changed.drop(SOURCE))
 
-    change = rewrite_files(table, affected, merged, assignments, regroup=True)
+    change = rewrite_files(table, affected, merged, assignments)
     release(affected)
     return change
 
 
+def exchange_rows(
+    table: StoredTable, old: DataFrame, new: DataFrame, properties: Mapping[str, Any] | None = None
+) -> None:
+    """Take the ``old`` rows out, each as often as it is listed, and put the ``new`` ones in, all in one step.
+
+    A row that is both old and new stays where it is, so only the files of the others are written anew.
+    """
+    removed, columns = materialize(old.exceptAll(new), "removed-rows"), old.columns
+    near = near_values_of(removed, columns, with_nulls=True)
+    file_bytes, _ = _files_of(attach(table.read_with_files().where(near), removed, columns, "left_semi"))
+    rows = table.read_files(file_bytes).exceptAll(removed).union(new.exceptAll(old))
+    table.replace_files(file_bytes, table.arrangement.across_files(rows), columns, properties)
+    release(removed)
+
+
 def rewrite_files(
-    table: StoredTable,
-    affected: DataFrame,
-    change: Callable[[DataFrame], DataFrame],
-    assigned: Collection[str] = (),
-    regroup: bool = False,
+    table: StoredTable, affected: DataFrame, change: Callable[[DataFrame], DataFrame], assigned: Collection[str] = ()
 ) -> Change:
     """Apply ``change`` to all rows of the files in which the ``affected`` ones lie.
 
     Args:
         affected: rows of ``table.read_with_files()``.
         assigned: the columns to which ``change`` gives new values.
-        regroup: whether ``change`` may shuffle the rows, which must then be brought back into the table's order.
     """
-    # One short row for each file, which is less than Spark itself holds to plan the scan.
-    files = affected.groupBy(FILE, FILE_BYTES).count().collect()
-    file_bytes = {file: size for file, size, _ in files}
-    if files:
-        rows = change(table.read_files(file_bytes))
-        table.replace_files(file_bytes, table.arrangement.across_files(rows) if regroup else rows, assigned)
-    return Change(sum(row_count for *_, row_count in files), len(files), sum(file_bytes.values()))
+    file_bytes, row_count = _files_of(affected)
+    if file_bytes:
+        table.replace_files(file_bytes, change(table.read_files(file_bytes)), assigned)
+    return Change(row_count, len(file_bytes), sum(file_bytes.values()))
+
+
+def _files_of(rows: DataFrame) -> tuple[dict[str, int], int]:
+    """The sizes of the files in which ``rows`` lie, and the number of rows. Spark holds more to plan their scan."""
+    files = rows.groupBy(FILE, FILE_BYTES).count().collect()
+    return {file: size for file, size, _ in files}, sum(row_count for *_, row_count in files)
 
 
 def _alters(schema: StructType, condition: Column, assignments: Mapping[str, Any]) -> Column:

@@ -36,8 +36,8 @@ class Folder:
         return self._files.makeQualified(self._root).toString()
 
     def byte_count(self) -> int:
-        """The size of all files in and below the folder."""
-        return self._files.getContentSummary(self._root).getLength()
+        """The size of all files in and below the folder; 0 if it does not exist."""
+        return self._files.getContentSummary(self._root).getLength() if self._files.exists(self._root) else 0
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self._root, name))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from rowfold.plans.concurrency import run_together
 from rowfold.sources.arrangement import Arrangement
+from rowfold.sources.changes import exchange_rows
 from rowfold.sources.files import Folder
 from rowfold.sources.tables import StoredTable
 
@@ -23,8 +24,8 @@ class AccessPaths:
     """Sorted copies of a stored table's columns, side by side, each serving the reads that filter on its order.
 
     A path remembers which rows of the table it holds, and catches up before it is read. So it is never stale, even
-    if the table was changed directly or a job stopped halfway. Appended rows are sorted and added on their own,
-    however many appends there were; only after an update or a delete is the path rebuilt.
+    if the table was changed directly or a job stopped halfway. Appended rows are sorted and added on their own, and
+    changed rows cost the path only the files that hold them. It is rebuilt if most of the table was rewritten.
     """
 
     def __init__(self, table: StoredTable):
@@ -52,12 +53,19 @@ class AccessPaths:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows through one path. Filters on its order skip files, row groups and pages."""
-        path, bookmark = self._path(name), self.table.bookmark()
-        if path.properties["bookmark"] != bookmark:
-            appended = self.table.appended_since(path.properties["bookmark"])
-            rows, write = (self.table.read(), path.overwrite) if appended is None else (appended, path.insert)
-            write(path.arrangement.across_files(rows.select(*path.schema.names)), properties={"bookmark": bookmark})
+        path = self._path(name)
+        if path.properties["bookmark"] != self.table.bookmark():
+            self._catch_up(path)
         return path.read()
 
+    def _catch_up(self, path: StoredTable) -> None:
+        since, notes, columns = path.properties["bookmark"], {"bookmark": self.table.bookmark()}, path.schema.names
+        if (appended := self.table.appended_since(since)) is not None:
+            path.insert(path.arrangement.across_files(appended.select(*columns)), properties=notes)
+        elif "map<" not in path.schema.simpleString() and (replaced := self.table.replaced_since(since)):
+            exchange_rows(path, *(rows.select(*columns) for rows in replaced), notes)
+        else:
+            path.overwrite(path.arrangement.across_files(self.table.read().select(*columns)), notes)
+
     def _path(self, name: str) -> StoredTable:
         return StoredTable(self.table.spark, f"{self._folder.location}/{name}")

@@ -172,10 +172,13 @@ class NamedTables:
         _FOLDERS_MADE.add(f"{self._rows.location}/{definition.folder}")
         # Under another name, Spark checks the definition and writes the buckets before either is made known.
         draft = definition.folder.replace("-", "_")
-        self._enter(draft, definition)
         try:
+            self._enter(draft, definition)
             if rows is not None:
                 self._insert(draft, definition, rows)
+        except Exception:
+            self._discard(definition.folder)
+            raise
         finally:
             self._withdraw(draft)
         self._define(name, definition)

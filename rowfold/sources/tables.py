@@ -46,20 +46,22 @@ class Load:
 
     Attributes:
         version: the version that added the newest of them.
-        byte_count: the size of the files that are not ``retired``.
+        byte_count: the size of the files that are not ``retired``; those have ``retired_bytes``.
     """
 
     folder: str
     version: int
     byte_count: int
     retired: Sequence[str] = ()
+    retired_bytes: int = 0
 
     def own(self, files: Iterable[str]) -> list[str]:
         return sorted({file for file in files if file.startswith(f"{self.folder}/")} - set(self.retired))
 
     def without(self, file_bytes: Mapping[str, int]) -> Load:
         own = self.own(file_bytes)
-        return replace(self, byte_count=self.byte_count - sum(map(file_bytes.get, own)), retired=[*self.retired, *own])
+        size = sum(map(file_bytes.get, own))
+        return Load(self.folder, self.version, self.byte_count - size, [*self.retired, *own], self.retired_bytes + size)
 
 
 @dataclass(frozen=True)
@@ -137,12 +139,10 @@ class StoredTable:
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows of some of the files that ``read_with_files`` names. No other file is opened."""
-        state = self._current()
-        rows = self._scan(state, [load for load in state.loads if load.own(files)], FILE)
-        return rows.where(F.col(FILE).isin(*files)).drop(FILE)
+        return self._scan_files(self._current(), files)
 
     def bookmark(self) -> int:
-        """Names the current rows, for ``appended_since``. It stays valid when folders are merged."""
+        """Names the current rows, for ``appended_since`` and ``replaced_since``. It outlasts merges of folders."""
         return self._current().version
 
     def appended_since(self, bookmark: int) -> DataFrame | None:
@@ -153,6 +153,24 @@ class StoredTable:
         newer = self._scan(state, [load for load in state.loads if load.version > bookmark], ADDED_IN)
         return newer.where(F.col(ADDED_IN) > bookmark).drop(ADDED_IN)
 
+    def replaced_since(self, bookmark: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the files that have gone since the bookmark was taken, and of those that have come.
+
+        It is None if most of the table has gone, or if any of those files has been removed in the meantime.
+        """
+        old, new = self._state_of(bookmark), self._current()
+        before, after = ({load.folder: load for load in state.loads} for state in (old, new))
+        kept, dropped = before.keys() & after.keys(), [load for load in old.loads if load.folder not in after]
+        kept_bytes = sum(after[folder].byte_count for folder in kept)
+        if old.upserts or new.upserts or 2 * kept_bytes <= sum(load.byte_count for load in old.loads):
+            return None
+        retired = [file for folder in kept for file in before[folder].own(after[folder].retired)]
+        are_whole = (self._byte_count(load.folder) == load.byte_count + load.retired_bytes for load in dropped)
+        if not all(are_whole) or not all(map(Folder(self.spark, self.location).has, map(unquote, retired))):
+            return None
+        gone = self._scan(old, dropped).union(self._scan_files(old, retired))
+        return gone, self._scan(new, [load for load in new.loads if load.folder not in before])
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier states and failed writes, which may be removed while nothing is writing."""
         written = {f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names()}
@@ -250,11 +268,18 @@ class StoredTable:
         state = state.changed_to(state.loads, [*state.upserts, load]) if state.loads else state.changed_to([load])
         return self._publish(self._compacted(state) if len(state.upserts) > MAX_PENDING_UPSERTS else state, properties)
 
-    def replace_files(self, file_bytes: Mapping[str, int], rows: DataFrame, assigned: Collection[str]) -> StoredTable:
+    def replace_files(
+        self,
+        file_bytes: Mapping[str, int],
+        rows: DataFrame,
+        assigned: Collection[str],
+        properties: Mapping[str, Any] | None = None,
+    ) -> StoredTable:
         """Retire some files, given with their sizes, and add ``rows`` in the same step.
 
         ``rows`` are those of the files, or fewer, with new values in the ``assigned`` columns. Only if these include
-        part of the key is the rest of the table read to check it.
+        part of the key is the rest of the table read to check it. The folders of a partitioned table are not merged, as
+        that would rewrite other partitions; ``compact`` it now and then.
         """
         state = self._current()
         if state.upserts or sum(len(load.own(file_bytes)) for load in state.loads) != len(file_bytes):
@@ -266,7 +291,8 @@ class StoredTable:
         if assigned:
             rules = rules if changed.intersection(rules.key) else replace(rules, key=())
             self._check(replace(state, constraints=rules), self._scan(state, [load]))
-        return self._publish(replace(state, loads=[*state.loads, load]))
+        state = replace(state, loads=[*state.loads, load])
+        return self._publish(state if state.arrangement.partition_by else self._merged(state), properties)
 
     def compact(self) -> StoredTable:
         """Rewrite all rows into one folder, in the table's arrangement. Bookmarks stay valid."""
@@ -306,7 +332,10 @@ class StoredTable:
         folder = f"data/{WRITE}={uuid.uuid4().hex}" if state.arrangement.partition_by else f"data/{uuid.uuid4().hex}"
         state.arrangement.write(rows, f"{self.location}/{folder}")
         self._written[folder] = state.version
-        return Load(folder, state.version + 1, Folder(self.spark, f"{self.location}/{folder}").byte_count())
+        return Load(folder, state.version + 1, self._byte_count(folder))
+
+    def _byte_count(self, folder: str) -> int:
+        return Folder(self.spark, f"{self.location}/{folder}").byte_count()
 
     def _note_use(self, state: TableState) -> None:
         self._written |= dict.fromkeys(self._written.keys() & state.folders, state.version)
@@ -327,6 +356,10 @@ class StoredTable:
         rows = reader.parquet(*paths).withColumns({FILE: file, FILE_BYTES: F.col("_metadata.file_size")})
         return (rows.where(~F.col(FILE).isin(retired)) if retired else rows).select(*schema.names, *hidden)
 
+    def _scan_files(self, state: TableState, files: Collection[str]) -> DataFrame:
+        rows = self._scan(state, [load for load in state.loads if load.own(files)], FILE)
+        return rows.where(F.col(FILE).isin(list(files))).drop(FILE)
+
     def _rows_of(self, state: TableState, *hidden: str) -> DataFrame:
         rows = self._scan(state, state.loads, *hidden)
         if not state.upserts:
@@ -354,6 +387,9 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {self.location}")
         return state
 
+    def _state_of(self, version: int) -> TableState:
+        return TableState.from_json(self._versions.read_text(_version_file(version)))
+
     def _latest(self) -> TableState:
         """The newest state. Versions are numbered without holes, so a few probes find it without a listing."""
         version, stride = self._last_seen.version, 1
@@ -363,7 +399,7 @@ class StoredTable:
             else:
                 stride //= 2
         if version != self._last_seen.version:
-            self._last_seen = TableState.from_json(self._versions.read_text(_version_file(version)))
+            self._last_seen = self._state_of(version)
             # Another object has written, and the states in between may have used any folder.
             self._written = dict.fromkeys(self._written, version - 1)
         return self._last_seen

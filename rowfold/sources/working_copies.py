@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowfold.operators.constraints import Constraints
+from rowfold.operators.mutations import delete_where, merge_matched, update_where
 from rowfold.plans.workspace import output_location
+from rowfold.sources.changes import delete_rows, merge_rows, update_rows
 from rowfold.sources.datasets import read_table
 from rowfold.sources.tables import StoredTable, store
 
@@ -23,3 +28,19 @@ class WorkingCopy:
     def replace(self, rows: DataFrame, constraints: Constraints | None = None) -> DataFrame:
         """Make ``rows`` the table's complete next state, and return them as stored."""
         return store(rows, self.table.location, constraints)
+
+    def update(self, condition: Column, assignments: Mapping[str, Any]) -> DataFrame:
+        return self._changed(update_where, update_rows, condition, assignments)
+
+    def delete(self, condition: Column) -> DataFrame:
+        return self._changed(delete_where, delete_rows, condition)
+
+    def merge(self, source: DataFrame, on: Sequence[str]) -> DataFrame:
+        return self._changed(merge_matched, merge_rows, source, on)
+
+    def _changed(self, while_copying: Callable, in_stored_copy: Callable, *arguments: Any) -> DataFrame:
+        """The first change has to write the whole table. Later ones write only the files that they touch."""
+        if not self.table.exists():
+            return self.replace(while_copying(self.read(), *arguments))
+        in_stored_copy(self.table, *arguments)
+        return self.table.read()

@@ -1,6 +1,7 @@
 """Helpers for comparing results as bags of rows."""
 
 import math
+import unicodedata
 from collections import Counter
 from pathlib import Path
 
@@ -15,6 +16,15 @@ from rowfold.sources.datasets import SCHEMAS
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 # Settings under which a few hundred rows take the paths of a huge table.
 AS_IF_HUGE = {SLICE_ROWS_SETTING: "2", BUCKET_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Nothing may be broadcast, and partitions count as large from a few kilobytes.
+SHUFFLE_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.shuffle.partitions": "40",
+}
+SMALL_KANA = str.maketrans("ァィゥェォッャュョヮヵヶ", "アイウエオツヤユヨワカケ")
+HIRAGANA = {code: code + 0x60 for code in range(0x3041, 0x3097)}
 
 
 def bag(rows):
@@ -47,6 +57,14 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result, expected.fetchall())
 
 
+def base_letters(text):
+    """What is left of a text without case, accents, width, kana type and trailing spaces."""
+    if text is None:
+        return None
+    letters = (own for own in unicodedata.normalize("NFKD", text.rstrip(" ")) if not unicodedata.combining(own))
+    return "".join(letters).casefold().translate(HIRAGANA).translate(SMALL_KANA)
+
+
 def parquet_files(folder):
     """Every Parquet file below a folder, with the time at which it was last written."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet") if file.is_file()}

@@ -1,10 +1,14 @@
 """Several sorted copies of one stored table, kept current."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from rowfold.jobs.order_tables import order_delivery_windows
 from rowfold.plans.explain import plan_text
 from rowfold.session import temporary_settings
+from rowfold.sources.changes import delete_rows, update_rows
 from rowfold.sources.layout import AccessPaths
 from rowfold.sources.named_tables import NamedTables
 from rowfold.sources.tables import StoredTable
@@ -49,6 +53,23 @@ def test_forty_small_inserts_rewrite_neither_the_first_load_nor_a_path(spark, tm
     assert len(table.read().inputFiles()) < 20
 
 
+def test_a_path_follows_small_changes_file_by_file_or_is_rebuilt_if_the_old_files_are_gone(spark, tmp_path):
+    rows = spark.range(0, 4000, numPartitions=10).selectExpr("id", "nullif(id % 10, 0) AS last_digit", "id % 7 AS mark")
+    table = StoredTable(spark, str(tmp_path)).create(rows.schema, rows=rows)
+    paths, expected = AccessPaths(table), lambda: table.read().select("last_digit", "mark")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        paths.add("digit", ["last_digit"], covering=["mark"])
+    update_rows(table, F.col("id") == 10, {"last_digit": 77})
+    delete_rows(table.insert_values([(4000, 5, 5)]), F.col("id") == 19)
+    assert_same_rows(paths.read("digit"), expected())
+    assert rows_in(parquet_files(tmp_path / "paths")) < 4000 + 1500
+
+    delete_rows(table, F.col("id") == 3999)
+    for file in table.unused_files():
+        Path(file).unlink()
+    assert_same_rows(paths.read("digit"), expected())
+
+
 def test_a_bookmark_outlasts_compaction_but_not_a_change(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).create("id BIGINT", rows=spark.range(5)).insert(spark.range(5, 7))
     bookmark = table.bookmark()

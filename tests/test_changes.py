@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rowfold.jobs.address_books import address_delete_where
+from rowfold.jobs.scores import score_cols_merge
 from rowfold.operators.constraints import Constraints, ConstraintViolation
 from rowfold.operators.mutations import delete_where, merge_matched, update_where
 from rowfold.sources.arrangement import Arrangement
@@ -121,3 +123,10 @@ def test_pending_upserts_take_part_in_a_change(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).create("id INT, amount INT", RULES).insert_values([(1, 1), (2, 1)])
     update_rows(table.upsert(spark.sql("VALUES (2, 5), (3, 5)")), F.col("amount") == 5, {"amount": 6})
     assert_same_rows(reopened(table), [(1, 1), (2, 6), (3, 6)])
+
+
+@pytest.mark.parametrize("job", [address_delete_where, score_cols_merge])
+def test_a_job_that_is_repeated_on_its_stored_table_writes_nothing(spark, small_data, tmp_path, job):
+    first, files = job(spark, small_data, str(tmp_path)), parquet_files(tmp_path)
+    assert_same_rows(job(spark, small_data, str(tmp_path)), first)
+    assert parquet_files(tmp_path) == files

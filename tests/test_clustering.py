@@ -39,7 +39,8 @@ def items(spark):
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory, sales, items):
     folder = tmp_path_factory.mktemp("clustered")
-    ClusteredTable.store(sales, str(folder / "sales"), ["day", "shop"], "id").store_details(items, str(folder / "items"))
+    table = ClusteredTable.store(sales, str(folder / "sales"), ["day", "shop"], "id")
+    table.store_details(items, str(folder / "items"))
     return folder
 
 

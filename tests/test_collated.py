@@ -1,6 +1,5 @@
 """Keys that ignore case, accents and trailing spaces. All names are made up for the tests."""
 
-import unicodedata
 from collections import defaultdict
 
 import pytest
@@ -16,21 +15,12 @@ from rowfold.session import temporary_settings
 from rowfold.sources.changes import update_rows
 from rowfold.sources.datasets import read_table
 from rowfold.sources.tables import StoredTable
-from tests.support import AS_IF_HUGE, assert_same_rows
-from tests.test_jobs_without_sql import HIRAGANA, SMALL_KANA
-from tests.test_plans import SHUFFLE_ONLY
+from tests.support import AS_IF_HUGE, SHUFFLE_ONLY, assert_same_rows, base_letters
 
 PEOPLE = "name STRING, age INT"
 LOOSE_NAME = Constraints(key=["name"], loose_key=True)
 
 
-def base_letters(text):
-    if text is None:
-        return None
-    letters = (own for own in unicodedata.normalize("NFKD", text.rstrip(" ")) if not unicodedata.combining(own))
-    return "".join(letters).casefold().translate(HIRAGANA).translate(SMALL_KANA)
-
-
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
 def test_a_join_ignores_the_spelling_and_keeps_it(spark, settings):
     matched = {"ann": 1, "ÁNN  ": 1, "Ánn": 1, "Ａｎｎ": 1, "あん": 2, " ": 3, " Ann": None, "An n": None, None: None}

@@ -1,7 +1,6 @@
 """The jobs whose result SQL cannot state, against brute force or their error bounds."""
 
 import bisect
-import unicodedata
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -15,10 +14,7 @@ from rowfold.jobs.profiles import approx_distinct_statistics, approx_frequent_cu
 from rowfold.jobs.quality import name_collation_groups
 from rowfold.operators.statistics import frequent_values
 from rowfold.sources.tables import StoredTable
-from tests.support import assert_same_rows, duckdb_over
-
-SMALL_KANA = str.maketrans("ァィゥェォッャュョヮヵヶ", "アイウエオツヤユヨワカケ")
-HIRAGANA = {code: code + 0x60 for code in range(0x3041, 0x3097)}
+from tests.support import assert_same_rows, base_letters, duckdb_over
 
 
 @pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
@@ -34,9 +30,7 @@ def test_names_group_by_their_base_letters(spark, data_dir):
     groups = defaultdict(list)
     for name in columns_of(data_dir, "addresses")["name"]:
         if name is not None:
-            decomposed = unicodedata.normalize("NFKD", name.rstrip(" "))
-            letters = "".join(character for character in decomposed if not unicodedata.combining(character))
-            groups[letters.casefold().translate(HIRAGANA).translate(SMALL_KANA)].append(name)
+            groups[base_letters(name)].append(name)
     result = name_collation_groups(spark, data_dir)
     assert result.dtypes == [("name", "string"), ("spelling_count", "bigint"), ("row_count", "bigint")]
     assert_same_rows(result, [(min(names), len(set(names)), len(names)) for names in groups.values()])

@@ -20,15 +20,9 @@ from rowfold.plans.explain import plan_text
 from rowfold.plans.sizing import size_of
 from rowfold.plans.workspace import materialize
 from rowfold.session import temporary_settings
+from tests.support import SHUFFLE_ONLY
 
 JOBS = all_jobs()
-# Nothing may be broadcast, and partitions count as large from a few kilobytes.
-SHUFFLE_ONLY = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.shuffle.partitions": "40",
-}
 
 
 def per_key(rows):
