@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from rowfold.plans.sizing import joined_by_shuffle
 from rowfold.plans.workspace import materialize, output_location
-from rowfold.session import sibling_session
+from rowfold.session import in_session, sibling_session
 from rowfold.sources.datasets import SCHEMAS, read_table
-from rowfold.sources.named_tables import NamedTables
+from rowfold.sources.files import Folder
+from rowfold.sources.named_tables import NamedTables, buckets_for
 
 # Each stored table and the feed that fills it.
 FEEDS = {"orders": "order_heads", "lines": "order_receipts"}
 
 
 def load_order_tables(tables: NamedTables, data_dir: str, condition: Column, buckets: int | None = None) -> None:
-    """Define both tables anew, with the rows of their feeds that meet ``condition``."""
+    """Define both tables anew, with the rows of their feeds that meet ``condition``.
+
+    Unless ``buckets`` is given, their number suits the whole of the larger feed.
+    """
+    feed_bytes = (Folder(tables.spark, f"{data_dir}/{feed}.parquet").byte_count() for feed in FEEDS.values())
+    buckets = buckets or buckets_for(max(feed_bytes))
     for name, feed in FEEDS.items():
         rows = _fed_rows(tables, data_dir, name, condition)
         tables.create(name, SCHEMAS[feed], rows=rows, bucket_by=["order_id"], buckets=buckets)
@@ -66,7 +72,7 @@ def order_tables_lifecycle(
             run(tables)
             report = materialize(stored_totals_by_shop(tables), "shop-totals")
         reports.append(report.select(F.lit(name).alias("run_name"), "*"))
-    return reduce(DataFrame.union, reports)
+    return in_session(spark, reduce(DataFrame.union, reports))
 
 
 ORDER_TABLES_LIFECYCLE_SQL = " UNION ALL ".join(

@@ -17,6 +17,7 @@ from rowfold.operators.statistics import (
 )
 from rowfold.plans.estimates import cost_based_session, estimated_rows
 from rowfold.plans.workspace import output_location
+from rowfold.session import in_session
 from rowfold.sources.datasets import read_once, read_table
 from rowfold.sources.named_tables import NamedTables
 from rowfold.sources.tables import store
@@ -65,7 +66,7 @@ def query_size_estimates(
     sizes = [
         rows.agg(F.lit(name), F.count("*"), F.lit(estimated_rows(rows)).cast("long")) for name, rows in queries.items()
     ]
-    return reduce(DataFrame.union, sizes).toDF("query_name", "actual_rows", "estimated_rows")
+    return in_session(spark, reduce(DataFrame.union, sizes).toDF("query_name", "actual_rows", "estimated_rows"))
 
 
 def order_filter_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,6 +40,11 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str] | None = No
     return session
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of a sibling session as a DataFrame of ``spark``. A union belongs to the session of its first part."""
+    return spark.range(0).select().unionByName(rows, allowMissingColumns=True)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

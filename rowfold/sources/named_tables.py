@@ -26,6 +26,7 @@ from pyspark.sql.types import AtomicType, StructType
 from rowfold.plans.estimates import catalog_statistics, restore_statistics
 from rowfold.sources.files import Definitions, Folder
 
+BUCKET_BYTES, LEAST_BUCKETS, MOST_BUCKETS = 64 * 1024 * 1024, 8, 65536
 HOT_BUCKET_SETTING = "spark.rowfold.hotBucketBytes"
 DEFAULT_HOT_BUCKET_BYTES = 256 * 1024 * 1024
 HOT_BUCKET_FACTOR = 2
@@ -238,6 +239,11 @@ class NamedTables:
             self._rows.remove(folder)
 
 
+def buckets_for(byte_count: int) -> int:
+    """Enough buckets for so much Parquet. They are a power of two, so that Spark can match them with other numbers."""
+    return min(max(1 << (byte_count // BUCKET_BYTES).bit_length(), LEAST_BUCKETS), MOST_BUCKETS)
+
+
 def _plain_name(name: str) -> str:
     if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
         raise ValueError(f"{name!r} must be a lower-case letter followed by such letters, digits and underscores")
