@@ -4,7 +4,8 @@ A first pass finds the files in which a row really changes. It reads only the co
 condition skips folders and row groups like any filter. Only those files are written anew, and they take the place of
 the old ones in one step, however many partitions they lie in. A change that changes nothing writes nothing.
 
-The outcome equals that of the functions in ``rowfold.operators.mutations`` on the whole table.
+The outcome equals that of the functions in ``rowfold.operators.mutations`` on the whole table. Conditions and values
+are evaluated in both passes, so they must not be random.
 """
 
 from __future__ import annotations

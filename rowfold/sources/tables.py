@@ -15,13 +15,13 @@ Only ``reclaim`` deletes, so a DataFrame that was read earlier stays valid. A ta
 
 from __future__ import annotations
 
-import json
 import math
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from functools import reduce
 from itertools import accumulate
+from posixpath import dirname
 from typing import Any
 from urllib.parse import unquote
 
@@ -33,72 +33,15 @@ from rowfold.operators.collated import compared_keys, join_on
 from rowfold.operators.constraints import Constraints
 from rowfold.sources.arrangement import Arrangement
 from rowfold.sources.files import Folder
+from rowfold.sources.table_states import Load, TableState
 
 MAX_PENDING_UPSERTS = 8
 FOLDERS_PER_MERGE = 16
+# What a scan can tell of a row: its file and that file's size, the version that appended it, and its folder.
 FILE, FILE_BYTES, ADDED_IN, WRITE = "__file", "__file_bytes", "__added_in", "__write"
 HIDDEN = StructType().add(FILE, "string").add(FILE_BYTES, "long").add(ADDED_IN, "long").add(WRITE, "string")
 
 
-@dataclass(frozen=True)
-class Load:
-    """The rows that one write has put into a folder.
-
-    Attributes:
-        version: the version that added the newest of them.
-        byte_count: the size of the files that are not ``retired``; those have ``retired_bytes``.
-    """
-
-    folder: str
-    version: int
-    byte_count: int
-    retired: Sequence[str] = ()
-    retired_bytes: int = 0
-
-    def own(self, files: Iterable[str]) -> list[str]:
-        return sorted({file for file in files if file.startswith(f"{self.folder}/")} - set(self.retired))
-
-    def without(self, file_bytes: Mapping[str, int]) -> Load:
-        own = self.own(file_bytes)
-        size = sum(map(file_bytes.get, own))
-        return Load(self.folder, self.version, self.byte_count - size, [*self.retired, *own], self.retired_bytes + size)
-
-
-@dataclass(frozen=True)
-class TableState:
-    """The content of a version file.
-
-    Attributes:
-        schema: missing if the table was dropped or never created.
-        upserts: rows that replace those of ``loads`` with the same ``upsert_key``, the newest last.
-        changed_in: the last version that did more to the rows than add some.
-    """
-
-    version: int = 0
-    schema: dict | None = None
-    constraints: Constraints = field(default_factory=Constraints)
-    arrangement: Arrangement = field(default_factory=Arrangement)
-    upsert_key: Sequence[str] = ()
-    loads: Sequence[Load] = ()
-    upserts: Sequence[Load] = ()
-    changed_in: int = 0
-    properties: Mapping[str, Any] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> TableState:
-        stored = json.loads(text)
-        stored |= {name: [Load(**load) for load in stored[name]] for name in ("loads", "upserts")}
-        rules, arrangement = Constraints(**stored.pop("constraints")), Arrangement(**stored.pop("arrangement"))
-        return cls(constraints=rules, arrangement=arrangement, **stored)
-
-    @property
-    def folders(self) -> set[str]:
-        return {load.folder for load in (*self.loads, *self.upserts)}
-
-    def changed_to(self, loads: Sequence[Load] = (), upserts: Sequence[Load] = ()) -> TableState:
-        return replace(self, loads=loads, upserts=upserts, changed_in=self.version + 1)
-
-
 class StoredTable:
     """A table at ``location``. Rows that break its constraints never become part of it."""
 
@@ -320,7 +263,8 @@ class StoredTable:
     ) -> TableState:
         """Write ``rows`` and check them as written, which is cheaper than computing them twice."""
         rows = _conform(rows, state, columns)
-        if state.changed_in <= state.version:
+        is_append = state.changed_in <= state.version
+        if is_append:
             rows = rows.withColumn(ADDED_IN, F.lit(state.version + 1).cast("long"))
         load = self._write(state, rows)
         if check:
@@ -357,7 +301,9 @@ class StoredTable:
         return (rows.where(~F.col(FILE).isin(retired)) if retired else rows).select(*schema.names, *hidden)
 
     def _scan_files(self, state: TableState, files: Collection[str]) -> DataFrame:
-        rows = self._scan(state, [load for load in state.loads if load.own(files)], FILE)
+        """Only the innermost folders of the files are listed, however many others the table has."""
+        parts = {unquote(dirname(file)): load for load in state.loads for file in load.own(files)}
+        rows = self._scan(state, [replace(load, folder=part, retired=()) for part, load in parts.items()], FILE)
         return rows.where(F.col(FILE).isin(list(files))).drop(FILE)
 
     def _rows_of(self, state: TableState, *hidden: str) -> DataFrame:
@@ -376,7 +322,7 @@ class StoredTable:
 
     def _publish(self, state: TableState, properties: Mapping[str, Any] | None = None) -> StoredTable:
         state = replace(state, version=state.version + 1, properties={**state.properties, **(properties or {})})
-        self._versions.publish_text(_version_file(state.version), json.dumps(asdict(state)))
+        self._versions.publish_text(_version_file(state.version), state.to_json())
         self._note_use(self._last_seen)
         self._last_seen = state
         return self
