@@ -5,15 +5,17 @@ See ``loosely_compared`` for the differences that do not count. Columns that are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowfold.functions.predicates import all_present
 from rowfold.functions.text import loosely_compared
 from rowfold.operators.joins import attach
+from rowfold.plans.sizing import broadcast_if_small
+from rowfold.plans.workspace import materialize
 
 ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -24,6 +26,21 @@ def compared_keys(rows: DataFrame, key: Sequence[str], loosely: bool = True) ->
     return [loosely_compared(name).alias(name) if name in texts else F.col(name) for name in key]
 
 
+def with_least_spellings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add for each of ``columns``, under the name that it maps to, the least spelling that the value has in any row.
+
+    The new columns compare exactly as the old ones do loosely. This pays if they are compared more than once: all tasks
+    of an executor wait for one Unicode collator, which here sees each different spelling in a single sort.
+    """
+    result = rows
+    for column, name in columns.items():
+        least = F.min(column).over(Window.partitionBy(*compared_keys(rows, [column])))
+        spellings = rows.select(column).distinct().withColumn(name, least)
+        variants = materialize(spellings.where(F.col(column) != F.col(name)), "spelling-variants")
+        result = attach(result, broadcast_if_small(variants), [column]).withColumn(name, F.coalesce(name, column))
+    return result
+
+
 def join_loosely(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on loosely compared keys, of which null matches nothing. The keys keep the spelling of ``left``."""
     if how not in ONE_SIDED_JOINS:

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowfold.functions.branching import first_true
-from rowfold.operators.collated import compared_keys, join_loosely
+from rowfold.functions.predicates import all_present
+from rowfold.operators.collated import with_least_spellings
 from rowfold.operators.constraints import MISSING_KEY, REPEATED_KEY
+from rowfold.operators.joins import attach
 
 
 def reconcile(rows: DataFrame, in_first: Column, key: str, compared: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +28,8 @@ def reconcile(rows: DataFrame, in_first: Column, key: str, compared: Sequence[st
     Args:
         in_first: true for the rows of the first list; all others are of the second.
     """
-    is_first = in_first.eqNullSafe(True)
+    same = {column: f"__same_{column}" for column in (key, *compared)}
+    keyed, is_first = with_least_spellings(rows, same), in_first.eqNullSafe(True)
 
     def summary(in_list: Column) -> Column:
         return F.struct(F.count_if(in_list).alias("count"), F.min(F.when(in_list, F.col(key))).alias("spelling"))
@@ -34,14 +37,16 @@ def reconcile(rows: DataFrame, in_first: Column, key: str, compared: Sequence[st
     summaries = summary(is_first).alias("__first"), summary(~is_first).alias("__second")
     own = F.when(is_first, F.col("__first")).otherwise(F.col("__second"))
     partners = F.when(is_first, F.col("__second")).otherwise(F.col("__first"))
-    result = join_loosely(rows, rows.groupBy(*compared_keys(rows, [key])).agg(*summaries), [key], "left").select(
-        *rows.columns,
+    per_key = keyed.where(F.isnotnull(key)).groupBy(same[key]).agg(*summaries)
+    result = attach(keyed, per_key, [same[key]]).select(
+        *keyed.columns,
         first_true([(F.isnull(key), MISSING_KEY), (own["count"] > 1, REPEATED_KEY)]).alias("key_fault"),
         F.zeroifnull(partners["count"]).alias("partner_count"),
         partners["spelling"].alias(f"partner_{key}"),
     )
     for column in compared:
-        agrees, in_both = f"{column}_agrees", F.bool_or(is_first) & F.bool_or(~is_first)
-        shared = rows.groupBy(*compared_keys(rows, [key, column])).agg(in_both.alias(agrees)).where(F.col(agrees))
-        result = join_loosely(result, shared, [key, column], "left").fillna(False, [agrees])
-    return result
+        agrees, pair = f"{column}_agrees", [same[key], same[column]]
+        in_both = (F.bool_or(is_first) & F.bool_or(~is_first)).alias(agrees)
+        shared = keyed.where(all_present([key, column])).groupBy(*pair).agg(in_both).where(F.col(agrees))
+        result = attach(result, shared, pair).fillna(False, [agrees])
+    return result.drop(*same.values())
