@@ -1,3 +1,3 @@
 """Set-based analytics and table maintenance on Spark, built to stay exact when one key is huge."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -29,7 +29,7 @@ class Series:
     """A table seen as one ascending sequence of rows per key; without keys, as a single sequence.
 
     Nulls are ordinary key values and sort first. The order columns should tell apart the rows of a
-    series: rows that tie stay in one slice, in no particular order.
+    series: rows that tie stay in one slice, in no particular order. For ties that share a value, see ``RangeFrame``.
 
     Example::
 

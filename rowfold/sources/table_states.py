@@ -70,6 +70,15 @@ class TableState:
     def folders(self) -> set[str]:
         return {load.folder for load in (*self.loads, *self.upserts)}
 
+    @property
+    def byte_count(self) -> int:
+        return sum(load.byte_count for load in self.loads)
+
+    def without(self, file_bytes: Mapping[str, int]) -> TableState:
+        """The state with some files retired and no upserts. A folder goes with its last file."""
+        remaining = (load.without(file_bytes) for load in self.loads)
+        return self.changed_to([load for load in remaining if load.byte_count])
+
     def changed_to(self, loads: Sequence[Load] = (), upserts: Sequence[Load] = ()) -> TableState:
         """The state with other rows, marked as changed in the version that is about to be published."""
         return replace(self, loads=loads, upserts=upserts, changed_in=self.version + 1)

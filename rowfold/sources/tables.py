@@ -31,12 +31,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from rowfold.operators.collated import compared_keys, join_on
 from rowfold.operators.constraints import Constraints
+from rowfold.operators.pruning import near_values_of
 from rowfold.sources.arrangement import Arrangement
 from rowfold.sources.files import Folder
 from rowfold.sources.table_states import Load, TableState
 
 MAX_PENDING_UPSERTS = 8
 FOLDERS_PER_MERGE = 16
+# In a larger table, it pays to look for repeated keys only in the row groups that could hold the new ones.
+WHOLLY_CHECKED_BYTES = 128 * 1024 * 1024
 # What a scan can tell of a row: its file and that file's size, the version that appended it, and its folder.
 FILE, FILE_BYTES, ADDED_IN, WRITE = "__file", "__file_bytes", "__added_in", "__write"
 HIDDEN = StructType().add(FILE, "string").add(FILE_BYTES, "long").add(ADDED_IN, "long").add(WRITE, "string")
@@ -76,7 +79,7 @@ class StoredTable:
     def read_with_files(self) -> DataFrame:
         """The current rows, each with its FILE and that file's FILE_BYTES. Pending upserts are first folded in."""
         if self._current().upserts:
-            self.compact()
+            self._publish(self._folded(self._current()))
         state = self._current()
         return self._scan(state, state.loads, FILE, FILE_BYTES)
 
@@ -105,7 +108,7 @@ class StoredTable:
         before, after = ({load.folder: load for load in state.loads} for state in (old, new))
         kept, dropped = before.keys() & after.keys(), [load for load in old.loads if load.folder not in after]
         kept_bytes = sum(after[folder].byte_count for folder in kept)
-        if old.upserts or new.upserts or 2 * kept_bytes <= sum(load.byte_count for load in old.loads):
+        if old.upserts or new.upserts or 2 * kept_bytes <= old.byte_count:
             return None
         retired = [file for folder in kept for file in before[folder].own(after[folder].retired)]
         are_whole = (self._byte_count(load.folder) == load.byte_count + load.retired_bytes for load in dropped)
@@ -200,8 +203,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> StoredTable:
         """Replace the rows that have the keys of ``rows``, and add those whose key is new.
 
-        Only the changed rows are written; ``read`` lays them over the rest. Every few upserts the
-        table is rewritten with them, which keeps reading cheap.
+        Only the changed rows are written; ``read`` lays them over the rest. Every few upserts, the
+        files that hold their keys are rewritten with them, which keeps reading cheap.
         """
         state = self._current()
         if not state.upsert_key:
@@ -209,7 +212,7 @@ class StoredTable:
         load = self._write(state, _conform(rows, state))
         state.constraints.enforce(self._scan(state, [load]))
         state = state.changed_to(state.loads, [*state.upserts, load]) if state.loads else state.changed_to([load])
-        return self._publish(self._compacted(state) if len(state.upserts) > MAX_PENDING_UPSERTS else state, properties)
+        return self._publish(self._folded(state) if len(state.upserts) > MAX_PENDING_UPSERTS else state, properties)
 
     def replace_files(
         self,
@@ -227,8 +230,7 @@ class StoredTable:
         state = self._current()
         if state.upserts or sum(len(load.own(file_bytes)) for load in state.loads) != len(file_bytes):
             raise RuntimeError(f"The table at {self.location} was changed after its files were read")
-        remaining = (load.without(file_bytes) for load in state.loads)
-        state = state.changed_to([load for load in remaining if load.byte_count])
+        state = state.without(file_bytes)
         load = self._write(state, _conform(rows, state))
         rules, changed = state.constraints, {*assigned, *state.arrangement.derived}
         if assigned:
@@ -239,11 +241,17 @@ class StoredTable:
 
     def compact(self) -> StoredTable:
         """Rewrite all rows into one folder, in the table's arrangement. Bookmarks stay valid."""
-        return self._publish(self._compacted(self._current()))
+        state = self._current()
+        load = self._write(state, state.arrangement.across_files(self._rows_of(state, ADDED_IN)))
+        return self._publish(replace(state, loads=[load], upserts=()))
 
-    def _compacted(self, state: TableState) -> TableState:
-        rows = self._rows_of(state, ADDED_IN)
-        return replace(state, loads=[self._write(state, state.arrangement.across_files(rows))], upserts=())
+    def _folded(self, state: TableState) -> TableState:
+        """Write the pending upserts together with the other rows of the files in which they replace any."""
+        replaced = self._by_upserted_keys(state, self._scan(state, state.loads, FILE, FILE_BYTES), "left_semi")
+        file_bytes = dict(replaced.select(FILE, FILE_BYTES).distinct().collect())
+        rows = self._with_upserts(state, self._scan_files(state, file_bytes))
+        rest = state.without(file_bytes)
+        return self._merged(replace(rest, loads=[*rest.loads, self._write(rest, rest.arrangement.across_files(rows))]))
 
     def _merged(self, state: TableState) -> TableState:
         """Merge the smallest folders, if they are many and none of them makes up much of the result."""
@@ -256,7 +264,11 @@ class StoredTable:
         return state
 
     def _check(self, state: TableState, rows: DataFrame) -> None:
-        state.constraints.enforce(rows, self._rows_of(state) if state.constraints.key and state.loads else None)
+        rules = state.constraints
+        stored = self._rows_of(state) if rules.key and state.loads else None
+        if stored is not None and state.byte_count > WHOLLY_CHECKED_BYTES and not rules.loose_key:
+            stored = stored.where(near_values_of(rows, rules.key))
+        rules.enforce(rows, stored)
 
     def _with_rows(
         self, state: TableState, rows: DataFrame, columns: Sequence[str] | None = None, check: bool = True
@@ -308,17 +320,20 @@ class StoredTable:
 
     def _rows_of(self, state: TableState, *hidden: str) -> DataFrame:
         rows = self._scan(state, state.loads, *hidden)
-        if not state.upserts:
-            return rows
-        key, loosely = state.upsert_key, state.constraints.loose_key
-        layers = [self._scan(state, [load], *hidden) for load in state.upserts]
+        return self._with_upserts(state, rows) if state.upserts else rows
+
+    def _with_upserts(self, state: TableState, rows: DataFrame) -> DataFrame:
+        layers = [self._scan(state, [load]) for load in state.upserts]
         changed = layers[0]
         if len(layers) > 1:
             stacked = reduce(DataFrame.union, [layer.withColumn("__layer", F.lit(n)) for n, layer in enumerate(layers)])
-            newest = F.max_by(F.struct(*rows.columns), "__layer").alias("__newest")
-            changed = stacked.groupBy(*compared_keys(rows, key, loosely)).agg(newest).select("__newest.*")
-        replaced = self._scan(state, state.upserts).select(*key)
-        return changed.unionByName(join_on(rows, replaced, key, "left_anti", loosely))
+            by_key = stacked.groupBy(*compared_keys(rows, state.upsert_key, state.constraints.loose_key))
+            changed = by_key.agg(F.max_by(F.struct(*changed.columns), "__layer").alias("__newest")).select("__newest.*")
+        return changed.unionByName(self._by_upserted_keys(state, rows, "left_anti"), allowMissingColumns=True)
+
+    def _by_upserted_keys(self, state: TableState, rows: DataFrame, how: str) -> DataFrame:
+        keys = self._scan(state, state.upserts).select(*state.upsert_key)
+        return join_on(rows, keys, state.upsert_key, how, state.constraints.loose_key)
 
     def _publish(self, state: TableState, properties: Mapping[str, Any] | None = None) -> StoredTable:
         state = replace(state, version=state.version + 1, properties={**state.properties, **(properties or {})})

@@ -14,7 +14,7 @@ from rowfold.sources.arrangement import Arrangement
 from rowfold.sources.changes import delete_rows, merge_rows, offered, update_rows
 from rowfold.sources.files import Folder
 from rowfold.sources.layout import store_arranged
-from rowfold.sources.tables import FILE, FILE_BYTES, StoredTable
+from rowfold.sources.tables import FILE, FILE_BYTES, MAX_PENDING_UPSERTS, StoredTable
 from tests.support import assert_same_rows, parquet_files, rows_in, scanned
 
 BY_MONTH = Arrangement(["month"], ["id"], {"month": "month(day)"}, {"maxRecordsPerFile": "50"})
@@ -130,3 +130,27 @@ def test_a_job_that_is_repeated_on_its_stored_table_writes_nothing(spark, small_
     first, files = job(spark, small_data, str(tmp_path)), parquet_files(tmp_path)
     assert_same_rows(job(spark, small_data, str(tmp_path)), first)
     assert parquet_files(tmp_path) == files
+
+
+def test_many_small_upserts_never_rewrite_the_files_of_other_keys(spark, table):
+    before = parquet_files(table.location)
+    for turn in range(MAX_PENDING_UPSERTS + 1):
+        table.upsert(spark.sql(f"VALUES (7, DATE '2020-06-01', {turn}), ({400 + turn}, DATE '2020-01-01', 0)"))
+    assert rows_in(parquet_files(table.location).keys() - before.keys()) == 2 * 9 + 50 + 9
+    assert_same_rows(reopened(table).select("id"), spark.range(409))
+    assert_same_rows(reopened(table).where("month = 6"), [(7, date(2020, 6, 1), 8, 6)])
+
+
+def test_the_key_check_of_a_large_table_reads_only_where_the_new_keys_could_be(table, monkeypatch):
+    read, enforce = [], Constraints.enforce
+
+    def counting(rules, rows, stored):
+        read.append(scanned(stored, table.location)["rows"])
+        enforce(rules, rows, stored)
+
+    monkeypatch.setattr("rowfold.sources.tables.WHOLLY_CHECKED_BYTES", 0)
+    monkeypatch.setattr(Constraints, "enforce", counting)
+    table.insert_values([(-1, None, 0), (999, None, 0)])
+    with pytest.raises(ConstraintViolation, match="repeated_key"):
+        table.insert_values([(222, None, 0)])
+    assert read == [0, 50 + 2]
