@@ -22,7 +22,7 @@ from rowfold.llm.sharding import ShardTree, assign_shards
 from rowfold.llm.token_counts import count_tokens
 from rowfold.llm.tokenizer import ID_BYTES, tokenizer_path
 from rowfold.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
-
+from rowfold.plans.workspace import materialize
 STANDARD_RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
@@ -125,7 +125,8 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> Da
     """Each document's shard and slot by its id, and the shard that it would have if one were added."""
     tree, text = ShardTree.regular(shards), F.coalesce("text", F.lit(""))
     size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    sharded = assign_shards(read_documents(spark, data_dir).select("doc_id", size, checksum), tree, ["text_crc32"])
+    measured = materialize(read_documents(spark, data_dir).select("doc_id", size, checksum), "document-sizes")
+    sharded = assign_shards(measured, tree, ["text_crc32"])
     grown = tree.grown().shard_of(F.col("doc_id")).alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
 
@@ -160,7 +161,8 @@ INFILLING_DIGESTS_SQL = """
                CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
                     WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
         FROM drawn)
-    SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+    SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+           if(form = 'plain', NULL, b - a) AS middle_chars,
            sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
                             WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
                             ELSE whole END) AS output_sha256,

@@ -21,7 +21,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowfold.llm.offsets import uniform, with_offsets
+from rowfold.llm.corpus import store_numbered
+from rowfold.llm.offsets import BUCKETS_PER_PARTITION, shuffle_partitions, uniform, with_offsets
+from rowfold.operators.ranking import with_row_numbers
+from rowfold.plans.slicing import least_slice_rows
 
 LEVEL_TYPE = "array<array<struct<node: int, name: string, weight: double, has_vacancy: boolean>>>"
 
@@ -120,15 +123,28 @@ def assign_shards(docs: DataFrame, tree: ShardTree, ties: Sequence[str] = ()) ->
     """Add ``shard``, and ``slot``, a gapless number from 0 in a pseudorandom order that reruns repeat.
 
     Only ``doc_id`` decides the shard, so texts may be null, empty or of any length. Rows with the same id, or with
-    none, share a shard and get different slots; the columns in ``ties`` fix their order and spread them over tasks.
+    none, share a shard and get different slots, however many they are; the columns in ``ties`` fix their order.
     Other columns pass through, except that ``shard`` and ``slot`` are replaced. An empty table stays empty.
     """
     placed = docs.drop("slot").withColumn("shard", tree.shard_of(F.col("doc_id")))
     order = [F.col("doc_id").cast("long"), *ties]
-    return with_offsets(placed, "slot", ["shard"], F.lit(1), uniform(*order), order)
+    if not _is_crowded(docs, uniform(*order)):
+        return with_offsets(placed, "slot", ["shard"], F.lit(1), uniform(*order), order)
+    # Nothing tells these rows apart until they are stored with a number each. Only then can tasks share them.
+    packed = placed.select("shard", uniform(*order).alias("place"), order[0], F.struct("*").alias("doc"))
+    numbered = with_row_numbers(store_numbered(packed, "sharded"), ["shard"], ["place", "doc_id", "__row"], "number")
+    return numbered.select("doc.*", (F.col("number") - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
     """Write a new Parquet folder with a subfolder for each shard, whose files each hold a range of its slots."""
     ranges = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ranges.write.partitionBy("shard").parquet(location)
+
+
+def _is_crowded(docs: DataFrame, place: Column) -> bool:
+    """Whether so many rows have one ``place`` that its bucket would hold more than an average task."""
+    partitions = shuffle_partitions(docs.sparkSession)
+    buckets = docs.select(F.floor(place * BUCKETS_PER_PARTITION * partitions).alias("bucket")).groupBy("bucket").count()
+    fullest, row_count = buckets.agg(F.max("count"), F.sum("count")).first()
+    return bool(row_count) and fullest > row_count / partitions + least_slice_rows(docs.sparkSession)

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from rowfold.llm.corpus import read_documents
 from rowfold.llm.queries import shard_assignment
 from rowfold.llm.sharding import Shard, ShardTree, assign_shards, write_shards
+from rowfold.plans.slicing import SLICE_ROWS_SETTING
 from rowfold.session import temporary_settings
 from tests.support import assert_same_rows
 
@@ -98,6 +99,15 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark):
         assert_same_rows(assign_shards(docs.repartition(5).selectExpr("int(doc_id)"), TREE), sharded)
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_numbered_by_several_tasks(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'extra' AS number", "1 AS __slice")
+    in_one_task = assign_shards(docs, TREE).collect()
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "20", "spark.sql.adaptive.enabled": "false"}):
+        spread = assign_shards(docs, TREE).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:-1] for row in spread], in_one_task)
+    assert max(Counter(row.task for row in spread if row.doc_id is None).values()) < 400
+
+
 def test_odd_rows_survive_writing_and_an_empty_table_stays_empty(spark, odd_docs, no_docs, tmp_path):
     write_shards(assign_shards(odd_docs, TREE, ties=["text"]), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
