@@ -28,7 +28,9 @@ def estimated_rows(query: DataFrame) -> int | None:
     active = sessions.getActiveSession()
     sessions.setActiveSession(query.sparkSession._jsparkSession)
     try:
-        rows = query._jdf.queryExecution().optimizedPlan().stats().rowCount()
+        plan = query._jdf.queryExecution().optimizedPlan()
+        plan.invalidateStatsCache()
+        rows = plan.stats().rowCount()
         return int(rows.get()) if rows.isDefined() else None
     finally:
         sessions.setActiveSession(active.get() if active.isDefined() else None)
