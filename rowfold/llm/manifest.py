@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.llm.corpus import doc_id, store_numbered
+from rowfold.llm.offsets import shuffle_partitions
 from rowfold.operators.joins import attach
 from rowfold.operators.ranking import with_row_numbers
 from rowfold.plans.sizing import broadcast_if_small, joined_by_shuffle
@@ -30,23 +31,23 @@ LEVELS_PER_LINK = 6
 # A node near the root is passed by a large share of all leaves. It gets a copy, a lane, for every so many of them.
 LEAVES_PER_LANE, MAX_LANES = 512, 65536
 CROWN = -1
+# A step of a proof is one of these bytes, for the side of the sibling, and then its digest, or zeros if there is none.
+ALONE, LEFT, RIGHT = b"-", b"L", b"R"
+DIGEST_BYTES = 32
+STEP_BYTES = 1 + DIGEST_BYTES
 
 CLIMB_SQL = """
     WITH RECURSIVE climb AS (
-        SELECT doc_id, digest AS leaf, way AS proof, {fold_presented} AS folded, CAST(NULL AS BINARY) AS subroot,
-               parent, parent_lanes
+        SELECT doc_id, digest AS leaf, xxhash64(node) AS draw, way AS proof, {fold_presented} AS folded,
+               CAST(NULL AS BINARY) AS subroot, parent, parent_lanes
         FROM {{leaves}}
         UNION ALL
-        SELECT doc_id, leaf, concat(proof, way), {fold_on}, if(node.tree = {crown}, coalesce(subroot, digest), NULL),
-               above.parent, above.parent_lanes
+        SELECT doc_id, leaf, draw, concat(proof, way), {fold_on},
+               if(node.tree = {crown}, coalesce(subroot, digest), NULL), above.parent, above.parent_lanes
         FROM climb JOIN {{inner_nodes}} AS above
-          ON above.node = climb.parent AND above.lane = pmod(xxhash64(leaf, proof.is_left), climb.parent_lanes))
+          ON above.node = climb.parent AND above.lane = pmod(draw, climb.parent_lanes))
     SELECT * FROM climb LIMIT ALL
 """
-FOLD_SQL = """
-    unhex(aggregate(way, lower(hex({})), (own, step) -> sha2(
-        if(step.is_left, lower(hex(step.sibling)) || own, own || lower(hex(step.sibling))), 256)))
-"""
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class Manifest:
     """The stored trees of a corpus.
 
     Attributes:
-        nodes: doc_id (of a leaf), node, digest, lanes, parent, parent_lanes, and ``way``, the sibling and its side at
-            each level up to the parent. A node without a sibling has an empty one. The root is the null parent.
+        nodes: doc_id (of a leaf), node, digest, lanes, parent, parent_lanes, and ``way``, the packed steps of all
+            levels up to the parent. The root is the null parent.
         fields: the columns that a leaf hashes.
         root: missing if there are no documents.
     """
@@ -77,9 +78,9 @@ class Manifest:
     def verify(self, docs: DataFrame) -> DataFrame:
         """For each leaf: doc_id, leaf, subroot, root, proof, folded_root and verified.
 
-        ``proof`` lists the ``sibling`` of every level, and whether it ``is_left``. ``folded_root`` is what the proof
-        makes of the row of ``docs`` with the leaf's id, and is null if there is none. Of several rows with one id, or
-        with none, the one that equals the leaf is taken, or else the one with the least hash.
+        ``proof`` lists the ``sibling`` of every level, empty if there is none, and whether it ``is_left``.
+        ``folded_root`` is what the proof makes of the row of ``docs`` with the leaf's id, and is null if there is none.
+        Of several rows with one id, or with none, the one that equals the leaf is taken, or else the least by hash.
         """
         presented = materialize(_leaf_digests(docs, self.fields).toDF("doc_id", "presented").distinct(), "presented")
         intact = presented.withColumn("digest", F.col("presented"))
@@ -88,9 +89,10 @@ class Manifest:
         leaves = attach(attach(leaves, joined_by_shuffle(intact), ["doc_id", "digest"]), least, ["doc_id"])
         inner_nodes = self.nodes.where(~_is_leaf()).drop("doc_id")
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        folds = {"fold_presented": FOLD_SQL.format("presented"), "fold_on": FOLD_SQL.format("folded")}
+        # Every step of the recursion keeps the partitions of the first, although the proofs grow.
+        leaves = leaves.repartition(shuffle_partitions(docs.sparkSession), "node")
         climbed = docs.sparkSession.sql(
-            CLIMB_SQL.format(crown=CROWN, **folds),
+            CLIMB_SQL.format(crown=CROWN, fold_presented=_fold_sql("presented"), fold_on=_fold_sql("folded")),
             leaves=leaves.withColumn("presented", F.coalesce("presented", F.unhex("least"))),
             inner_nodes=broadcast_if_small(inner_nodes.withColumn("lane", lane)),
         )
@@ -100,7 +102,7 @@ class Manifest:
             _hex("leaf").alias("leaf"),
             _hex("subroot").alias("subroot"),
             root.alias("root"),
-            F.transform("proof", lambda step: step.withField("sibling", _hex(step["sibling"]))).alias("proof"),
+            F.expr(_steps_sql("proof")).alias("proof"),
             _hex("folded").alias("folded_root"),
             _hex("folded").eqNullSafe(root).alias("verified"),
         )
@@ -173,8 +175,8 @@ def _link_upwards(level: DataFrame, storey: int, height: int) -> DataFrame:
     def node_row(own: Column, place: Column) -> Column:
         def step(span: Column, rise: Column) -> Column:
             at = F.floor(place / span).cast("int")
-            sibling = F.coalesce(F.get(F.get("digests", rise), at.bitwiseXOR(1)), F.lit(b""))
-            return F.struct(sibling.alias("sibling"), (at % 2 == 1).alias("is_left"))
+            side, sibling = F.when(at % 2 == 1, LEFT).otherwise(RIGHT), F.get(F.get("digests", rise), at.bitwiseXOR(1))
+            return F.coalesce(F.concat(side, sibling), F.lit(ALONE + bytes(DIGEST_BYTES)))
 
         return F.struct(
             own["doc_id"].alias("doc_id"),
@@ -183,7 +185,7 @@ def _link_upwards(level: DataFrame, storey: int, height: int) -> DataFrame:
             _lanes(own["leaves"]).alias("lanes"),
             parent.alias("parent"),
             _lanes(F.col("leaves")).alias("parent_lanes"),
-            F.transform("rises", step).alias("way"),
+            F.aggregate(F.transform("rises", step), F.lit(b""), lambda way, more: F.concat(way, more)).alias("way"),
             F.when(place == 0, top).alias("top"),
         )
 
@@ -199,6 +201,23 @@ def _with_next_level(levels: Column, _: Column) -> Column:
     return F.concat(levels, F.array(F.transform(F.sequence(F.lit(0), F.size(last) - 1, F.lit(2)), hash_pair)))
 
 
+def _steps_sql(packed: str) -> str:
+    """The ``sibling``, as text, and ``is_left`` of each step in a column of packed ones."""
+    side, digest = f"substr({packed}, level * size + 1, 1)", f"substr({packed}, level * size + 2, size - 1)"
+    return f"""
+        transform(array_repeat({STEP_BYTES}, int(length({packed}) div {STEP_BYTES})), (size, level) -> struct(
+            if({side} = X'{ALONE.hex()}', '', lower(hex({digest}))) AS sibling, {side} = X'{LEFT.hex()}' AS is_left))
+    """
+
+
+def _fold_sql(start: str) -> str:
+    """The digest that the steps of ``way`` make of the one in the column ``start``."""
+    return f"""
+        unhex(aggregate({_steps_sql("way")}, lower(hex({start})), (own, step) -> sha2(
+            if(step.is_left, step.sibling || own, own || step.sibling), 256)))
+    """
+
+
 def _leaf_digests(docs: DataFrame, fields: Sequence[str], *carried: Column) -> DataFrame:
     values = [F.col(name).cast("string") for name in fields]
     framed = [F.coalesce(F.concat(F.octet_length(value), F.lit(":"), value), F.lit("-")) for value in values]

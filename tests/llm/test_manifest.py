@@ -64,7 +64,8 @@ def plain_audit(docs, copy):
 def assert_all_proofs_hold(manifest, docs):
     found = [(*row[:4], tuple(map(tuple, row.proof)), *row[5:]) for row in manifest.verify(docs).collect()]
     plain = plain_manifest(docs.collect())
-    assert_same_rows(found, [(row.doc_id, leaf, sub, root, (*proof,), root, True) for row, leaf, sub, root, proof in plain])
+    expected = [(row.doc_id, leaf, sub, root, (*proof,), root, True) for row, leaf, sub, root, proof in plain]
+    assert_same_rows(found, expected)
 
 
 def corpus(spark, sizes):
