@@ -86,10 +86,15 @@ def with_match_totals(
     """
     if len(conditions) not in (1, 2) or not totals:
         raise ValueError("There must be one or two inequalities, and at least one total")
-    axes = [f"__axis{number}" for number in range(len(conditions))]
-    place, parts = [*on, *axes], {f"__total{number}": total for number, total in enumerate(totals.values())}
-    own = rows.withColumns({axis: F.col(condition.own) for axis, condition in zip(axes, conditions)})
-    theirs = other.withColumns({axis: F.col(condition.theirs) for axis, condition in zip(axes, conditions)})
+    keys, axes = [f"__equal{n}" for n in range(len(on))], [f"__axis{n}" for n in range(len(conditions))]
+    place, parts = [*keys, *axes], {f"__total{n}": total for n, total in enumerate(totals.values())}
+    own = rows.withColumns(dict(zip(place, map(F.col, [*on, *(condition.own for condition in conditions)]))))
+    theirs = other.withColumns(dict(zip(place, map(F.col, [*on, *(condition.theirs for condition in conditions)]))))
+    # Values that differ may become equal in the type in which the two sides are compared.
+    common = own.select(*place).union(theirs.select(*place)).schema
+    widened = {column.name: F.col(column.name).cast(column.dataType) for column in common}
+    own, theirs = own.withColumns(widened), theirs.withColumns(widened)
+
     offers = theirs.groupBy(*place).agg(*[total.of_rows().alias(name) for name, total in parts.items()])
     questions = own.select(*place).distinct().withColumn(ASKS, F.lit(True))
     events = offers.withColumn(ASKS, F.lit(False)).unionByName(questions, allowMissingColumns=True)
@@ -98,11 +103,11 @@ def with_match_totals(
 
     orders = [_Order([axis, tie], condition.descending) for axis, tie, condition in zip(axes, ties, conditions)]
     if len(orders) == 1:
-        answers = running_totals(Series.of(events, on, orders[0].columns), parts, orders[0].descending).where(ASKS)
+        answers = running_totals(Series.of(events, keys, orders[0].columns), parts, orders[0].descending).where(ASKS)
     else:
-        answers = _totals_in_plane(events, on, *orders, parts)
+        answers = _totals_in_plane(events, keys, *orders, parts)
     finished = {name: total.finished(part) for (name, total), part in zip(totals.items(), parts)}
-    return attach(own, answers.select(*place, *parts), place).withColumns(finished).drop(*axes, *parts)
+    return attach(own, answers.select(*place, *parts), place).withColumns(finished).drop(*place, *parts)
 
 
 class _Order(NamedTuple):

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType
 
 from rowfold.functions.predicates import all_of, all_present
 from rowfold.operators.joins import attach
@@ -35,16 +35,15 @@ def where_selected(
     """
     wanted = materialize(selection.select(*on).where(all_present(on)).distinct(), "selection")
     if not fits_broadcast(wanted):
-        return attach(stored.where(near_values_of(wanted, on)), wanted, on, "left_semi")
-    may_match = near_values_of(wanted, [name for name in on if name not in folders] or on)
+        return attach(stored.where(may_match(stored, wanted, on)), wanted, on, "left_semi")
+    near = may_match(stored, wanted, [name for name in on if name not in folders] or on)
     # Spark prunes by a broadcast only if it sees a filter on that side, even one that every row passes.
-    joined = stored.where(may_match).join(F.broadcast(wanted.where(may_match)), list(on), "left_semi")
-    return joined.select(*stored.columns)
+    return stored.where(near).join(F.broadcast(wanted.where(near)), list(on), "left_semi").select(*stored.columns)
 
 
-def near_values_of(rows: DataFrame, columns: Sequence[str], with_nulls: bool = False) -> Column:
-    """A condition of literals, which a Parquet scan can use. It passes all values of ``rows``, and null if wanted."""
-    columns = [name for name in columns if isinstance(rows.schema[name].dataType, LITERAL_TYPES)]
+def may_match(table: DataFrame, rows: DataFrame, on: Sequence[str], with_nulls: bool = False) -> Column:
+    """A condition of literals that a scan of ``table`` can use. It passes whatever equals one of ``rows`` in ``on``."""
+    columns = [name for name in on if _sort_alike(table.schema[name].dataType, rows.schema[name].dataType)]
     if not columns:
         return F.lit(True)
     summaries = [F.struct(F.min(name), F.max(name), F.approx_count_distinct(name)) for name in columns]
@@ -54,3 +53,9 @@ def near_values_of(rows: DataFrame, columns: Sequence[str], with_nulls: bool = F
         lists = rows.agg(*map(F.collect_set, few)).first()
         conditions |= {name: F.col(name).isin(values) for name, values in zip(few, lists)}
     return all_of(near | F.isnull(name) if with_nulls else near for name, near in conditions.items())
+
+
+def _sort_alike(one: DataType, other: DataType) -> bool:
+    """A range of texts says nothing about the numbers that they equal."""
+    are_whole_numbers = isinstance(one, IntegralType) and isinstance(other, IntegralType)
+    return are_whole_numbers or (one == other and isinstance(one, LITERAL_TYPES))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from rowfold.functions.predicates import any_of
 from rowfold.operators.joins import attach, look_up
 from rowfold.operators.mutations import delete_where, update_where
-from rowfold.operators.pruning import near_values_of
+from rowfold.operators.pruning import may_match
 from rowfold.plans.sizing import fits_broadcast
 from rowfold.plans.workspace import materialize, release
 from rowfold.sources.tables import FILE, FILE_BYTES, StoredTable
@@ -63,6 +63,8 @@ def merge_rows(
 ) -> Change:
     """Update the rows that have a match in ``source``. No row is added, and several matches are an error.
 
+    Row groups whose statistics rule out all keys of ``source`` are not read.
+
     Args:
         assignments: by default, each other column of ``source`` overwrites the one of its name, nulls included.
         within: the part of the table that may change. Nothing else is read, nor source rows far from its keys.
@@ -73,10 +75,11 @@ def merge_rows(
     candidates, applies = table.read_with_files(), F.isnotnull(SOURCE)
     if within is not None:
         candidates, applies = candidates.where(within), applies & within
-        source = source.where(near_values_of(candidates, on))
+        source = source.where(may_match(source, candidates, on))
     if condition is not None:
         applies = F.when(applies, condition)
-    offers = source.select(*on, F.struct("*").alias(SOURCE))
+    offers = materialize(source.select(*on, F.struct("*").alias(SOURCE)), "offers")
+    candidates = candidates.where(may_match(candidates, offers, on))
     matched = look_up(candidates, offers, {name: name for name in on}, {SOURCE: SOURCE})
     altered = matched.where(_alters(table.schema, applies, assignments))
     affected = materialize(altered.select(*on, SOURCE, FILE, FILE_BYTES), "merged-rows")
@@ -88,7 +91,7 @@ def merge_rows(
         return changed.drop(SOURCE) if is_small else table.arrangement.across_files(changed.drop(SOURCE))
 
     change = rewrite_files(table, affected, merged, assignments)
-    release(affected)
+    release(offers, affected)
     return change
 
 
@@ -100,8 +103,9 @@ def exchange_rows(
     A row that is both old and new stays where it is, so only the files of the others are written anew.
     """
     removed, columns = materialize(old.exceptAll(new), "removed-rows"), old.columns
-    near = near_values_of(removed, columns, with_nulls=True)
-    file_bytes, _ = _files_of(attach(table.read_with_files().where(near), removed, columns, "left_semi"))
+    stored = table.read_with_files()
+    candidates = stored.where(may_match(stored, removed, columns, with_nulls=True))
+    file_bytes, _ = _files_of(attach(candidates, removed, columns, "left_semi"))
     rows = table.read_files(file_bytes).exceptAll(removed).union(new.exceptAll(old))
     table.replace_files(file_bytes, table.arrangement.across_files(rows), columns, properties)
     release(removed)

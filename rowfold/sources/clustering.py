@@ -94,8 +94,8 @@ class ClusteredTable:
 
     def matching(self, selection: DataFrame, column: str) -> DataFrame:
         """The rows whose value of a clustering column occurs in ``selection``, read from its zones only."""
-        zone = _zone(column)
-        wanted = selection.select(column, self._zone_of(column, F.col(column)).alias(zone))
+        zone, value = _zone(column), F.col(column).cast(self._stored.schema[column].dataType)
+        wanted = selection.select(value.alias(column), self._zone_of(column, value).alias(zone))
         return where_selected(self._stored, wanted, [zone, column], folders=[zone]).drop(*self._hidden)
 
     def details(self, location: str, selection: DataFrame | None = None) -> DataFrame:

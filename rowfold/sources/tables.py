@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from rowfold.operators.collated import compared_keys, join_on
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.pruning import near_values_of
+from rowfold.operators.pruning import may_match
 from rowfold.sources.arrangement import Arrangement
 from rowfold.sources.files import Folder
 from rowfold.sources.table_states import Load, TableState
@@ -267,7 +267,7 @@ class StoredTable:
         rules = state.constraints
         stored = self._rows_of(state) if rules.key and state.loads else None
         if stored is not None and state.byte_count > WHOLLY_CHECKED_BYTES and not rules.loose_key:
-            stored = stored.where(near_values_of(rows, rules.key))
+            stored = stored.where(may_match(stored, rows, rules.key))
         rules.enforce(rows, stored)
 
     def _with_rows(

@@ -113,6 +113,7 @@ def test_a_selection_of_many_values_skips_files_by_their_range(spark):
     selected = where_selected(stored, spark.range(1000, 2000, 2), ["id"])
     assert scanned(selected, "sorted")["rows"] == 1000
     assert_same_rows(selected, spark.range(1000, 2000, 2))
+    assert_same_rows(where_selected(stored, spark.range(2000).selectExpr("string(id)"), ["id"]), spark.range(2000))
 
 
 def test_details_of_another_table_and_a_repeated_key_are_refused(folder, sales, tmp_path):

@@ -87,6 +87,12 @@ def test_nothing_matches_in_an_empty_table(tables):
     assert_equals_all_pairs(rows, other.limit(0), [Inequality("day", "<", "day"), Inequality("word", ">", "word")])
 
 
+def test_numbers_that_become_equal_as_floats_each_keep_one_row(spark):
+    rows, other = spark.range(2**60, 2**60 + 3), spark.sql("SELECT 0.5D AS ratio")
+    counted = with_match_totals(rows, other, [Inequality("ratio", "<", "id")], {"lower": count_of()})
+    assert_same_rows(counted, rows.selectExpr("id", "1"))
+
+
 @given(st.lists(st.integers(-9, 9), min_size=1).flatmap(lambda own: st.permutations(list(enumerate(own)))))
 def test_a_sweep_combines_the_earlier_values_of_lower_rank(events):
     ranks, values = np.array(events).T
