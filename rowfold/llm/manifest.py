@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.llm.corpus import doc_id, store_numbered
-from rowfold.llm.offsets import shuffle_partitions
 from rowfold.operators.joins import attach
 from rowfold.operators.ranking import with_row_numbers
 from rowfold.plans.sizing import broadcast_if_small, joined_by_shuffle
 from rowfold.plans.workspace import materialize
+from rowfold.session import temporary_settings
 from rowfold.sources.tables import StoredTable
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -31,6 +31,8 @@ LEVELS_PER_LINK = 6
 # A node near the root is passed by a large share of all leaves. It gets a copy, a lane, for every so many of them.
 LEAVES_PER_LANE, MAX_LANES = 512, 65536
 CROWN = -1
+# Spark puts the rows of all steps of a recursion, with their growing proofs, into as many partitions as the first had.
+SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
 # A step of a proof is one of these bytes, for the side of the sibling, and then its digest, or zeros if there is none.
 ALONE, LEFT, RIGHT = b"-", b"L", b"R"
 DIGEST_BYTES = 32
@@ -82,6 +84,22 @@ class Manifest:
         ``folded_root`` is what the proof makes of the row of ``docs`` with the leaf's id, and is null if there is none.
         Of several rows with one id, or with none, the one that equals the leaf is taken, or else the least by hash.
         """
+        climbed = self.climb(docs)
+        with temporary_settings(docs.sparkSession, SMALL_PARTITIONS):
+            arrived = materialize(climbed.where(F.isnull("parent")).drop("draw", "parent", "parent_lanes"), "proofs")
+        root = F.lit(self.root).cast("string")
+        return arrived.select(
+            "doc_id",
+            _hex("leaf").alias("leaf"),
+            _hex("subroot").alias("subroot"),
+            root.alias("root"),
+            F.expr(_steps_sql("proof")).alias("proof"),
+            _hex("folded").alias("folded_root"),
+            _hex("folded").eqNullSafe(root).alias("verified"),
+        )
+
+    def climb(self, docs: DataFrame) -> DataFrame:
+        """The recursive query behind ``verify``: a row for each leaf and link, with the proof and the fold so far."""
         presented = materialize(_leaf_digests(docs, self.fields).toDF("doc_id", "presented").distinct(), "presented")
         intact = presented.withColumn("digest", F.col("presented"))
         least = presented.groupBy("doc_id").agg(F.min(F.hex("presented")).alias("least"))
@@ -89,23 +107,11 @@ class Manifest:
         leaves = attach(attach(leaves, joined_by_shuffle(intact), ["doc_id", "digest"]), least, ["doc_id"])
         inner_nodes = self.nodes.where(~_is_leaf()).drop("doc_id")
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        # Every step of the recursion keeps the partitions of the first, although the proofs grow.
-        leaves = leaves.repartition(shuffle_partitions(docs.sparkSession), "node")
-        climbed = docs.sparkSession.sql(
+        return docs.sparkSession.sql(
             CLIMB_SQL.format(crown=CROWN, fold_presented=_fold_sql("presented"), fold_on=_fold_sql("folded")),
             leaves=leaves.withColumn("presented", F.coalesce("presented", F.unhex("least"))),
             inner_nodes=broadcast_if_small(inner_nodes.withColumn("lane", lane)),
         )
-        root = F.lit(self.root).cast("string")
-        return climbed.where(F.isnull("parent")).select(
-            "doc_id",
-            _hex("leaf").alias("leaf"),
-            _hex("subroot").alias("subroot"),
-            root.alias("root"),
-            F.expr(_steps_sql("proof")).alias("proof"),
-            _hex("folded").alias("folded_root"),
-            _hex("folded").eqNullSafe(root).alias("verified"),
-        )
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """The doc_id of each row of ``docs`` that has been added or changed, and so is no leaf."""

@@ -92,7 +92,7 @@ def test_a_hot_group_climbs_in_lanes_beyond_the_row_limit_of_recursion(spark):
         manifest = build_manifest(docs)
         assert manifest.nodes.agg(F.max("lanes")).first()[0] == 9
         assert_all_proofs_hold(manifest, docs)
-        plan = plan_text(manifest.verify(docs))
+        plan = plan_text(manifest.climb(docs)) + plan_text(manifest.verify(docs))
     assert "UnionLoop" in plan and "Python" not in plan
 
 
