@@ -39,7 +39,7 @@ PREDICTION_SCHEMA = "lang_pred STRING, score DOUBLE, familiarity DOUBLE, has_let
 
 
 class NothingLearned(UserWarning):
-    """There are texts to judge, but no labelled text. A warnings filter can make this an error."""
+    """The labels are too few or too inconsistent to judge the texts by. A warnings filter can make this an error."""
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,7 @@ def identify_languages(
     limit: SampleLimit = SampleLimit(),
     min_precision: float = 0.5,
     min_familiarity: float = 0.5,
+    max_rejected: float = 0.2,
 ) -> DataFrame:
     """Each row's doc_id, lang_pred, score, familiarity, rejected and text_hash. Only the text decides.
 
@@ -105,6 +106,8 @@ def identify_languages(
         limit: the bound on the sample that the model is fitted on.
         min_precision: reject the scores at which predictions on unseen labelled texts are right less often than this.
         min_familiarity: reject texts with a smaller share of known subwords, as those in an unknown script have.
+        max_rejected: if the corpus's own labels would reject a greater share of its different texts, it is they that
+            are at fault, being too few or inconsistent. Then too, only texts without a letter go, with that warning.
     """
     spark, training = docs.sparkSession, docs if examples is None else examples
     label = F.when(F.lit(True) if learn_from is None else learn_from, F.col("lang").cast("string")).alias("label")
@@ -119,14 +122,18 @@ def identify_languages(
         scored = labelled = predicted(docs, doc_id(), label)
     else:
         scored, labelled = predicted(docs, doc_id()), predicted(examples, label)
-    rejected = ~F.col("has_letter")
+    doubtful, texts = F.lit(True), scored.where("has_letter")
     if model.languages:
         fitted = spark.createDataFrame(pa.table({"text_hash": model.fitted}))
         threshold = rejection_threshold(labelled.join(F.broadcast(fitted), "text_hash", "left_anti"), min_precision)
-        rejected |= (F.col("score") < threshold) | (F.col("familiarity") < min_familiarity)
-    elif not scored.where("has_letter").isEmpty():
-        warnings.warn("No text has a language to learn from, so none is judged; pass examples", NothingLearned, 2)
-    return scored.select("doc_id", "lang_pred", "score", "familiarity", rejected.alias("rejected"), "text_hash")
+        doubtful = (F.col("score") < threshold) | (F.col("familiarity") < min_familiarity)
+        is_unfit = examples is None and _exceeds_share(texts, doubtful, max_rejected)
+    else:
+        is_unfit = not texts.isEmpty()
+    if is_unfit:
+        warnings.warn("The labels do not teach the languages of these texts; pass examples", NothingLearned, 2)
+    rejected = (~F.col("has_letter") | (doubtful & F.lit(not is_unfit))).alias("rejected")
+    return scored.select("doc_id", "lang_pred", "score", "familiarity", rejected, "text_hash")
 
 
 def drop_unidentified(docs: DataFrame, **options) -> DataFrame:
@@ -187,6 +194,12 @@ def fit_language_model(sample: Sample, seed: int = 0) -> LanguageModel:
     return model
 
 
+def _exceeds_share(texts: DataFrame, condition: Column, share: float) -> bool:
+    counted = F.when(condition, F.col("text_hash")), F.col("text_hash")
+    meeting, different = texts.agg(*map(F.approx_count_distinct, counted)).first()
+    return meeting > share * different + FORGIVEN_ERRORS
+
+
 def _stretches(texts: Sequence[Sequence[str]], count: int, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
     targets, stretches = random.integers(len(texts), size=count), []
     lengths = np.exp(random.uniform(*np.log(STRETCH_CHARACTERS), count)).astype(int)

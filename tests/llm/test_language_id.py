@@ -99,6 +99,15 @@ def test_without_labels_no_language_is_named_and_no_prose_is_lost(odd_docs):
     assert_same_rows(found.where("rejected").select("doc_id"), zip([None, 3, 4, 5, 6]))
 
 
+@pytest.mark.parametrize("labels", [["aa", *[None] * 399], ["aa", "AA", "aa-XX", "aaa", "a"] * 80])
+def test_faulty_labels_do_not_cost_the_corpus(spark, labels):
+    languages = ["aa", "bb"] if None in labels else ["aa"]
+    docs = documents(spark, [(n, prose(n, 30, languages[n % len(languages)]), label) for n, label in enumerate(labels)])
+    with pytest.warns(NothingLearned):
+        assert drop_unidentified(docs).count() == 400
+    assert drop_unidentified(docs, max_rejected=1).count() < 300
+
+
 def test_a_language_of_five_much_copied_texts_is_learned_and_kept(spark):
     varied = documents(spark, [(-n, prose(n, 40, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20, 1)])
     text = F.lit([prose(n, 40, "cc") for n in range(5)])[(F.col("id") % 5).cast("int")]
