@@ -33,7 +33,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, null and empty ones among them. A null ``lang`` may stay.
 
     Languages are learned from the ``text`` and ``lang`` of LANGUAGE_EXAMPLES if the data folder has that table, or else
-    from ``docs``. Without any label, the stage warns and drops only texts without a letter. Long texts are judged
+    from ``docs``. Without usable labels, the stage warns and drops only texts without a letter. Long texts are judged
     whole, and repeated rows stay or go together.
     """
     has_examples = sf_dir and Folder(spark, sf_dir).has(LANGUAGE_EXAMPLES)
