@@ -126,6 +126,11 @@ def rewrite_files(
     return Change(row_count, len(file_bytes), sum(file_bytes.values()))
 
 
+def is_comparable(columns: StructType) -> bool:
+    """Whether equal rows are the same. Spark cannot compare maps, and a collation hides differences."""
+    return not any(mark in columns.simpleString() for mark in ("map<", " collate "))
+
+
 def _files_of(rows: DataFrame) -> tuple[dict[str, int], int]:
     """The sizes of the files in which ``rows`` lie, and the number of rows. Spark holds more to plan their scan."""
     files = rows.groupBy(FILE, FILE_BYTES).count().collect()
@@ -134,5 +139,7 @@ def _files_of(rows: DataFrame) -> tuple[dict[str, int], int]:
 
 def _alters(schema: StructType, condition: Column, assignments: Mapping[str, Any]) -> Column:
     """Whether a row would get another value. A value is computed only where the condition holds, as it might fail."""
+    if not is_comparable(StructType([schema[name] for name in assignments])):
+        return condition
     same = (F.lit(value).cast(schema[name].dataType).eqNullSafe(F.col(name)) for name, value in assignments.items())
     return condition & F.when(condition, any_of(~is_same for is_same in same))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rowfold.plans.concurrency import run_together
 from rowfold.sources.arrangement import Arrangement
-from rowfold.sources.changes import exchange_rows
+from rowfold.sources.changes import exchange_rows, is_comparable
 from rowfold.sources.files import Folder
 from rowfold.sources.tables import StoredTable
 
@@ -62,7 +62,7 @@ class AccessPaths:
         since, notes, columns = path.properties["bookmark"], {"bookmark": self.table.bookmark()}, path.schema.names
         if (appended := self.table.appended_since(since)) is not None:
             path.insert(path.arrangement.across_files(appended.select(*columns)), properties=notes)
-        elif "map<" not in path.schema.simpleString() and (replaced := self.table.replaced_since(since)):
+        elif is_comparable(path.schema) and (replaced := self.table.replaced_since(since)):
             exchange_rows(path, *(rows.select(*columns) for rows in replaced), notes)
         else:
             path.overwrite(path.arrangement.across_files(self.table.read().select(*columns)), notes)

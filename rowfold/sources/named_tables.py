@@ -25,6 +25,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from rowfold.plans.estimates import catalog_statistics, restore_statistics
 from rowfold.sources.files import Definitions, Folder
+from rowfold.sources.table_states import schema_from_json
 
 BUCKET_BYTES, LEAST_BUCKETS, MOST_BUCKETS = 64 * 1024 * 1024, 8, 65536
 HOT_BUCKET_SETTING = "spark.rowfold.hotBucketBytes"
@@ -47,6 +48,10 @@ class TableDefinition:
     folder: str = ""
     statistics: dict | None = None
 
+    @property
+    def row_type(self) -> StructType:
+        return schema_from_json(self.schema)
+
 
 class NamedTables:
     """The tables stored at ``location``, entered into the catalog's ``database``.
@@ -98,7 +103,7 @@ class NamedTables:
             files = self.spark.read.load(folder, "binaryFile")
             buckets = files.groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)).agg(F.sum("length").alias("size"))
             if not buckets.where(F.col("size") > max(limit, HOT_BUCKET_FACTOR * total / definition.buckets)).isEmpty():
-                return self.spark.read.schema(StructType.fromJson(definition.schema)).parquet(folder)
+                return self.spark.read.schema(definition.row_type).parquet(folder)
         return self.read(name)
 
     def create(
@@ -187,7 +192,7 @@ class NamedTables:
         self._discard(earlier)
 
     def _insert(self, name: str, definition: TableDefinition, rows: DataFrame) -> None:
-        names = StructType.fromJson(definition.schema).names
+        names = definition.row_type.names
         if len(names) != len(rows.columns):
             raise ValueError(f"Cannot put {rows.columns} into a table of {names}")
         if definition.bucket_by:
@@ -211,7 +216,7 @@ class NamedTables:
         table, comment = self.sql_name(name), ENTRY_MARK + _digest(json.dumps(asdict(definition)))
         if self._entry_comment(name) != comment:
             self._withdraw(name)
-            columns, keys = StructType.fromJson(definition.schema).toDDL(), _quoted(definition.bucket_by)
+            columns, keys = definition.row_type.toDDL(), _quoted(definition.bucket_by)
             buckets = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {definition.buckets} BUCKETS" if keys else ""
             self.spark.sql(
                 f"CREATE TABLE {table} ({columns}) USING parquet {buckets} COMMENT :comment LOCATION :place",

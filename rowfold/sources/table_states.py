@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
+from pyspark.sql.types import StructType
+
 from rowfold.operators.constraints import Constraints
 from rowfold.sources.arrangement import Arrangement
 
@@ -66,6 +69,10 @@ class TableState:
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
+    @property
+    def row_type(self) -> StructType:
+        return schema_from_json(self.schema)
+
     @property
     def folders(self) -> set[str]:
         return {load.folder for load in (*self.loads, *self.upserts)}
@@ -82,3 +89,8 @@ class TableState:
     def changed_to(self, loads: Sequence[Load] = (), upserts: Sequence[Load] = ()) -> TableState:
         """The state with other rows, marked as changed in the version that is about to be published."""
         return replace(self, loads=loads, upserts=upserts, changed_in=self.version + 1)
+
+
+def schema_from_json(schema: dict) -> StructType:
+    """PySpark spoils the collations in the description that it reads, so it gets a copy."""
+    return StructType.fromJson(deepcopy(schema))

@@ -61,7 +61,7 @@ class StoredTable:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._current().schema)
+        return self._current().row_type
 
     @property
     def arrangement(self) -> Arrangement:
@@ -298,7 +298,7 @@ class StoredTable:
 
     def _scan(self, state: TableState, loads: Sequence[Load], *hidden: str) -> DataFrame:
         """One scan of ``loads``, with the table's columns and then some of HIDDEN."""
-        schema, partition_by = StructType.fromJson(state.schema), state.arrangement.partition_by
+        schema, partition_by = state.row_type, state.arrangement.partition_by
         paths = [f"{self.location}/{load.folder}" for load in loads if load.byte_count]
         retired = [file for load in loads for file in load.retired]
         if not paths:
@@ -382,7 +382,7 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def _conform(rows: DataFrame, state: TableState, columns: Sequence[str] | None = None) -> DataFrame:
     """Give ``rows`` the names, order and types of the table, as an INSERT does. Derived columns are computed anew."""
     derived = state.arrangement.derived
-    schema = StructType([column for column in StructType.fromJson(state.schema) if column.name not in derived])
+    schema = StructType([column for column in state.row_type if column.name not in derived])
     rows, columns = rows.drop(*derived), list(columns or schema.names)
     if len(columns) != len(rows.columns) or len(set(columns) & set(schema.names)) != len(columns):
         raise ValueError(f"Cannot put {rows.columns} into the columns {columns} of a table of {schema.names}")

@@ -154,3 +154,10 @@ def test_the_key_check_of_a_large_table_reads_only_where_the_new_keys_could_be(t
     with pytest.raises(ConstraintViolation, match="repeated_key"):
         table.insert_values([(222, None, 0)])
     assert read == [0, 50 + 2]
+
+
+def test_a_map_can_be_assigned_although_it_cannot_be_compared(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "map('size', id) AS notes")
+    table = StoredTable(spark, str(tmp_path)).create(rows.schema, rows=rows)
+    update_rows(table, F.col("id") == 1, {"notes": F.expr("map('size', 9)")})
+    assert_same_rows(reopened(table).selectExpr("notes['size']"), [(0,), (9,), (2,)])

@@ -14,6 +14,7 @@ from rowfold.plans.explain import plan_text
 from rowfold.session import temporary_settings
 from rowfold.sources.changes import update_rows
 from rowfold.sources.datasets import read_table
+from rowfold.sources.named_tables import NamedTables
 from rowfold.sources.tables import StoredTable
 from tests.support import AS_IF_HUGE, SHUFFLE_ONLY, assert_same_rows, base_letters
 
@@ -51,6 +52,18 @@ def test_a_stored_table_holds_a_name_in_one_spelling_only(spark, tmp_path):
     assert_same_rows(table.read(), [("ANN", 6), (" Ann", 7), ("Bo", 2)])
 
 
+def test_a_column_keeps_a_collation_of_its_own_in_stored_and_named_tables(spark, tmp_path):
+    schema, rows = "name STRING COLLATE UNICODE_CI", spark.sql("VALUES ('Ann'), ('Bo')")
+    StoredTable(spark, str(tmp_path / "stored")).create(schema, rows=rows)
+    with NamedTables(spark, str(tmp_path / "named")) as tables:
+        tables.create("people", schema, rows=rows)
+    stored, named = StoredTable(spark, str(tmp_path / "stored")), NamedTables(spark, str(tmp_path / "named"))
+    for people in (stored.read(), named.read("people")):
+        assert_same_rows(people.where("name = 'ANN'"), [("Ann",)])
+    update_rows(stored, F.col("name") == "ann", {"name": "ANN"})
+    assert_same_rows(stored.read(), [("ANN",), ("Bo",)])
+
+
 def test_screening_sets_other_spellings_aside(spark):
     offered = spark.createDataFrame([("ann", 1), ("Ann ", 2), ("Bo", 3), ("Cy", 4)], PEOPLE)
     loaded, refused = screen_load(offered, LOOSE_NAME)
