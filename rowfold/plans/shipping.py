@@ -6,6 +6,7 @@ import io
 import zipfile
 from functools import cache
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,8 @@ from rowfold.sources.files import Folder
 
 PACKAGE = Path(__file__).resolve().parents[1]
 ARCHIVE = f"{PACKAGE.name}-modules.zip"
+# Spark refuses a second archive of the same name, which jobs that start in several threads at once would send.
+_SHIPPING = Lock()
 
 
 @cache
@@ -22,12 +25,16 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that was itself imported from an archive came through ``--py-files`` and is already there.
     """
-    if not PACKAGE.is_dir() or any(name.endswith(ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        if PACKAGE.is_dir() and not any(name.endswith(ARCHIVE) for name in spark.sparkContext.listFiles):
+            location = Folder(spark, shared_folder(spark)).new_temporary_child("modules")
+            Folder(spark, location).publish(ARCHIVE, _archived_modules())
+            spark.sparkContext.addPyFile(f"{location}/{ARCHIVE}")
+
+
+def _archived_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
-    location = Folder(spark, shared_folder(spark)).new_temporary_child("modules")
-    Folder(spark, location).publish(ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{location}/{ARCHIVE}")
+    return content.getvalue()

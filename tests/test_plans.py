@@ -1,8 +1,10 @@
 """The shapes of plans that decide whether a job survives at scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from rowfold.operators.runs import streaks
 from rowfold.operators.screening import screen_load
 from rowfold.operators.series import Series
 from rowfold.plans.explain import plan_text
+from rowfold.plans.shipping import ship_package
 from rowfold.plans.sizing import size_of
 from rowfold.plans.workspace import materialize
 from rowfold.session import temporary_settings
@@ -151,3 +154,12 @@ def test_no_job_pairs_everything_with_everything(spark, small_data, name):
 def test_size_counts_long_values_however_well_they_compress(spark):
     size = size_of(spark.range(10).selectExpr("id", "repeat('あ', 1000) AS text", "array_repeat(id, 500) AS numbers"))
     assert size.row_count == 10 and size.byte_count > 10 * (3000 + 1000)
+
+
+def test_jobs_that_start_at_once_send_the_package_only_once(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(SparkContext, "listFiles", sent)
+    monkeypatch.setattr(SparkContext, "addPyFile", lambda _, path: sent.append(path))
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(ship_package.__wrapped__, [spark] * 6))
+    assert len(sent) == 1
