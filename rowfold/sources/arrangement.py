@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StringType
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,7 @@ class Arrangement:
 
     Attributes:
         partition_by: columns with a folder per value, which a filter on them skips. A folder name cannot tell empty
-            text from null, so partition by a derived copy of a text column that may be empty.
+            text from null, so writing one is an error; partition by a derived copy of a column that may be empty.
         sort_by: SQL expressions. A filter on a leading one skips files, row groups and pages by their statistics.
         derived: further columns, each with the SQL that computes it on every write. A row whose date is changed
             therefore moves to the folder of its new month.
@@ -32,15 +32,20 @@ class Arrangement:
         """``rows`` with the derived columns up to date."""
         return rows.withColumns({name: F.expr(sql) for name, sql in self.derived.items()}) if self.derived else rows
 
-    def across_files(self, rows: DataFrame) -> DataFrame:
+    def across_files(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Divide ``rows`` among tasks by range. A hash ends the order, so that several tasks share a common value."""
         if not self._order:
-            return rows
+            return rows.coalesce(tasks) if tasks else rows
         plain = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-        return self.completed(rows).repartitionByRange(*self._order, F.hash(*plain, F.lit(0)))
+        rows, order = self.completed(rows), [*self._order, F.hash(*plain, F.lit(0))]
+        return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
     def write(self, rows: DataFrame, location: str) -> None:
         """Write complete ``rows`` to a new folder. Each task puts its own in order; nothing is shuffled."""
+        for name in self.partition_by:
+            if name not in self.derived and isinstance(rows.schema[name].dataType, StringType):
+                refusal = F.raise_error(f"An empty {name} would be read back as null; partition by a derived copy")
+                rows = rows.withColumn(name, F.when(F.octet_length(name) == 0, refusal).otherwise(F.col(name)))
         ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
         ordered.write.options(**self.options).parquet(location, partitionBy=list(self.partition_by) or None)
 

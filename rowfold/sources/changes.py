@@ -10,6 +10,8 @@ are evaluated in both passes, so they must not be random.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowfold.functions.predicates import any_of
-from rowfold.operators.joins import attach, look_up
+from rowfold.operators.joins import attach, look_up, where_not_exists
 from rowfold.operators.mutations import delete_where, update_where
 from rowfold.operators.pruning import may_match
 from rowfold.plans.sizing import fits_broadcast
@@ -26,6 +28,9 @@ from rowfold.plans.workspace import materialize, release
 from rowfold.sources.tables import FILE, FILE_BYTES, StoredTable
 
 SOURCE = "__source"
+MERGED_FILE_BYTES = 128 * 1024 * 1024
+# A file is small if this many of its size would not fill a merged one.
+SMALL_FILES_PER_FILE = 4
 
 
 class Change(NamedTuple):
@@ -60,39 +65,76 @@ def merge_rows(
     *,
     within: Column | None = None,
     condition: Column | None = None,
+    delete_if: Column | None = None,
+    insert_unmatched: bool = False,
+    properties: Mapping[str, Any] | None = None,
 ) -> Change:
-    """Update the rows that have a match in ``source``. No row is added, and several matches are an error.
+    """Update or delete the rows that have a match in ``source``, and add its others if asked to, all in one step.
 
-    Row groups whose statistics rule out all keys of ``source`` are not read.
+    Several matches for one row are an error, and a null key matches nothing. Row groups whose statistics rule out all
+    keys of ``source`` are not read.
 
     Args:
         assignments: by default, each other column of ``source`` overwrites the one of its name, nulls included.
-        within: the part of the table that may change. Nothing else is read, nor source rows far from its keys.
-        condition: what must also hold of a row and what it is ``offered``.
+        within: the part of the table that may change. Unless rows are inserted, nothing else is read, nor source rows
+            far from its keys.
+        condition: what must also hold of a row and what it is ``offered`` for it to be updated.
+        delete_if: the same for it to be deleted, which goes before an update.
+        insert_unmatched: add the source rows whose key is nowhere in the table. Columns that they lack become null.
+        properties: notes that are stored with the change, if there is any.
     """
     if assignments is None:
         assignments = {name: offered(name) for name in source.columns if name not in on}
-    candidates, applies = table.read_with_files(), F.isnotnull(SOURCE)
+    stored = candidates = table.read_with_files()
+    is_matched = F.isnotnull(SOURCE)
     if within is not None:
-        candidates, applies = candidates.where(within), applies & within
-        source = source.where(may_match(source, candidates, on))
-    if condition is not None:
-        applies = F.when(applies, condition)
+        candidates, is_matched = stored.where(within), is_matched & within
+        source = source if insert_unmatched else source.where(may_match(source, candidates, on))
+    deletes = F.lit(False) if delete_if is None else F.when(is_matched, delete_if)
+    updates = is_matched if condition is None else F.when(is_matched, condition)
+
     offers = materialize(source.select(*on, F.struct("*").alias(SOURCE)), "offers")
-    candidates = candidates.where(may_match(candidates, offers, on))
-    matched = look_up(candidates, offers, {name: name for name in on}, {SOURCE: SOURCE})
-    altered = matched.where(_alters(table.schema, applies, assignments))
+    is_near = may_match(stored, offers, on)
+    matched = look_up(candidates.where(is_near), offers, {name: name for name in on}, {SOURCE: SOURCE})
+    altered = matched.where(F.when(deletes, True).otherwise(_alters(table.schema, updates, assignments)))
     affected = materialize(altered.select(*on, SOURCE, FILE, FILE_BYTES), "merged-rows")
-    taken = affected.select(*on, SOURCE).dropDuplicates(list(on))
+    file_bytes, row_count = _files_of(affected)
+
+    taken = affected.select(*on, SOURCE)
+    is_small, taken = fits_broadcast(taken), taken.dropDuplicates(list(on))
+    rows = attach(table.read_files(file_bytes), F.broadcast(taken) if is_small else taken, on)
+    rows = update_where(delete_where(rows, deletes), updates, assignments).drop(SOURCE)
+    rows, assigned, intermediate = rows if is_small else table.arrangement.across_files(rows), assignments, []
+    if insert_unmatched:
+        new = materialize(_as_rows_of(table, where_not_exists(offers, stored.where(is_near), on)), "new-rows")
+        if new_count := new.count():
+            rows, assigned = rows.union(table.arrangement.across_files(new)), new.columns
+        row_count, intermediate = row_count + new_count, [new]
+    if row_count:
+        table.replace_files(file_bytes, rows, assigned, properties)
+    release(offers, affected, *intermediate)
+    return Change(row_count, len(file_bytes), sum(file_bytes.values()))
+
+
+def merge_small_files(table: StoredTable, within: Column | None = None, file_bytes: int = MERGED_FILE_BYTES) -> Change:
+    """Join the small files that changes leave behind into sorted ones of about ``file_bytes``. No value changes.
 
-    def merged(rows: DataFrame) -> DataFrame:
-        is_small = fits_broadcast(affected.select(*on, SOURCE))
-        changed = update_where(attach(rows, F.broadcast(taken) if is_small else taken, on), applies, assignments)
-        return changed.drop(SOURCE) if is_small else table.arrangement.across_files(changed.drop(SOURCE))
+    A large file is not opened, and the only small file of a partition stays as it is.
 
-    change = rewrite_files(table, affected, merged, assignments)
-    release(offers, affected)
-    return change
+    Args:
+        within: a condition on the partition columns, which keeps the work to those partitions.
+    """
+    candidates = table.read_with_files().where(F.col(FILE_BYTES) < file_bytes // SMALL_FILES_PER_FILE)
+    files = (candidates if within is None else candidates.where(within)).groupBy(FILE, FILE_BYTES).count()
+    if most_rows := int(table.arrangement.options.get("maxRecordsPerFile", 0)):
+        files = files.where(F.col("count") * SMALL_FILES_PER_FILE < most_rows)
+    small = files.collect()
+    small_files_in = Counter(_partition_of(file) for file, *_ in small)
+    crowded = [(file, size, row_count) for file, size, row_count in small if small_files_in[_partition_of(file)] > 1]
+    if sizes := {file: size for file, size, _ in crowded}:
+        tasks = math.ceil(sum(sizes.values()) / file_bytes)
+        table.replace_files(sizes, table.arrangement.across_files(table.read_files(sizes), tasks), assigned=())
+    return Change(sum(row_count for *_, row_count in crowded), len(sizes), sum(sizes.values()))
 
 
 def exchange_rows(
@@ -137,6 +179,17 @@ def _files_of(rows: DataFrame) -> tuple[dict[str, int], int]:
     return {file: size for file, size, _ in files}, sum(row_count for *_, row_count in files)
 
 
+def _partition_of(file: str) -> tuple[str, ...]:
+    """The folders between that of the file's write and the file itself."""
+    return tuple(file.split("/")[2:-1])
+
+
+def _as_rows_of(table: StoredTable, offers: DataFrame) -> DataFrame:
+    given = offers.schema[SOURCE].dataType.names
+    values = [offered(name) if name in given else F.lit(None) for name in table.schema.names]
+    return offers.select(*[value.cast(own.dataType).alias(own.name) for value, own in zip(values, table.schema)])
+
+
 def _alters(schema: StructType, condition: Column, assignments: Mapping[str, Any]) -> Column:
     """Whether a row would get another value. A value is computed only where the condition holds, as it might fail."""
     if not is_comparable(StructType([schema[name] for name in assignments])):

@@ -225,7 +225,7 @@ class StoredTable:
 
         ``rows`` are those of the files, or fewer, with new values in the ``assigned`` columns. Only if these include
         part of the key is the rest of the table read to check it. The folders of a partitioned table are not merged, as
-        that would rewrite other partitions; ``compact`` it now and then.
+        that would rewrite other partitions; ``changes.merge_small_files`` tidies those that need it.
         """
         state = self._current()
         if state.upserts or sum(len(load.own(file_bytes)) for load in state.loads) != len(file_bytes):

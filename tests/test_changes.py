@@ -10,12 +10,13 @@ from rowfold.jobs.address_books import address_delete_where
 from rowfold.jobs.scores import score_cols_merge
 from rowfold.operators.constraints import Constraints, ConstraintViolation
 from rowfold.operators.mutations import delete_where, merge_matched, update_where
+from rowfold.session import temporary_settings
 from rowfold.sources.arrangement import Arrangement
-from rowfold.sources.changes import delete_rows, merge_rows, offered, update_rows
+from rowfold.sources.changes import delete_rows, merge_rows, merge_small_files, offered, update_rows
 from rowfold.sources.files import Folder
-from rowfold.sources.layout import store_arranged
+from rowfold.sources.layout import AccessPaths, store_arranged
 from rowfold.sources.tables import FILE, FILE_BYTES, MAX_PENDING_UPSERTS, StoredTable
-from tests.support import assert_same_rows, parquet_files, rows_in, scanned
+from tests.support import AS_IF_HUGE, assert_same_rows, parquet_files, rows_in, scanned
 
 BY_MONTH = Arrangement(["month"], ["id"], {"month": "month(day)"}, {"maxRecordsPerFile": "50"})
 RULES = Constraints(key=["id"], rules=["amount >= 0"])
@@ -161,3 +162,72 @@ def test_a_map_can_be_assigned_although_it_cannot_be_compared(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).create(rows.schema, rows=rows)
     update_rows(table, F.col("id") == 1, {"notes": F.expr("map('size', 9)")})
     assert_same_rows(reopened(table).selectExpr("notes['size']"), [(0,), (9,), (2,)])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
+def test_one_merge_updates_deletes_and_inserts_in_a_single_step(spark, table, settings):
+    source = spark.sql("VALUES (1L, 4), (2L, 0), (3L, NULL), (500L, 0) AS offers (id, amount)")
+    source, shared_out = source.withColumn("day", F.lit(date(2020, 9, 9))), {"amount": 40 / offered("amount")}
+    untouched, files, version = table.read().where("id > 3").collect(), parquet_files(table.location), table.bookmark()
+    with temporary_settings(spark, settings):
+        change = merge_rows(table, source, ["id"], shared_out, delete_if=offered("amount") == 0, insert_unmatched=True)
+    january = [(0, date(2020, 1, 1), None, 1), (1, date(2020, 1, 2), 10, 1), (3, date(2020, 1, 4), None, 1)]
+    assert_same_rows(reopened(table), [*untouched, *january, (500, date(2020, 9, 9), 0, 9)])
+    assert change[:2] == (4, 1) and table.bookmark() == version + 1
+    assert rows_in(parquet_files(table.location).keys() - files.keys()) == 49 + 1
+
+
+def test_a_key_outside_the_part_that_may_change_is_not_inserted_again(spark, table):
+    before, source = table.read().collect(), spark.sql("VALUES (1L, 9), (-7L, 9) AS offers (id, amount)")
+    merge_rows(table, source, ["id"], within=F.col("month") == 4, insert_unmatched=True, properties={"batch": 1})
+    assert_same_rows(reopened(table), [*before, (-7, None, 9, None)])
+    assert table.properties == {"batch": 1}
+
+
+@pytest.mark.parametrize("new_rows", ["(500L, 1), (500L, 2)", "(NULL, 1)", "(500L, -1)"])
+def test_a_merge_whose_new_rows_are_refused_updates_nothing(spark, table, new_rows):
+    before, source = table.read().collect(), spark.sql(f"VALUES (1L, 9), {new_rows} AS offers (id, amount)")
+    with pytest.raises(ConstraintViolation):
+        merge_rows(table, source, ["id"], insert_unmatched=True, properties={"batch": 1})
+    assert_same_rows(reopened(table), before)
+    assert not table.properties
+
+
+def test_small_files_are_joined_only_where_a_partition_has_several(table):
+    for number, month in enumerate([1, 1, 1, 2, 3, 3], 400):
+        table.insert_values([(number, date(2020, month, 1), 0)])
+    paths = AccessPaths(table)
+    paths.add("by_amount", ["amount"])
+    rows, before = table.read().collect(), parquet_files(table.location)
+    assert merge_small_files(table, within=F.col("month") < 3)[:2] == (3, 3)
+    assert [file.parent.name for file in parquet_files(table.location).keys() - before.keys()] == ["month=1"]
+    assert merge_small_files(table)[:2] == (2, 2)
+    version = table.bookmark()
+    assert merge_small_files(table) == (0, 0, 0) and table.bookmark() == version
+    assert scanned(table.read(), table.location) == {"files": 8 + 3, "rows": 406}
+    assert_same_rows(reopened(table), rows)
+    assert_same_rows(paths.read("by_amount"), rows)
+
+
+def test_joining_small_files_leaves_a_large_one_unopened(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).create("id BIGINT", rows=spark.range(0, 50_000, numPartitions=1))
+    (large,) = parquet_files(tmp_path)
+    for number in range(3):
+        table.insert_values([(-number,)])
+    # The file is spoiled on purpose, so that opening it would fail.
+    content = large.read_bytes()
+    large.write_bytes(bytes(len(content)))
+    assert merge_small_files(table, file_bytes=len(content))[:2] == (3, 3)
+    large.write_bytes(content)
+    assert scanned(table.read(), table.location) == {"files": 2, "rows": 50_003}
+
+
+def test_an_empty_text_that_a_folder_name_would_turn_into_null_is_refused(spark, tmp_path):
+    rows = spark.sql("VALUES (1, 'a'), (2, NULL), (3, ' ') AS rows (id, kind)")
+    direct = store_arranged(rows, str(tmp_path / "direct"), Arrangement(["kind"]))
+    copied = store_arranged(rows, str(tmp_path / "copied"), Arrangement(["folder"], derived={"folder": "kind"}))
+    with pytest.raises(Exception, match="read back as null"):
+        update_rows(direct, F.col("id") == 1, {"kind": ""})
+    update_rows(copied, F.col("id") == 1, {"kind": ""})
+    assert_same_rows(reopened(direct), rows)
+    assert_same_rows(reopened(copied).drop("folder"), [(1, ""), (2, None), (3, " ")])
