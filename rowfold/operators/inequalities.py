@@ -24,13 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DoubleType
 
 from rowfold.functions.predicates import all_present
 from rowfold.operators.joins import attach
+from rowfold.operators.numbering import as_numbers
 from rowfold.operators.range_frames import running_totals
 from rowfold.operators.series import Series
-from rowfold.operators.totals import Total
+from rowfold.operators.totals import Total, max_of, min_of
 from rowfold.plans.shipping import ship_package
 from rowfold.plans.slicing import MAX_SLICES, even_cut_points, least_slice_rows
 from rowfold.plans.workspace import materialize
@@ -40,7 +41,6 @@ COMPARISONS = ("<", "<=", ">", ">=")
 SLICES_PER_STRIPE = 8
 ASKS, STRIPE, BAND = "__asks", "__stripe", "__band"
 LONGS = np.iinfo(np.int64)
-NUMBER_TYPES = {int: "long", float: "double"}
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,9 @@ def with_match_totals(
 ) -> DataFrame:
     """Add to each row the ``totals`` over the rows of ``other`` that meet one or two ``conditions``.
 
-    Null matches nothing. The compared columns may have any type that sorts. With two conditions, the totals must be of
-    whole numbers, floating-point numbers or dates.
+    Null matches nothing. The compared columns may have any type that sorts, and so may least and greatest values. With
+    two conditions, a sum of whole numbers, or of decimals in units of their last place, is refused if it might exceed
+    64 bits.
 
     Args:
         on: columns of both tables that must also be equal.
@@ -96,6 +97,11 @@ def with_match_totals(
     own, theirs = own.withColumns(widened), theirs.withColumns(widened)
 
     offers = theirs.groupBy(*place).agg(*[total.of_rows().alias(name) for name, total in parts.items()])
+    restorers = []
+    if len(conditions) == 2:
+        for name, total in parts.items():
+            offers, restore = as_numbers(offers, name, for_sums=total.kind == "sum")
+            restorers.append(restore)
     questions = own.select(*place).distinct().withColumn(ASKS, F.lit(True))
     events = offers.withColumn(ASKS, F.lit(False)).unionByName(questions, allowMissingColumns=True)
     ties = {f"{axis}_tie": condition.tie_breaker() for axis, condition in zip(axes, conditions)}
@@ -106,10 +112,35 @@ def with_match_totals(
         answers = running_totals(Series.of(events, keys, orders[0].columns), parts, orders[0].descending).where(ASKS)
     else:
         answers = _totals_in_plane(events, keys, *orders, parts)
+    for restore in restorers:
+        answers = restore(answers)
     finished = {name: total.finished(part) for (name, total), part in zip(totals.items(), parts)}
     return attach(own, answers.select(*place, *parts), place).withColumns(finished).drop(*place, *parts)
 
 
+def with_first_match(
+    rows: DataFrame,
+    other: DataFrame,
+    conditions: Sequence[Inequality],
+    order: Sequence[str],
+    values: Mapping[str, str],
+    on: Sequence[str] = (),
+    descending: bool = False,
+) -> DataFrame:
+    """Add to each row values of one partner: of the rows of ``other`` that meet the conditions, the first in ``order``.
+
+    This is a correlated subquery with ORDER BY and LIMIT 1. Nulls sort lowest, and the values decide between partners
+    that tie. A row without a partner gets nulls. See ``with_match_totals`` for the conditions.
+
+    Args:
+        values: each new column and the column of ``other`` that supplies it.
+    """
+    sorted_by = [F.col(name).alias(f"__order{number}") for number, name in enumerate(order)]
+    partner = F.struct(*sorted_by, *[F.col(theirs).alias(name) for name, theirs in values.items()])
+    found = with_match_totals(rows, other, conditions, {"__partner": (max_of if descending else min_of)(partner)}, on)
+    return found.withColumns({name: F.col("__partner")[name] for name in values}).drop("__partner")
+
+
 class _Order(NamedTuple):
     columns: list[str]
     descending: bool
@@ -134,10 +165,8 @@ class _Fold(NamedTuple):
     @classmethod
     def of(cls, total: Total, value_type: DataType) -> _Fold:
         """As in Spark, NaN is greater than all numbers."""
-        if isinstance(value_type, (FloatType, DoubleType)):
+        if isinstance(value_type, DoubleType):
             return cls(*{"sum": (np.add, 0.0), "min": (np.fmin, math.nan), "max": (np.maximum, -math.inf)}[total.kind])
-        if not isinstance(value_type, (IntegralType, DateType)):
-            raise ValueError(f"Two inequalities cannot total values of type {value_type.simpleString()}")
         return cls(*{"sum": (np.add, 0), "min": (np.minimum, LONGS.max), "max": (np.maximum, LONGS.min)}[total.kind])
 
     def of_earlier_and_lower(self, values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -165,14 +194,11 @@ def _totals_in_plane(
     """Tasks see only numbers without nulls: each total's values, and the count of those that were present."""
     folds, numbers, results = {}, {}, {}
     for name, total in totals.items():
-        value_type, present = events.schema[name].dataType, f"{name}_present"
-        is_date, fold = isinstance(value_type, DateType), _Fold.of(total, value_type)
-        number = (F.unix_date(name) if is_date else F.col(name)).cast(NUMBER_TYPES[type(fold.neutral)])
-        folds[name], numbers[name] = fold, F.coalesce(number, F.lit(fold.neutral))
+        folds[name], present = _Fold.of(total, events.schema[name].dataType), f"{name}_present"
+        numbers[name] = F.coalesce(name, F.lit(folds[name].neutral))
         if not total.is_count:
             folds[present], numbers[present] = _Fold(np.add, 0), F.isnotnull(name).cast("long")
-            value = F.date_from_unix_date(F.col(name).cast("int")) if is_date else F.col(name).cast(value_type)
-            results[name] = F.when(F.col(present) > 0, value)
+            results[name] = F.when(F.col(present) > 0, F.col(name))
     events = events.withColumns(numbers)
     whole_sums = [name for name, fold in folds.items() if fold.combine is np.add and isinstance(fold.neutral, int)]
     event_count, *extents = events.agg(F.count("*"), *[F.expr(f"sum(abs(double({n})))") for n in whole_sums]).first()

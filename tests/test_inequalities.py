@@ -12,13 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowfold.operators import inequalities
-from rowfold.operators.inequalities import COMPARISONS, Inequality, with_match_totals
+from rowfold.operators.inequalities import COMPARISONS, Inequality, with_first_match, with_match_totals
 from rowfold.operators.totals import count_of, max_of, min_of, sum_of
 from rowfold.plans.explain import plan_text
 from rowfold.plans.slicing import SLICE_ROWS_SETTING
 from rowfold.plans.workspace import materialize
 from rowfold.session import temporary_settings
-from tests.support import assert_same_rows
+from tests.support import AS_IF_HUGE, assert_same_rows
 
 VALUES = {
     "key STRING": ["hot", "hot", "hot", "a", "b", ""],
@@ -52,11 +52,11 @@ def tables(spark):
     return table(150), table(250)
 
 
-def assert_equals_all_pairs(rows, other, conditions, on=()):
+def assert_equals_all_pairs(rows, other, conditions, on=(), wanted=TOTALS):
     tests = [f"other.{own.theirs} {own.comparison} own.{own.own}" for own in conditions]
     matches = F.expr(" AND ".join([*tests, *(f"other.{name} = own.{name}" for name in on)]))
-    expected = rows.alias("own").join(other.alias("other"), matches, "left").groupBy("own.id").agg(*map(F.expr, TOTALS))
-    totals = {f"total{place}": total for place, total in enumerate(TOTALS.values())}
+    expected = rows.alias("own").join(other.alias("other"), matches, "left").groupBy("own.id").agg(*map(F.expr, wanted))
+    totals = {f"total{place}": total for place, total in enumerate(wanted.values())}
     result = with_match_totals(rows, other, conditions, totals, on)
     assert result.columns == [*rows.columns, *totals]
     assert [kind for _, kind in result.select("id", *totals).dtypes] == [kind for _, kind in expected.dtypes]
@@ -119,7 +119,42 @@ def test_what_cannot_be_totalled_exactly_is_refused(tables):
     conditions = [Inequality("id", "<", "id"), Inequality("id", "<", "id")]
     with pytest.raises(OverflowError):
         with_match_totals(*tables, conditions, {"total": sum_of("number")})
-    with pytest.raises(ValueError, match="type string"):
-        with_match_totals(*tables, conditions, {"least": min_of("word")})
+    with pytest.raises(OverflowError):
+        with_match_totals(*tables, conditions, {"total": sum_of(F.expr("CAST(if(id = 1, 10, 0) AS DECIMAL(38, 18))"))})
+    with pytest.raises(ValueError, match="type interval"):
+        with_match_totals(*tables, conditions, {"total": sum_of(F.expr("day - day"))})
     with pytest.raises(ValueError, match="comparison"):
         Inequality("id", "<>", "id")
+
+
+@pytest.mark.parametrize("settings", [{}, {**AS_IF_HUGE, "spark.sql.ansi.enabled": "false"}], ids=["whole", "sliced"])
+def test_two_inequalities_total_texts_times_and_decimals_exactly(spark, tables, settings):
+    rows, other = tables
+    typed = other.selectExpr(
+        "*",
+        "timestamp_micros(amount) AS moment",
+        "CAST(amount / 8 AS DECIMAL(14, 3)) AS money",
+        "CAST(amount * 1E-20BD AS DECIMAL(38, 20)) AS trace",
+    )
+    wanted = {"min(other.word)": min_of("word"), "max(moment)": max_of("moment"), "max(trace)": max_of("trace")}
+    wanted |= {"sum(money)": sum_of("money"), "sum(trace)": sum_of("trace")}
+    conditions = [Inequality("day", "<", "day"), Inequality("number", ">=", "number")]
+    with temporary_settings(spark, settings):
+        assert_equals_all_pairs(rows, typed, conditions, ["key"], wanted)
+
+
+@pytest.mark.parametrize("condition_count, descending", [(1, False), (2, False), (2, True)])
+def test_the_first_partner_supplies_all_its_values_nulls_included(tables, tiny_slices, condition_count, descending):
+    rows, other = tables
+    compared, partners = ["day", "number"][:condition_count], other.collect()
+
+    def first_partner(own):
+        found = [row for row in partners if own.key is not None and row.key == own.key]
+        for name in compared:
+            found = [row for row in found if None not in (row[name], own[name]) and row[name] > own[name]]
+        places = [[(value is not None, value) for value in (row.amount, row.word, row.id)] for row in found]
+        return [value for _, value in (max if descending else min)(places)[1:]] if places else [None, None]
+
+    conditions, values = [Inequality(name, ">", name) for name in compared], {"their_word": "word", "their_id": "id"}
+    matched = with_first_match(rows, other, conditions, ["amount"], values, ["key"], descending)
+    assert_same_rows(matched.select("id", *values), [(own.id, *first_partner(own)) for own in rows.collect()])
