@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, NumericType
+from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
 from rowfold.operators.joins import attach
 from rowfold.operators.series import Series
@@ -22,6 +23,10 @@ from rowfold.plans.slicing import least_slice_rows
 from rowfold.plans.workspace import materialize
 
 FIXED_SIZE = (NumericType, DateType)
+# Spark adds up a sliding frame anew for every row, so a wider one is put together from two running totals.
+WIDEST_SLIDING_FRAME = 64
+# In a block, a frame starts at some offset. It covers the tail of that block and the head of the next one.
+START, TAIL, HEAD = range(3)
 
 
 @dataclass(frozen=True)
@@ -32,19 +37,19 @@ class RangeFrame:
     they tie with each other below all values, and no distance reaches them.
 
     Attributes:
-        reach: how far below and above the row's value the frame goes instead, in days or whole numbers. (6, 0) is
-            the week that ends with the row's date.
+        reach: how far below and above the row's value the frame goes instead, ends included: in days or whole numbers,
+            or as two ``timedelta`` for timestamps. (6, 0) is the week that ends with the row's date.
         descending: run from the greatest value down to the row's own.
     """
 
     order: str
     totals: Mapping[str, Total]
     keys: Sequence[str] = ()
-    reach: tuple[int, int] | None = None
+    reach: tuple[int, int] | tuple[timedelta, timedelta] | None = None
     descending: bool = False
 
     def __post_init__(self):
-        if self.reach and (self.descending or min(self.reach) < 0):
+        if self.reach and (self.descending or any(distance != abs(distance) for distance in self.reach)):
             raise ValueError("A reach is two distances that are not negative, and has no direction")
 
 
@@ -69,7 +74,9 @@ def _totals_by_place(rows: DataFrame, frame: RangeFrame) -> DataFrame:
     places = materialize(rows.groupBy(*frame.keys, frame.order).agg(*of_ties), "tied-rows")
     size = size_of(places)
     if frame.reach:
-        totals = _within_reach(places, frame)
+        value, below, above = _in_whole_steps(places, frame)
+        within_reach = _by_sliding if below + above < WIDEST_SLIDING_FRAME else _by_tails_and_heads
+        totals = within_reach(places, frame, value, below, above)
     else:
         series = Series.of(places, frame.keys, [frame.order], row_count=size.row_count)
         totals = running_totals(series, frame.totals, frame.descending)
@@ -78,15 +85,59 @@ def _totals_by_place(rows: DataFrame, frame: RangeFrame) -> DataFrame:
     return broadcast_if_small(totals, size if has_fixed_size else None)
 
 
-def _within_reach(places: DataFrame, frame: RangeFrame) -> DataFrame:
+def _in_whole_steps(places: DataFrame, frame: RangeFrame) -> tuple[Column, int, int]:
+    """The order as a long, and the reach below and above in its units."""
+    order, order_type = F.col(frame.order), places.schema[frame.order].dataType
+    are_durations = [isinstance(distance, timedelta) for distance in frame.reach]
+    if isinstance(order_type, (DateType, IntegralType)) and not any(are_durations):
+        return (F.unix_date(order) if isinstance(order_type, DateType) else order).cast("long"), *frame.reach
+    if not isinstance(order_type, (TimestampType, TimestampNTZType)) or not all(are_durations):
+        raise ValueError(
+            "A reach needs dates or whole numbers, or timestamps if it is given as durations, "
+            f"but {frame.order} is {order_type.simpleString()}"
+        )
+    if isinstance(order_type, TimestampNTZType):
+        seconds = (order - F.lit("1970-01-01").cast(order_type)).cast("decimal(19, 6)")
+        microseconds = (seconds * 1_000_000).cast("long")
+    else:
+        microseconds = F.unix_micros(order)
+    return microseconds, *(distance // timedelta(microseconds=1) for distance in frame.reach)
+
+
+def _by_tails_and_heads(places: DataFrame, frame: RangeFrame, value: Column, below: int, above: int) -> DataFrame:
+    """Cut the order into blocks as wide as the frame, which then is the tail of one and the head of the next.
+
+    Both are running totals (after van Herk), so the work does not grow with the reach, and a crowded block is sliced.
+    """
+    width, place = below + above + 1, [*frame.keys, frame.order]
+    offset = F.pmod(value, width)
+    block = F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("long")
+
+    def event(role: int, in_block: Column, at: Column) -> Column:
+        return F.struct(F.lit(role).alias("__role"), in_block.alias("__block"), at.alias("__offset"))
+
+    start = event(START, block - (offset < below).cast("long"), F.pmod(offset - below, width))
+    roles = F.inline(F.array(start, event(TAIL, block, offset), event(HEAD, block - 1, offset)))
+    halves = {role: {name: f"__half{role}_{name}" for name in frame.totals} for role in (TAIL, HEAD)}
+    events = places.where(F.isnotnull(frame.order)).select("*", roles)
+    for role, columns in halves.items():
+        events = events.withColumns({columns[name]: F.when(F.col("__role") == role, F.col(name)) for name in columns})
+
+    series, measures = Series.of(events, [*frame.keys, "__block"], ["__offset", "__role"]), {}
+    for name, total in frame.totals.items():
+        measures[f"__tail_{name}"] = series.backwards(total.running(halves[TAIL][name]))
+        measures[f"__head_{name}"] = total.running(halves[HEAD][name])
+    both = [F.struct(*[F.col(f"__{half}_{name}").alias(name) for name in frame.totals]) for half in ("tail", "head")]
+    parts = series.add(**measures).rows.where(F.col("__role") == START).select(*place, F.inline(F.array(*both)))
+    by_place = parts.unionByName(places.where(F.isnull(frame.order))).groupBy(*place)
+    return by_place.agg(*[total.of_parts(name).alias(name) for name, total in frame.totals.items()])
+
+
+def _by_sliding(places: DataFrame, frame: RangeFrame, value: Column, below: int, above: int) -> DataFrame:
     """Evaluate the frames in aligned blocks of values, each of which borrows from its neighbours what is in reach.
 
     A block is wider than the reach and has no ties, so its size is bounded however the rows are spread.
     """
-    order_type, (below, above) = places.schema[frame.order].dataType, frame.reach
-    if not isinstance(order_type, (DateType, IntegralType)):
-        raise ValueError(f"A reach needs dates or whole numbers, but {frame.order} is {order_type.simpleString()}")
-    value = (F.unix_date(frame.order) if isinstance(order_type, DateType) else F.col(frame.order)).cast("long")
     bits = max(below, above, least_slice_rows(places.sparkSession)).bit_length()
     width, step = 1 << bits, F.col("__step")
     offset = value.bitwiseAND(width - 1)
