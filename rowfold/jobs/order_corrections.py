@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowfold.operators.constraints import Constraints
 from rowfold.plans.workspace import output_location
 from rowfold.sources.arrangement import Arrangement
-from rowfold.sources.changes import delete_rows, merge_rows, offered, update_rows
+from rowfold.sources.changes import delete_rows, merge_rows, merge_small_files, offered, update_rows
 from rowfold.sources.datasets import read_table
 from rowfold.sources.layout import store_arranged
 from rowfold.sources.tables import StoredTable
@@ -118,3 +118,18 @@ def order_delivery_merge(
 
 
 ORDER_DELIVERY_MERGE_SQL = MERGED_SQL.format(ORDERS_SQL)
+
+
+def order_month_tidy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_megabytes: int = 128
+) -> DataFrame:
+    """Join the small files of each month of the stored orders, as corrections leave them, and return the table.
+
+    Large files are not opened, and a month with at most one small file is not written.
+    """
+    orders = monthly_orders(spark, data_dir, out_dir)
+    merge_small_files(orders, file_bytes=file_megabytes * 1024 * 1024)
+    return orders.read().select(*SHOWN)
+
+
+ORDER_MONTH_TIDY_SQL = ORDERS_SQL

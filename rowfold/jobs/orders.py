@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfold.functions.predicates import any_slot_matches, first_slot_matches
+from rowfold.operators.range_frames import RangeFrame, with_range_totals
 from rowfold.operators.reshape import pivot_sums
 from rowfold.operators.runs import gaps, islands
 from rowfold.operators.series import Series
+from rowfold.operators.totals import count_of
+from rowfold.plans.workspace import materialize
 from rowfold.sources.datasets import read_once, read_table
 
 # The requested dates of an order, each with its confirmation flag, in order of preference.
@@ -113,6 +116,24 @@ ORDER_ID_ISLANDS_SQL = """
 """
 
 
+def order_arrival_rates(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Put on each order how many were logged in the ``hours`` up to its own moment, at its shop and at all shops.
+
+    Both ends count, so an order counts itself, and orders logged at the same moment count each other.
+    """
+    orders = materialize(read_once(spark, data_dir, "order_heads", "shop_id", "logged_at"), "orders")
+    recently = timedelta(hours=hours), timedelta(0)
+    at_shop = RangeFrame("logged_at", {"shop_arrivals": count_of()}, keys=["shop_id"], reach=recently)
+    return with_range_totals(orders, at_shop, RangeFrame("logged_at", {"all_arrivals": count_of()}, reach=recently))
+
+
+ORDER_ARRIVAL_RATES_SQL = """
+    SELECT *, count(*) OVER (PARTITION BY shop_id ORDER BY logged_at RANGE INTERVAL 1 DAY PRECEDING) AS shop_arrivals,
+           count(*) OVER (ORDER BY logged_at RANGE INTERVAL 1 DAY PRECEDING) AS all_arrivals
+    FROM (SELECT DISTINCT order_id, shop_id, logged_at FROM order_heads)
+"""
+
+
 def _orders_with_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_once(spark, data_dir, "order_heads", "order_name", *[column for slot in SLOTS for column in slot])
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from rowfold.functions.branching import direction
 from rowfold.operators.asof import join_as_of
 from rowfold.operators.constraints import Constraints
+from rowfold.operators.inequalities import Inequality, with_first_match
 from rowfold.operators.joins import attach
 from rowfold.operators.measures import previous
 from rowfold.operators.runs import streaks
 from rowfold.operators.series import Series
 from rowfold.operators.trends import ARROWS, decumulate, fill_calendar, with_trend
 from rowfold.plans.workspace import materialize, output_location
-from rowfold.sources.datasets import read_table
+from rowfold.sources.datasets import read_once, read_table
 from rowfold.sources.tables import StoredTable
 
 QUOTE_KEY = ["brand", "sale_date"]
@@ -163,5 +164,27 @@ ORDER_PRIOR_STOCK_PRICE_SQL = """
 """
 
 
+def stock_next_higher_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each quote the brand's first later one with a higher price, and the days that a buyer had to wait for it.
+
+    All three are null for a price that has not been passed since.
+    """
+    quotes = materialize(read_once(spark, data_dir, "stocks", "price"), "quotes")
+    later_and_higher = [Inequality("sale_date", ">", "sale_date"), Inequality("price", ">", "price")]
+    values = {"higher_date": "sale_date", "higher_price": "price"}
+    passed = with_first_match(quotes, quotes, later_and_higher, ["sale_date"], values, on=["brand"])
+    return passed.withColumn("waiting_days", F.datediff("higher_date", "sale_date"))
+
+
+STOCK_NEXT_HIGHER_QUOTE_SQL = """
+    WITH quotes AS (SELECT DISTINCT brand, sale_date, price FROM stocks)
+    SELECT own.*, min(other.sale_date) AS higher_date, arg_min(other.price, other.sale_date) AS higher_price,
+           (min(other.sale_date) - own.sale_date)::INT AS waiting_days
+    FROM quotes AS own LEFT JOIN quotes AS other
+      ON other.brand = own.brand AND other.sale_date > own.sale_date AND other.price > own.price
+    GROUP BY own.brand, own.sale_date, own.price
+"""
+
+
 def _quotes(spark: SparkSession, data_dir: str, value: str) -> Series:
     return Series.of_feed(read_table(spark, data_dir, "stocks").select(*QUOTE_KEY, value), ["brand"], ["sale_date"])

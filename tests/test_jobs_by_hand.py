@@ -5,9 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from rowfold.jobs import address_books, deliveries, order_tables, people, postal, quality, scores, seeding, stocks
-from rowfold.jobs.order_corrections import order_month_corrections, order_stage_delete
+from rowfold.jobs.order_corrections import order_month_corrections, order_month_tidy, order_stage_delete
 from rowfold.jobs.order_database import order_tables_lifecycle
 from rowfold.jobs.order_search import order_enquiries
+from rowfold.jobs.order_summaries import order_summary_refresh
+from rowfold.jobs.orders import order_arrival_rates
 from rowfold.jobs.receipt_series import receipt_successive_changes, unpaid_receipt_delete
 from rowfold.jobs.receipts import receipt_earlier_dearer_counts
 from rowfold.jobs.scripts import stored_view_reopen
@@ -257,3 +259,43 @@ def test_a_reopened_view_sees_the_appended_books_without_the_deleted_prefecture(
 def test_receipts_without_a_positive_price_are_deleted(spark, data_of):
     data = data_of(receipts=["cust_id seq price val", ("a", 1, 0, 5), ("a", 2, 1, None), ("b", 1, -3, 2)])
     assert_same_rows(unpaid_receipt_delete(spark, data), [("a", 2, 1, None)])
+
+
+def test_a_refreshed_summary_counts_each_line_once_however_often_it_arrives(spark, data_of, tmp_path):
+    columns, out_dir = "order_id order_receipt_id delivery_date logged_at", str(tmp_path / "out")
+    early, late, later = datetime(2013, 10, 1), datetime(2013, 12, 1), datetime(2013, 12, 1, microsecond=1)
+    first, second, third = (date(2014, 1, day) for day in (1, 2, 3))
+    lines = [(1, 1, second, early), (1, 1, second, early), (1, 2, third, late), (2, 1, first, late)]
+    summary = order_summary_refresh(spark, data_of(order_receipts=[columns, *lines]), out_dir)
+    assert_same_rows(summary, [(1, 2, second, third), (2, 1, first, first)])
+
+    grown = data_of(order_receipts=[columns, *lines * 2, (1, 3, first, later), (3, 1, third, later)])
+    expected = [(1, 3, first, third), (2, 1, first, first), (3, 1, third, third)]
+    assert_same_rows(order_summary_refresh(spark, grown, out_dir), expected)
+    files = parquet_files(out_dir)
+    assert_same_rows(order_summary_refresh(spark, grown, out_dir), expected)
+    assert parquet_files(out_dir) == files
+
+
+def test_tidying_rewrites_only_the_month_that_a_correction_moved_an_order_into(spark, data_of, tmp_path):
+    data = data_of(
+        order_heads=["order_id receive_date", (1, date(2013, 9, 5)), (2, date(2013, 11, 5)), (3, date(2013, 11, 6))],
+        order_receipts=["order_id delivery_date", (2, date(2013, 9, 30))],
+    )
+    corrected, files = order_month_corrections(spark, data, str(tmp_path / "out")), parquet_files(tmp_path)
+    assert_same_rows(order_month_tidy(spark, data, str(tmp_path / "out")), corrected)
+    assert [file.parent.name for file in parquet_files(tmp_path).keys() - files.keys()] == ["receive_month=201309"]
+
+
+def test_the_next_higher_quote_passes_over_equal_prices_and_other_brands(spark, data_of):
+    quotes = [("a", 1, 10), ("a", 2, 10), ("a", 3, 7), ("a", 9, 11), ("a", 9, 11), ("a", 10, 50), ("b", 2, 99)]
+    data = data_of(stocks=["brand sale_date price", *[(own, date(2012, 1, day), price) for own, day, price in quotes]])
+    found = stocks.stock_next_higher_quote(spark, data).select("price", "higher_price", "waiting_days")
+    assert_same_rows(found, [(10, 11, 8), (10, 11, 7), (7, 11, 6), (11, 50, 1), (50, None, None), (99, None, None)])
+
+
+def test_arrivals_count_back_exactly_one_day(spark, data_of):
+    noon, next_noon, just_after = datetime(2012, 1, 1, 12), datetime(2012, 1, 2, 12), datetime(2012, 1, 2, 12, 0, 0, 1)
+    orders = [(1, "a", noon), (1, "a", noon), (2, "a", next_noon), (3, "b", next_noon), (4, "a", just_after)]
+    rates = order_arrival_rates(spark, data_of(order_heads=["order_id shop_id logged_at", *orders]))
+    assert_same_rows(rates.drop("shop_id", "logged_at"), [(1, 1, 1), (2, 2, 3), (3, 1, 3), (4, 2, 3)])
