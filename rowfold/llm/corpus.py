@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,13 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
+def working_names(carry: Sequence[str], results: Sequence[str]) -> dict[str, str]:
+    """The names under which columns pass through an operator without meeting its own, each with the real one."""
+    if clashing := [name for name in carry if name.lower() in results]:
+        raise ValueError(f"The result has its own {', '.join(clashing)}; rename what is to be carried")
+    return {f"carried{number}": name for number, name in enumerate(carry)}
+
+
 def store_numbered(rows: DataFrame, label: str, name: str = "__row") -> DataFrame:
     """Store ``rows`` with a unique number each. Storing fixes the numbers, whatever tasks are retried later."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), label)

@@ -7,6 +7,7 @@ that sum finds the byte of each cut. Texts are never decoded or split into units
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import permutations, product
@@ -16,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowfold.llm.corpus import doc_id
+from rowfold.llm.corpus import doc_id, working_names
 from rowfold.llm.tasks import Columns, map_texts
 from rowfold.llm.terms import concatenated, offsets_of
 from rowfold.llm.wavelet import WaveletMatrix
@@ -33,6 +35,7 @@ UNIT_CLASSES = {
 PLAIN = "plain"
 PARTS = ("prefix", "middle", "suffix")
 PART_ORDERS = {"psm": ("prefix", "suffix", "middle"), "spm": ("suffix", "prefix", "middle")}
+RESULTS = ("doc_id", "n", "form", "prefix_chars", "middle_chars", "text")
 CUT_SCHEMA = (
     "doc_id BIGINT, form STRING, n BIGINT, prefix_chars BIGINT, middle_chars BIGINT, "
     "prefix STRING, middle STRING, suffix STRING"
@@ -83,13 +86,13 @@ class Infilling:
         return text
 
 
-def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
+def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling(), carry: Sequence[str] = ()) -> DataFrame:
     """Each row's doc_id, n (its units), form, prefix_chars and middle_chars (null if plain), and the new ``text``.
 
     The two cuts are drawn evenly from the n + 1 boundaries; if they tie, the middle is empty. A null text counts as
     empty. A text that is empty or holds a marker stays plain, and long ones are cut anywhere along their whole length.
-    Rows with the same id, or with none, share their draws and each give their own result. Other columns are ignored,
-    and an empty table gives an empty result.
+    Rows with the same id, or with none, share their draws and each give their own result. An empty table gives an empty
+    result. The columns named in ``carry`` follow unchanged, and all others are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     digest = F.sha2(F.concat_ws("", F.lit(f"{infilling.seed}:"), doc_id().cast("string")), 256).alias("digest")
@@ -102,19 +105,23 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataF
         .when(draws[3] % 100 < infilling.suffix_first_percent, "spm")
         .otherwise("psm")
     )
-    drawn = docs.select(doc_id(), text, digest).withColumns({"form": form, "draws": F.array(*draws[:2])})
-    cut_chunk = partial(_cut, unit_classes=UNIT_CLASSES[infilling.unit])
-    cut = map_texts(drawn.drop("digest"), lambda chunks: map(cut_chunk, chunks), CUT_SCHEMA)
+    carried = working_names(carry, RESULTS)
+    drawn = docs.select(doc_id(), text, digest, *[F.col(name).alias(working) for working, name in carried.items()])
+    drawn = drawn.withColumns({"form": form, "draws": F.array(*draws[:2])}).drop("digest")
+    schema = StructType([*StructType.fromDDL(CUT_SCHEMA), *drawn.select(*carried).schema.toNullable()])
+    cut_chunk = partial(_cut, unit_classes=UNIT_CLASSES[infilling.unit], carried=carried)
+    cut = map_texts(drawn, lambda chunks: map(cut_chunk, chunks), schema)
 
     output = F.when(F.col("form") == PLAIN, F.concat(*PARTS))
     for name, order in PART_ORDERS.items():
         marked = [item for part in order for item in (F.lit(infilling.markers[part]), part)]
         output = output.when(F.col("form") == name, F.concat(*marked))
     lengths = [F.when(F.col("form") != PLAIN, F.col(name)).alias(name) for name in ("prefix_chars", "middle_chars")]
-    return cut.select("doc_id", "n", "form", *lengths, output.alias("text"))
+    others = [F.col(working).alias(name) for working, name in carried.items()]
+    return cut.select("doc_id", "n", "form", *lengths, output.alias("text"), *others)
 
 
-def _cut(chunk: pa.RecordBatch, unit_classes: tuple[int, ...]) -> Columns:
+def _cut(chunk: pa.RecordBatch, unit_classes: tuple[int, ...], carried: Collection[str]) -> Columns:
     content, offsets = concatenated(chunk["text"]), offsets_of(pc.binary_length(chunk["text"]).to_numpy())
     starts, ends = offsets[:-1], offsets[1:]
     classes = WaveletMatrix(_byte_classes(np.frombuffer(content, np.uint8), starts), CLASS_BITS)
@@ -124,8 +131,7 @@ def _cut(chunk: pa.RecordBatch, unit_classes: tuple[int, ...]) -> Columns:
     bounds = np.r_[np.column_stack([starts, first, second]).ravel(), len(content)]
     parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
     return {
-        "doc_id": chunk["doc_id"],
-        "form": chunk["form"],
+        **{name: chunk[name] for name in ("doc_id", "form", *carried)},
         "n": units,
         "prefix_chars": classes.count(UNIT_CLASSES["character"], starts, first),
         "middle_chars": classes.count(UNIT_CLASSES["character"], first, second),

@@ -51,6 +51,18 @@ def test_texts_are_cut_as_by_slicing_and_can_be_restored(spark, infilling):
     assert "Exchange" not in plan_text(result)
 
 
+def test_carried_columns_stay_with_their_rows_whatever_their_names(odd_docs):
+    docs = odd_docs.withColumns({"digest": F.col("source"), "prefix": F.array("n_chars"), "carried0": F.col("lang")})
+    result = fill_in_middle(docs, carry=["digest", "prefix", "carried0"])
+    restored = result.withColumn("text", Infilling().restored(F.col("text"), F.col("form")))
+    columns = ["doc_id", "text", "digest", "prefix", "carried0"]
+    assert sorted(map(repr, restored.select(columns).collect())) == sorted(
+        map(repr, docs.fillna({"text": ""}).select(columns).collect())
+    )
+    with pytest.raises(ValueError, match="its own form"):
+        fill_in_middle(docs.withColumn("form", F.lit(1)), carry=["form"])
+
+
 def test_an_empty_table_and_a_table_of_empty_texts(spark, no_docs):
     assert fill_in_middle(no_docs).isEmpty()
     assert_same_rows(fill_in_middle(documents(spark, [(1, None)])), [(1, 0, "plain", None, None, "")])
