@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from rowfold.llm.corpus import doc_id
+from rowfold.llm.corpus import doc_id, working_names
 from rowfold.llm.tasks import Columns, map_batches, measure_texts
 from rowfold.llm.terms import Terms, concatenated, offsets_of
 
@@ -38,16 +38,20 @@ WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_documents(docs: DataFrame, model_file: str, *, ends: bool = True, decode: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model_file: str, *, ends: bool = True, decode: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each row's doc_id and ``ids`` (little-endian unsigned 32-bit), as the sentencepiece library gives them.
 
     A null text counts as empty and has no pieces. Long texts, with or without spaces, are encoded whole. Of merges
     with equal scores the leftmost goes first. Repeated rows and rows without an id each give their own result. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. Bytes that are not UTF-8 are first replaced, as by
+    Spark's ``make_valid_utf8``.
 
     Args:
         ends: put the model's begin and end ids around each text.
         decode: also give ``decoded``, the text read back from the ids, without a second pass through Python.
+        carry: columns that follow the results unchanged.
     """
     shared = _share_model(docs.sparkSession, model_file)
 
@@ -58,7 +62,11 @@ def encode_documents(docs: DataFrame, model_file: str, *, ends: bool = True, dec
         return {"ids": ids, "decoded": list(map(model.decode, ids.to_pylist()))} if decode else {"ids": ids}
 
     schema = "ids BINARY, decoded STRING" if decode else "ids BINARY"
-    return measure_texts(docs.select(doc_id(), "text"), encode, schema)
+    results = ["doc_id", "ids", "decoded"] if decode else ["doc_id", "ids"]
+    carried, text = working_names(carry, results), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    rows = docs.select(doc_id(), text, *[F.col(name).alias(working) for working, name in carried.items()])
+    others = [F.col(working).alias(name) for working, name in carried.items()]
+    return measure_texts(rows, encode, schema).select(*results, *others)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -122,7 +130,11 @@ class Backtracker:
 
 
 class PieceModel:
-    """The content of a ``.model`` file. One whose settings this module does not reproduce is refused."""
+    """The content of a ``.model`` file. One whose settings this module does not reproduce is refused.
+
+    It may have user-defined pieces, such as the markers of filling in the middle, which never merge with anything. It
+    may squeeze spaces, and it may lack byte fallback; a run of unknown characters is then one unknown id.
+    """
 
     def __init__(self, content: bytes):
         model = ModelProto.FromString(content)
@@ -136,10 +148,17 @@ class PieceModel:
         self._surfaces[kinds == Kind.UNKNOWN] = settings.unk_surface.encode()
         self._is_control = kinds == Kind.CONTROL
         self._prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
-        self._may_hold_prefix = kinds == Kind.NORMAL
-
+        self._squeezes_spaces = model.normalizer_spec.remove_extra_whitespaces
+        self._is_text = (kinds == Kind.NORMAL) | (kinds == Kind.USER_DEFINED)
+        self._is_skipped_at_start = self._is_control.copy()
+        if self._squeezes_spaces:
+            self._is_skipped_at_start[spelled.index(" ")] = True
+
+        defined = sorted((spelled[number] for number in np.flatnonzero(kinds == Kind.USER_DEFINED)), reverse=True)
+        self._user_defined = re.compile(f"({'|'.join(map(re.escape, defined))})") if defined else None
         self._backtracker = Backtracker({spelled[number]: model.pieces[number].score for number in normal})
-        self._piece_ids = {spelled[number]: _packed(number) for number in normal}
+        self._piece_ids = {spelled[number]: _packed(number) for number in np.flatnonzero(self._is_text)}
+        self._unknown = _packed((kinds == Kind.UNKNOWN).argmax())
         self._byte_ids = {self._surfaces[number][0]: _packed(number) for number in single_bytes}
         self._begin, self._end = _packed(settings.bos_id), _packed(settings.eos_id)
         self._remembered = pa.record_batch([[], []], WORD_IDS)
@@ -153,13 +172,20 @@ class PieceModel:
     def decode(self, packed: bytes) -> str:
         """Control ids show nothing, and each byte id that belongs to no character shows the replacement character."""
         ids = np.frombuffer(packed, "<u4")
-        is_control, surfaces = self._is_control[ids], self._surfaces[ids].tolist()
-        bounds = [-1, *np.flatnonzero(is_control).tolist(), len(ids)]
+        is_skipped = self._is_skipped_at_start[ids]
+        if is_skipped.all():
+            return ""
+        ids = ids[is_skipped.argmin() :]
+        bounds, surfaces = [-1, *np.flatnonzero(self._is_control[ids]).tolist(), len(ids)], self._surfaces[ids].tolist()
         text = "".join(_as_text(b"".join(surfaces[before + 1 : after])) for before, after in pairwise(bounds))
-        return text.removeprefix(self._prefix) if text and self._may_hold_prefix[ids[is_control.argmin()]] else text
+        return text.removeprefix(" ") if self._is_text[ids[0]] and (self._prefix or self._squeezes_spaces) else text
 
     def _words(self, texts: pa.Array) -> Terms:
         """Cut before every run of spaces, where no piece can cross."""
+        if self._squeezes_spaces:
+            # A space mark in the text is squeezed only at the end, where the library has already spelled both alike.
+            trimmed = pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {SPACE_MARK}")
+            texts = pc.replace_substring_regex(trimmed, "  +", " ")
         prefixed = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, self._prefix)
         spelled = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         content, offsets = concatenated(spelled), offsets_of(pc.binary_length(spelled).to_numpy())
@@ -183,7 +209,17 @@ class PieceModel:
         return used["ids"].take(pc.index_in(words, used["word"]))
 
     def _word_ids(self, word: str) -> bytes:
-        known, pieces = self._piece_ids, self._backtracker.pieces(word)
+        """User-defined pieces are found first, leftmost and longest, and each stretch between them is cut alone."""
+        if not self._user_defined:
+            return self._merged_ids(word)
+        parts, known = enumerate(self._user_defined.split(word)), self._piece_ids
+        return b"".join([known[part] if place % 2 else self._merged_ids(part) for place, part in parts if part])
+
+    def _merged_ids(self, stretch: str) -> bytes:
+        known, pieces = self._piece_ids, self._backtracker.pieces(stretch)
+        if not self._byte_ids:
+            runs = groupby(map(known.get, pieces), bool)
+            return b"".join([b"".join(ids) if are_known else self._unknown for are_known, ids in runs])
         return b"".join([known.get(piece) or b"".join(map(self._byte_ids.get, piece.encode())) for piece in pieces])
 
 
@@ -203,10 +239,11 @@ def _require_plain_merges(model: ModelProto) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     departures = {
         "is not of the merge type": trainer.model_type != trainer.BPE,
-        "has no byte fallback": not trainer.byte_fallback,
         "rewrites characters": normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
-        "does not keep every space": normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces,
-        "has user-defined or unused pieces": any(p.type in (Kind.USER_DEFINED, Kind.UNUSED) for p in model.pieces),
+        "does not spell the space with a piece": not normalizer.escape_whitespaces
+        or any(" " in p.piece for p in model.pieces)
+        or not any(p.piece == SPACE_MARK and p.type == Kind.NORMAL for p in model.pieces),
+        "has unused pieces": any(p.type == Kind.UNUSED for p in model.pieces),
         "has pieces that reach over the end of a word": trainer.treat_whitespace_as_suffix
         or any(SPACE_MARK in p.piece.lstrip(SPACE_MARK) for p in model.pieces),
     }

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from rowfold.llm.corpus import read_documents
+from rowfold.llm.infilling import fill_in_middle
 from rowfold.llm.queries import sentence_piece_digests
 from rowfold.llm.sentence_pieces import Backtracker, PieceModel, decode_documents, encode_documents
 from rowfold.llm.tokenizer import tokenizer_path
@@ -39,6 +41,18 @@ def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def variant_of(model_file, user_defined=(), byte_fallback=True, squeeze=False, prefix=True):
+    """The same pieces and scores under other settings."""
+    changed = ModelProto.FromString(Path(model_file).read_bytes())
+    changed.normalizer_spec.remove_extra_whitespaces, changed.normalizer_spec.add_dummy_prefix = squeeze, prefix
+    changed.trainer_spec.byte_fallback = byte_fallback
+    if not byte_fallback:
+        del changed.pieces[3 : 3 + 256]
+    for piece in user_defined:
+        changed.pieces.add(piece=piece, type=changed.SentencePiece.USER_DEFINED)
+    return changed.SerializeToString()
+
+
 def assert_encoded_alike(model, library, texts):
     for text, ids in zip(texts, model.encode(pa.array(texts, pa.string()), ends=False).to_pylist(), strict=True):
         assert ids == packed(library.encode(text)), repr(text[:80])
@@ -117,6 +131,37 @@ def test_a_model_without_the_leading_space_is_followed_and_other_kinds_are_refus
         PieceModel(changed.SerializeToString())
 
 
+@pytest.mark.parametrize("byte_fallback, squeeze, prefix", list(product([True, False], repeat=3)))
+def test_other_settings_and_user_defined_pieces_are_followed(model_file, byte_fallback, squeeze, prefix):
+    content = variant_of(model_file, ["<P>", "<P>>", "▁<M>", "P>a", ".*?"], byte_fallback, squeeze, prefix)
+    model, library, rng = PieceModel(content), SentencePieceProcessor(model_proto=content), random.Random(3)
+    parts = [*" ▁\n\x00ab<>P𠮷𪚲", "  ", "the", "<P>", "<M>", ".*?", "<s>"]
+    assert_encoded_alike(model, library, ["".join(rng.choices(parts, k=rng.randrange(10))) for _ in range(3000)])
+    some_ids = [0, 1, 2, 35, 198, 172, *library.piece_to_id(["▁", "▁", "▁▁", "▁the", "a", "<P>", "▁<M>"])]
+    for ids in (rng.choices(some_ids, k=rng.randrange(6)) for _ in range(3000)):
+        assert model.decode(packed(ids)) == library.decode(ids), ids
+
+
+def test_the_markers_of_filling_in_the_middle_become_one_id_each_and_columns_follow(odd_docs, model_file, tmp_path):
+    content, marked_file = variant_of(model_file, ["<P>", "<S>", "<M>"]), tmp_path / "marked.model"
+    marked_file.write_bytes(content)
+    library, filled = SentencePieceProcessor(model_proto=content), fill_in_middle(odd_docs, carry=["source"])
+    encoded = encode_documents(filled, str(marked_file), ends=False, carry=["form", "source"]).collect()
+    expected = [(row.doc_id, packed(library.encode(row.text)), row.form, row.source) for row in filled.collect()]
+    assert_same_rows(encoded, expected)
+    markers = {"plain": [], "psm": [32_000, 32_001, 32_002], "spm": [32_001, 32_000, 32_002]}
+    for row in encoded:
+        assert [own for (own,) in struct.iter_unpack("<I", row.ids) if own >= 32_000] == markers[row.form]
+    with pytest.raises(ValueError, match="its own ids"):
+        encode_documents(odd_docs, model_file, carry=["ids"])
+
+
+def test_bytes_that_are_not_utf8_become_the_replacement_character(spark, model_file, library):
+    # A text that is corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert_same_rows(encode_documents(docs, model_file, ends=False), [(1, packed(library.encode("a\ufffdb")))])
+
+
 def test_the_report_has_the_digests_of_what_the_library_gives(spark, medium_data, library):
     expected = []
     for row in read_documents(spark, medium_data).collect():
