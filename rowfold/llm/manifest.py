@@ -11,7 +11,7 @@ All hashes are SHA-256, and a digest enters the next hash as lower-case hexadeci
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +118,39 @@ class Manifest:
         leaves = self.nodes.where(_is_leaf()).select("digest").distinct()
         return attach(_leaf_digests(docs, self.fields), leaves, ["digest"], "left_anti").select("doc_id")
 
+    def excerpt(self, docs: DataFrame) -> Manifest:
+        """The leaves with the ids of ``docs`` and the nodes above them, under the same root.
+
+        It verifies one shard at a cost that follows the shard's size, and can be saved and sent along with it. Unknown
+        ids add nothing, and a null id stands for all leaves without one.
+        """
+        wanted = docs.select(doc_id()).distinct()
+        levels = [materialize(attach(self.nodes.where(_is_leaf()), wanted, ["doc_id"], "left_semi"), "excerpt")]
+        while not (climbing := levels[-1].where(F.isnotnull("parent"))).isEmpty():
+            parents = climbing.select(F.col("parent").alias("node")).distinct()
+            levels.append(materialize(attach(self.nodes.where(~_is_leaf()), parents, ["node"], "left_semi"), "excerpt"))
+        # Trees of different heights reach a node of the crown in different steps.
+        inner_nodes = reduce(DataFrame.union, levels[1:], levels[0].limit(0)).distinct()
+        return replace(self, nodes=materialize(levels[0].union(inner_nodes), "excerpt"))
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each doc_id whose leaves differ, with its ``change``: "added", "removed" or "changed". No text is read.
+
+        An id that has gained or lost a repeated row is changed. All rows without an id count as one document.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("Manifests that hash different fields cannot be compared")
+        now, then = (manifest.nodes.where(_is_leaf()).select("doc_id", "digest") for manifest in (self, earlier))
+        leaves = now.withColumn("is_new", F.lit(True)).union(then.withColumn("is_new", F.lit(False)))
+        copies = F.count_if("is_new").alias("now"), F.count_if(~F.col("is_new")).alias("then")
+        change = (
+            F.when(F.sum("then") == 0, "added")
+            .when(F.sum("now") == 0, "removed")
+            .when(F.bool_or(F.col("now") != F.col("then")), "changed")
+        )
+        by_id = leaves.groupBy("doc_id", "digest").agg(*copies).groupBy("doc_id")
+        return by_id.agg(change.alias("change")).where(F.isnotnull("change"))
+
 
 def build_manifest(
     docs: DataFrame, group: str = "lang", fields: Sequence[str] = LEAF_FIELDS, levels_per_link: int = LEVELS_PER_LINK

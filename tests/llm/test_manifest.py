@@ -116,3 +116,26 @@ def test_a_saved_manifest_vouches_for_the_corpus_later_and_shows_what_was_added(
     manifest = Manifest.load(spark, str(tmp_path))
     assert_all_proofs_hold(manifest, docs)
     assert_same_rows(manifest.unlisted(docs.union(documents(spark, [(0, "other"), (-1, "new")]))), [(0,), (-1,)])
+
+
+def test_an_excerpt_holds_only_the_ways_of_its_shard_and_verifies_it_under_the_same_root(spark, tmp_path):
+    docs = corpus(spark, {"a": 70, "b": 1, "c": 3, "d": 2, None: 5})
+    shard, manifest = docs.where("doc_id IN (0, 7919) OR lang = 'b'"), build_manifest(docs, levels_per_link=2)
+    manifest.excerpt(shard.union(shard).union(documents(spark, [(-1, "unknown"), (None, "")]))).save(str(tmp_path))
+    excerpt, copy = Manifest.load(spark, str(tmp_path)), shard.withColumn("text", F.expr("if(doc_id = 0, '', text)"))
+    assert excerpt.root == manifest.root and excerpt.nodes.count() < 15
+    expected = [(number, *rest) for number, _, _, _, _, *rest in plain_audit(docs, copy) if rest[0]]
+    assert_same_rows(excerpt.verify(copy).select("doc_id", "folded_root", "verified"), expected)
+    assert sorted(verified for *_, verified in expected) == [False, True, True]
+    assert manifest.excerpt(shard.limit(0)).nodes.isEmpty()
+
+
+def test_two_manifests_tell_what_was_added_removed_and_changed(spark):
+    kept = [(1, "same"), (2, "twice"), (2, "twice"), (3, "repeated later")]
+    earlier = build_manifest(documents(spark, [*kept, (4, None), (5, "gone"), (None, "no id")]))
+    later = build_manifest(documents(spark, [*kept, (3, "repeated later"), (4, ""), (6, "new")]))
+    expected = [(3, "changed"), (4, "changed"), (5, "removed"), (None, "removed"), (6, "added")]
+    assert_same_rows(later.changes_since(earlier), expected)
+    assert later.changes_since(later).isEmpty()
+    with pytest.raises(ValueError, match="different fields"):
+        later.changes_since(Manifest(earlier.nodes, ["text"], earlier.root))
